@@ -1,0 +1,212 @@
+"""The command line: ``python -m motionsift <command>``."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from motionsift.jobs import live
+from motionsift.jobs.training import train_binary, train_multiclass
+from motionsift.plans import evaluation, ingest, inputs, preparation, profiling, scoring, signals, streams, training
+from motionsift.schema import SAMPLE
+from motionsift.session import build_session
+from motionsift.sources.storage import work_folder
+from motionsift.sources.tables import read_wide_schema
+from motionsift.sources.topics import open_topic, watch_files
+from motionsift.streaming import monitors, routing, timelines
+from motionsift.streaming.sample_windows import WindowPredictions
+from motionsift.streaming.sinks import KeyedTable, Sink
+
+_SOURCE = "kafka://host:port/topic, or a Parquet file or folder of messages"
+_NAMES = "the wide name list: a text file with one name on each line, or a .parquet table"
+
+_TABLES_OF_A_FOREST = {
+    "activity-per-minute": monitors.ActivityPerMinute,
+    "current-activity": monitors.CurrentActivity,
+    "smoothed-predictions": timelines.SmoothedPredictions,
+    "activity-bouts": timelines.ActivityBouts,
+    "window-predictions": WindowPredictions,
+}
+_LIVE_TABLES = (
+    *_TABLES_OF_A_FOREST,
+    *("sliding-accuracy", "delays", "drift", "field-audit", "agreement", "quarantine", "archive"),
+)
+
+
+def plans() -> dict[str, inputs.Plan]:
+    """Every ready-made run by name."""
+    return {
+        name: function
+        for module in (preparation, ingest, training, scoring, evaluation, streams, signals, profiling)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_topic(spark, args.source, args.batch_size)
+
+
+def _running(spark: SparkSession, args: Namespace) -> dict[str, object]:
+    return {"folder": args.output or work_folder(spark, args.command), "live": not args.once}
+
+
+def _train_binary(spark: SparkSession, args: Namespace) -> None:
+    """Train, measure and save the moving-or-still classifier."""
+    print(f"Holdout ROC area: {train_binary(spark, args.history, args.model, args.overwrite).quality}")
+
+
+def _train_multiclass(spark: SparkSession, args: Namespace) -> None:
+    """Train, measure and save the six-activity classifier."""
+    report = train_multiclass(spark, args.train, args.test, args.header, args.model, args.label, args.overwrite)
+    print(f"Test accuracy: {report.quality}")
+
+
+def _train_and_score(spark: SparkSession, args: Namespace) -> None:
+    """Train the moving-or-still classifier, then classify a narrow topic."""
+    messages = _messages(spark, args)
+    _, job = live.train_then_score_stream(args.history, messages, on_invalid=args.on_invalid, **_running(spark, args))
+    job.query.awaitTermination()
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Classify a narrow topic with a saved model."""
+    messages = _messages(spark, args)
+    job = live.score_narrow_stream(messages, args.model, on_invalid=args.on_invalid, **_running(spark, args))
+    job.query.awaitTermination()
+
+
+def _score_wide(spark: SparkSession, args: Namespace) -> None:
+    """Classify a wide topic with a saved model."""
+    messages, schema = _messages(spark, args), read_wide_schema(spark, args.names)
+    job = live.score_wide_stream(messages, schema, args.model, on_invalid=args.on_invalid, **_running(spark, args))
+    job.query.awaitTermination()
+
+
+def _ingest_wide(spark: SparkSession, args: Namespace) -> None:
+    """Decode a wide topic into typed columns."""
+    messages, schema = _messages(spark, args), read_wide_schema(spark, args.names)
+    live.ingest_wide_stream(messages, schema, **_running(spark, args)).query.awaitTermination()
+
+
+def _live_table(spark: SparkSession, args: Namespace) -> Sink:
+    def forest(name: str = args.forest):
+        return inputs.deployed_forest(spark, args.data, name)
+
+    match args.table:
+        case "sliding-accuracy":
+            return monitors.SlidingAccuracy(spark, args.folder, forest(), args.watermark)
+        case "delays":
+            return monitors.DelayPercentiles(spark, args.folder, args.watermark)
+        case "drift":
+            baseline = monitors.DriftBaseline.of(inputs.narrow_readings(spark, args.data))
+            return monitors.FeatureDrift(spark, args.folder, baseline, args.watermark)
+        case "field-audit":
+            return monitors.FieldAudit(spark, args.folder, inputs.wide_schema(spark, args.data).names)
+        case "agreement":
+            schema = inputs.wide_schema(spark, args.data)
+            return timelines.ClassifierAgreement(spark, args.folder, forest(), forest(args.wide_forest), schema)
+        case "quarantine":
+            return routing.Quarantine(spark, args.folder)
+        case "archive":
+            return routing.Archive(spark, args.folder)
+    return _TABLES_OF_A_FOREST[args.table](spark, args.folder, forest())
+
+
+def _keep(spark: SparkSession, args: Namespace) -> None:
+    """Keep one of the live tables up to date."""
+    if args.table == "window-predictions":
+        sources = [watch_files(spark, args.source, SAMPLE, args.batch_size)]
+    elif args.table == "agreement":
+        if not args.wide_source:
+            raise ValueError("the agreement table also needs --wide-source")
+        sources = [_messages(spark, args), open_topic(spark, args.wide_source, args.batch_size)]
+    else:
+        sources = [_messages(spark, args)]
+    _live_table(spark, args).start(*sources, live=not args.once).query.awaitTermination()
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show one of the live tables as it stands."""
+    table = _live_table(spark, args)
+    if args.compact and isinstance(table, KeyedTable):
+        table.compact()
+    _deliver(table.read(), args.output)
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made plan over a folder of stored tables."""
+    _deliver(plans()[args.plan](spark, args.data), args.output)
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    saving, streaming, printing, strictness, table, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    saving.add_argument("--overwrite", action="store_true", help="supersede the model in an existing folder")
+    streaming.add_argument("--once", action="store_true", help="stop when caught up instead of waiting for more")
+    streaming.add_argument("--batch-size", type=int, help="most records (Kafka) or files (Parquet) in a batch")
+    printing.add_argument("--output", help="folder for results and progress; give it again to resume")
+    strictness.add_argument("--on-invalid", choices=("skip", "error"), default="skip", help="for unscorable messages")
+    table.add_argument("table", choices=_LIVE_TABLES)
+    table.add_argument("folder", help="folder of the table and its progress")
+    table.add_argument("--data", default=".", help="folder with forest_nodes, wide_fields and accel_windows")
+    table.add_argument("--forest", default=inputs.NARROW_MODEL, help="name of the deployed narrow forest")
+    table.add_argument("--wide-forest", default=inputs.WIDE_MODEL, help="name of the deployed wide forest")
+    table.add_argument("--watermark", help="how far out of arrival order the source can be, such as '1 hour'")
+    result.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
+
+    parser = argparse.ArgumentParser(prog="motionsift", description="Classify activity from motion sensors.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser, **paths: str):
+        added = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for path, meaning in paths.items():
+            added.add_argument(path, help=meaning)
+        return added
+
+    history, model = "CSV files with ax1 to ax12 and activity", "the model folder"
+    command("train-binary", _train_binary, saving, history=history, model=model)
+    command(
+        "train-multiclass",
+        _train_multiclass,
+        saving,
+        train="CSV files to learn from",
+        test="CSV files to measure on",
+        header="a CSV file whose header lists the features",
+        model=model,
+    ).add_argument("--label", default="Activity", help="name of the label column")
+    command("train-and-score", _train_and_score, streaming, printing, strictness, history=history, source=_SOURCE)
+    command("score", _score, streaming, printing, strictness, model=model, source=_SOURCE)
+    command("score-wide", _score_wide, streaming, printing, strictness, model=model, names=_NAMES, source=_SOURCE)
+    command("ingest-wide", _ingest_wide, streaming, printing, names=_NAMES, source=_SOURCE)
+    command("keep", _keep, table, streaming, source=_SOURCE).add_argument("--wide-source", help="the wide topic")
+    command("show", _show, table, result).add_argument("--compact", action="store_true", help="merge its batches")
+    run = command("run", _run, result)
+    run.add_argument("plan", choices=sorted(plans()), metavar="plan", help="one of: %(choices)s")
+    run.add_argument("data", help="folder of <table>.parquet files")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("motionsift").setLevel(logging.INFO)
+    try:
+        args.action(spark or build_session(), args)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
+        print(f"motionsift: {error}", file=sys.stderr)
+        return 1
+    return 0

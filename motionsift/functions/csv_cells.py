@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from motionsift.functions.sql import finite_or_null, let
 
-_LINE_END = r"\r?\n|\r\z"
 _CELL = r',((?:[^",]++|"[^"]*+"?)*+)'
 _QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
 
@@ -28,16 +27,16 @@ def _without_byte_order_mark(csv_text: str) -> str:
 
 
 def lines(csv_text: str) -> str:
-    return f"split({_without_byte_order_mark(csv_text)}, r'{_LINE_END}')"
+    return rf"split(replace({_without_byte_order_mark(csv_text)}, '\r\n', '\n'), '\n')"
 
 
 def first_line(csv_text: str) -> str:
-    return f"split({_without_byte_order_mark(csv_text)}, r'{_LINE_END}', 2)[0]"
+    return rf"trim(TRAILING '\r' FROM substring_index({_without_byte_order_mark(csv_text)}, '\n', 1))"
 
 
 def cells(line: str) -> str:
     """The line's cells, unquoted but not trimmed."""
-    unquoted = f"""replace(regexp_replace(cell, r'{_QUOTED_PART}', '$1'), '""', '"')"""
+    unquoted = f"""if(contains(cell, '"'), replace(regexp_replace(cell, r'{_QUOTED_PART}', '$1'), '""', '"'), cell)"""
     return f"""if(contains({line}, '"'),
         transform(regexp_extract_all(concat(',', {line}), r'{_CELL}'), cell -> {unquoted}),
         split({line}, ','))"""

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from motionsift.functions.sql import ddl, finite_or_null, let, quoted, text
+from motionsift.functions.sql import ddl, finite_or_null, is_finite, let, quoted, text
 
-_DATE_AND_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_LOCAL_TIME = _DATE_AND_MINUTE + r"(:\d\d(\.\d+)?)?"
+_JSON_NUMBER = "BIGINT|DECIMAL|DOUBLE"
+_WELL_TYPED = "parsed.unread IS NULL OR record IS NULL"
+
+_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 # The epoch seconds of the years 1 to 9999.
@@ -37,66 +39,62 @@ def _fields(record: str, names: Sequence[str]) -> str:
     return f"array({', '.join(f'{record}.{quoted(name)}' for name in names)})"
 
 
-def _number(variant: str) -> str:
-    is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"if({is_number}, try_cast({variant} AS double), NULL)"
+def _as_variants(payload: str, names: Sequence[str]) -> str:
+    """The fields parsed again, each with its own JSON type.
 
+    Only objects with a mistyped field need this. The typed parse would answer such a field with an
+    earlier value of the same key, if there is one.
+    """
+    parsed = _parse(payload, f"struct<{ddl(dict.fromkeys(names, 'variant'))}>")
+    return let("again", parsed, let("loose", _sole_object("again"), _fields("loose", names)))
 
-def _integer(variant: str, kind: str) -> str:
-    return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS {kind}), NULL)"
+
+def _cast_if(variant: str, json_types: str, kind: str) -> str:
+    return f"if(schema_of_variant({variant}) RLIKE '^({json_types})', try_cast({variant} AS {kind}), NULL)"
 
 
 def _timestamp(variant: str) -> str:
     """ISO 8601 text, in UTC unless it names an offset, or whole epoch seconds."""
     with_seconds = "if(substr(iso, 17, 1) = ':', iso, overlay(iso PLACING ':00' FROM 17 FOR 0))"
-    zoned = rf"""CASE WHEN iso RLIKE r'^{_LOCAL_TIME}{_ZONE}\z' THEN {with_seconds}
-                      WHEN iso RLIKE r'^{_LOCAL_TIME}\z' THEN concat({with_seconds}, 'Z') END"""
     from_epoch = f"timestamp_seconds(if(epoch BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}, epoch, NULL))"
-    return f"""CASE schema_of_variant({variant})
-        WHEN 'STRING' THEN {let("iso", f"string({variant})", f"try_cast({zoned} AS timestamp)")}
-        WHEN 'BIGINT' THEN {let("epoch", f"bigint({variant})", from_epoch)} END"""
+    instant = rf"""CASE
+        WHEN iso RLIKE r'^{_LOCAL_TIME}{_ZONE}\z' THEN try_cast({with_seconds} AS timestamp)
+        WHEN iso RLIKE r'^{_LOCAL_TIME}\z' THEN try_cast(concat({with_seconds}, 'Z') AS timestamp)
+        ELSE {let("epoch", _cast_if(variant, "BIGINT", "bigint"), from_epoch)} END"""
+    return let("iso", f"string({variant})", instant)
+
 
+def _numbers(payload: str, names: Sequence[str]) -> str:
+    if not names:
+        return "cast(array() AS array<double>)"
+    judged = f"transform({_as_variants(payload, names)}, item -> {_cast_if('item', _JSON_NUMBER, 'double')})"
+    return f"transform(if({_WELL_TYPED}, {_fields('record', names)}, {judged}), item -> {finite_or_null('item')})"
 
-def _typed(field: str, kind: str) -> str:
+
+def _other_field(payload: str, name: str, kind: str) -> str:
+    field = f"record.{quoted(name)}"
     if kind == "string":
         return field
     if kind == "timestamp":
         return _timestamp(field)
     if kind in ("int", "bigint"):
-        return _integer(field, kind)
+        judged = let("item", f"{_as_variants(payload, [name])}[0]", _cast_if("item", "BIGINT", kind))
+        return f"if({_WELL_TYPED}, {field}, {judged})"
     raise ValueError(f"JSON fields cannot be read as {kind}")
 
 
-def _numbers_one_by_one(payload: str, names: Sequence[str]) -> str:
-    """The slower reading for objects with a mistyped field, which judges each value by itself."""
-    parsed = _parse(payload, f"struct<{ddl(dict.fromkeys(names, 'variant'))}>")
-    variants = let("slow", parsed, let("loose", _sole_object("slow"), _fields("loose", names)))
-    return f"transform({variants}, item -> {_number('item')})"
-
-
 def typed_fields(payload: str, types: Mapping[str, str]) -> str:
     """A struct of ``is_object``, ``numbers`` and one field for each name that is not a double.
 
     ``numbers`` lists the double fields in order, null where a field is no finite JSON number.
     Keeping them in one array spares Spark from generating code for hundreds of columns.
     """
-    names = [name for name, kind in types.items() if kind == "double"]
-    read_as = {name: kind if kind in ("double", "string") else "variant" for name, kind in types.items()}
-    numbers = "cast(array() AS array<double>)"
-    if names:
-        numbers = f"""if(fast.unread IS NULL OR record IS NULL,
-                         {_fields("record", names)}, {_numbers_one_by_one(payload, names)})"""
-    fields = [
-        "'is_object', record IS NOT NULL",
-        f"'numbers', transform({numbers}, item -> {finite_or_null('item')})",
-        *(
-            f"{text(name)}, {_typed(f'record.{quoted(name)}', kind)}"
-            for name, kind in types.items()
-            if kind != "double"
-        ),
-    ]
-    result = let("record", _sole_object("fast"), f"named_struct({', '.join(fields)})")
-    return let("fast", _parse(payload, f"struct<{ddl(read_as)}>"), result)
+    numbers = _numbers(payload, [name for name, kind in types.items() if kind == "double"])
+    others = [f"{text(name)}, {_other_field(payload, name, kind)}" for name, kind in types.items() if kind != "double"]
+    fields = ", ".join(["'is_object', record IS NOT NULL", f"'numbers', {numbers}", *others])
+    read_as = {name: "variant" if kind == "timestamp" else kind for name, kind in types.items()}
+    parsed = _parse(payload, f"struct<{ddl(read_as)}>")
+    return let("parsed", parsed, let("record", _sole_object("parsed"), f"named_struct({fields})"))
 
 
 def top_level_entries(payload: str) -> str:
@@ -115,4 +113,4 @@ def top_level_entries(payload: str) -> str:
 def is_finite_number(value: str) -> str:
     """Whether a value from ``top_level_entries`` is a finite, unquoted number."""
     number = f"try_cast(if({value} RLIKE '^[-0-9]', {value}, NULL) AS double)"
-    return f"coalesce(abs({number}) < double('inf'), false)"
+    return f"coalesce({is_finite(number)}, false)"

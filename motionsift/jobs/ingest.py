@@ -12,6 +12,7 @@ from motionsift.operators.columns import unpack
 from motionsift.operators.samples import WINDOW_SIZE, narrow_windows
 from motionsift.operators.spans import with_span_activity
 from motionsift.operators.uploads import latest_lines, parse_narrow_uploads, parse_wide_uploads, upsert
+from motionsift.operators.wide_features import feature_ranges, scale_features, unscaled_wide_features
 from motionsift.schema import MOVING_LABELS, NARROW_TABLE, WideSchema
 from motionsift.sources.csv_files import write_csv
 from motionsift.sources.storage import cached, materialize, write_table
@@ -79,3 +80,14 @@ def export_windows(samples: DataFrame, spans: DataFrame, csv_path: str) -> DataF
     windows = materialize(windows.withColumn("activity", is_moving), "windows")
     write_csv(windows.selectExpr("xxhash64(recording_id, first_sample) AS window_id", "*"), csv_path)
     return windows
+
+
+def export_wide_rows(samples: DataFrame, schema: WideSchema, folder: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Write each frame of the recordings as a row of wide features under their listed names; return the table.
+
+    Features are scaled to -1..1 by their own ranges, which are stored beside the rows. Pass the
+    ``ranges`` of an earlier export to scale new recordings for a model that was trained on it.
+    """
+    with cached(unscaled_wide_features(samples)) as unscaled:
+        ranges = write_table(feature_ranges(unscaled) if ranges is None else ranges, f"{folder}/ranges")
+        return write_table(unpack(scale_features(unscaled, ranges), "features", schema.features), f"{folder}/rows")

@@ -22,7 +22,7 @@ from motionsift.operators.features import pick_features
 from motionsift.schema import SEED
 
 _VALUES_PER_TASK = 16_000_000
-_ROWS_FOR_ONE_TASK = 500
+_ROWS_FOR_ONE_TASK = 160
 
 
 class NoTrainingRows(ValueError):
@@ -120,6 +120,7 @@ class TrainingSet:
             impurity="gini",
             bootstrap=True,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=settings.seed,
         )
         # The copy leaves out the training summary, which holds the session and may not serialize.
@@ -131,5 +132,9 @@ class TrainingSet:
 
 
 def _task_count(n_rows: int, n_features: int) -> int:
-    """Every task shuffles a histogram for each open tree node, so few rows are best kept in few tasks."""
-    return math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows * n_features / _VALUES_PER_TASK))
+    """A power of two that grows slowly until the tasks are full.
+
+    Every task shuffles a histogram for each open tree node, however few rows it has.
+    """
+    wanted = max(1, math.cbrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows * n_features / _VALUES_PER_TASK)
+    return 2 ** math.ceil(math.log2(wanted))

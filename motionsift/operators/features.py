@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions.sql import all_finite, one_of, quoted
-from motionsift.operators.columns import with_constant
+from motionsift.operators.columns import stack_named, with_constant
 
 logger = logging.getLogger(__name__)
 
 OnInvalid = Literal["skip", "error"]
 SCORABLE = all_finite("features")
+_SHORT_ARRAY = 100
 
 
 class RowCount(NamedTuple):
@@ -37,7 +38,9 @@ def pack_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     packed = {name.lower() for name in names}
     kept = [quoted(name) for name in rows.columns if name.lower() not in packed]
-    return rows.selectExpr(*kept, f"cast(array({entries}) AS array<double>) AS features")
+    features = f"cast(array({entries}) AS array<double>) AS features"
+    # As in ``flatten``, a generator keeps later filters from building a long array all over again.
+    return rows.selectExpr(*kept, features if len(names) <= _SHORT_ARRAY else f"inline(array(struct({features})))")
 
 
 def pick_features(places: Iterable[int]) -> str:
@@ -85,18 +88,24 @@ def count_and_preview(rows: DataFrame, key: str, n_shown: int = 3) -> DataFrame:
     return with_constant(rows.orderBy(key).limit(n_shown), "n_rows", rows.count(), "bigint")
 
 
-def label_balance(readings: DataFrame, labels: Sequence[int]) -> DataFrame:
-    """For each label value, its share of the table and how many of its rows would break a fit."""
-    per_label = readings.groupBy("activity").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"count_if(NOT {SCORABLE}) AS n_bad_features"),
-        F.expr("count(DISTINCT subject_id) AS n_subjects"),
-    )
-    return per_label.select(
-        "activity",
-        F.expr(f"{one_of('activity', labels)} AS label_ok"),
-        "n_rows",
-        "n_bad_features",
-        "n_subjects",
-        (F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())).alias("row_share"),
+def label_balance(tables: Mapping[str, tuple[DataFrame, Sequence[int]]]) -> DataFrame:
+    """Each label value's share of its table, and how many of its rows would break a fit.
+
+    ``tables`` gives each table's readings and valid labels under its name.
+    """
+    checked = {
+        name: readings.selectExpr(
+            "activity", "subject_id", f"{one_of('activity', labels)} AS label_ok", f"{SCORABLE} AS features_ok"
+        )
+        for name, (readings, labels) in tables.items()
+    }
+    return (
+        stack_named(checked, "source_table")
+        .groupBy("source_table", "activity", "label_ok")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(NOT features_ok) AS n_bad_features"),
+            F.expr("count(DISTINCT subject_id) AS n_subjects"),
+        )
+        .selectExpr("*", "n_rows / sum(n_rows) OVER (PARTITION BY source_table) AS row_share")
     )

@@ -40,7 +40,7 @@ class Forest:
         """Load the named model from a table like ``forest_nodes``."""
         table = nodes.where(f"model_name = {text(name)}").limit(MAX_NODES + 1).toArrow()
         if table.num_rows == 0:
-            raise LookupError(f"no stored forest is named {name!r}")
+            raise ValueError(f"no stored forest is named {name!r}")
         if table.num_rows > MAX_NODES:
             raise ValueError(f"forest {name!r} has more than {MAX_NODES} nodes")
 
@@ -145,16 +145,17 @@ def compare_forests(readings: DataFrame, forests: Sequence[Forest]) -> DataFrame
     scores = readings.select("activity", F.inline(F.array(*verdicts))).selectExpr(
         "place", "activity", "votes[1] AS score", f"{index_of_max('votes')} AS prediction"
     )
-    names = small_table(
+    measured = [(0, None, None)] * len(forests)
+    for place, *figures in accuracy_and_roc_area(scores, ["place"]).collect():
+        measured[place] = figures
+    n_rows, accuracies, areas = zip(*measured)
+    best = np.argmax([area or 0 for area in areas])
+    return small_table(
         readings.sparkSession,
-        "place int, model_name string",
-        range(len(forests)),
+        "model_name string, n_rows bigint, accuracy double, roc_auc double, is_best boolean",
         [forest.name for forest in forests],
-    )
-    return names.join(accuracy_and_roc_area(scores, ["place"]), "place", "left").selectExpr(
-        "model_name",
-        "coalesce(n_rows, 0) AS n_rows",
-        "accuracy",
-        "roc_auc",
-        "row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, place) = 1 AS is_best",
+        n_rows,
+        accuracies,
+        areas,
+        np.arange(len(forests)) == best,
     )

@@ -6,7 +6,6 @@ into ranges of about equal size; each range is summed on its own and offset by t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from motionsift.functions.sql import doubles, name_list
 from motionsift.sources import storage
 
 RANGE_BYTES = 1 << 20
-MAX_RANGES = 16_384
+MIN_RANGES, MAX_RANGES = 8, 16_384
 
 
 def with_bin(rows: DataFrame, name: str, value: str, edges: str, max_edges: int) -> DataFrame:
@@ -41,9 +40,9 @@ def in_ranges(counts: DataFrame, order: str) -> DataFrame:
     spark = counts.sparkSession
     path = storage.work_folder(spark, "ordered")
     stored = storage.write_table(counts, path)
-    n_ranges = min(math.ceil(storage.stored_bytes(spark, path) / RANGE_BYTES), MAX_RANGES)
+    n_ranges = min(MIN_RANGES + storage.stored_bytes(spark, path) // RANGE_BYTES, MAX_RANGES)
     shares = [k / n_ranges for k in range(1, n_ranges)]
-    cuts = sorted(set(stored.approxQuantile(order, shares, 0.25 / n_ranges))) if shares else []
+    cuts = sorted(set(stored.approxQuantile(order, shares, 0.25 / n_ranges))) or [0.0]
     return with_bin(stored, "range_no", order, doubles(cuts), len(cuts))
 
 

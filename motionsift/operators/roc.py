@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import all_finite
+from motionsift.functions.sql import all_finite, doubles
 from motionsift.operators.ordering import in_ranges, running_totals, sum_before, with_bin
 from motionsift.sources.storage import materialize
 
@@ -82,9 +82,10 @@ def binned_roc_area(scores: DataFrame, group: str, n_bins: int = 1000) -> DataFr
     Only sketches and bin counts are shuffled, however many distinct scores there are. A score that
     fills several quantiles gets a bin to itself, so its rows are not tied with its neighbours'.
     """
-    shares = f"array({', '.join(f'{k / n_bins!r}D' for k in range(1, n_bins))})"
+    shares = doubles(k / n_bins for k in range(1, n_bins))
     edges = scores.groupBy(group).agg(F.expr(f"percentile_approx(score, {shares}, {5 * n_bins}) AS edges"))
-    placed = with_bin(scores.join(edges, group), "place", "score", "edges", n_bins - 1)
+    # Once stored, the edges have a known size, and Spark broadcasts them if that is small enough.
+    placed = with_bin(scores.join(materialize(edges, "score-edges"), group), "place", "score", "edges", n_bins - 1)
     binned = placed.withColumn("bin_no", F.expr("place + int(get(edges, place + 1) <=> score)"))
     steps = _tied(_count(binned, [group, "bin_no"], _CLASS_COUNTS)).withColumn("n_bins", F.lit(1))
     return _merge_steps(steps, [group], "bin_no", [*_CLASS_COUNTS, "n_bins"]).selectExpr(
@@ -144,8 +145,7 @@ def best_threshold(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 def subject_quality(scores: DataFrame) -> DataFrame:
     """Accuracy and ROC area for each model and wearer. ``worst_rank`` 1 is the model's worst wearer."""
     known = scores.where("subject_id IS NOT NULL AND prediction IS NOT NULL")
-    quality = accuracy_and_roc_area(known, ["model_name", "subject_id"])
-    quality = materialize(quality, "subject-quality")
+    quality = materialize(accuracy_and_roc_area(known, ["model_name", "subject_id"]), "subject-quality")
     levels = quality.groupBy("model_name", "accuracy").agg(F.expr("count(*) AS n"))
     ranks = running_totals(levels, ["model_name"], "accuracy", ["n"])
     return quality.join(ranks, ["model_name", "accuracy"]).selectExpr(

@@ -17,31 +17,25 @@ LINES_PER_BLOCK = 256
 
 
 def _blocks(uploads: DataFrame) -> DataFrame:
-    """Cut the files into blocks of data lines and deal these out, so a huge file is shared by many tasks."""
+    """Cut the files into blocks of data lines and deal these out, so a huge file is shared by many tasks.
+
+    Each block carries its file's ``header``. A file without data lines has one empty block.
+    """
     files = flatten(uploads, f"struct({csv_cells.lines('csv_text')} AS lines)", drop=["csv_text"])
-    blocks = f"""transform(sequence(2, size(lines), {LINES_PER_BLOCK}),
+    blocks = f"""transform(sequence(2, greatest(size(lines), 2), {LINES_PER_BLOCK}),
         start -> struct(start AS first_line_no, slice(lines, start, {LINES_PER_BLOCK}) AS block))"""
-    dealt = (
-        files.where("size(lines) > 1")
-        .selectExpr("* EXCEPT (lines)", "lines[0] AS header_line", f"inline({blocks})")
-        .repartition("upload_id", "first_line_no")
-    )
-    header = f"transform({csv_cells.cells('header_line')}, name -> lower(trim(name)))"
-    return flatten(dealt, f"struct({header} AS header)", drop=["header_line"])
+    dealt = files.selectExpr("* EXCEPT (lines)", "lines[0] AS header_line", f"inline({blocks})")
+    header = f"struct({csv_cells.cells('header_line')} AS header, header_line != '' AS has_header)"
+    return flatten(dealt.repartition("upload_id", "first_line_no"), header, drop=["header_line"])
 
 
 def _lines(blocks: DataFrame) -> DataFrame:
-    """One row for each non-empty line. ``cells`` is null if the line does not fit its header."""
-    lines = (
-        blocks.selectExpr(
-            "* EXCEPT (header, block)", "size(header) AS n_columns", "posexplode(block) AS (place, line)"
-        )
-        .where("line != ''")
-        .selectExpr("* EXCEPT (first_line_no, place)", "bigint(first_line_no) + place AS line_no")
-    )
+    """One row for each line or empty block. ``cells`` is null unless the line fits its header."""
+    lines = blocks.selectExpr(
+        "* EXCEPT (block)", "size(header) AS n_columns", "posexplode_outer(block) AS (place, line)"
+    ).selectExpr("* EXCEPT (first_line_no, place)", "bigint(first_line_no) + place AS line_no")
     fitting = f"if(size(found) = n_columns AND {csv_cells.quotes_closed('line')}, found, NULL)"
-    cells = let("found", csv_cells.cells("line"), fitting)
-    return flatten(lines, f"struct({cells} AS cells)", drop=["n_columns"])
+    return flatten(lines, f"struct({let('found', csv_cells.cells('line'), fitting)} AS cells)", drop=["n_columns"])
 
 
 def _places(names: Sequence[str]) -> str:
@@ -50,9 +44,10 @@ def _places(names: Sequence[str]) -> str:
     Most headers are in the expected order, which spares a search for each name.
     """
     wanted = f"array({', '.join(text(name.lower()) for name in names)})"
-    return f"""if(header = slice({wanted}, 1, size(header)),
+    places = f"""if(given = slice({wanted}, 1, size(given)),
         sequence(0, {len(names) - 1}),
-        transform({wanted}, name -> int(array_position(header, name)) - 1))"""
+        transform({wanted}, name -> int(array_position(given, name)) - 1))"""
+    return let("given", "transform(header, name -> lower(trim(name)))", places)
 
 
 def parse_uploads(uploads: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -77,7 +72,8 @@ def parse_uploads(uploads: DataFrame, types: Mapping[str, str]) -> DataFrame:
             if kind != "double"
         ),
     ]
-    return flatten(_lines(located), f"struct({', '.join(fields)})", drop=["places", "cells"])
+    lines = _lines(located).where("line != ''")
+    return flatten(lines, f"struct({', '.join(fields)})", drop=["header", "has_header", "places", "cells"])
 
 
 def parse_narrow_uploads(uploads: DataFrame) -> DataFrame:
@@ -97,26 +93,16 @@ def parse_wide_uploads(uploads: DataFrame, schema: WideSchema) -> DataFrame:
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
     """For each column of each file, the narrowest type that holds all its non-empty cells."""
-    files = uploads.select("upload_id", "csv_text")
-    columns = (
-        flatten(files, f"struct({csv_cells.first_line('csv_text')} AS line)", drop=["csv_text"])
-        .where("line != ''")
-        .selectExpr("upload_id", f"posexplode({csv_cells.cells('line')}) AS (place, column_name)")
-    )
-    contents = (
-        _lines(_blocks(files))
-        .selectExpr("upload_id", "posexplode(cells) AS (place, padded)")
-        .selectExpr("upload_id", "place", "trim(padded) AS cell")
-        .where("cell != ''")
-        .groupBy("upload_id", "place")
-        .agg(F.expr("count(*) AS n"), F.expr(f"bit_and({csv_cells.fitting_types('cell')}) AS fits"))
-    )
-    return columns.join(contents, ["upload_id", "place"], "left").selectExpr(
-        "upload_id",
-        "place + 1 AS column_no",
-        "column_name",
-        "coalesce(n, 0) AS n_values",
-        f"{csv_cells.narrowest_type('fits')} AS inferred_type",
+    return (
+        _lines(_blocks(uploads.select("upload_id", "csv_text")).where("has_header"))
+        .selectExpr("upload_id", "cells", "posexplode(header) AS (place, column_name)")
+        .selectExpr("upload_id", "place + 1 AS column_no", "column_name", "trim(cells[place]) AS cell")
+        .groupBy("upload_id", "column_no", "column_name")
+        .agg(
+            F.expr("count_if(cell != '') AS n_values"),
+            F.expr(f"bit_and(if(cell != '', {csv_cells.fitting_types('cell')}, NULL)) AS fits"),
+        )
+        .selectExpr("* EXCEPT (fits)", f"{csv_cells.narrowest_type('fits')} AS inferred_type")
     )
 
 

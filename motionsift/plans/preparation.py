@@ -47,7 +47,10 @@ def select_features_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled table's class balance, with the labels and features that would break a fit."""
-    checks = {"accel_windows": features.label_balance(narrow_readings(spark, data_dir), NARROW_LABELS)}
-    for table in ("wide_train", "wide_test"):
-        checks[table] = features.label_balance(wide_readings(spark, data_dir, table), WIDE_LABELS)
-    return stack_named(checks, "source_table")
+    return features.label_balance(
+        {
+            "accel_windows": (narrow_readings(spark, data_dir), NARROW_LABELS),
+            "wide_train": (wide_readings(spark, data_dir, "wide_train"), WIDE_LABELS),
+            "wide_test": (wide_readings(spark, data_dir, "wide_test"), WIDE_LABELS),
+        }
+    )

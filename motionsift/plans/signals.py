@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionsift.jobs.ingest import export_windows
+from motionsift.jobs.ingest import export_wide_rows, export_windows
 from motionsift.jobs.training import train_from_samples
-from motionsift.operators import frame_features, wide_features
-from motionsift.operators.columns import unpack, with_constant
+from motionsift.operators import frame_features
+from motionsift.operators.columns import with_constant
+from motionsift.operators.features import pack_features
 from motionsift.operators.gravity import gravity_and_body
 from motionsift.operators.samples import frames
 from motionsift.plans.inputs import needs_training_rows, wide_schema
-from motionsift.sources.storage import work_folder, write_table
+from motionsift.sources.storage import work_folder
 from motionsift.sources.tables import read_table
 
 
@@ -56,15 +57,10 @@ def frame_band_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def samples_to_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frame as a wide row: 561 columns under their listed names, scaled to -1..1.
-
-    The ranges are stored, so that later recordings can be scaled alike.
-    """
-    folder = work_folder(spark, "wide-features")
-    unscaled = write_table(wide_features.unscaled_wide_features(_samples(spark, data_dir)), f"{folder}/unscaled")
-    ranges = write_table(wide_features.feature_ranges(unscaled), f"{folder}/ranges")
-    scaled = wide_features.scale_features(unscaled, ranges)
-    return unpack(scaled, "features", wide_schema(spark, data_dir).features)
+    """Each frame's 561 wide features, scaled to -1..1, which are also stored under their listed names."""
+    schema = wide_schema(spark, data_dir)
+    table = export_wide_rows(_samples(spark, data_dir), schema, work_folder(spark, "wide-rows"))
+    return pack_features(table, schema.features)
 
 
 @needs_training_rows(

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from motionsift.operators import model_selection
 from motionsift.operators.classifiers import BINARY_FOREST, TrainingSet
+from motionsift.operators.forests import Forest, compare_forests
 from motionsift.operators.linear import binary_coefficients
-from motionsift.plans.inputs import needs_training_rows, usable_narrow, usable_wide, wide_schema
+from motionsift.operators.split import split
+from motionsift.plans.inputs import (
+    NARROW_MODEL,
+    NEWER_NARROW_MODEL,
+    deployed_forest,
+    needs_training_rows,
+    usable_narrow,
+    usable_wide,
+    wide_schema,
+)
 from motionsift.schema import NARROW_FEATURES, WIDE_FEATURES
-from motionsift.sources.model_store import load_model, save_model
-from motionsift.sources.storage import work_folder
+from motionsift.sources.model_store import export_nodes, load_model, save_model
+from motionsift.sources.storage import work_folder, write_table
 
 
 @needs_training_rows(
@@ -46,6 +56,18 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@needs_training_rows(model_name="string", n_rows="bigint", accuracy="double", roc_auc="double", is_best="boolean")
+def candidate_release_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a narrow forest, export it for deployment, and hold it against the deployed ones on its holdout."""
+    folder = work_folder(spark, "candidate")
+    training, holdout = split(usable_narrow(spark, data_dir), "window_id")
+    model = TrainingSet.of(training, NARROW_FEATURES, "window_id").fit_forest(BINARY_FOREST)
+    save_model(spark, model, f"{folder}/model")
+    nodes = write_table(export_nodes(spark, f"{folder}/model", "candidate"), f"{folder}/nodes")
+    deployed = [deployed_forest(spark, data_dir, name) for name in (NARROW_MODEL, NEWER_NARROW_MODEL)]
+    return compare_forests(holdout, [*deployed, Forest.from_nodes(nodes, "candidate")])
+
+
 @needs_training_rows(term="string", coefficient="double", objective="double", n_rows="bigint")
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a converged linear moving-or-still model."""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from motionsift.functions.sql import quoted
+from motionsift.functions.sql import quoted, text
 from motionsift.operators.classifiers import Classifier
 from motionsift.sources import storage
 from motionsift.sources.versions import Versions
@@ -30,17 +30,37 @@ def save_model(spark: SparkSession, classifier: Classifier, path: str, overwrite
     return Versions(spark, path).publish(PipelineModel([assembler, classifier.model]).save)
 
 
-def load_model(spark: SparkSession, path: str) -> Classifier:
-    """Load the newest version in a model folder, or a pipeline that MLlib itself saved at ``path``."""
+def _pipeline_folder(spark: SparkSession, path: str) -> str:
     folder = Versions(spark, path).latest() or path
     if not storage.exists(spark, f"{folder}/metadata"):
         raise FileNotFoundError(f"there is no saved model at {path}")
-    stages = PipelineModel.load(folder).stages
+    return folder
+
+
+def load_model(spark: SparkSession, path: str) -> Classifier:
+    """Load the newest version in a model folder, or a pipeline that MLlib itself saved at ``path``."""
+    stages = PipelineModel.load(_pipeline_folder(spark, path)).stages
     if len(stages) != 2 or not isinstance(stages[0], VectorAssembler):
         raise ValueError(f"{path} holds no pipeline of an assembler and a classifier")
     assembler, model = stages
     return Classifier(tuple(map(_unquoted, assembler.getInputCols())), model)
 
 
+def export_nodes(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A saved forest as rows of a table like ``forest_nodes``, to be deployed or explained as ``name``."""
+    nodes = spark.read.parquet(f"{_pipeline_folder(spark, path)}/stages/1_*/data").select("treeID", "nodeData.*")
+    return nodes.selectExpr(
+        f"{text(name)} AS model_name",
+        "bigint(treeID) AS tree_no",
+        "bigint(id) AS node_no",
+        "bigint(split.featureIndex + 1) AS feature_no",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS split_value",
+        "bigint(leftChild) AS left_no",
+        "bigint(rightChild) AS right_no",
+        "rawCount AS train_rows",
+        "transform(impurityStats, n -> n / aggregate(impurityStats, 0D, (a, b) -> a + b)) AS class_shares",
+    )
+
+
 def _unquoted(name: str) -> str:
     return name[1:-1].replace("``", "`") if name.startswith("`") else name

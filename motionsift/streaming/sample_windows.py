@@ -1,8 +1,8 @@
 """Gathering a stream of single raw samples into twelve-sample readings.
 
-State is kept for each block of 256 windows of a recording, so a long recording is shared by many
-tasks. It holds the samples of unfinished windows and one bit for each finished one, which is what
-lets samples and their copies come arbitrarily late.
+State is kept by *block*: 256 successive windows of 16 neighbouring recordings. A long recording is
+thus shared by many tasks, and short ones share a call into Python. A block holds the samples of its
+unfinished windows and one bit for each finished one, so samples and copies may come at any time.
 """
 
 from __future__ import annotations
@@ -21,30 +21,39 @@ from motionsift.operators.forests import Forest
 from motionsift.operators.samples import WINDOW_SIZE
 from motionsift.streaming.sinks import AppendTable
 
-WINDOWS_PER_BLOCK = 256
+BLOCK_RECORDINGS, BLOCK_WINDOWS = 16, 256
 
 _NO_TIME = np.iinfo(np.int64).min
+_NOTHING_FINISHED = bytes(BLOCK_RECORDINGS * BLOCK_WINDOWS // 8)
 
 # What is known of one window: its place in the block, its start time and its values, NaN if missing.
 _PART = np.dtype([("place", "<i2"), ("time", "<i8"), ("values", "<f8", WINDOW_SIZE)])
 
 
+def _changes(column: np.ndarray) -> np.ndarray:
+    return np.r_[True, column[1:] != column[:-1]]
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce the samples of a batch to one row of window parts for each block, ahead of the shuffle."""
     for batch in batches:
-        ordered = batch.sort_by([("recording_id", "ascending"), ("window_no", "ascending")])
-        recording, window, slot, time, value = (column.to_numpy() for column in ordered.columns)
-        starts = np.r_[True, (recording[1:] != recording[:-1]) | (window[1:] != window[:-1])]
-        recording, (block, place) = recording[starts], np.divmod(window[starts], WINDOWS_PER_BLOCK)
-
-        parts = np.empty(len(place), _PART)
-        parts["place"], parts["values"] = place, np.nan
-        parts["values"][starts.cumsum() - 1, slot] = value
-        parts["time"] = np.maximum.reduceat(time, np.flatnonzero(starts))
-
-        firsts = np.flatnonzero(np.r_[True, (recording[1:] != recording[:-1]) | (block[1:] != block[:-1])])
-        packed = [piece.tobytes() for piece in np.split(parts, firsts[1:])]
-        yield pa.record_batch({"recording_id": recording[firsts], "block_no": block[firsts], "parts": packed})
+        ordered = batch.sort_by([(name, "ascending") for name in ("first_recording", "first_window", "place")])
+        recording, window, place, slot, time, value = (column.to_numpy() for column in ordered.columns)
+        starts_block = _changes(recording) | _changes(window)
+        starts_part = starts_block | _changes(place)
+        part_no = starts_part.cumsum() - 1
+
+        parts = np.empty(part_no[-1] + 1, _PART)
+        parts["place"], parts["values"] = place[starts_part], np.nan
+        parts["values"][part_no, slot] = value
+        parts["time"] = np.maximum.reduceat(time, np.flatnonzero(starts_part))
+        yield pa.record_batch(
+            {
+                "first_recording": recording[starts_block],
+                "first_window": window[starts_block],
+                "parts": [piece.tobytes() for piece in np.split(parts, part_no[starts_block][1:])],
+            }
+        )
 
 
 def _merged(parts: np.ndarray) -> np.ndarray:
@@ -60,8 +69,8 @@ def _merged(parts: np.ndarray) -> np.ndarray:
 def _finish_windows(
     key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    recording_id, block_no = key
-    finished_bits, waiting = state.get if state.exists else (bytes(WINDOWS_PER_BLOCK // 8), b"")
+    first_recording, first_window = key
+    finished_bits, waiting = state.get if state.exists else (_NOTHING_FINISHED, b"")
     finished = np.unpackbits(np.frombuffer(finished_bits, np.uint8)).astype(bool)
     parts = np.frombuffer(waiting, _PART)
     for rows in arrivals:
@@ -73,10 +82,11 @@ def _finish_windows(
     finished[whole["place"]] = True
     state.update((np.packbits(finished).tobytes(), parts[~is_whole].tobytes()))
     if len(whole):
+        recording, window = np.divmod(whole["place"].astype(np.int64), BLOCK_WINDOWS)
         yield pd.DataFrame(
             {
-                "recording_id": recording_id,
-                "first_sample": (block_no * WINDOWS_PER_BLOCK + whole["place"].astype(np.int64)) * WINDOW_SIZE,
+                "recording_id": first_recording + recording,
+                "first_sample": (first_window + window) * WINDOW_SIZE,
                 "time": whole["time"],
                 "features": list(np.ascontiguousarray(whole["values"])),
             }
@@ -85,16 +95,18 @@ def _finish_windows(
 
 def completed_windows(samples: DataFrame) -> DataFrame:
     """A stream of readings, each given out once, in the batch that brings its last missing sample."""
+    window_no = floor_div("sample_no", WINDOW_SIZE)
     slotted = samples.where(is_finite("acc_x")).selectExpr(
-        "recording_id",
-        f"{floor_div('sample_no', WINDOW_SIZE)} AS window_no",
+        f"recording_id - pmod(recording_id, {BLOCK_RECORDINGS}) AS first_recording",
+        f"{window_no} - pmod({window_no}, {BLOCK_WINDOWS}) AS first_window",
+        f"(recording_id - first_recording) * {BLOCK_WINDOWS} + ({window_no} - first_window) AS place",
         f"pmod(sample_no, {WINDOW_SIZE}) AS slot",
         f"coalesce(if(slot = 0, unix_micros(sampled_at), NULL), {_NO_TIME}L) AS time",
         "acc_x",
     )
     return (
-        slotted.mapInArrow(_pack, "recording_id bigint, block_no bigint, parts binary")
-        .groupBy("recording_id", "block_no")
+        slotted.mapInArrow(_pack, "first_recording bigint, first_window bigint, parts binary")
+        .groupBy("first_recording", "first_window")
         .applyInPandasWithState(
             _finish_windows,
             outputStructType="recording_id bigint, first_sample bigint, time bigint, features array<double>",

@@ -50,6 +50,8 @@ class PredictionTable(AppendTable):
         self.n_skipped = 0
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
+        if self.holds(batch_no):
+            return
         with cached(batch) as readings:
             self.n_skipped += count_skipped(readings, f"batch {batch_no}").n_skipped
             super().write(self.score(scorable(readings, self.on_invalid)).drop("raw_score"), batch_no)
