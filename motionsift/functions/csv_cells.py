@@ -23,7 +23,7 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
 def _without_byte_order_mark(csv_text: str) -> str:
-    return f"if(startswith({csv_text}, '\ufeff'), substr({csv_text}, 2), {csv_text})"
+    return f"if(startswith({csv_text}, '\N{BYTE ORDER MARK}'), substr({csv_text}, 2), {csv_text})"
 
 
 def lines(csv_text: str) -> str:

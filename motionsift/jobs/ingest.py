@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,36 +15,43 @@ from motionsift.operators.uploads import latest_lines, parse_narrow_uploads, par
 from motionsift.operators.wide_features import feature_ranges, scale_features, unscaled_wide_features
 from motionsift.schema import MOVING_LABELS, NARROW_TABLE, WideSchema
 from motionsift.sources.csv_files import write_csv
-from motionsift.sources.storage import cached, materialize, write_table
+from motionsift.sources.storage import cached, materialize, write_apart, write_table
 from motionsift.sources.versions import Versions
 
 
-class Load(NamedTuple):
-    """The stored outputs of a load. Rejected lines keep their file, number, text and readable values."""
+@dataclass(frozen=True)
+class Load:
+    """The stored lines of a load: a typed table in ``part=accepted`` and the rest in ``part=quarantine``."""
 
-    accepted: DataFrame
-    quarantine: DataFrame
+    lines: DataFrame
 
+    @classmethod
+    def write(cls, lines: DataFrame, folder: str) -> Load:
+        routed = lines.selectExpr(
+            "* EXCEPT (line)",
+            "if(status = 'ok', NULL, line) AS line",
+            "if(status = 'ok', 'accepted', 'quarantine') AS part",
+        )
+        return cls(write_apart(routed, f"{folder}/lines", "part"))
 
-def _accepted(lines: DataFrame) -> DataFrame:
-    return lines.where("status = 'ok'").drop("line")
+    @property
+    def accepted(self) -> DataFrame:
+        return self.lines.where("part = 'accepted'").drop("part", "line")
 
-
-def _quarantine(lines: DataFrame, folder: str) -> DataFrame:
-    return write_table(lines.where("status != 'ok'"), f"{folder}/quarantine")
+    @property
+    def quarantine(self) -> DataFrame:
+        """Each rejected line with its file, number, text, status and whatever values could be read."""
+        return self.lines.where("part = 'quarantine'").drop("part")
 
 
 def load_narrow_uploads(uploads: DataFrame, folder: str) -> Load:
     """Write the good lines of narrow CSV files to a typed table and the others to a quarantine."""
-    with cached(parse_narrow_uploads(uploads)) as lines:
-        return Load(write_table(_accepted(lines), f"{folder}/accepted"), _quarantine(lines, folder))
+    return Load.write(parse_narrow_uploads(uploads), folder)
 
 
 def load_wide_uploads(uploads: DataFrame, schema: WideSchema, folder: str) -> Load:
     """The same for wide files. The typed table has a column for each field, under the field's name."""
-    with cached(parse_wide_uploads(uploads, schema)) as lines:
-        typed = unpack(_accepted(lines), "features", schema.features)
-        return Load(write_table(typed, f"{folder}/accepted"), _quarantine(lines, folder))
+    return Load.write(parse_wide_uploads(uploads, schema), folder)
 
 
 def store_history(windows: DataFrame, table_path: str) -> None:

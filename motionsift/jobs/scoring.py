@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from motionsift.functions.sql import utc_day
+from motionsift.functions.sql import ddl, text, utc_day
+from motionsift.operators.columns import stack
 from motionsift.operators.features import scorable
 from motionsift.operators.forests import Forest
-from motionsift.sources.storage import by_folder, write_table
+from motionsift.sources import storage
+from motionsift.sources.versions import Versions
 
+_COLUMNS = {
+    "window_id": "bigint",
+    "recorded_day": "date",
+    "model_name": "string",
+    "probability_1": "double",
+    "prediction": "int",
+}
 
-def _daily_predictions(readings: DataFrame, forest: Forest) -> DataFrame:
-    return forest.score(scorable(readings)).select(
-        "window_id",
-        F.expr(f"{utc_day('recorded_at')} AS recorded_day"),
-        F.lit(forest.name).alias("model_name"),
-        F.expr("probability[1] AS probability_1"),
-        "prediction",
-    )
 
+class DailyPredictions:
+    """A table of narrow predictions with a folder for each UTC day, whose days can be scored again.
 
-def store_daily_predictions(readings: DataFrame, forest: Forest, table_path: str) -> DataFrame:
-    """Score all scorable narrow readings into a new table with a folder for each UTC day."""
-    return write_table(_daily_predictions(readings, forest), table_path, partition_by="recorded_day")
-
-
-def rescore_days(readings: DataFrame, forest: Forest, table_path: str, first: date, last: date) -> DataFrame:
-    """Replace the predictions of the days from ``first`` to ``last``, and return the table as read back.
-
-    The range is given to the scan as plain timestamps, so only those days are read. The files of
-    all other days stay as they are.
+    A write adds a version that holds just its own days, and readers take each day from the newest
+    version that has it. All days of a backfill thus change at once, and no stored file is touched.
     """
-    chosen = readings.where(
-        f"recorded_at >= TIMESTAMP'{first} 00:00:00Z'"
-        f" AND recorded_at < TIMESTAMP'{last} 00:00:00Z' + INTERVAL 24 HOURS"
-    )
-    predictions = _daily_predictions(chosen, forest)
-    writer = by_folder(predictions, "recorded_day").write.partitionBy("recorded_day")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table_path)
-    return readings.sparkSession.read.schema(predictions.schema).parquet(table_path).select(predictions.columns)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._versions = Versions(spark, path)
+
+    def score(self, readings: DataFrame, forest: Forest) -> None:
+        """Score the scorable readings. Their predictions replace the stored ones of the days they fall on."""
+        predictions = forest.score(scorable(readings)).selectExpr(
+            "window_id",
+            f"{utc_day('recorded_at')} AS recorded_day",
+            f"{text(forest.name)} AS model_name",
+            "probability[1] AS probability_1",
+            "prediction",
+        )
+        self._versions.publish(storage.partitioned_writer(predictions, "recorded_day").parquet)
+
+    def backfill(self, readings: DataFrame, forest: Forest, first: date, last: date) -> None:
+        """Score only the days from ``first`` to ``last``. Plain timestamp bounds let the scan skip the rest."""
+        start, end = f"TIMESTAMP'{first} 00:00:00Z'", f"TIMESTAMP'{last + timedelta(days=1)} 00:00:00Z'"
+        self.score(readings.where(f"recorded_at >= {start} AND recorded_at < {end}"), forest)
+
+    def read(self) -> DataFrame:
+        parts, taken = [], set()
+        for version in reversed(self._versions.committed().values()):
+            days = {path.rpartition("/")[2] for path in storage.matching(self.spark, f"{version}/recorded_day=*")}
+            reader = self.spark.read.schema(ddl(_COLUMNS)).option("basePath", version)
+            parts.append(reader.parquet(*(f"{version}/{day}" for day in sorted(days - taken))))
+            taken |= days
+        if not parts:
+            raise FileNotFoundError(f"there is no prediction table at {self._versions.path}")
+        return stack(parts).select(*_COLUMNS)

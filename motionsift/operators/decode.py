@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motionsift.functions.json_fields import typed_fields
+from motionsift.functions.sql import quoted
 from motionsift.operators.columns import flatten, unpack
 from motionsift.schema import NARROW_PAYLOAD, WideSchema
 
@@ -31,14 +31,10 @@ def decode_narrow(messages: DataFrame) -> DataFrame:
 def decode_wide(messages: DataFrame, schema: WideSchema) -> DataFrame:
     """Wide messages as readings: appends ``features``, ``subject``, ``activity`` and ``activity_name``."""
     n_features = len(schema.features)
-    parts = {
-        "features": F.expr(f"slice(numbers, 1, {n_features})"),
-        "subject": F.expr(f"numbers[{n_features}]"),
-        "activity": F.expr(f"numbers[{n_features + 1}]"),
-    }
-    return (
-        flatten(messages, typed_fields("payload", schema.payload_types()))
-        .withColumnRenamed(schema.label_text, "activity_name")
-        .withColumns(parts)
-        .drop("numbers", "is_object")
+    return flatten(messages, typed_fields("payload", schema.payload_types())).selectExpr(
+        *map(quoted, messages.columns),
+        f"slice(numbers, 1, {n_features}) AS features",
+        f"numbers[{n_features}] AS subject",
+        f"numbers[{n_features + 1}] AS activity",
+        f"{quoted(schema.label_text)} AS activity_name",
     )

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motionsift.functions import signals
 from motionsift.functions.matrices import to_column, to_lists, to_matrix

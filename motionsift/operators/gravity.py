@@ -20,7 +20,7 @@ from motionsift.operators.samples import TILE_SIZE, tiles
 from motionsift.schema import ACC_CHANNELS, SAMPLES_PER_SECOND
 
 GRAVITY_CHANNELS = ("gravity_x", "gravity_y", "gravity_z")
-RETAINED, BLENDED = 0.96, 0.04
+RETAINED = 0.96
 MAX_ERROR = 1e-13
 
 
@@ -32,15 +32,19 @@ def _run_up(samples: DataFrame) -> int:
 
 
 def _running_average(values: np.ndarray, restarts: np.ndarray) -> np.ndarray:
-    """Average along the last axis, doubling at each step how far back every entry has summed."""
-    average = np.where(restarts, values, BLENDED * values)
+    """Average along the last axis, each time keeping ``RETAINED`` of the average before.
+
+    What is summed is the values' lead over their average, from their fading changes. A stuck sensor
+    then has no lead at all, rather than noise. Each step doubles how far back the sums reach.
+    """
     carried = np.where(restarts, 0.0, RETAINED)
+    lead = carried * np.diff(values, prepend=0)
     reach = 1
     while carried.any():
-        average[:, reach:] += carried[reach:] * average[:, :-reach]
+        lead[:, reach:] += carried[reach:] * lead[:, :-reach]
         carried[reach:] = carried[reach:] * carried[:-reach]
         reach *= 2
-    return average
+    return values - lead
 
 
 def _tile_gravity(sample_no: pa.Array, acc_x: pa.Array, acc_y: pa.Array, acc_z: pa.Array) -> pa.Array:

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import floor_div, is_finite, name_list
-from motionsift.schema import CHANNELS, NARROW_FEATURES
+from motionsift.functions.sql import all_finite, floor_div, is_finite, name_list
+from motionsift.schema import ACC_CHANNELS, CHANNELS, GYRO_CHANNELS, NARROW_FEATURES
 
 WINDOW_SIZE = len(NARROW_FEATURES)
 FRAME_SIZE = 128
@@ -39,15 +39,16 @@ def narrow_windows(samples: DataFrame) -> DataFrame:
 def tiles(
     samples: DataFrame, channels: Sequence[str], size: int = TILE_SIZE, before: int = 0, after: int = 0
 ) -> DataFrame:
-    """One row for each stretch of ``size`` sample numbers, with its finite samples as sorted arrays.
+    """One row for each stretch of ``size`` sample numbers, with its samples as sorted arrays.
 
-    A tile owns the numbers from ``tile_start`` up to, but without, ``tile_end``. It also carries
-    the ``before`` and ``after`` numbers around them, so that it can be processed by itself.
+    A sample without finite acceleration counts as missing. A tile owns the numbers from
+    ``tile_start`` up to, but without, ``tile_end``. It also carries the ``before`` and ``after``
+    numbers next to them, so that it can be processed by itself.
     """
     first_tile, last_tile = floor_div(f"sample_no - {after}", size), floor_div(f"sample_no + {before}", size)
     fields = ["sample_no", *channels]
     return (
-        samples.where(" AND ".join(map(is_finite, channels)))
+        samples.where(" AND ".join(map(is_finite, ACC_CHANNELS)))
         .selectExpr("recording_id", *fields, f"explode(sequence({first_tile}, {last_tile})) AS tile_no")
         .groupBy("recording_id", "tile_no")
         .agg(F.expr(f"sort_array(collect_set(struct({name_list(fields)}))) AS samples"))
@@ -61,17 +62,18 @@ def tiles(
 
 
 def cut_frames(tiled: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """The gapless frames that start in each tile, with an array of 128 values for each channel."""
+    """The gapless, finite frames that start in each tile, with an array of 128 values for each channel."""
     last = FRAME_SIZE - 1
     return (
         tiled.selectExpr("*", f"explode(sequence(tile_start, tile_end - 1, {FRAME_STEP})) AS first_sample")
-        .selectExpr("*", "int(array_position(sample_no, first_sample)) AS place")
-        .where(f"place > 0 AND get(sample_no, place - 1 + {last}) = first_sample + {last}")
+        .selectExpr("*", "nullif(int(array_position(sample_no, first_sample)), 0) AS place")
+        .where(f"get(sample_no, place - 1 + {last}) = first_sample + {last}")
         .selectExpr(
             "recording_id",
             "first_sample",
             *(f"slice({channel}, place, {FRAME_SIZE}) AS {channel}" for channel in channels),
         )
+        .where(" AND ".join(all_finite(channel) for channel in GYRO_CHANNELS))
     )
 
 

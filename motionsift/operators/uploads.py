@@ -76,19 +76,20 @@ def parse_uploads(uploads: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return flatten(lines, f"struct({', '.join(fields)})", drop=["header", "has_header", "places", "cells"])
 
 
+def _with_status(lines: DataFrame, feature_names: Sequence[str], lacks_id: str = "false") -> DataFrame:
+    status = f"""CASE WHEN NOT well_shaped THEN 'bad_shape' WHEN {lacks_id} THEN 'no_id'
+                      WHEN NOT {SCORABLE} THEN 'bad_feature' ELSE 'ok' END AS status"""
+    return unpack(lines.selectExpr("* EXCEPT (well_shaped)", status), "features", feature_names)
+
+
 def parse_narrow_uploads(uploads: DataFrame) -> DataFrame:
     """Narrow lines with the labelled table's columns and a ``status`` that says why one is unfit."""
-    status = f"""CASE WHEN NOT well_shaped THEN 'bad_shape' WHEN window_id IS NULL THEN 'no_id'
-                      WHEN NOT {SCORABLE} THEN 'bad_feature' ELSE 'ok' END"""
-    lines = parse_uploads(uploads, NARROW_TABLE).withColumn("status", F.expr(status))
-    return unpack(lines.drop("well_shaped"), "features", NARROW_FEATURES)
+    return _with_status(parse_uploads(uploads, NARROW_TABLE), NARROW_FEATURES, "window_id IS NULL")
 
 
 def parse_wide_uploads(uploads: DataFrame, schema: WideSchema) -> DataFrame:
-    """Wide lines with ``features`` in schema order, the three other fields and a ``status``."""
-    status = f"CASE WHEN NOT well_shaped THEN 'bad_shape' WHEN NOT {SCORABLE} THEN 'bad_feature' ELSE 'ok' END"
-    lines = parse_uploads(uploads, schema.table_types())
-    return lines.withColumn("status", F.expr(status)).drop("well_shaped")
+    """Wide lines with a column under each listed name and a ``status``."""
+    return _with_status(parse_uploads(uploads, schema.table_types()), schema.features)
 
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
@@ -108,9 +109,11 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
 
 def latest_header(uploads: DataFrame) -> list[str]:
     """The column names of the newest non-empty file; none if there is no such file."""
-    newest = f"max_by({csv_cells.first_line('csv_text')}, struct(uploaded_at, upload_id)) AS line"
-    names = uploads.where("csv_text != ''").selectExpr(newest).selectExpr(csv_cells.cells("line"))
-    return names.first()[0] or []
+    newest = uploads.where("csv_text != ''").selectExpr("max(struct(uploaded_at, upload_id))").first()[0]
+    if newest is None:
+        return []
+    header = uploads.where(f"upload_id = {newest.upload_id}").selectExpr(f"{csv_cells.first_line('csv_text')} AS line")
+    return header.selectExpr(csv_cells.cells("line")).first()[0]
 
 
 def latest_lines(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

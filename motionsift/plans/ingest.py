@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.functions.sql import quoted
 from motionsift.jobs import ingest
-from motionsift.operators.columns import stack, stack_named, unpack
+from motionsift.operators.columns import stack_named, unpack
 from motionsift.operators.decode import decode_narrow
 from motionsift.operators.features import pack_features
 from motionsift.operators.uploads import infer_column_types
@@ -21,7 +21,7 @@ _LINE = ("upload_id", "line_no", "status")
 def accel_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the narrow CSV files into a typed table and a quarantine; list the lines of both."""
     load = ingest.load_narrow_uploads(read_table(spark, data_dir, "accel_uploads"), work_folder(spark, "load"))
-    return stack(lines.selectExpr(*_LINE, *NARROW_TABLE) for lines in load)
+    return load.lines.selectExpr(*_LINE, *NARROW_TABLE)
 
 
 def wide_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +29,12 @@ def wide_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = wide_schema(spark, data_dir)
     uploads = read_table(spark, data_dir, "wide_uploads")
     load = ingest.load_wide_uploads(uploads, schema, work_folder(spark, "load"))
-    return stack(
-        lines.selectExpr(
-            *_LINE,
-            "features",
-            f"{quoted(schema.subject)} AS subject",
-            f"{quoted(schema.label)} AS activity",
-            f"{quoted(schema.label_text)} AS activity_name",
-        )
-        for lines in (pack_features(load.accepted, schema.features), load.quarantine)
+    return pack_features(load.lines, schema.features).selectExpr(
+        *_LINE,
+        "if(status = 'bad_shape', NULL, features) AS features",
+        f"{quoted(schema.subject)} AS subject",
+        f"{quoted(schema.label)} AS activity",
+        f"{quoted(schema.label_text)} AS activity_name",
     )
 
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.operators import features
-from motionsift.operators.columns import stack_named
-from motionsift.operators.split import split
+from motionsift.operators.split import with_holdout
 from motionsift.operators.uploads import latest_header
 from motionsift.plans.inputs import narrow_readings, wide_readings, wide_schema
 from motionsift.schema import NARROW_FEATURES, NARROW_LABELS, WIDE_FEATURES, WIDE_LABELS
-from motionsift.sources.storage import work_folder, write_table
+from motionsift.sources.storage import work_folder, write_apart
 from motionsift.sources.tables import read_table
 
 
@@ -22,10 +21,9 @@ def dataset_count_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled windows as an 85% training table and a 15% test table; list each row's side."""
-    folder = work_folder(spark, "split")
-    sides = zip(("train", "test"), split(read_table(spark, data_dir, "accel_windows"), "window_id"))
-    stored = {side: write_table(rows, f"{folder}/{side}") for side, rows in sides}
-    return stack_named(stored, "side").select("window_id", "activity", "side")
+    drawn = with_holdout(read_table(spark, data_dir, "accel_windows"), "window_id")
+    sides = drawn.selectExpr("* EXCEPT (in_holdout)", "if(in_holdout, 'test', 'train') AS side")
+    return write_apart(sides, work_folder(spark, "split"), "side").select("window_id", "activity", "side")
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

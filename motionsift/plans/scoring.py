@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionsift.jobs.scoring import rescore_days, store_daily_predictions
+from motionsift.jobs.scoring import DailyPredictions
 from motionsift.operators import explain
 from motionsift.operators.features import scorable
 from motionsift.operators.forests import compare_forests
@@ -47,9 +47,11 @@ def rescore_backfill(
     spark: SparkSession, data_dir: str, first: date = date(2025, 3, 10), last: date = date(2025, 3, 13)
 ) -> DataFrame:
     """A daily prediction table after its days from ``first`` to ``last`` were redone by the newer forest."""
-    readings, table_path = narrow_readings(spark, data_dir, spread=True), work_folder(spark, "predictions")
-    store_daily_predictions(readings, deployed_forest(spark, data_dir), table_path)
-    return rescore_days(readings, deployed_forest(spark, data_dir, NEWER_NARROW_MODEL), table_path, first, last)
+    readings = narrow_readings(spark, data_dir, spread=True)
+    table = DailyPredictions(spark, work_folder(spark, "predictions"))
+    table.score(readings, deployed_forest(spark, data_dir))
+    table.backfill(readings, deployed_forest(spark, data_dir, NEWER_NARROW_MODEL), first, last)
+    return table.read()
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site costs some twenty calls into the JVM for each Column that Python builds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a session of its own; isolated sessions would not share Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

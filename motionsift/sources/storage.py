@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -58,15 +58,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/motionsift/{purpose}-{uuid.uuid4().hex}"
 
 
-def by_folder(rows: DataFrame, column: str) -> DataFrame:
-    """Regroup rows for a partitioned write: few files to a folder, yet many tasks for a large one."""
-    return rows.hint("rebalance", column)
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer of one folder for each value of ``column``: few files to a folder, yet many tasks for a large one."""
+    return rows.hint("rebalance", column).write.partitionBy(column)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if the path exists."""
-    writer = by_folder(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-    writer.parquet(path)
+    (partitioned_writer(rows, partition_by) if partition_by else rows.write).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_apart(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a table for each of the few values of ``column``, in one pass and without a shuffle.
+
+    The tables are the sub-folders ``<column>=<value>`` of the new ``path``, and are returned as one.
+    """
+    rows.write.partitionBy(column).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -99,8 +99,8 @@ class Archive(Sink):
         )
 
     def _append(self, readings: DataFrame) -> None:
-        rows = storage.by_folder(readings.select(*_ARCHIVED), "arrival_day")
-        rows.write.partitionBy("arrival_day").mode("append").parquet(self.readings_path)
+        writer = storage.partitioned_writer(readings.select(*_ARCHIVED), "arrival_day")
+        writer.mode("append").parquet(self.readings_path)
 
 
 def _first_copies(readings: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class Timeline(UpsertTable):
             if batch_no > 0:
                 events = events.unionByName(self._earlier_events(fresh, batch_no))
             dated = fresh.selectExpr("*", f"{batch_no}L AS batch_no", f"{floor_div('instant', DAY)} AS day")
-            storage.by_folder(dated, "day").write.partitionBy("day").mode("append").parquet(self._events_path)
+            storage.partitioned_writer(dated, "day").mode("append").parquet(self._events_path)
             super().write(self.compute(events), batch_no)
 
     def _in_cells(self, events: DataFrame) -> DataFrame:
