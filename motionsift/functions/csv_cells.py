@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from motionsift.functions.sql import finite_or_null, let
 
-_CELL = r',((?:[^",]++|"[^"]*+"?)*+)'
-_QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
+# A quote opens only at the start of a cell; inside, two quotes stand for one.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,]*+'
 
 _PATTERNS = {
     "int": r"[+-]?\d+",
@@ -36,14 +37,15 @@ def first_line(csv_text: str) -> str:
 
 def cells(line: str) -> str:
     """The line's cells, unquoted but not trimmed."""
-    unquoted = f"""if(contains(cell, '"'), replace(regexp_replace(cell, r'{_QUOTED_PART}', '$1'), '""', '"'), cell)"""
+    unquoted = f"""replace(regexp_replace(cell, r'^"({_INSIDE_QUOTES})"?', '$1'), '""', '"')"""
+    found = f"regexp_extract_all(concat(',', {line}), r',({_CELL})')"
     return f"""if(contains({line}, '"'),
-        transform(regexp_extract_all(concat(',', {line}), r'{_CELL}'), cell -> {unquoted}),
+        transform({found}, cell -> if(startswith(cell, '"'), {unquoted}, cell)),
         split({line}, ','))"""
 
 
 def quotes_closed(line: str) -> str:
-    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0)"""
+    return rf"""NOT (contains({line}, '"') AND {line} RLIKE r'^(?:{_CELL},)*+"{_INSIDE_QUOTES}\z')"""
 
 
 def _looks_like(cell: str, kind: str) -> str:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from motionsift.functions.sql import ddl, finite_or_null, is_finite, let, quoted, text
 
+_ANY_OBJECT = "map<string, string>"
 _JSON_NUMBER = "BIGINT|DECIMAL|DOUBLE"
 _WELL_TYPED = "parsed.unread IS NULL OR record IS NULL"
 
@@ -94,7 +95,10 @@ def typed_fields(payload: str, types: Mapping[str, str]) -> str:
     fields = ", ".join(["'is_object', record IS NOT NULL", f"'numbers', {numbers}", *others])
     read_as = {name: "variant" if kind == "timestamp" else kind for name, kind in types.items()}
     parsed = _parse(payload, f"struct<{ddl(read_as)}>")
-    return let("parsed", parsed, let("record", _sole_object("parsed"), f"named_struct({fields})"))
+    # While passing over a mistyped value, the typed parse can also pass over a syntax error in it.
+    is_sound = f"parsed.unread IS NULL OR {_parse(payload, _ANY_OBJECT)}.unread IS NULL"
+    record = f"if(parsed.items IS NOT NULL AND ({is_sound}), {_sole_object('parsed')}, NULL)"
+    return let("parsed", parsed, let("record", record, f"named_struct({fields})"))
 
 
 def top_level_entries(payload: str) -> str:
@@ -104,7 +108,7 @@ def top_level_entries(payload: str) -> str:
     a colon either opens a value or closes a string, so the added space changes nothing else.
     """
     marked = rf"""regexp_replace(try_validate_utf8(string({payload})), r':\s*"', '$0 ')"""
-    entries = let("parsed", _parse(marked, "map<string, string>"), f"map_entries({_sole_object('parsed')})")
+    entries = let("parsed", _parse(marked, _ANY_OBJECT), f"map_entries({_sole_object('parsed')})")
     last_only = """if(size(array_distinct(backwards)) = size(pairs), pairs,
         filter(pairs, (pair, place) -> array_position(backwards, pair.key) = size(pairs) - place))"""
     return let("pairs", entries, let("backwards", "reverse(pairs.key)", last_only))

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.jobs.training import TrainingReport, fit_binary, read_labelled_csv
+from motionsift.jobs.training import TrainingReport, fit_binary, read_history_csv
 from motionsift.operators.classifiers import Classifier
 from motionsift.operators.columns import with_constant
 from motionsift.operators.decode import decode_json, decode_narrow, decode_wide
-from motionsift.operators.features import OnInvalid, count_and_preview, match_features, pick_features
+from motionsift.operators.features import OnInvalid, count_and_preview, pick_features
 from motionsift.operators.forests import Forest
 from motionsift.schema import NARROW_FEATURES, WideSchema
 from motionsift.sources.model_store import load_model
@@ -32,10 +32,7 @@ def _score(
     on_invalid: OnInvalid,
     live: bool,
 ) -> RunningJob:
-    places = match_features(model.feature_names, feature_names)
-    if len(places) < len(model.feature_names):
-        missing = sorted(set(model.feature_names) - set(feature_names))
-        raise ValueError(f"the messages lack features of the model, such as {missing[0]!r}")
+    places = model.places_in(feature_names)
     if places != list(range(len(feature_names))):
         readings = readings.withColumn("features", F.expr(pick_features(places)))
     table = PredictionTable(readings.sparkSession, folder, model.score, on_invalid, printed=PRINTED_COLUMNS)
@@ -54,7 +51,7 @@ def train_then_score_stream(
     csv_path: str, messages: DataFrame, folder: str, on_invalid: OnInvalid = "skip", live: bool = False
 ) -> tuple[TrainingReport, RunningJob]:
     """Fit the moving-or-still forest on a CSV history, report on it, then classify narrow messages."""
-    history = read_labelled_csv(messages.sparkSession, csv_path, NARROW_FEATURES, "activity", "window_id")
+    history = read_history_csv(messages.sparkSession, csv_path)
     count_and_preview(history, "window_id").show(truncate=False)
     report = fit_binary(history)
     print(f"Holdout ROC area: {report.quality}")

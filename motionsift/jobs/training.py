@@ -19,14 +19,14 @@ from motionsift.operators.classifiers import (
 )
 from motionsift.operators.features import RowCount, count_skipped, pack_features, usable
 from motionsift.operators.frame_features import FRAME_FEATURES, FRAME_KEY, frame_readings
-from motionsift.operators.metrics import accuracy
-from motionsift.operators.roc import roc_area
+from motionsift.operators.metrics import ACCURACY, accuracy
+from motionsift.operators.roc import accuracy_and_roc_area, roc_area
 from motionsift.operators.samples import FRAME_SIZE, FRAME_STEP, frames
 from motionsift.operators.spans import with_span_activity
 from motionsift.operators.split import with_holdout
 from motionsift.schema import NARROW_FEATURES, NARROW_LABELS, WIDE_LABELS
 from motionsift.sources.csv_files import read_csv, read_header
-from motionsift.sources.model_store import require_free, save_model
+from motionsift.sources.model_store import load_model, require_free, save_model
 from motionsift.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -62,6 +62,11 @@ def read_labelled_csv(
     return materialize(readings, "readings")
 
 
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The readings of a CSV table of ``ax1`` to ``ax12`` and ``activity``, keyed by ``window_id``."""
+    return read_labelled_csv(spark, path, NARROW_FEATURES, "activity", "window_id")
+
+
 def fit_binary(readings: DataFrame, settings: ForestSettings = BINARY_FOREST) -> TrainingReport:
     """Fit the moving-or-still forest on 85% of the usable readings and take its ROC area on the rest.
 
@@ -86,7 +91,7 @@ def train_binary(
 ) -> TrainingReport:
     """Train on a CSV table of ``ax1`` to ``ax12`` and ``activity``; save the model that was measured."""
     require_free(spark, model_path, overwrite)
-    report = fit_binary(read_labelled_csv(spark, csv_path, NARROW_FEATURES, "activity", "window_id"), settings)
+    report = fit_binary(read_history_csv(spark, csv_path), settings)
     save_model(spark, report.model, model_path, overwrite)
     return report
 
@@ -120,6 +125,18 @@ def train_multiclass(
     return report
 
 
+def evaluate_saved(spark: SparkSession, model_path: str, csv_path: str, label: str = "activity") -> DataFrame:
+    """A saved model's ``n_rows``, ``accuracy`` and, if it has two classes, ``roc_auc`` on a labelled CSV table."""
+    classifier = load_model(spark, model_path)
+    labels = range(classifier.model.numClasses)
+    readings = read_labelled_csv(spark, csv_path, classifier.feature_names, label, "row_id")
+    count_skipped(readings, csv_path, labels)
+    predictions = classifier.score(usable(readings, labels))
+    if len(labels) == 2:
+        return accuracy_and_roc_area(predictions.withColumn("score", F.expr("probability[1]")), [])
+    return predictions.selectExpr("count(*) AS n_rows", ACCURACY)
+
+
 def train_from_samples(
     samples: DataFrame,
     spans: DataFrame,

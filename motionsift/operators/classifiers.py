@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -18,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions.sql import index_of_max
-from motionsift.operators.features import pick_features
+from motionsift.operators.features import match_features, pick_features
 from motionsift.schema import SEED
+from motionsift.sources.storage import cached
+
+Fitted = TypeVar("Fitted", bound=Model)
 
 _VALUES_PER_TASK = 16_000_000
 _ROWS_FOR_ONE_TASK = 160
@@ -63,6 +68,14 @@ class Classifier:
             "* EXCEPT (features)", f"{index_of_max('probability')} AS prediction"
         )
 
+    def places_in(self, names: Sequence[str]) -> list[int]:
+        """Where each of the model's inputs stands in ``names``, counted from 0 and ignoring case."""
+        places = match_features(self.feature_names, names)
+        if len(places) < len(self.feature_names):
+            missing = next(name for name in self.feature_names if not match_features([name], names))
+            raise ValueError(f"the model needs the feature {missing!r}, which is not listed")
+        return places
+
     def importances(self) -> np.ndarray:
         """Each feature's share of the decrease in Gini impurity."""
         return self.model.featureImportances.toArray()
@@ -103,13 +116,16 @@ class TrainingSet:
             feature_names=tuple(self.feature_names[place] for place in places),
         )
 
-    def examples(self) -> DataFrame:
-        """The rows as MLlib takes them. Stating the number of classes saves it a pass."""
+    def fit(self, estimator: Estimator[Fitted]) -> Fitted:
+        """Fit an MLlib estimator that takes ``features`` and ``activity``.
+
+        MLlib evaluates its input several times, so the rows are cached to be shuffled only once.
+        Stating the number of classes saves it another pass.
+        """
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(*self.label_counts, 1) + 1}}
-        return self.rows.select(
-            array_to_vector("features").alias("features"),
-            F.col("activity").cast("double").alias("activity", metadata=classes),
-        )
+        label = F.col("activity").cast("double").alias("activity", metadata=classes)
+        with cached(self.rows) as rows:
+            return estimator.fit(rows.select(array_to_vector("features").alias("features"), label))
 
     def fit_forest(self, settings: ForestSettings) -> Classifier:
         forest = RandomForestClassifier(
@@ -124,11 +140,11 @@ class TrainingSet:
             seed=settings.seed,
         )
         # The copy leaves out the training summary, which holds the session and may not serialize.
-        return Classifier(self.feature_names, forest.fit(self.examples()).copy())
+        return Classifier(self.feature_names, self.fit(forest).copy())
 
     def fit_tree(self, max_depth: int, seed: int = SEED) -> Classifier:
         tree = DecisionTreeClassifier(labelCol="activity", maxDepth=max_depth, impurity="gini", seed=seed)
-        return Classifier(self.feature_names, tree.fit(self.examples()))
+        return Classifier(self.feature_names, self.fit(tree))
 
 
 def _task_count(n_rows: int, n_features: int) -> int:

@@ -14,8 +14,6 @@ from motionsift.functions.matrices import to_matrix
 from motionsift.operators.classifiers import NoTrainingRows, TrainingSet
 from motionsift.operators.columns import small_table
 
-COEFFICIENTS = "term string, coefficient double, objective double, n_rows bigint"
-
 
 def binary_coefficients(training: TrainingSet, penalty: float = 0.005) -> DataFrame:
     """The intercept and weights that minimise mean log loss plus ``penalty`` times the squared weights.
@@ -24,18 +22,14 @@ def binary_coefficients(training: TrainingSet, penalty: float = 0.005) -> DataFr
     """
     if set(training.label_counts) != {0, 1}:
         raise NoTrainingRows("a two-class model needs rows of both classes")
-    model = LogisticRegression(
-        labelCol="activity",
-        family="binomial",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=1000,
-        tol=1e-13,
-    ).fit(training.examples())
+    regression = LogisticRegression(
+        labelCol="activity", family="binomial", regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-13
+    )
+    model = training.fit(regression)
     terms = ["intercept", *training.feature_names]
     return small_table(
         training.rows.sparkSession,
-        COEFFICIENTS,
+        "term string, coefficient double, objective double, n_rows bigint",
         terms,
         [model.intercept, *model.coefficients.toArray()],
         [model.summary.objectiveHistory[-1]] * len(terms),
@@ -53,9 +47,10 @@ class LinearClassifier:
 
     @classmethod
     def fit(cls, training: TrainingSet, penalty: float = 0.025, max_steps: int = 50) -> LinearClassifier:
-        model = LogisticRegression(
+        regression = LogisticRegression(
             labelCol="activity", family="multinomial", regParam=2 * penalty, maxIter=max_steps, tol=1e-4
-        ).fit(training.examples())
+        )
+        model = training.fit(regression)
         labels = np.array(sorted(training.label_counts), np.int32)
         return cls(labels, model.coefficientMatrix.toArray()[labels], model.interceptVector.toArray()[labels])
 

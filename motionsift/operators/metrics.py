@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from motionsift.functions.sql import all_finite, is_finite, utc_day
 
 JUDGED = "prediction IS NOT NULL AND activity >= 0"
-_ACCURACY = "avg(double(prediction = activity)) AS accuracy"
+ACCURACY = "avg(double(prediction = activity)) AS accuracy"
 _PROPER_PROBABILITY = (
     f"{all_finite('probability')} AND array_min(probability) >= 0 AND array_max(probability) <= 1"
 )
@@ -23,7 +23,7 @@ _SMALLEST_PROBABILITY = 1e-15
 
 def accuracy(predictions: DataFrame) -> float | None:
     """The share of rows whose prediction equals the label; ``None`` without rows."""
-    return predictions.selectExpr(_ACCURACY).first().accuracy
+    return predictions.selectExpr(ACCURACY).first().accuracy
 
 
 def accuracy_by_model(log: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def calibration_bins(log: DataFrame, n_bins: int = 10) -> DataFrame:
         .withColumn("confidence", F.array_max("probability"))
         .withColumn("bin_no", F.expr(f"least(int(confidence * {n_bins}), {n_bins - 1})"))
         .groupBy("model_name", "bin_no")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("avg(confidence) AS mean_confidence"), F.expr(_ACCURACY))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("avg(confidence) AS mean_confidence"), F.expr(ACCURACY))
         .selectExpr("*", f"sum(n_rows * {gap}) {_PER_MODEL} / sum(n_rows) {_PER_MODEL} AS calibration_error")
     )
 
@@ -122,7 +122,7 @@ def daily_losses(log: DataFrame) -> DataFrame:
         .groupBy("model_name", "recorded_day")
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr(_ACCURACY),
+            F.expr(ACCURACY),
             F.expr(f"avg(-ln(greatest(probability[activity], {_SMALLEST_PROBABILITY}D))) AS log_loss"),
             F.expr(f"avg(aggregate({squared_errors}, 0D, (total, error) -> total + error)) AS brier"),
         )

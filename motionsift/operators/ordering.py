@@ -40,7 +40,7 @@ def in_ranges(counts: DataFrame, order: str) -> DataFrame:
     spark = counts.sparkSession
     path = storage.work_folder(spark, "ordered")
     stored = storage.write_table(counts, path)
-    n_ranges = min(MIN_RANGES + storage.stored_bytes(spark, path) // RANGE_BYTES, MAX_RANGES)
+    n_ranges = min(MIN_RANGES + storage.size(spark, path).n_bytes // RANGE_BYTES, MAX_RANGES)
     shares = [k / n_ranges for k in range(1, n_ranges)]
     cuts = sorted(set(stored.approxQuantile(order, shares, 0.25 / n_ranges))) or [0.0]
     return with_bin(stored, "range_no", order, doubles(cuts), len(cuts))

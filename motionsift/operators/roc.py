@@ -70,8 +70,8 @@ def accuracy_and_roc_area(scores: DataFrame, groups: Sequence[str]) -> DataFrame
     """Each group's ``n_rows``, ``accuracy`` and exact ``roc_auc``, from one pass over the scores."""
     return roc_area(scores, groups, {"n_correct": "prediction = activity"}).selectExpr(
         *groups,
-        "n_positive + n_negative AS n_rows",
-        "n_correct / (n_positive + n_negative) AS accuracy",
+        "coalesce(n_positive + n_negative, 0) AS n_rows",
+        "try_divide(n_correct, n_rows) AS accuracy",
         "roc_auc",
     )
 

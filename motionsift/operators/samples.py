@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import all_finite, floor_div, is_finite, name_list
+from motionsift.functions.sql import floor_div, is_finite, name_list
+from motionsift.operators.columns import flatten
 from motionsift.schema import ACC_CHANNELS, CHANNELS, GYRO_CHANNELS, NARROW_FEATURES
 
 WINDOW_SIZE = len(NARROW_FEATURES)
@@ -62,21 +63,21 @@ def tiles(
 
 
 def cut_frames(tiled: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """The gapless, finite frames that start in each tile, with an array of 128 values for each channel."""
+    """The gapless frames that start in each tile, with an array of 128 values for each channel."""
     last = FRAME_SIZE - 1
+    starts = tiled.selectExpr("*", f"explode(sequence(tile_start, tile_end - 1, {FRAME_STEP})) AS first_sample")
     return (
-        tiled.selectExpr("*", f"explode(sequence(tile_start, tile_end - 1, {FRAME_STEP})) AS first_sample")
-        .selectExpr("*", "nullif(int(array_position(sample_no, first_sample)), 0) AS place")
-        .where(f"get(sample_no, place - 1 + {last}) = first_sample + {last}")
+        flatten(starts, "struct(int(array_position(sample_no, first_sample)) - 1 AS place)")
+        .where(f"place >= 0 AND get(sample_no, place + {last}) = first_sample + {last}")
         .selectExpr(
             "recording_id",
             "first_sample",
-            *(f"slice({channel}, place, {FRAME_SIZE}) AS {channel}" for channel in channels),
+            *(f"slice({channel}, place + 1, {FRAME_SIZE}) AS {channel}" for channel in channels),
         )
-        .where(" AND ".join(all_finite(channel) for channel in GYRO_CHANNELS))
     )
 
 
 def frames(samples: DataFrame) -> DataFrame:
     """Half-overlapping frames of 128 samples from a multiple of 64, with six finite readings each."""
-    return cut_frames(tiles(samples, CHANNELS, after=FRAME_SIZE - FRAME_STEP), CHANNELS)
+    complete = samples.where(" AND ".join(map(is_finite, GYRO_CHANNELS)))
+    return cut_frames(tiles(complete, CHANNELS, after=FRAME_SIZE - FRAME_STEP), CHANNELS)

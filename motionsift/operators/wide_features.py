@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from motionsift.functions import signals
 from motionsift.functions.matrices import to_lists, to_matrix
+from motionsift.functions.sql import all_finite
 from motionsift.operators.frame_features import map_frames
 from motionsift.operators.gravity import GRAVITY_CHANNELS, gravity_tiles
 from motionsift.operators.profiling import finite_values
 from motionsift.operators.samples import FRAME_SIZE, FRAME_STEP, cut_frames
-from motionsift.schema import CHANNELS, SAMPLES_PER_SECOND, WIDE_FEATURES
+from motionsift.schema import CHANNELS, GYRO_CHANNELS, SAMPLES_PER_SECOND, WIDE_FEATURES
 
 
 def _common(signal: np.ndarray) -> list[np.ndarray]:
@@ -46,7 +47,7 @@ def _in_frequency(signal: np.ndarray) -> list[np.ndarray]:
     return [*_common(magnitudes), shape["peak_bin"], shape["mean_frequency"], moments, *by_axis]
 
 
-def _feature_matrix(values: np.ndarray) -> np.ndarray:
+def _features(values: np.ndarray) -> dict[str, pa.Array]:
     acceleration, spin, gravity = np.split(values, 3, axis=1)
     body = acceleration - gravity
     jerk, twist = (SAMPLES_PER_SECOND * np.diff(signal, prepend=signal[..., :1]) for signal in (body, spin))
@@ -59,16 +60,15 @@ def _feature_matrix(values: np.ndarray) -> np.ndarray:
         *map(_in_frequency, map(signals.length, motion)),
         [signals.angle(gravity.mean(axis=-1), direction) for direction in directions],
     ]
-    return np.hstack([block.reshape(len(values), -1) for group in groups for block in group])
+    return {"features": to_lists(np.hstack([block.reshape(len(values), -1) for group in groups for block in group]))}
 
 
 def unscaled_wide_features(samples: DataFrame) -> DataFrame:
     """One reading of 561 ``features`` in physical units for each frame; NaN where one is undefined."""
     channels = CHANNELS + GRAVITY_CHANNELS
     frames = cut_frames(gravity_tiles(samples, CHANNELS, after=FRAME_SIZE - FRAME_STEP), channels)
-    return map_frames(
-        frames, channels, lambda values: {"features": to_lists(_feature_matrix(values))}, {"features": "array<double>"}
-    )
+    complete = frames.where(" AND ".join(map(all_finite, GYRO_CHANNELS)))
+    return map_frames(complete, channels, _features, {"features": "array<double>"})
 
 
 def feature_ranges(readings: DataFrame) -> DataFrame:

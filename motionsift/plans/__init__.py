@@ -1,6 +1,5 @@
 """Ready-made runs over a folder of stored tables.
 
-Every public function in this package's modules, ``inputs`` aside, takes ``(spark, data_dir)`` and
-returns a DataFrame. Tables and models that a run writes go to a fresh folder under
-``spark.checkpoint.dir``.
+A plan takes ``(spark, data_dir)`` and returns a DataFrame; ``catalog`` lists them all. Tables and
+models that a run writes go to a fresh folder under ``spark.checkpoint.dir``, which is logged.
 """

@@ -63,7 +63,7 @@ def candidate_release_check(spark: SparkSession, data_dir: str) -> DataFrame:
     training, holdout = split(usable_narrow(spark, data_dir), "window_id")
     model = TrainingSet.of(training, NARROW_FEATURES, "window_id").fit_forest(BINARY_FOREST)
     save_model(spark, model, f"{folder}/model")
-    nodes = write_table(export_nodes(spark, f"{folder}/model", "candidate"), f"{folder}/nodes")
+    nodes = write_table(export_nodes(spark, f"{folder}/model", "candidate", NARROW_FEATURES), f"{folder}/nodes")
     deployed = [deployed_forest(spark, data_dir, name) for name in (NARROW_MODEL, NEWER_NARROW_MODEL)]
     return compare_forests(holdout, [*deployed, Forest.from_nodes(nodes, "candidate")])
 
@@ -96,7 +96,8 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation accuracy of six sizes of the wide forest. The winner is saved."""
-    search = model_selection.search_settings(usable_wide(spark, data_dir, "wide_train"), WIDE_FEATURES, "row_id")
+    names = wide_schema(spark, data_dir).features
+    search = model_selection.search_settings(usable_wide(spark, data_dir, "wide_train"), names, "row_id")
     if search.model is not None:
         save_model(spark, search.model, work_folder(spark, "model"))
     return search.results
@@ -113,7 +114,8 @@ def wide_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def reduced_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of the wide forest and of one on its 50 best features, which is saved."""
-    training = TrainingSet.of(usable_wide(spark, data_dir, "wide_train"), WIDE_FEATURES, "row_id")
+    names = wide_schema(spark, data_dir).features
+    training = TrainingSet.of(usable_wide(spark, data_dir, "wide_train"), names, "row_id")
     reduction = model_selection.reduce_features(training, usable_wide(spark, data_dir, "wide_test"))
     save_model(spark, reduction.model, work_folder(spark, "model"))
     return reduction.results

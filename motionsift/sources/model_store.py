@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +48,19 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
     return Classifier(tuple(map(_unquoted, assembler.getInputCols())), model)
 
 
-def export_nodes(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A saved forest as rows of a table like ``forest_nodes``, to be deployed or explained as ``name``."""
-    nodes = spark.read.parquet(f"{_pipeline_folder(spark, path)}/stages/1_*/data").select("treeID", "nodeData.*")
+def export_nodes(spark: SparkSession, path: str, name: str, feature_names: Sequence[str]) -> DataFrame:
+    """A saved forest as rows of a table like ``forest_nodes``, to be deployed or explained as ``name``.
+
+    ``feature_no`` counts through ``feature_names``, whatever the model's own order of inputs.
+    """
+    numbers = ", ".join(f"{place + 1}L" for place in load_model(spark, path).places_in(feature_names))
+    [trees] = storage.matching(spark, f"{_pipeline_folder(spark, path)}/stages/1_*/data")
+    nodes = spark.read.parquet(trees).select("treeID", "nodeData.*")
     return nodes.selectExpr(
         f"{text(name)} AS model_name",
         "bigint(treeID) AS tree_no",
         "bigint(id) AS node_no",
-        "bigint(split.featureIndex + 1) AS feature_no",
+        f"coalesce(get(array({numbers}), split.featureIndex), 0) AS feature_no",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS split_value",
         "bigint(leftChild) AS left_no",
         "bigint(rightChild) AS right_no",

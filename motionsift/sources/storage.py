@@ -6,13 +6,17 @@ Nothing here deletes anything.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,9 +33,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
+class Size(NamedTuple):
+    n_bytes: int
+    n_files: int
+
+
+def size(spark: SparkSession, path: str) -> Size:
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    summary = file_system.getContentSummary(location)
+    return Size(summary.getLength(), summary.getFileCount())
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -55,7 +65,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="motionsift-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/motionsift/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/motionsift/{purpose}-{uuid.uuid4().hex}"
+    logger.info("working in %s", folder)
+    return folder
 
 
 def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
@@ -86,6 +98,9 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a few actions. Their lineage stays, so lost blocks are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

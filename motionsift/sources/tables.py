@@ -71,15 +71,21 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows to all cores if the table may have fewer row groups than there are cores."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < storage.stored_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
+    n_bytes, n_files = storage.size(spark, path)
+    if n_files < cores and _WORTH_SPREADING_BYTES < n_bytes < cores * _ROW_GROUP_BYTES:
         return rows.repartition(cores, rows.columns[0])
     return rows
 
 
+def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files that have the columns of the named table."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a stored table. Ask to ``spread`` one with a row key ahead of costly work on each row."""
     path = table_path(data_dir, name)
-    rows = spark.read.schema(ddl(TABLES[name])).parquet(path)
+    rows = read_like(spark, path, name)
     return _spread(rows, path) if spread else rows
 
 
@@ -93,7 +99,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = T
 def read_wide_schema(spark: SparkSession, path: str) -> WideSchema:
     """Read a name list: a ``.parquet`` table like ``wide_fields``, or text with a name on each line."""
     if path.rstrip("/").endswith(".parquet"):
-        fields = spark.read.schema(ddl(TABLES["wide_fields"])).parquet(path)
+        fields = read_like(spark, path, "wide_fields")
     else:
         lines = spark.read.text(path, wholetext=True)
         fields = lines.selectExpr(r"posexplode(split(value, r'\r?\n')) AS (field_no, field_name)")

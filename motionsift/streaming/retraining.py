@@ -22,6 +22,8 @@ from motionsift.streaming.sinks import AppendTable
 
 logger = logging.getLogger(__name__)
 
+REFIT_AFTER = 100_000
+
 
 class Champion(NamedTuple):
     version: int
@@ -42,7 +44,7 @@ class RetrainingScorer(AppendTable):
         spark: SparkSession,
         folder: str,
         history: DataFrame,
-        refit_after: int = 100_000,
+        refit_after: int = REFIT_AFTER,
         min_gain: float = 0.0,
         settings: ForestSettings = BINARY_FOREST,
     ) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.operators.decode import decode_narrow, decode_wide
-from motionsift.operators.features import OnInvalid, count_skipped, scorable
+from motionsift.operators.features import SCORABLE, OnInvalid, count_skipped, scorable
 from motionsift.operators.forests import Forest
 from motionsift.schema import WideSchema
 from motionsift.sources.storage import cached
@@ -53,5 +53,9 @@ class PredictionTable(AppendTable):
         if self.holds(batch_no):
             return
         with cached(batch) as readings:
-            self.n_skipped += count_skipped(readings, f"batch {batch_no}").n_skipped
+            n_skipped = count_skipped(readings, f"batch {batch_no}").n_skipped
+            if n_skipped and self.on_invalid == "error":
+                first = readings.where(f"NOT {SCORABLE}").selectExpr("min(message_id)").first()[0]
+                raise ValueError(f"message {first} has a feature that is null, NaN or infinite")
             super().write(self.score(scorable(readings, self.on_invalid)).drop("raw_score"), batch_no)
+        self.n_skipped += n_skipped

@@ -12,14 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from motionsift.functions.sql import name_list, quoted
+from motionsift.functions.sql import quoted
 from motionsift.sources.versions import Versions
 
 PRINTED_ROWS = 20
 
 
+def _start(writer: DataStreamWriter, live: bool) -> StreamingQuery:
+    return (writer if live else writer.trigger(availableNow=True)).start()
+
+
 def print_batch(batch: DataFrame, batch_no: int, n_rows: int = PRINTED_ROWS) -> None:
     """Print rows of a batch at full width. Spark's console sink would fetch the whole batch to do so."""
     print(f"Batch {batch_no}")
@@ -29,8 +33,7 @@ def print_batch(batch: DataFrame, batch_no: int, n_rows: int = PRINTED_ROWS) ->
 def write_console(stream: DataFrame, live: bool = True, n_rows: int = PRINTED_ROWS) -> StreamingQuery:
     """Print each batch of a stateless stream and store nothing."""
     writer = stream.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda batch, batch_no: print_batch(batch, batch_no, n_rows))
-    return (writer if live else writer.trigger(availableNow=True)).start()
+    return _start(writer.foreachBatch(lambda batch, batch_no: print_batch(batch, batch_no, n_rows)), live)
 
 
 class Sink(ABC):
@@ -57,8 +60,7 @@ class Sink(ABC):
     def start(self, *streams: DataFrame, live: bool = False) -> RunningJob:
         """Go on from the stored progress, until stopped if ``live`` and else until caught up."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write)
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return RunningJob((writer if live else writer.trigger(availableNow=True)).start(), self)
+        return RunningJob(_start(writer.option("checkpointLocation", f"{self.folder}/progress"), live), self)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in all that is on offer now, and return the output."""
@@ -78,9 +80,12 @@ class RunningJob:
     def __exit__(self, *error: object) -> None:
         self.query.stop()
 
-    def result(self) -> DataFrame:
-        """Wait for the job to end, and return its output."""
+    def wait(self) -> None:
+        """Wait for the job to end, and raise its error if it failed."""
         self.query.awaitTermination()
+
+    def result(self) -> DataFrame:
+        self.wait()
         return self.sink.read()
 
 
@@ -150,7 +155,7 @@ class KeyedTable(AppendTable):
 
 
 class UpsertTable(KeyedTable):
-    """A table in which a batch's rows for a key replace all earlier rows of that key."""
+    """A table in which a batch's rows for a key replace all earlier rows of that key. Keys are not null."""
 
     output_mode = "update"
 
@@ -158,8 +163,8 @@ class UpsertTable(KeyedTable):
         super().write(batch.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
-        is_latest = F.expr(f"batch_no = max(batch_no) OVER (PARTITION BY {name_list(self.keys)})")
-        return changes.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
+        latest = changes.groupBy(*self.keys).agg(F.expr("max(batch_no) AS batch_no"))
+        return changes.join(latest, [*self.keys, "batch_no"], "left_semi").select(changes.columns)
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_no")

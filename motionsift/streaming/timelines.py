@@ -4,6 +4,9 @@ A late message changes results that were already given out, and one shared accou
 than any task could hold as state. So each wearer's timeline is cut into *cells* of one minute.
 Events are kept in a table by day, and a batch recomputes just the cells that it touches, with
 ordinary window functions. The outcome does not depend on batch boundaries or on any order.
+
+Any number of copies can share one instant, so events are reduced by instant before a window runs
+over a cell.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ SECOND = 1_000_000
 CELL = 60 * SECOND
 DAY = 86_400 * SECOND
 _CELL_KEY = ["subject_id", "cell"]
+_IDS_PER_STEP = 100_000
 
 
 class Timeline(UpsertTable):
@@ -85,15 +89,18 @@ class Timeline(UpsertTable):
         # A batch that was run again after a crash may have stored its events twice.
         return self._in_cells(stored).join(touched, _CELL_KEY, "left_semi").distinct()
 
-    def _sum_nearby(self, amount: str) -> str:
-        """SQL for the sum over an event's neighbourhood.
+    def _with_sums_nearby(self, wanted: DataFrame, events: DataFrame, **amounts: str) -> DataFrame:
+        """Append to the ``wanted`` events the sum of each SQL amount over their neighbourhood.
 
         The difference of two running sums takes one pass, where a sliding frame would add up the
         whole neighbourhood again for every row.
         """
-        running = f"sum({amount}) OVER (PARTITION BY subject_id, cell ORDER BY instant RANGE BETWEEN"
-        return f"""({running} UNBOUNDED PRECEDING AND {self.look_ahead} FOLLOWING)
-            - coalesce({running} UNBOUNDED PRECEDING AND {self.look_back + 1} PRECEDING), 0))"""
+        frame = "PARTITION BY subject_id, cell ORDER BY instant RANGE BETWEEN UNBOUNDED PRECEDING AND"
+        to_end, to_start = f"({frame} {self.look_ahead} FOLLOWING)", f"({frame} {self.look_back + 1} PRECEDING)"
+        nearby = [f"sum({name}) OVER {to_end} - coalesce(sum({name}) OVER {to_start}, 0) AS {name}" for name in amounts]
+        key = [*_CELL_KEY, "instant"]
+        instants = events.groupBy(*key).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in amounts.items()))
+        return wanted.join(instants.selectExpr(*key, *nearby), key)
 
 
 class _PredictionTimeline(Timeline):
@@ -121,18 +128,16 @@ class SmoothedPredictions(_PredictionTimeline):
     look_back = 10 * SECOND
 
     def compute(self, events: DataFrame) -> DataFrame:
-        smoothed = events.selectExpr(
-            "*",
-            f"{self._sum_nearby('1')} AS n_context",
-            f"{self._sum_nearby('votes')} / {self._sum_nearby('n_trees')} AS smoothed_probability",
+        summed = self._with_sums_nearby(
+            events.where("is_own"), events, n_context="1", context_votes="votes", context_trees="n_trees"
         )
-        return smoothed.where("is_own").selectExpr(
+        return summed.selectExpr(
             "message_id",
             *_CELL_KEY,
             "timestamp_micros(instant) AS tstamp",
             "prediction",
             "n_context",
-            "smoothed_probability",
+            "context_votes / context_trees AS smoothed_probability",
             "int(smoothed_probability > 0.5) AS smoothed_prediction",
         )
 
@@ -143,8 +148,8 @@ class SmoothedPredictions(_PredictionTimeline):
 class ActivityBouts(_PredictionTimeline):
     """Each wearer's unbroken runs of one prediction, with at most 30 seconds between messages.
 
-    The table holds each cell's pieces of bouts. Reading joins the pieces that meet at cell borders,
-    of which a wearer has at most two a minute.
+    Pieces of bouts are joined in widening steps: within an instant, within a cell and, on reading,
+    across cells. Only the first and last piece of one step take part in the next.
     """
 
     max_gap = 30 * SECOND
@@ -152,6 +157,8 @@ class ActivityBouts(_PredictionTimeline):
     def compute(self, events: DataFrame) -> DataFrame:
         messages = events.selectExpr(
             *_CELL_KEY,
+            "instant",
+            f"{floor_div('message_id', _IDS_PER_STEP)} AS id_range",
             "prediction",
             "message_id AS first_message_id",
             "instant AS started",
@@ -159,17 +166,13 @@ class ActivityBouts(_PredictionTimeline):
             "1L AS n_messages",
             "votes",
             "n_trees",
+            "true AS is_first",
+            "true AS is_last",
         )
-        return self._join_runs(messages, _CELL_KEY, "true").selectExpr(
-            "* EXCEPT (run_no)",
-            "run_no = 1 AS opens_cell",
-            "run_no = max(run_no) OVER (PARTITION BY subject_id, cell) AS closes_cell",
-        )
+        return self._join_pieces(self._join_pieces(messages, *_CELL_KEY, "instant", "id_range"), *_CELL_KEY)
 
     def read(self) -> DataFrame:
-        alone = "if(opens_cell OR closes_cell, NULL, first_message_id) AS inner_piece"
-        pieces = super().read().selectExpr("*", alone)
-        return self._join_runs(pieces, ["subject_id", "inner_piece"], "opens_cell").selectExpr(
+        return self._join_pieces(super().read(), "subject_id").selectExpr(
             "first_message_id",
             "subject_id",
             "prediction",
@@ -179,21 +182,31 @@ class ActivityBouts(_PredictionTimeline):
             "votes / n_trees AS mean_probability",
         )
 
-    def _join_runs(self, pieces: DataFrame, group: list[str], may_continue: str) -> DataFrame:
-        """Join each piece to the one before it in its group, if it continues that one."""
-        in_order = f"PARTITION BY {', '.join(group)} ORDER BY started, first_message_id"
-        continues = f"""{may_continue} AND prediction = lag(prediction) OVER ({in_order})
+    def _join_pieces(self, pieces: DataFrame, *stretch: str) -> DataFrame:
+        """Join the pieces that continue each other within a stretch, and mark its first and last.
+
+        A piece that was neither first nor last is a whole bout, and passes through in a group of its own.
+        """
+        group = f"PARTITION BY {', '.join(stretch)}, whole_bout"
+        in_order = f"{group} ORDER BY started, first_message_id"
+        continues = f"""is_first AND prediction = lag(prediction) OVER ({in_order})
                         AND started - lag(ended) OVER ({in_order}) <= {self.max_gap}"""
         return (
-            pieces.selectExpr("*", f"NOT coalesce({continues}, false) AS starts_run")
+            pieces.selectExpr("*", "if(is_first OR is_last, NULL, first_message_id) AS whole_bout")
+            .selectExpr("*", f"NOT coalesce({continues}, false) AS starts_run")
             .selectExpr("*", f"sum(int(starts_run)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run_no")
-            .groupBy(*group, "run_no", "prediction")
+            .groupBy(*stretch, "whole_bout", "run_no", "prediction")
             .agg(
                 F.expr("max(if(starts_run, first_message_id, NULL)) AS first_message_id"),
                 F.expr("min(started) AS started"),
                 F.expr("max(ended) AS ended"),
                 *(F.expr(f"sum({name}) AS {name}") for name in ("n_messages", "votes", "n_trees")),
             )
+            .selectExpr(
+                "* EXCEPT (whole_bout, run_no)",
+                "whole_bout IS NULL AND run_no = 1 AS is_first",
+                f"whole_bout IS NULL AND run_no = max(run_no) OVER ({group}) AS is_last",
+            )
         )
 
 
@@ -224,12 +237,13 @@ class ClassifierAgreement(Timeline):
         return narrow_events.unionByName(events(scored_wide(wide, self.wide_schema, self.wide_forest), True))
 
     def compute(self, events: DataFrame) -> DataFrame:
-        counted = events.selectExpr(
-            "*",
-            f"{self._sum_nearby('int(NOT is_wide)')} AS n_partners",
-            f"{self._sum_nearby('int(NOT is_wide AND prediction = 1)')} AS n_moving",
+        counted = self._with_sums_nearby(
+            events.where("is_own AND is_wide"),
+            events,
+            n_partners="int(NOT is_wide)",
+            n_moving="int(NOT is_wide AND prediction = 1)",
         )
-        return counted.where("is_own AND is_wide").selectExpr(
+        return counted.selectExpr(
             "message_id",
             *_CELL_KEY,
             "prediction AS wide_prediction",

@@ -37,8 +37,8 @@ def csv_file(text):
     names = next(csv.reader([header])) or [""]
 
     def cells_of(line):
-        cells = next(csv.reader([line]))
-        return cells if len(cells) == len(names) and line.count('"') % 2 == 0 else None
+        cells = next(csv.reader([line + "\n"]))
+        return cells if len(cells) == len(names) and "\n" not in cells[-1] else None
 
     return names, [(number, cells_of(line)) for number, line in enumerate(lines, 2) if line]
 
@@ -52,7 +52,8 @@ def csv_value(cell, kind):
         return int(cell) if re.fullmatch("[+-]?[0-9]+", cell) and -limit <= int(cell) < limit else None
     try:
         if kind == "timestamp":
-            return datetime.strptime(cell, "%Y-%m-%d %H:%M:%S" + ".%f" * ("." in cell)).replace(tzinfo=UTC)
+            in_format = re.fullmatch(r"9999-99-99 99:99:99(\.9+)?", re.sub("[0-9]", "9", cell))
+            return datetime.fromisoformat(cell).replace(tzinfo=UTC) if in_format else None
         return float(cell) if math.isfinite(float(cell)) else None
     except ValueError:
         return None

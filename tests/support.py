@@ -81,6 +81,18 @@ def assert_same(result: DataFrame, expected: list[dict]) -> None:
         assert list(got) == list(wanted) and _close(list(got.values()), list(wanted.values())), f"{got}\n!=\n{wanted}"
 
 
+def mutations(text: str, insertions: list[str], count: int) -> list[str]:
+    """Made-up corruptions of a text, each with one to three places cut or added to."""
+    rng, results = random.Random(11), []
+    for _ in range(count):
+        changed = text
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(changed) + 1)
+            changed = changed[:at] + rng.choice(["", *insertions]) + changed[at + rng.choice([0, 0, 1, 3]) :]
+        results.append(changed)
+    return results
+
+
 def shuffled_parts(data_dir: str, table: str, n_parts: int) -> list[pa.Table]:
     """The table's rows dealt at random, so that every part spans the whole time."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")

@@ -1,6 +1,7 @@
 import pytest
 
-from motionsift.cli import main, plans
+from motionsift.cli import main
+from motionsift.plans.catalog import plans
 from motionsift.plans.sql import statement
 from motionsift.sources.csv_files import write_csv
 from motionsift.sources.tables import read_table
@@ -14,13 +15,28 @@ def history(spark, tiny_dir, tmp_path_factory):
     return path
 
 
-def test_train_and_then_score_with_the_saved_model(spark, tiny_dir, history, tmp_path, capsys):
+def test_the_life_of_a_model(spark, tiny_dir, history, tmp_path, capsys):
     assert main(["train-binary", history, f"{tmp_path}/model"], spark) == 0
     assert "Holdout ROC area: " in capsys.readouterr().out
     assert main(["train-binary", history, f"{tmp_path}/model"], spark) == 1
     assert "exists" in capsys.readouterr().err
     assert main(["score", f"{tmp_path}/model", f"{tiny_dir}/accel_messages.parquet", "--once"], spark) == 0
     assert "|activity|probability" in capsys.readouterr().out
+    assert main(["evaluate", f"{tmp_path}/model", history], spark) == 0
+    assert "|roc_auc" in capsys.readouterr().out
+
+    registry, served = f"{tmp_path}/registry", f"{tmp_path}/served"
+    assert main(["publish", f"{tmp_path}/model", registry, "fresh", "--valid-from", "2025-03-01"], spark) == 0
+    assert main(["serve", registry, f"{tiny_dir}/accel_messages.parquet", "--once", "--output", served], spark) == 0
+    assert main(["show", "output", served], spark) == 0
+    assert "|fresh" in capsys.readouterr().out
+
+
+def test_merge_into_a_new_table(spark, tiny_dir, tmp_path, capsys):
+    merge = ["merge", f"{tiny_dir}/accel_uploads.parquet", f"{tmp_path}/table", f"{tmp_path}/load"]
+    assert main(merge, spark) == 1
+    assert main([*merge, "--start-from", f"{tiny_dir}/accel_windows.parquet"], spark) == 0
+    assert "inserted" in capsys.readouterr().out
 
 
 def test_train_and_score_reports_before_it_streams(spark, tiny_dir, history, capsys):

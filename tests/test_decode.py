@@ -11,7 +11,7 @@ from motionsift.schema import MESSAGE, WideSchema
 from motionsift.sources.topics import watch_files
 from motionsift.streaming.monitors import FieldAudit
 from tests import brute_force
-from tests.support import assert_same, field_names, frame, rows_of, stored
+from tests.support import assert_same, field_names, frame, mutations, rows_of, stored
 
 NOON = datetime(2025, 3, 9, 12, tzinfo=UTC)
 SCHEMA = WideSchema(("a", "band()-1,8.1", "tilt(a),b)", "it's `x`", "subject", "Activity", "ActivityName"))
@@ -85,6 +85,18 @@ def test_odd_payloads_decode_field_by_field(spark):
     assert_same(decoded, [expected_wide(*message, SCHEMA.names) for message in enumerate(PAYLOADS)])
 
 
+def test_corrupted_payloads_decode_as_in_plain_python(spark, tmp_path):
+    original = '{"a": 0.25, "x": {"y": [1, "z"]}, "subject": -3, "a": 1e2, "ActivityName": "sit", "Activity": "4"}'
+    payloads = [text.encode() for text in mutations(original, [*'{}[]",:\\ \n-.0e', "NaN", "null", '"a": '], 5000)]
+    table = messages(spark, payloads)
+    decoded = decode_wide(table, SCHEMA).drop("subject_id", "arrived_at", "payload")
+    assert_same(decoded, [expected_wide(*message, SCHEMA.names) for message in enumerate(payloads)])
+
+    audit = FieldAudit(spark, str(tmp_path), SCHEMA.names)
+    audit.write(audit.prepare(table), 0)
+    assert_same(audit.read(), expected_audit(payloads, SCHEMA.names))
+
+
 def test_columns_keep_their_awkward_names(spark):
     decoded = decode_json(messages(spark, PAYLOADS[:1]), SCHEMA.payload_types())
     assert decoded.dtypes[len(MESSAGE) :] == list(SCHEMA.payload_types().items())

@@ -4,8 +4,8 @@ from importlib.resources import files
 
 import pytest
 
-from motionsift.cli import plans
 from motionsift.plans import sql
+from motionsift.plans.catalog import plans
 from tests.support import assert_same, physical_plan, query
 
 STATED = sorted(name for name in plans() if files(sql).joinpath(f"{name}.sql").is_file())

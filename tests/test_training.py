@@ -52,9 +52,10 @@ def test_the_saved_model_is_the_measured_one_and_can_be_exported(spark, trained,
     assert (loaded.model.getNumTrees, loaded.model.getMaxDepth(), loaded.model.getSeed()) == (20, 5, 100)
     assert_same(loaded.score(readings), expected)
 
-    nodes = export_nodes(spark, path, "fresh")
+    nodes = export_nodes(spark, path, "fresh", NARROW_FEATURES[::-1])
     assert dict(nodes.dtypes) == TABLES["forest_nodes"]
-    assert_same(Forest.from_nodes(nodes, "fresh").score(readings), expected)
+    backwards = readings.withColumn("features", F.reverse("features"))
+    assert_same(Forest.from_nodes(nodes, "fresh").score(backwards), expected)
 
 
 def test_training_refuses_an_existing_folder_before_reading(spark, trained):

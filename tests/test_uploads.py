@@ -14,7 +14,7 @@ from motionsift.schema import NARROW_FEATURES, NARROW_TABLE, WIDE_FEATURES, Wide
 from motionsift.sources.tables import TABLES, read_table
 from tests import brute_force
 from tests.brute_force import BOM
-from tests.support import assert_same, field_names, frame, rows_of, stored
+from tests.support import assert_same, field_names, frame, mutations, rows_of, stored
 
 HEADER = ",".join(NARROW_TABLE)
 
@@ -37,6 +37,7 @@ ODD_FILES = [
     "\n".join([HEADER, line("3000000000", activity="3000000000"), line(first="NaN", activity="")]),
     f',{HEADER},AX1,"a ""b"", c"\n0,{line()},99,"said ""too fast"", señal débil"\n',
     "\n".join([HEADER, *(line(str(number)) for number in range(2 * LINES_PER_BLOCK + 1))]),
+    "\n".join([HEADER, *mutations(line(first='"0.5"'), [*'",. -+e9', '""', "NaN"], 3000)]),
 ]
 
 
