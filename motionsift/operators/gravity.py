@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions.sql import finite_or_null
-from motionsift.operators.samples import TILE_SIZE, tiles
+from motionsift.operators.samples import Tiles
 from motionsift.schema import ACC_CHANNELS, SAMPLES_PER_SECOND
 
 GRAVITY_CHANNELS = ("gravity_x", "gravity_y", "gravity_z")
@@ -47,22 +47,22 @@ def _running_average(values: np.ndarray, restarts: np.ndarray) -> np.ndarray:
     return values - lead
 
 
-def _tile_gravity(sample_no: pa.Array, acc_x: pa.Array, acc_y: pa.Array, acc_z: pa.Array) -> pa.Array:
-    offsets = sample_no.offsets.to_numpy() - sample_no.offsets[0].as_py()
-    restarts = np.diff(sample_no.flatten().to_numpy(), prepend=0) != 1
-    restarts[offsets[:-1]] = True
+def _tile_gravity(offsets: pa.Array, acc_x: pa.Array, acc_y: pa.Array, acc_z: pa.Array) -> pa.Array:
+    """Gravity for a batch of tiles, whose samples are laid end to end and averaged in one go."""
+    bounds = np.r_[0, offsets.value_lengths().to_numpy().cumsum()]
+    restarts = np.diff(offsets.flatten().to_numpy(), prepend=0) != 1
+    restarts[bounds[:-1]] = True
     axes = np.array([axis.flatten().to_numpy() for axis in (acc_x, acc_y, acc_z)])
-    gravity = [pa.ListArray.from_arrays(offsets, axis) for axis in _running_average(axes, restarts)]
+    gravity = [pa.ListArray.from_arrays(bounds, axis) for axis in _running_average(axes, restarts)]
     return pa.StructArray.from_arrays(gravity, GRAVITY_CHANNELS)
 
 
-def gravity_tiles(samples: DataFrame, channels: Sequence[str] = ACC_CHANNELS, after: int = 0) -> DataFrame:
+def gravity_tiles(samples: DataFrame, channels: Sequence[str] = ACC_CHANNELS, after: int = 0) -> Tiles:
     """Tiles of ``channels`` with three more for gravity, which starts afresh after every gap."""
-    run_up = _run_up(samples)
-    size = TILE_SIZE * math.ceil(4 * run_up / TILE_SIZE)
     gravity = F.arrow_udf(_tile_gravity, ", ".join(f"{name} array<double>" for name in GRAVITY_CHANNELS))
-    tiled = tiles(samples, channels, size, before=run_up, after=after)
-    return tiled.withColumn("gravity", gravity("sample_no", *ACC_CHANNELS)).select(*tiled.columns, "gravity.*")
+    tiles = Tiles.of(samples, channels, before=_run_up(samples), after=after)
+    rows = tiles.rows.withColumn("gravity", gravity("offsets", *ACC_CHANNELS))
+    return Tiles(rows.select(*tiles.rows.columns, "gravity.*"), tiles.size)
 
 
 def gravity_and_body(samples: DataFrame) -> DataFrame:
@@ -75,17 +75,16 @@ def gravity_and_body(samples: DataFrame) -> DataFrame:
         return f"sqrt({' + '.join(f'{vector}[{axis}] * {vector}[{axis}]' for axis in range(3))})"
 
     jerk = [f"{SAMPLES_PER_SECOND} * ({now} - {then})" for now, then in zip(body("place"), body("place - 1"))]
+    tiles = gravity_tiles(samples).rows
     return (
-        gravity_tiles(samples)
-        .selectExpr("*", "posexplode(sample_no) AS (place, number)")
-        .where("number >= tile_start")
+        tiles.selectExpr("*", "posexplode(offsets) AS (place, offset)")
+        .where("offset >= 0")
         .selectExpr(
             "recording_id",
-            "number",
+            "tile_start + offset AS sample_no",
             f"array({', '.join(f'{name}[place]' for name in GRAVITY_CHANNELS)}) AS gravity",
             f"array({', '.join(body('place'))}) AS body",
-            f"if(get(sample_no, place - 1) = number - 1, array({', '.join(jerk)}), NULL) AS jerk",
+            f"if(get(offsets, place - 1) = offset - 1, array({', '.join(jerk)}), NULL) AS jerk",
         )
-        .withColumnRenamed("number", "sample_no")
         .selectExpr("*", f"{length('body')} AS body_magnitude", f"{length('jerk')} AS jerk_magnitude")
     )

@@ -7,17 +7,19 @@ spread over as many tasks as its length needs. Resent copies collapse before the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import floor_div, is_finite, name_list
+from motionsift.functions.sql import floor_div, is_finite
 from motionsift.operators.columns import flatten
 from motionsift.schema import ACC_CHANNELS, CHANNELS, GYRO_CHANNELS, NARROW_FEATURES
 
 WINDOW_SIZE = len(NARROW_FEATURES)
 FRAME_SIZE = 128
 FRAME_STEP = 64
+FRAME_OVERLAP = FRAME_SIZE - FRAME_STEP
 TILE_SIZE = 32 * FRAME_STEP
 
 
@@ -27,7 +29,7 @@ def narrow_windows(samples: DataFrame) -> DataFrame:
     return (
         samples.where(is_finite("acc_x"))
         .withColumn("slot", F.expr(f"pmod(sample_no, {WINDOW_SIZE})"))
-        .groupBy("recording_id", F.expr("sample_no - slot AS first_sample"))
+        .groupBy("recording_id", F.expr("try_subtract(sample_no, slot) AS first_sample"))
         .agg(
             F.expr("max(if(slot = 0, subject_id, NULL)) AS subject_id"),
             F.expr("max(if(slot = 0, sampled_at, NULL)) AS recorded_at"),
@@ -37,47 +39,56 @@ def narrow_windows(samples: DataFrame) -> DataFrame:
     )
 
 
-def tiles(
-    samples: DataFrame, channels: Sequence[str], size: int = TILE_SIZE, before: int = 0, after: int = 0
-) -> DataFrame:
-    """One row for each stretch of ``size`` sample numbers, with its samples as sorted arrays.
+@dataclass(frozen=True)
+class Tiles:
+    """Recordings in stretches of ``size`` sample numbers, one row each, with the samples as sorted arrays.
 
-    A sample without finite acceleration counts as missing. A tile owns the numbers from
-    ``tile_start`` up to, but without, ``tile_end``. It also carries the ``before`` and ``after``
-    numbers next to them, so that it can be processed by itself.
+    The array ``offsets`` counts from the tile's start, and the tile owns those from 0 to ``size`` - 1.
+    It may also carry its neighbours' nearest samples, so that it can be processed by itself.
     """
-    first_tile, last_tile = floor_div(f"sample_no - {after}", size), floor_div(f"sample_no + {before}", size)
-    fields = ["sample_no", *channels]
-    return (
-        samples.where(" AND ".join(map(is_finite, ACC_CHANNELS)))
-        .selectExpr("recording_id", *fields, f"explode(sequence({first_tile}, {last_tile})) AS tile_no")
-        .groupBy("recording_id", "tile_no")
-        .agg(F.expr(f"sort_array(collect_set(struct({name_list(fields)}))) AS samples"))
-        .selectExpr(
-            "recording_id",
-            f"tile_no * {size} AS tile_start",
-            f"(tile_no + 1) * {size} AS tile_end",
-            *(f"samples.{field} AS {field}" for field in fields),
-        )
-    )
 
+    rows: DataFrame
+    size: int
 
-def cut_frames(tiled: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """The gapless frames that start in each tile, with an array of 128 values for each channel."""
-    last = FRAME_SIZE - 1
-    starts = tiled.selectExpr("*", f"explode(sequence(tile_start, tile_end - 1, {FRAME_STEP})) AS first_sample")
-    return (
-        flatten(starts, "struct(int(array_position(sample_no, first_sample)) - 1 AS place)")
-        .where(f"place >= 0 AND get(sample_no, place + {last}) = first_sample + {last}")
-        .selectExpr(
-            "recording_id",
-            "first_sample",
-            *(f"slice({channel}, place + 1, {FRAME_SIZE}) AS {channel}" for channel in channels),
+    @classmethod
+    def of(cls, samples: DataFrame, channels: Sequence[str], before: int = 0, after: int = 0) -> Tiles:
+        """Tiles with margins of ``before`` and ``after`` samples. One without finite acceleration is missing."""
+        # Margins are shuffled twice, so they are kept to a quarter of a tile. With a power of two,
+        # every 64-bit counter, however corrupt, lies in a tile whose start is such a number too.
+        size = max(TILE_SIZE, 1 << (4 * (before + after)).bit_length())
+        neighbours = f"sequence(-int(own_offset < {after}), int(own_offset >= {size - before}))"
+        rows = (
+            samples.where(" AND ".join(map(is_finite, ACC_CHANNELS)))
+            .withColumn("own_offset", F.pmod("sample_no", size))
+            .withColumn("shift", F.explode(F.expr(neighbours)))
+            .withColumn("offset", F.expr(f"int(own_offset - shift * {size})"))
+            .groupBy("recording_id", F.expr(f"{floor_div('sample_no', size)} + shift AS tile_no"))
+            .agg(F.sort_array(F.collect_set(F.struct("offset", *channels))).alias("samples"))
+            .selectExpr(
+                "recording_id",
+                f"try_multiply(tile_no, {size}) AS tile_start",
+                "samples.offset AS offsets",
+                *(f"samples.{channel} AS {channel}" for channel in channels),
+            )
+        )
+        return cls(rows, size)
+
+    def frames(self, channels: Sequence[str]) -> DataFrame:
+        """The gapless frames that start in each tile, with an array of 128 values for each channel."""
+        last = FRAME_SIZE - 1
+        starts = self.rows.selectExpr("*", f"explode(sequence(0, {self.size - 1}, {FRAME_STEP})) AS start")
+        return (
+            flatten(starts, "struct(int(array_position(offsets, start)) - 1 AS place)")
+            .where(f"place >= 0 AND get(offsets, place + {last}) = start + {last}")
+            .selectExpr(
+                "recording_id",
+                "tile_start + start AS first_sample",
+                *(f"slice({channel}, place + 1, {FRAME_SIZE}) AS {channel}" for channel in channels),
+            )
         )
-    )
 
 
 def frames(samples: DataFrame) -> DataFrame:
     """Half-overlapping frames of 128 samples from a multiple of 64, with six finite readings each."""
     complete = samples.where(" AND ".join(map(is_finite, GYRO_CHANNELS)))
-    return cut_frames(tiles(complete, CHANNELS, after=FRAME_SIZE - FRAME_STEP), CHANNELS)
+    return Tiles.of(complete, CHANNELS, after=FRAME_OVERLAP).frames(CHANNELS)

@@ -64,7 +64,9 @@ def with_span_activity(stretches: DataFrame, spans: DataFrame, size: int, step:
 
     labelled = stretches.withColumn("claim", F.lit(None))
     for width in widths:
-        cell_start = "first_sample" if width == 1 else f"first_sample - pmod(first_sample, {width * step})"
+        rounded_down = f"try_subtract(first_sample, pmod(first_sample, {width * step}))"
+        # Naming the column itself lets the first join reuse the partitioning of the stretches.
+        cell_start = "first_sample" if width == 1 else rounded_down
         labelled = (
             labelled.withColumn("cell_start", F.expr(cell_start))
             .join(_winners(covered, width, step), ["recording_id", "cell_start"], "left")

@@ -24,7 +24,7 @@ from motionsift.functions.sql import all_finite
 from motionsift.operators.frame_features import map_frames
 from motionsift.operators.gravity import GRAVITY_CHANNELS, gravity_tiles
 from motionsift.operators.profiling import finite_values
-from motionsift.operators.samples import FRAME_SIZE, FRAME_STEP, cut_frames
+from motionsift.operators.samples import FRAME_OVERLAP
 from motionsift.schema import CHANNELS, GYRO_CHANNELS, SAMPLES_PER_SECOND, WIDE_FEATURES
 
 
@@ -66,7 +66,7 @@ def _features(values: np.ndarray) -> dict[str, pa.Array]:
 def unscaled_wide_features(samples: DataFrame) -> DataFrame:
     """One reading of 561 ``features`` in physical units for each frame; NaN where one is undefined."""
     channels = CHANNELS + GRAVITY_CHANNELS
-    frames = cut_frames(gravity_tiles(samples, CHANNELS, after=FRAME_SIZE - FRAME_STEP), channels)
+    frames = gravity_tiles(samples, CHANNELS, after=FRAME_OVERLAP).frames(channels)
     complete = frames.where(" AND ".join(map(all_finite, GYRO_CHANNELS)))
     return map_frames(complete, channels, _features, {"features": "array<double>"})
 

@@ -1,5 +1,5 @@
 WITH errors AS (
-    SELECT DISTINCT *, probability[prediction + 1] AS confidence
+    SELECT DISTINCT *, probability[prediction::BIGINT + 1] AS confidence
     FROM {{judged_log}} WHERE correct = 0 AND prediction >= 0
 )
 SELECT model_name, activity,

@@ -1,6 +1,6 @@
 -- The samples of every complete frame.
-SELECT * FROM (
-    SELECT *, unnest([0, -64]) + floor(sample_no / 64)::BIGINT * 64 AS first_sample
+SELECT * REPLACE (try_cast(first_sample AS BIGINT) AS first_sample) FROM (
+    SELECT *, unnest([0, -64]) + sample_no::HUGEINT - (sample_no & 63) AS first_sample
     FROM (SELECT DISTINCT * EXCLUDE (subject_id, sampled_at) FROM sensor_samples)
     WHERE isfinite(COLUMNS('^(acc|gyro)_'))
 )

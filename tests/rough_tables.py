@@ -1,4 +1,4 @@
-"""A copy of the stored tables with made-up damage: nulls, infinities, copies and a hot wearer."""
+"""A copy of the stored tables with made-up damage: nulls, infinities, copies, corrupt counters, a hot wearer."""
 
 import math
 import random
@@ -17,6 +17,7 @@ DAMAGE_RATES = {
     **dict.fromkeys(["acc_x", "gyro_z"], 0.001),
 }
 MAY_HOLD_COPIES = ("score_log", "sensor_samples", "activity_spans")
+EXTREME_COUNTERS = [*range(-(2**63), 150 - 2**63), *range(-70, 80), *range(2**63 - 150, 2**63)]
 
 
 def _damaged(value, rng):
@@ -31,6 +32,11 @@ def write_rough_copy(source: str, target: Path) -> str:
     for name in TABLES:
         table = pq.read_table(f"{source}/{name}.parquet")
         rows = table.to_pylist()
+        if name == "sensor_samples":
+            rows += [row | {"recording_id": -1, "sample_no": number} for row, number in zip(rows, EXTREME_COUNTERS)]
+        if name == "activity_spans":
+            endless = {"first_sample": EXTREME_COUNTERS[0], "last_sample": EXTREME_COUNTERS[-1], "activity": 1}
+            rows += [rows[0] | endless | {"span_id": -span_no, "recording_id": -1} for span_no in (1, 2)]
         for row in rows:
             # Seeded by the row itself, so that copies of a row stay copies.
             rng = random.Random(repr(row))

@@ -18,6 +18,7 @@ from motionsift.plans.inputs import wide_schema
 from motionsift.schema import ACC_CHANNELS, CHANNELS, SAMPLE
 from motionsift.sources.tables import TABLES, read_table
 from tests import brute_force
+from tests.rough_tables import EXTREME_COUNTERS
 from tests.support import assert_same, field_names, frame, is_finite, rows_of, stored
 
 BANDS = [(k, k + 7) for k in range(1, 64, 8)] + [(k, k + 15) for k in range(1, 64, 16)] + [(1, 24), (25, 48)]
@@ -31,11 +32,12 @@ def sample(recording_id, sample_no, values):
 
 @pytest.fixture(scope="module")
 def odd_samples():
-    """A recording over several tiles with a gap, a NaN and copies, and one of stuck and pulsing sensors."""
+    """Made-up recordings: several tiles with a gap, a NaN and copies; stuck and pulsing sensors; corrupt counters."""
     rng = random.Random(6)
     rows = [sample(1, n, [rng.gauss(1, 0.3) for _ in CHANNELS]) for n in range(-200, 5 * TILE_SIZE) if n != 3000]
     rows[500]["acc_y"], rows[900]["gyro_x"] = math.nan, None
     rows += [sample(2, n, [0.1, float(n == 5), float(n % 2), 0.0, 0.0, 0.0]) for n in range(128)]
+    rows += [sample(3, n, [rng.random() for _ in CHANNELS]) for n in EXTREME_COUNTERS]
     rows += rows[2000:2300] + [rows[7]] * 3000
     rng.shuffle(rows)
     return rows
