@@ -19,7 +19,7 @@ from motionsift.streaming import monitors, routing, timelines
 from motionsift.streaming.retraining import REFIT_AFTER, RetrainingScorer
 from motionsift.streaming.rollout import ModelRegistry
 from motionsift.streaming.sample_windows import WindowPredictions
-from motionsift.streaming.sinks import AppendTable, KeyedTable, Sink
+from motionsift.streaming.sinks import WITHOUT_PAUSE, AppendTable, KeyedTable, Sink
 
 commands = Commands()
 
@@ -36,6 +36,7 @@ _TABLES = (*_TABLES_OF_A_FOREST, *_OTHER_TABLES)
 SOURCE = (
     Argument("source", "kafka://host:port/topic, or a Parquet file or folder of messages"),
     Argument("--once", "stop when caught up instead of waiting for more", action="store_true"),
+    Argument("--every", "time between batches, such as '1 minute', for fewer and larger files", default=WITHOUT_PAUSE),
     Argument("--batch-size", "most records (Kafka) or files (Parquet) in a batch", type=int),
 )
 OUTPUT = Argument("--output", "folder for results and progress; give it again to resume")
@@ -53,6 +54,10 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.source, args.batch_size)
 
 
+def _every(args: Namespace) -> str | None:
+    return None if args.once else args.every
+
+
 def _output(spark: SparkSession, args: Namespace) -> str:
     return args.output or work_folder(spark, args.command)
 
@@ -61,7 +66,7 @@ def _output(spark: SparkSession, args: Namespace) -> str:
 def train_and_score(spark: SparkSession, args: Namespace) -> None:
     """Train the moving-or-still classifier, then classify a narrow topic."""
     messages, folder = _messages(spark, args), _output(spark, args)
-    _, job = live.train_then_score_stream(args.history, messages, folder, args.on_invalid, live=not args.once)
+    _, job = live.train_then_score_stream(args.history, messages, folder, args.on_invalid, every=_every(args))
     job.wait()
 
 
@@ -69,28 +74,28 @@ def train_and_score(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Classify a narrow topic with a saved model."""
     messages, folder = _messages(spark, args), _output(spark, args)
-    live.score_narrow_stream(messages, args.model, folder, args.on_invalid, live=not args.once).wait()
+    live.score_narrow_stream(messages, args.model, folder, args.on_invalid, every=_every(args)).wait()
 
 
 @commands.taking(MODEL, NAMES, *SOURCE, OUTPUT, ON_INVALID)
 def score_wide(spark: SparkSession, args: Namespace) -> None:
     """Classify a wide topic with a saved model."""
     messages, schema, folder = _messages(spark, args), read_wide_schema(spark, args.names), _output(spark, args)
-    live.score_wide_stream(messages, schema, args.model, folder, args.on_invalid, live=not args.once).wait()
+    live.score_wide_stream(messages, schema, args.model, folder, args.on_invalid, every=_every(args)).wait()
 
 
 @commands.taking(NAMES, *SOURCE, OUTPUT)
 def ingest_wide(spark: SparkSession, args: Namespace) -> None:
     """Decode a wide topic into typed columns."""
     messages, schema = _messages(spark, args), read_wide_schema(spark, args.names)
-    live.ingest_wide_stream(messages, schema, _output(spark, args), live=not args.once).wait()
+    live.ingest_wide_stream(messages, schema, _output(spark, args), every=_every(args)).wait()
 
 
-@commands.taking(REGISTRY, *SOURCE, OUTPUT, ON_INVALID, Argument("--run-no", "stamped on rows", type=int, default=1))
+@commands.taking(REGISTRY, *SOURCE, OUTPUT, ON_INVALID)
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Classify a narrow topic with the forests of a registry, picking up new ones as they are published."""
     messages, registry, folder = _messages(spark, args), ModelRegistry(spark, args.registry), _output(spark, args)
-    live.score_deployed_stream(messages, registry, folder, args.run_no, args.on_invalid, live=not args.once).wait()
+    live.serve_stream(messages, registry, folder, args.on_invalid, every=_every(args)).wait()
 
 
 @commands.taking(
@@ -98,9 +103,9 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 )
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Classify a narrow topic while learning from its labels, promoting a model when it does better."""
-    history = read_history_csv(spark, args.history)
+    history = read_history_csv(spark, args.history).rows
     with RetrainingScorer(spark, _output(spark, args), history, args.refit_after) as scorer:
-        scorer.start(_messages(spark, args), live=not args.once).wait()
+        scorer.start(_messages(spark, args), every=_every(args)).wait()
 
 
 def _live_table(spark: SparkSession, args: Namespace) -> Sink:
@@ -145,7 +150,7 @@ def keep(spark: SparkSession, args: Namespace) -> None:
         sources = [_messages(spark, args), open_topic(spark, args.wide_source, args.batch_size)]
     else:
         sources = [_messages(spark, args)]
-    _live_table(spark, args).start(*sources, live=not args.once).wait()
+    _live_table(spark, args).start(*sources, every=_every(args)).wait()
 
 
 @commands.taking(

@@ -1,97 +1,107 @@
-"""Start the jobs that classify or decode a live topic, storing and printing each batch.
+"""Start the jobs that classify or decode a live topic into a table.
 
-Each returns a running job. With ``live`` it goes on until stopped; otherwise it ends once it has
-caught up. Starting it again with the same ``folder`` resumes from the stored progress.
+Each returns a running job. With ``every`` it takes a batch that often until stopped; otherwise it
+ends once it has caught up. Starting it again with the same ``folder`` resumes from the stored progress.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motionsift.jobs.training import TrainingReport, fit_binary, read_history_csv
-from motionsift.operators.classifiers import Classifier
+from motionsift.operators.classifiers import BINARY_FOREST, Classifier, ForestSettings
 from motionsift.operators.columns import with_constant
 from motionsift.operators.decode import decode_json, decode_narrow, decode_wide
-from motionsift.operators.features import OnInvalid, count_and_preview, pick_features
+from motionsift.operators.features import OnInvalid, scorable, skip_counts
 from motionsift.operators.forests import Forest
 from motionsift.schema import NARROW_FEATURES, WideSchema
 from motionsift.sources.model_store import load_model
-from motionsift.streaming.rollout import ModelRegistry
+from motionsift.streaming.rollout import ModelRegistry, ServedPredictions
 from motionsift.streaming.scoring import PredictionTable
-from motionsift.streaming.sinks import AppendTable, RunningJob
+from motionsift.streaming.sinks import AppendTable, FileSink, RunningJob
 
 PRINTED_COLUMNS = ("activity", "probability", "prediction")
 
 
-def _score(
-    readings: DataFrame,
-    feature_names: tuple[str, ...],
-    model: Classifier,
-    folder: str,
-    on_invalid: OnInvalid,
-    live: bool,
+def _narrow_readings(messages: DataFrame) -> DataFrame:
+    return decode_narrow(messages).drop("payload", "is_object")
+
+
+def _score_and_print(
+    readings: DataFrame, model: Classifier, folder: str, on_invalid: OnInvalid, every: str | None
 ) -> RunningJob:
-    places = model.places_in(feature_names)
-    if places != list(range(len(feature_names))):
-        readings = readings.withColumn("features", F.expr(pick_features(places)))
     table = PredictionTable(readings.sparkSession, folder, model.score, on_invalid, printed=PRINTED_COLUMNS)
-    return table.start(readings.drop("payload", "is_object"), live=live)
+    return table.start(readings, every=every)
 
 
 def score_narrow_stream(
-    messages: DataFrame, model_path: str, folder: str, on_invalid: OnInvalid = "skip", live: bool = False
+    messages: DataFrame, model_path: str, folder: str, on_invalid: OnInvalid = "skip", every: str | None = None
+) -> RunningJob:
+    """Classify and print narrow messages with a saved model. A missing model fails before any is read."""
+    model = load_model(messages.sparkSession, model_path)
+    readings = model.inputs_of(_narrow_readings(messages), NARROW_FEATURES)
+    return _score_and_print(readings, model, folder, on_invalid, every)
+
+
+def score_wide_stream(
+    messages: DataFrame,
+    schema: WideSchema,
+    model_path: str,
+    folder: str,
+    on_invalid: OnInvalid = "skip",
+    every: str | None = None,
 ) -> RunningJob:
-    """Classify narrow messages with a saved model. A missing model fails before any is read."""
+    """Classify and print wide messages with a saved model, which may take any of the listed features."""
     model = load_model(messages.sparkSession, model_path)
-    return _score(decode_narrow(messages), NARROW_FEATURES, model, folder, on_invalid, live)
+    readings = model.inputs_of(decode_wide(messages, schema).drop("payload"), schema.features)
+    return _score_and_print(readings, model, folder, on_invalid, every)
 
 
 def train_then_score_stream(
-    csv_path: str, messages: DataFrame, folder: str, on_invalid: OnInvalid = "skip", live: bool = False
+    csv_path: str,
+    messages: DataFrame,
+    folder: str,
+    on_invalid: OnInvalid = "skip",
+    every: str | None = None,
+    settings: ForestSettings = BINARY_FOREST,
 ) -> tuple[TrainingReport, RunningJob]:
-    """Fit the moving-or-still forest on a CSV history, report on it, then classify narrow messages."""
+    """Fit the moving-or-still forest on a CSV history, report on it, then classify and print narrow messages."""
     history = read_history_csv(messages.sparkSession, csv_path)
-    count_and_preview(history, "window_id").show(truncate=False)
-    report = fit_binary(history)
+    with_constant(history.rows, "n_rows", history.count.n_rows, "bigint").show(3, truncate=False)
+    report = fit_binary(history, settings)
     print(f"Holdout ROC area: {report.quality}")
-    return report, _score(decode_narrow(messages), NARROW_FEATURES, report.model, folder, on_invalid, live)
+    return report, _score_and_print(_narrow_readings(messages), report.model, folder, on_invalid, every)
 
 
 def score_deployed_stream(
     messages: DataFrame,
-    deployed: Forest | ModelRegistry,
+    forest: Forest,
     folder: str,
     run_no: int = 1,
     on_invalid: OnInvalid = "skip",
-    live: bool = False,
+    every: str | None = None,
 ) -> RunningJob:
-    """Classify narrow messages into a table with a deployed forest, or with whichever a registry names.
+    """Classify narrow messages with a deployed forest, in one stage from the source to the files.
 
-    Nothing is printed. Rows are stamped with ``run_no``, to tell after a restart which run wrote them.
+    Rows are stamped with ``run_no``, to tell after a restart which run wrote them. Each batch's
+    progress report counts the skipped messages, as the observed metrics ``readings``.
     """
+    readings = _narrow_readings(messages).observe("readings", *skip_counts())
+    predictions = forest.score(scorable(readings, on_invalid)).drop("raw_score")
+    stamped = with_constant(predictions, "run_no", run_no, "int")
+    return FileSink(messages.sparkSession, folder).start(stamped, every=every)
 
-    def score(readings: DataFrame) -> DataFrame:
-        return with_constant(deployed.score(readings), "run_no", run_no, "int")
 
-    readings = decode_narrow(messages).drop("payload", "is_object")
-    return PredictionTable(messages.sparkSession, folder, score, on_invalid).start(readings, live=live)
-
-
-def score_wide_stream(
-    messages: DataFrame,
-    schema: WideSchema,
-    model_path: str,
-    folder: str,
-    on_invalid: OnInvalid = "skip",
-    live: bool = False,
+def serve_stream(
+    messages: DataFrame, registry: ModelRegistry, folder: str, on_invalid: OnInvalid = "skip", every: str | None = None
 ) -> RunningJob:
-    """Classify wide messages with a saved model, which may take any of the listed features in any order."""
-    model = load_model(messages.sparkSession, model_path)
-    return _score(decode_wide(messages, schema), schema.features, model, folder, on_invalid, live)
+    """Classify narrow messages with whichever forest a registry names. An empty registry fails at once."""
+    registry.releases()
+    table = ServedPredictions(messages.sparkSession, folder, registry, on_invalid)
+    return table.start(_narrow_readings(messages), every=every)
 
 
-def ingest_wide_stream(messages: DataFrame, schema: WideSchema, folder: str, live: bool = False) -> RunningJob:
-    """Decode wide messages into a table with a typed column under each listed name."""
+def ingest_wide_stream(messages: DataFrame, schema: WideSchema, folder: str, every: str | None = None) -> RunningJob:
+    """Decode wide messages into a typed column under each listed name, and print each batch."""
     decoded = decode_json(messages, schema.payload_types()).drop("payload")
-    return AppendTable(messages.sparkSession, folder, printed=decoded.columns).start(decoded, live=live)
+    return AppendTable(messages.sparkSession, folder, printed=decoded.columns).start(decoded, every=every)

@@ -52,9 +52,9 @@ class DailyPredictions:
     def read(self) -> DataFrame:
         parts, taken = [], set()
         for version in reversed(self._versions.committed().values()):
-            days = {path.rpartition("/")[2] for path in storage.matching(self.spark, f"{version}/recorded_day=*")}
+            days = set(storage.partition_values(self.spark, version, "recorded_day"))
             reader = self.spark.read.schema(ddl(_COLUMNS)).option("basePath", version)
-            parts.append(reader.parquet(*(f"{version}/{day}" for day in sorted(days - taken))))
+            parts.append(reader.parquet(*(f"{version}/recorded_day={day}" for day in sorted(days - taken))))
             taken |= days
         if not parts:
             raise FileNotFoundError(f"there is no prediction table at {self._versions.path}")

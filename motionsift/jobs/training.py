@@ -17,7 +17,7 @@ from motionsift.operators.classifiers import (
     ForestSettings,
     TrainingSet,
 )
-from motionsift.operators.features import RowCount, count_skipped, pack_features, usable
+from motionsift.operators.features import RowCount, is_usable, pack_features
 from motionsift.operators.frame_features import FRAME_FEATURES, FRAME_KEY, frame_readings
 from motionsift.operators.metrics import ACCURACY, accuracy
 from motionsift.operators.roc import accuracy_and_roc_area, roc_area
@@ -45,41 +45,58 @@ class TrainingReport:
     counts: dict[str, RowCount]
 
 
+@dataclass(frozen=True)
+class Examples:
+    """The usable readings of a table, with the count of all its rows and of those left out."""
+
+    rows: DataFrame
+    count: RowCount
+
+    @classmethod
+    def store(cls, readings: DataFrame, source: str, labels: Sequence[int]) -> Examples:
+        """Parse and check the readings once, for a fit and its evaluation to share.
+
+        An unusable row is stored without its label, so counting needs only that one column.
+        """
+        stored = materialize(readings.withColumn("activity", F.when(is_usable(labels), F.col("activity"))), "examples")
+        count = RowCount(*stored.selectExpr("count(*)", "count_if(activity IS NULL)").first())
+        return cls(stored.where("activity IS NOT NULL"), count.logged(source))
+
+
 def read_labelled_csv(
     spark: SparkSession, path: str, feature_names: Sequence[str], label: str, key: str
 ) -> DataFrame:
-    """Parse a CSV table once into stored readings of ``key``, ``activity`` and ``features``.
+    """A CSV table as readings of ``key``, ``activity`` and ``features``.
 
-    A label that is no whole number becomes null. Rows without a key get a negative one by position.
+    A label that is no whole number becomes null. Rows without a key get a negative one by position,
+    so store the readings before using them twice.
     """
     table = read_csv(spark, path, {**dict.fromkeys([*feature_names, label], "double"), key: "bigint"})
     given = quoted(key) if key.lower() in map(str.lower, table.columns) else "NULL"
-    readings = pack_features(table, feature_names).selectExpr(
+    return pack_features(table, feature_names).selectExpr(
         f"coalesce({given}, -1 - monotonically_increasing_id()) AS {quoted(key)}",
         f"try_cast(if({quoted(label)} % 1 = 0, {quoted(label)}, NULL) AS int) AS activity",
         "features",
     )
-    return materialize(readings, "readings")
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The readings of a CSV table of ``ax1`` to ``ax12`` and ``activity``, keyed by ``window_id``."""
-    return read_labelled_csv(spark, path, NARROW_FEATURES, "activity", "window_id")
+def read_history_csv(spark: SparkSession, path: str) -> Examples:
+    """The examples in a CSV table of ``ax1`` to ``ax12`` and ``activity``, keyed by ``window_id``."""
+    return Examples.store(read_labelled_csv(spark, path, NARROW_FEATURES, "activity", "window_id"), path, NARROW_LABELS)
 
 
-def fit_binary(readings: DataFrame, settings: ForestSettings = BINARY_FOREST) -> TrainingReport:
-    """Fit the moving-or-still forest on 85% of the usable readings and take its ROC area on the rest.
+def fit_binary(history: Examples, settings: ForestSettings = BINARY_FOREST) -> TrainingReport:
+    """Fit the moving-or-still forest on 85% of the examples and take its ROC area on the rest.
 
     The predictions cover both sides, told apart by ``in_holdout``.
     """
-    count = count_skipped(readings, "history", NARROW_LABELS)
-    rows = with_holdout(usable(readings, NARROW_LABELS), "window_id", seed=settings.seed)
+    rows = with_holdout(history.rows, "window_id", seed=settings.seed)
     model = TrainingSet.of(rows.where("NOT in_holdout"), NARROW_FEATURES, "window_id").fit_forest(settings)
     predictions = model.score(rows)
     holdout = predictions.where("in_holdout").withColumn("score", F.expr("probability[1]"))
     area = roc_area(holdout).first().roc_auc
     logger.info("holdout ROC area: %s", area)
-    return TrainingReport(model, predictions, area, {"history": count})
+    return TrainingReport(model, predictions, area, {"history": history.count})
 
 
 def train_binary(
@@ -105,21 +122,24 @@ def train_multiclass(
     label: str = "Activity",
     overwrite: bool = False,
     settings: ForestSettings = MULTICLASS_FOREST,
+    labels: Sequence[int] = WIDE_LABELS,
 ) -> TrainingReport:
     """Train the six-activity forest on one CSV table, take its accuracy on another, and save it.
 
     The features and their order are the header of ``header_path``, a CSV file of features only.
+    Rows whose ``label`` is none of ``labels`` are counted and left out.
     """
     require_free(spark, model_path, overwrite)
     names = read_header(spark, header_path)
     if label.lower() in map(str.lower, names):
         raise ValueError(f"{header_path} lists the label {label!r} among the features")
-    train, test = (read_labelled_csv(spark, path, names, label, "row_id") for path in (train_path, test_path))
-    counts = {name: count_skipped(rows, name, WIDE_LABELS) for name, rows in (("train", train), ("test", test))}
-
-    model = TrainingSet.of(usable(train, WIDE_LABELS), names, "row_id").fit_forest(settings)
-    predictions = model.score(usable(test, WIDE_LABELS))
-    report = TrainingReport(model, predictions, accuracy(predictions), counts)
+    train, test = (
+        Examples.store(read_labelled_csv(spark, path, names, label, "row_id"), path, labels)
+        for path in (train_path, test_path)
+    )
+    model = TrainingSet.of(train.rows, names, "row_id").fit_forest(settings)
+    predictions = model.score(test.rows)
+    report = TrainingReport(model, predictions, accuracy(predictions), {"train": train.count, "test": test.count})
     logger.info("test accuracy: %s", report.quality)
     save_model(spark, model, model_path, overwrite)
     return report
@@ -130,8 +150,7 @@ def evaluate_saved(spark: SparkSession, model_path: str, csv_path: str, label: s
     classifier = load_model(spark, model_path)
     labels = range(classifier.model.numClasses)
     readings = read_labelled_csv(spark, csv_path, classifier.feature_names, label, "row_id")
-    count_skipped(readings, csv_path, labels)
-    predictions = classifier.score(usable(readings, labels))
+    predictions = classifier.score(Examples.store(readings, csv_path, labels).rows)
     if len(labels) == 2:
         return accuracy_and_roc_area(predictions.withColumn("score", F.expr("probability[1]")), [])
     return predictions.selectExpr("count(*) AS n_rows", ACCURACY)
@@ -151,13 +170,11 @@ def train_from_samples(
     spark = samples.sparkSession
     require_free(spark, model_path, overwrite)
     readings = with_span_activity(frame_readings(frames(samples)), spans, FRAME_SIZE, FRAME_STEP)
-    readings = materialize(with_holdout(readings, "recording_id", seed=settings.seed), "frames")
-    count = count_skipped(readings, "frames", WIDE_LABELS)
-
-    rows = usable(readings, WIDE_LABELS)
+    labelled = Examples.store(readings, "frames", WIDE_LABELS)
+    rows = with_holdout(labelled.rows, "recording_id", seed=settings.seed)
     model = TrainingSet.of(rows.where("NOT in_holdout"), FRAME_FEATURES, *FRAME_KEY).fit_forest(settings)
     predictions = model.score(rows)
-    report = TrainingReport(model, predictions, accuracy(predictions.where("in_holdout")), {"frames": count})
+    report = TrainingReport(model, predictions, accuracy(predictions.where("in_holdout")), {"frames": labelled.count})
     logger.info("holdout accuracy: %s", report.quality)
     save_model(spark, model, model_path, overwrite)
     return report

@@ -76,6 +76,13 @@ class Classifier:
             raise ValueError(f"the model needs the feature {missing!r}, which is not listed")
         return places
 
+    def inputs_of(self, readings: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Readings whose ``features`` are ``names``, cut down to the model's own and put in its order."""
+        places = self.places_in(names)
+        if places == list(range(len(names))):
+            return readings
+        return readings.withColumn("features", F.expr(pick_features(places)))
+
     def importances(self) -> np.ndarray:
         """Each feature's share of the decrease in Gini impurity."""
         return self.model.featureImportances.toArray()

@@ -6,10 +6,10 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import all_finite, one_of, quoted
+from motionsift.functions.sql import all_finite, one_of, quoted, text
 from motionsift.operators.columns import stack_named, with_constant
 
 logger = logging.getLogger(__name__)
@@ -23,6 +23,11 @@ class RowCount(NamedTuple):
     n_rows: int
     n_skipped: int
 
+    def logged(self, source: str) -> RowCount:
+        level = logging.WARNING if self.n_skipped else logging.INFO
+        logger.log(level, "%s: %d of %d rows are unusable", source, self.n_skipped, self.n_rows)
+        return self
+
 
 def pack_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace the named columns by one ``features`` array of doubles, in the order of ``names``.
@@ -58,29 +63,37 @@ def match_features(header: Iterable[str], known: Sequence[str]) -> list[int]:
 
 
 def scorable(readings: DataFrame, on_invalid: OnInvalid = "skip") -> DataFrame:
-    """The readings whose features are all finite. With ``"error"``, any other fails the job."""
+    """The readings whose features are all finite.
+
+    With ``"error"``, any other fails the job, and the error names it by its first column.
+    """
     if on_invalid == "skip":
         return readings.where(SCORABLE)
     if on_invalid == "error":
-        return readings.where(f"if({SCORABLE}, true, raise_error('a feature is null, NaN or infinite'))")
+        key = readings.columns[0]
+        problem = f"concat_ws(' ', {text(key)}, string({quoted(key)}), 'has a feature that is null, NaN or infinite')"
+        return readings.where(f"if({SCORABLE}, true, raise_error({problem}))")
     raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
 
 
-def _is_usable(labels: Sequence[int] | None) -> str:
-    return SCORABLE if labels is None else f"{one_of('activity', labels)} AND {SCORABLE}"
+def is_usable(labels: Sequence[int] | None) -> Column:
+    """Whether a reading has finite features and, if ``labels`` are given, one of them; never null."""
+    return F.expr(SCORABLE if labels is None else f"{one_of('activity', labels)} AND {SCORABLE}")
 
 
 def usable(readings: DataFrame, labels: Sequence[int]) -> DataFrame:
-    """The readings that a model can learn from: finite features and one of ``labels``."""
-    return readings.where(_is_usable(labels))
+    """The readings that a model can learn from."""
+    return readings.where(is_usable(labels))
+
+
+def skip_counts(labels: Sequence[int] | None = None) -> list[Column]:
+    """Aggregates that count all readings and those that ``usable`` leaves out, or ``scorable`` without ``labels``."""
+    return [F.count("*").alias("n_rows"), F.count_if(~is_usable(labels)).alias("n_skipped")]
 
 
 def count_skipped(readings: DataFrame, source: str, labels: Sequence[int] | None = None) -> RowCount:
-    """Count and log the readings that ``usable`` leaves out, or ``scorable`` without ``labels``."""
-    count = RowCount(*readings.selectExpr("count(*)", f"count_if(NOT ({_is_usable(labels)}))").first())
-    level = logging.WARNING if count.n_skipped else logging.INFO
-    logger.log(level, "%s: %d of %d rows are unusable", source, count.n_skipped, count.n_rows)
-    return count
+    """Take the ``skip_counts`` and log them."""
+    return RowCount(*readings.select(*skip_counts(labels)).first()).logged(source)
 
 
 def count_and_preview(rows: DataFrame, key: str, n_shown: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.functions.sql import quoted
 from motionsift.jobs import live
-from motionsift.jobs.training import fit_binary
+from motionsift.jobs.training import Examples, fit_binary
 from motionsift.operators.classifiers import MULTICLASS_FOREST, TrainingSet
 from motionsift.operators.features import pack_features
 from motionsift.plans.inputs import (
@@ -17,7 +17,7 @@ from motionsift.plans.inputs import (
     usable_wide,
     wide_schema,
 )
-from motionsift.schema import NARROW_FEATURES
+from motionsift.schema import NARROW_FEATURES, NARROW_LABELS
 from motionsift.sources.model_store import save_model
 from motionsift.sources.storage import work_folder
 from motionsift.sources.tables import stream_table
@@ -37,7 +37,8 @@ def _wide_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the moving-or-still forest, then classify the narrow topic from its folder alone."""
     folder = work_folder(spark, "narrow-scoring")
-    save_model(spark, fit_binary(narrow_readings(spark, data_dir)).model, f"{folder}/model")
+    history = Examples.store(narrow_readings(spark, data_dir), "accel_windows", NARROW_LABELS)
+    save_model(spark, fit_binary(history).model, f"{folder}/model")
     return live.score_narrow_stream(_narrow_topic(spark, data_dir), f"{folder}/model", folder).result()
 
 

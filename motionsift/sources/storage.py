@@ -50,6 +50,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, sorted; none if it does not exist."""
+    return [path.rpartition("/")[2] for path in matching(spark, f"{folder}/*")]
+
+
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values of a table's ``<column>=<value>`` folders, without listing the files in them."""
+    return [name.partition("=")[2] for name in names_in(spark, table) if name.startswith(f"{column}=")]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     file_system, location = _locate(spark, path)
@@ -70,9 +80,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer of one folder for each value of ``column``: few files to a folder, yet many tasks for a large one."""
-    return rows.hint("rebalance", column).write.partitionBy(column)
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer of one folder for each value of ``columns``: few files to a folder, yet many tasks for a large one."""
+    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -17,33 +17,39 @@ _MARKER = "_COMMITTED"
 class Versions:
     """The versions of a model or table, or the batches of a stream's output.
 
-    Each attempt writes to a folder of its own and adds a marker file last. A crash therefore leaves
-    at most an unmarked folder that readers pass over, and nothing is ever replaced or removed.
+    Each attempt writes to a folder ``<number>/<attempt>`` of its own and adds a marker file last. A
+    crash therefore leaves at most an unmarked folder that readers pass over, and nothing is ever
+    replaced or removed.
     """
 
     spark: SparkSession
     path: str
 
-    def _marked(self, prefix: str) -> dict[int, str]:
-        markers = storage.matching(self.spark, f"{self.path}/{prefix}-*/{_MARKER}")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+    def find(self, number: int) -> str | None:
+        """The folder of one version, if it is whole. The cost does not grow with the number of others."""
+        markers = storage.matching(self.spark, f"{self.path}/{number:010d}/*/{_MARKER}")
+        return markers[0].removesuffix(f"/{_MARKER}") if markers else None
 
-    def committed(self) -> dict[int, str]:
+    def committed(self, after: int = -1) -> dict[int, str]:
         """The folder of each whole version, by rising number."""
-        return self._marked("[0-9]*")
+        found = {number: self.find(number) for number in self._attempted() if number > after}
+        return {number: folder for number, folder in found.items() if folder}
 
-    def find(self, number: int) -> str | None:
-        return self._marked(f"{number:010d}").get(number)
+    def latest_number(self) -> int | None:
+        return next((number for number in reversed(self._attempted()) if self.find(number)), None)
 
     def latest(self) -> str | None:
-        return next(reversed(self.committed().values()), None)
+        number = self.latest_number()
+        return None if number is None else self.find(number)
 
     def publish(self, write: Callable[[str], object], number: int | None = None) -> str:
         """Have ``write`` fill a new folder, then commit it under ``number`` or the next free one."""
         if number is None:
-            number = max(self.committed(), default=0) + 1
-        folder = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}"
+            number = (self.latest_number() or 0) + 1
+        folder = f"{self.path}/{number:010d}/{uuid.uuid4().hex[:12]}"
         write(folder)
         storage.touch(self.spark, f"{folder}/{_MARKER}")
         return folder
+
+    def _attempted(self) -> list[int]:
+        return [int(name) for name in storage.names_in(self.spark, self.path) if name.isdecimal()]

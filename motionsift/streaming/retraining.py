@@ -35,8 +35,9 @@ class RetrainingScorer(AppendTable):
 
     After every ``refit_after`` newly labelled messages, a challenger learns from the history and 85%
     of all labelled messages. It is promoted if its ROC area on the other 15%, which no model ever
-    learns from, beats the champion's by more than ``min_gain``. Champions are saved in ``models``,
-    and a restart goes on with the latest. Use as a context manager, to wait for a fit in progress.
+    learns from, beats the champion's by more than ``min_gain``. Champions are saved in ``models``
+    and the areas in ``trials``. A restart goes on with the latest champion and with the labels
+    gathered since the last trial. Use as a context manager, to wait for a fit in progress.
     """
 
     def __init__(
@@ -59,11 +60,13 @@ class RetrainingScorer(AppendTable):
         self._models = Versions(spark, f"{folder}/models")
         self._background = ThreadPoolExecutor(max_workers=1)
         self._refit: Future | None = None
-        self._n_new_labels = 0
+        self._trials = Versions(spark, f"{folder}/trials")
+        last_tried = self._trials.latest_number()
+        self._n_new_labels = self._labelled.count_after(-1 if last_tried is None else last_tried)
         if self._models.latest() is None:
             self._promote(self._fit(self._history))
         else:
-            self.champion = Champion(max(self._models.committed()), load_model(spark, self._models.path))
+            self.champion = Champion(self._models.latest_number(), load_model(spark, self._models.path))
 
     def __enter__(self) -> RetrainingScorer:
         return self
@@ -79,12 +82,13 @@ class RetrainingScorer(AppendTable):
         with cached(batch) as readings:
             scored = model.score(readings).drop("raw_score")
             super().write(with_constant(scored, "model_version", version, "int"), batch_no)
-            labelled = usable(readings, NARROW_LABELS)
-            self._labelled.write(labelled, batch_no)
-            self._n_new_labels += labelled.count()
+            if not self._labelled.holds(batch_no):
+                labelled = usable(readings, NARROW_LABELS)
+                self._labelled.write(labelled, batch_no)
+                self._n_new_labels += labelled.count()
         if self._n_new_labels >= self.refit_after and (self._refit is None or self._refit.done()):
             self._n_new_labels = 0
-            self._refit = self._background.submit(self._challenge)
+            self._refit = self._background.submit(self._challenge, batch_no)
             self._refit.add_done_callback(_log_failure)
 
     def await_refit(self) -> None:
@@ -95,7 +99,7 @@ class RetrainingScorer(AppendTable):
     def _fit(self, rows: DataFrame) -> Classifier:
         return TrainingSet.of(rows, NARROW_FEATURES, "is_live", "id").fit_forest(self.settings)
 
-    def _challenge(self) -> None:
+    def _challenge(self, batch_no: int) -> None:
         labelled = self._labelled.read().selectExpr("true AS is_live", "message_id AS id", "features", "activity")
         # Splitting by the readings themselves keeps a resent message on the side of its original.
         fitting, validation = split(labelled, "features", seed=self.settings.seed)
@@ -106,10 +110,11 @@ class RetrainingScorer(AppendTable):
         logger.info("ROC areas on held-out messages: %s", measured)
         if measured and measured["challenger"] > measured["champion"] + self.min_gain:
             self._promote(models["challenger"])
+        self._trials.publish(areas.write.parquet, batch_no)
 
     def _promote(self, model: Classifier) -> None:
         save_model(self.spark, model, self._models.path, overwrite=True)
-        self.champion = Champion(max(self._models.committed()), model)
+        self.champion = Champion(self._models.latest_number(), model)
         logger.info("model version %d is the champion", self.champion.version)
 
 

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionsift.operators.columns import stack
+from motionsift.operators.features import OnInvalid, count_skipped, scorable
 from motionsift.operators.forests import Forest
+from motionsift.sources.storage import cached
 from motionsift.sources.versions import Versions
+from motionsift.streaming.sinks import AppendTable
 
 _BEGINNING, _END = -(2**63), 2**63 - 1
 
 
-class _Release(NamedTuple):
+class Release(NamedTuple):
     valid_from: int
     number: int
     forest: Forest
@@ -32,7 +35,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._versions = Versions(spark, path)
-        self._loaded: dict[int, _Release] = {}
+        self._loaded: dict[int, Release] = {}
 
     def publish(self, nodes: DataFrame, name: str, valid_from: datetime | None = None) -> None:
         """Release a forest of a node table, for all time if no instant is given.
@@ -44,12 +47,13 @@ class ModelRegistry:
         release = nodes.where(F.col("model_name") == name).withColumn("valid_from", start)
         self._versions.publish(release.write.parquet)
 
-    def _releases(self) -> list[_Release]:
+    def releases(self) -> list[Release]:
+        """All that is published by now, in the order in which it becomes valid. None at all is an error."""
         for number, folder in self._versions.committed().items():
             if number not in self._loaded:
                 nodes = self.spark.read.parquet(folder)
                 name, valid_from = nodes.select("model_name", "valid_from").first()
-                self._loaded[number] = _Release(valid_from, number, Forest.from_nodes(nodes, name))
+                self._loaded[number] = Release(valid_from, number, Forest.from_nodes(nodes, name))
         if not self._loaded:
             raise FileNotFoundError(f"no model is published at {self._versions.path}")
         return sorted(self._loaded.values())
@@ -59,7 +63,7 @@ class ModelRegistry:
 
         The earliest release also takes whatever arrived before it, so no reading is left out.
         """
-        releases = self._releases()
+        releases = self.releases()
         terms = pairwise([_BEGINNING, *(release.valid_from for release in releases[1:]), _END])
         arrival = "unix_micros(arrived_at)"
         first, last = batch.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
@@ -70,3 +74,21 @@ class ModelRegistry:
             for release, (start, end) in zip(releases, terms)
             if start <= last and first < end
         )
+
+
+class ServedPredictions(AppendTable):
+    """Takes a stream of readings and stores their scores, asking a registry anew for each batch."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, registry: ModelRegistry, on_invalid: OnInvalid = "skip"
+    ) -> None:
+        super().__init__(spark, folder)
+        self.registry = registry
+        self.on_invalid = on_invalid
+
+    def write(self, batch: DataFrame, batch_no: int) -> None:
+        if self.holds(batch_no):
+            return
+        with cached(batch) as readings:
+            count_skipped(readings, f"batch {batch_no}")
+            super().write(self.registry.score(scorable(readings, self.on_invalid)).drop("raw_score"), batch_no)

@@ -11,34 +11,10 @@ from motionsift.operators.decode import decode_narrow
 from motionsift.operators.features import SCORABLE, scorable
 from motionsift.schema import NARROW_FEATURES
 from motionsift.sources import storage
-from motionsift.streaming.sinks import AppendTable, Sink
-
-
-class Quarantine(Sink):
-    """Sends each narrow message to ``accepted``, decoded, or to ``rejected``, with its bytes and a reason."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.accepted = AppendTable(spark, f"{folder}/accepted")
-        self.rejected = AppendTable(spark, f"{folder}/rejected")
-
-    def write(self, batch: DataFrame, batch_no: int) -> None:
-        first_null = "int(array_position(transform(features, value -> value IS NULL), true))"
-        with storage.cached(decode_narrow(batch)) as decoded:
-            good = scorable(decoded).drop("payload", "is_object")
-            bad = decoded.where(f"NOT {SCORABLE}").selectExpr(
-                *batch.columns,
-                "bigint(coalesce(length(payload), 0)) AS payload_bytes",
-                """CASE WHEN payload_bytes = 0 THEN 'empty' WHEN NOT is_object THEN 'malformed'
-                        ELSE 'bad_feature' END AS reason""",
-                f"if(is_object, {first_null}, NULL) AS first_bad_feature",
-            )
-            self.accepted.write(unpack(good, "features", NARROW_FEATURES), batch_no)
-            self.rejected.write(bad, batch_no)
-
-    def read(self) -> DataFrame:
-        return self.rejected.read()
+from motionsift.streaming.sinks import BatchSink, FileSink
 
+# How many days a phone's date may be from the broker's before its clock counts as off.
+CLOCK_SLACK_DAYS = 1
 
 _ARCHIVED = {
     "message_id": "bigint",
@@ -48,27 +24,56 @@ _ARCHIVED = {
     "activity": "int",
     "tstamp": "timestamp",
     "fingerprint": "binary",
-    "clock_day": "int",
     "arrival_day": "date",
+    "clock": "string",
 }
-_MAX_LISTED_DAYS = 1000
 
 
-class Archive(Sink):
-    """Each reading's earliest narrow message, in ``readings``, with a folder for each day of arrival.
+class Quarantine(FileSink):
+    """Sends each narrow message to ``accepted``, decoded, or to ``rejected``, with its bytes and a reason.
 
-    A resend may come at any later time, so the archive itself is the memory of what was seen. A
-    resend repeats the phone's clock too, which lets Parquet skip all row groups of other clock days.
+    The two are partitions of one table, so a batch reaches both in one pass and one commit.
+    """
+
+    partition_by = ("part",)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        first_null = "int(array_position(transform(features, value -> value IS NULL), true))"
+        routed = decode_narrow(messages).selectExpr(
+            "* EXCEPT (payload, is_object)",
+            "bigint(coalesce(length(payload), 0)) AS payload_bytes",
+            f"""CASE WHEN {SCORABLE} THEN NULL WHEN payload_bytes = 0 THEN 'empty'
+                     WHEN NOT is_object THEN 'malformed' ELSE 'bad_feature' END AS reason""",
+            f"if(reason = 'bad_feature', {first_null}, NULL) AS first_bad_feature",
+            "if(reason IS NULL, NULL, payload) AS payload",
+            "if(reason IS NULL, 'accepted', 'rejected') AS part",
+        )
+        return unpack(routed, "features", NARROW_FEATURES)
+
+    def accepted(self) -> DataFrame:
+        return super().read().where("part = 'accepted'").drop("part", "reason", "first_bad_feature", "payload")
+
+    def read(self) -> DataFrame:
+        """The rejected messages, with whatever values could be decoded."""
+        return super().read().where("part = 'rejected'").drop("part")
+
+
+class Archive(BatchSink):
+    """Each reading's earliest narrow message, with a folder for each day of arrival.
+
+    A resend may come at any later time, so the archive itself is the memory of what was seen. But
+    a resend repeats the phone's clock, so its original is either in a day near that clock or among
+    the few messages whose clock was off. Those are filed apart, and a batch searches only these
+    folders, however old the archive is.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.readings_path = f"{folder}/readings"
         self._displaced_path = f"{folder}/displaced"
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
         firsts = _first_copies(scorable(decode_narrow(batch)))
-        if not storage.exists(self.spark, self.readings_path):
+        if not storage.exists(self.spark, self.rows_path):
             self._append(firsts)
             return
         with storage.cached(firsts), storage.cached(self._archived_copies(firsts)) as copies:
@@ -79,28 +84,37 @@ class Archive(Sink):
             self._append(firsts.join(copies.where("NOT is_later"), "fingerprint", "left_anti"))
 
     def read(self) -> DataFrame:
-        readings = self._stored().drop("fingerprint", "clock_day")
+        readings = self._stored(self.rows_path).drop("fingerprint", "clock")
         if not storage.exists(self.spark, self._displaced_path):
             return readings
         displaced = self.spark.read.schema("message_id bigint").parquet(self._displaced_path)
         return readings.join(displaced, "message_id", "left_anti")
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(ddl(_ARCHIVED)).parquet(self.readings_path)
+    def folders_to_search(self, readings: DataFrame) -> list[str]:
+        """The folders that can hold a copy of a reading, judging by its ``tstamp``."""
+        archived_days = storage.partition_values(self.spark, self.rows_path, "arrival_day")
+        near_days = (
+            readings.selectExpr(f"{utc_day('tstamp')} AS clock_day")
+            .selectExpr(f"explode(sequence(-{CLOCK_SLACK_DAYS}, {CLOCK_SLACK_DAYS})) AS lag", "clock_day")
+            .selectExpr("string(clock_day + lag) AS day")
+            .where(F.col("day").isin(archived_days))
+            .distinct()
+        )
+        patterns = ["arrival_day=*/clock=off", *(f"arrival_day={row.day}/clock=right" for row in near_days.collect())]
+        return [path for pattern in patterns for path in storage.matching(self.spark, f"{self.rows_path}/{pattern}")]
+
+    def _stored(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(ddl(_ARCHIVED)).option("basePath", self.rows_path).parquet(*folders)
 
     def _archived_copies(self, firsts: DataFrame) -> DataFrame:
-        stored = self._stored()
-        days = [row.clock_day for row in firsts.select("clock_day").distinct().take(_MAX_LISTED_DAYS + 1)]
-        if len(days) <= _MAX_LISTED_DAYS:
-            stored = stored.where(F.col("clock_day").isin(days))
         arrivals = firsts.selectExpr("fingerprint", "struct(arrived_at, message_id) AS new_arrival")
-        return arrivals.join(stored, "fingerprint").selectExpr(
+        return arrivals.join(self._stored(*self.folders_to_search(firsts)), "fingerprint").selectExpr(
             "fingerprint", "message_id", "struct(arrived_at, message_id) > new_arrival AS is_later"
         )
 
     def _append(self, readings: DataFrame) -> None:
-        writer = storage.partitioned_writer(readings.select(*_ARCHIVED), "arrival_day")
-        writer.mode("append").parquet(self.readings_path)
+        writer = storage.partitioned_writer(readings.select(*_ARCHIVED), "arrival_day", "clock")
+        writer.mode("append").parquet(self.rows_path)
 
 
 def _first_copies(readings: DataFrame) -> DataFrame:
@@ -112,8 +126,8 @@ def _first_copies(readings: DataFrame) -> DataFrame:
         .select("fingerprint", "first.*")
         .selectExpr(
             "*",
-            f"coalesce(unix_date({utc_day('tstamp')}), 0) AS clock_day",
             f"{utc_day('arrived_at')} AS arrival_day",
+            f"if(abs(datediff(arrival_day, {utc_day('tstamp')})) <= {CLOCK_SLACK_DAYS}, 'right', 'off') AS clock",
         )
     )
     return unpack(firsts, "features", NARROW_FEATURES)

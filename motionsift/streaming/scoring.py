@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from motionsift.operators.decode import decode_narrow, decode_wide
-from motionsift.operators.features import SCORABLE, OnInvalid, count_skipped, scorable
+from motionsift.operators.features import OnInvalid, RowCount, scorable, skip_counts
 from motionsift.operators.forests import Forest
 from motionsift.schema import WideSchema
-from motionsift.sources.storage import cached
 from motionsift.streaming.sinks import AppendTable
 
 # How far a phone's clock may be from the broker's and still be believed.
@@ -52,10 +51,9 @@ class PredictionTable(AppendTable):
     def write(self, batch: DataFrame, batch_no: int) -> None:
         if self.holds(batch_no):
             return
-        with cached(batch) as readings:
-            n_skipped = count_skipped(readings, f"batch {batch_no}").n_skipped
-            if n_skipped and self.on_invalid == "error":
-                first = readings.where(f"NOT {SCORABLE}").selectExpr("min(message_id)").first()[0]
-                raise ValueError(f"message {first} has a feature that is null, NaN or infinite")
-            super().write(self.score(scorable(readings, self.on_invalid)).drop("raw_score"), batch_no)
-        self.n_skipped += n_skipped
+        # Counting on the way spares a second pass. It is safe only in the stream's own session: in
+        # Spark 4.1, MLlib models that are fitted in a session with an observation fail to serialize.
+        counts = Observation()
+        readings = scorable(batch.observe(counts, *skip_counts()), self.on_invalid)
+        super().write(self.score(readings).drop("raw_score"), batch_no)
+        self.n_skipped += RowCount(**counts.get).logged(f"batch {batch_no}").n_skipped

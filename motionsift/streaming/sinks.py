@@ -1,27 +1,40 @@
-"""Durable outputs of streams, on plain Parquet.
+"""Durable, exactly-once outputs of streams, on plain Parquet.
 
-Spark hands a sink the same batch again after a crash. Each batch is therefore committed under its
-number, and one that is already there is passed over, which makes the tables exactly-once.
+A stream that only appends rows uses Spark's own file sink. One that prints, merges by key or looks
+at its earlier output takes its batches one by one. Spark hands it the same batch again after a
+crash, so each is committed under its number, and one that is already there is passed over.
+
+A stream that is started with ``every``, such as "1 minute", takes a batch that often until it is
+stopped. Without, it ends once it has caught up.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from motionsift.functions.sql import quoted
+from motionsift.sources import storage
 from motionsift.sources.versions import Versions
 
 PRINTED_ROWS = 20
+WITHOUT_PAUSE = "0 seconds"
+
 
+def _start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-def _start(writer: DataStreamWriter, live: bool) -> StreamingQuery:
-    return (writer if live else writer.trigger(availableNow=True)).start()
+
+def _read_parquet(spark: SparkSession, schema: StructType | None, *paths: str) -> DataFrame:
+    """The process that writes a table knows its schema, even before there is a file; others infer it."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
 
 
 def print_batch(batch: DataFrame, batch_no: int, n_rows: int = PRINTED_ROWS) -> None:
@@ -30,37 +43,40 @@ def print_batch(batch: DataFrame, batch_no: int, n_rows: int = PRINTED_ROWS) ->
     batch.show(n_rows, truncate=False)
 
 
-def write_console(stream: DataFrame, live: bool = True, n_rows: int = PRINTED_ROWS) -> StreamingQuery:
+def write_console(stream: DataFrame, every: str | None = None, n_rows: int = PRINTED_ROWS) -> StreamingQuery:
     """Print each batch of a stateless stream and store nothing."""
-    writer = stream.writeStream.outputMode("update")
-    return _start(writer.foreachBatch(lambda batch, batch_no: print_batch(batch, batch_no, n_rows)), live)
+    writer = stream.writeStream.outputMode("update").foreachBatch(partial(print_batch, n_rows=n_rows))
+    return _start(writer.option("checkpointLocation", storage.work_folder(stream.sparkSession, "console")), every)
 
 
 class Sink(ABC):
-    """A folder that holds a stream's output and, in ``progress``, how far the stream has come."""
-
-    output_mode = "append"
+    """A folder that holds a stream's output in ``rows`` and, in ``progress``, how far the stream has come."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.rows_path = f"{folder}/rows"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream whose batches ``write`` takes, derived from the stream or streams that are given."""
+        """The stream to be written, derived from the stream or streams that are given."""
         return stream
 
     @abstractmethod
-    def write(self, batch: DataFrame, batch_no: int) -> None:
-        """Take in one batch. Taking it in again changes nothing."""
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        """How the prepared stream reaches ``rows_path``."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The output as it stands now."""
 
-    def start(self, *streams: DataFrame, live: bool = False) -> RunningJob:
-        """Go on from the stored progress, until stopped if ``live`` and else until caught up."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write)
-        return RunningJob(_start(writer.option("checkpointLocation", f"{self.folder}/progress"), live), self)
+    def start(self, *streams: DataFrame, every: str | None = None) -> RunningJob:
+        """Go on from the stored progress."""
+        progress = f"{self.folder}/progress"
+        if storage.exists(self.spark, self.rows_path) and not storage.exists(self.spark, progress):
+            # Batches would be numbered from 0 again, and be passed over as if they were replays.
+            raise FileExistsError(f"{self.folder} holds output but not its progress; use a new folder")
+        writer = self._writer(self.prepare(*streams)).option("checkpointLocation", progress)
+        return RunningJob(_start(writer, every), self)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in all that is on offer now, and return the output."""
@@ -89,14 +105,42 @@ class RunningJob:
         return self.sink.read()
 
 
-class AppendTable(Sink):
+class FileSink(Sink):
+    """All rows of a stream, as a table that any Spark job can read with ``spark.read.parquet``."""
+
+    partition_by: tuple[str, ...] = ()
+    _schema: StructType | None = None
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        self._schema = rows.schema
+        return rows.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", self.rows_path)
+
+    def read(self) -> DataFrame:
+        return _read_parquet(self.spark, self._schema, self.rows_path)
+
+
+class BatchSink(Sink):
+    """A sink that takes each batch as a table."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def write(self, batch: DataFrame, batch_no: int) -> None:
+        """Take in one batch. Taking it in again changes nothing."""
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode(self.output_mode).foreachBatch(self.write)
+
+
+class AppendTable(BatchSink):
     """All rows of all batches. The ``printed`` columns of each batch are also shown as it is stored."""
 
+    _schema: StructType | None = None
+
     def __init__(self, spark: SparkSession, folder: str, printed: Sequence[str] = ()) -> None:
         super().__init__(spark, folder)
         self.printed = printed
-        self._batches = Versions(spark, f"{folder}/batches")
-        self._schema = None
+        self._batches = Versions(spark, self.rows_path)
 
     def holds(self, batch_no: int) -> bool:
         return self._batches.find(batch_no) is not None
@@ -112,13 +156,17 @@ class AppendTable(Sink):
             print_batch(self._read([folder]).selectExpr(*map(quoted, self.printed)), batch_no)
 
     def read(self) -> DataFrame:
-        return self._read(list(self._batches.committed().values()))
+        return self._read(self._batches.committed().values())
+
+    def count_after(self, batch_no: int) -> int:
+        """The number of rows in all later batches."""
+        later = self._batches.committed(after=batch_no)
+        return self._read(later.values()).count() if later else 0
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"no batch has been written to {self.folder} yet")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        return _read_parquet(self.spark, self._schema, *folders)
 
 
 class KeyedTable(AppendTable):
@@ -137,21 +185,25 @@ class KeyedTable(AppendTable):
     def _merge(self, changes: DataFrame) -> DataFrame:
         """Reduce the rows of several batches to the form of a single one."""
 
-    def _merged(self, batches: dict[int, str]) -> DataFrame:
-        last_merged, snapshot = max(self._snapshots.committed().items(), default=(-1, None))
-        folders = [folder for batch_no, folder in batches.items() if batch_no > last_merged]
-        if snapshot:
-            folders.append(snapshot)
-        return self._merge(self._read(folders)) if len(folders) > 1 else self._read(folders)
+    def _parts(self) -> dict[int, str]:
+        """The folders of the newest snapshot and of the batches since, by the last batch that each holds."""
+        last_merged = self._snapshots.latest_number()
+        if last_merged is None:
+            return self._batches.committed()
+        return {last_merged: self._snapshots.find(last_merged)} | self._batches.committed(after=last_merged)
+
+    def _merged(self, parts: dict[int, str]) -> DataFrame:
+        rows = self._read(parts.values())
+        return self._merge(rows) if len(parts) > 1 else rows
 
     def read(self) -> DataFrame:
-        return self._merged(self._batches.committed())
+        return self._merged(self._parts())
 
     def compact(self) -> None:
         """Store the merged table, so that readers no longer need the batches written so far."""
-        batches = self._batches.committed()
-        if batches and self._snapshots.find(max(batches)) is None:
-            self._snapshots.publish(self._merged(batches).write.parquet, max(batches))
+        parts = self._parts()
+        if len(parts) > 1:
+            self._snapshots.publish(self._merged(parts).write.parquet, max(parts))
 
 
 class UpsertTable(KeyedTable):

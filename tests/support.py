@@ -108,5 +108,13 @@ def deliver(part: pa.Table, inbox: Path) -> None:
     (inbox / f".{name}").rename(inbox / name)
 
 
+def forget_last_commit(folder: Path) -> None:
+    """Leave a stream's progress as a crash would that came right after its last batch was written."""
+    commits = folder / "progress" / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdecimal())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

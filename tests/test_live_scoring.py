@@ -20,9 +20,9 @@ from motionsift.sources.tables import read_table, stream_table
 from motionsift.sources.topics import watch_files
 from motionsift.streaming.retraining import RetrainingScorer
 from motionsift.streaming.rollout import ModelRegistry
-from motionsift.streaming.sinks import write_console
+from motionsift.streaming.sinks import WITHOUT_PAUSE, write_console
 from tests import brute_force
-from tests.support import assert_same, deliver, query, rows_of, shuffled_parts
+from tests.support import assert_same, deliver, forget_last_commit, query, rows_of, shuffled_parts
 
 SMALL = ForestSettings(n_trees=3, max_depth=3)
 
@@ -60,7 +60,7 @@ def test_a_stream_is_scored_like_a_table(spark, rough_dir, model_path, tmp_path,
 
 def test_strict_scoring_stops_at_an_unscorable_message(spark, rough_dir, model_path, tmp_path):
     job = live.score_narrow_stream(stream_table(spark, rough_dir, "accel_messages"), model_path, str(tmp_path), "error")
-    with pytest.raises(StreamingQueryException, match="null, NaN or infinite"):
+    with pytest.raises(StreamingQueryException, match=r"message_id \d+ has a feature that is null, NaN or infinite"):
         job.result()
     with pytest.raises(FileNotFoundError):
         job.sink.read()
@@ -72,6 +72,8 @@ def test_an_unfit_model_fails_before_any_message_is_read(spark, tiny_dir, model_
         live.score_narrow_stream(messages, f"{tmp_path}/missing", str(tmp_path))
     with pytest.raises(ValueError, match="ax12"):
         live.score_wide_stream(messages, WideSchema(("ax1", "subject", "label", "text")), model_path, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no model is published"):
+        live.serve_stream(messages, ModelRegistry(spark, f"{tmp_path}/registry"), str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
@@ -100,6 +102,23 @@ def test_each_run_adds_only_what_is_new(spark, rough_dir, tmp_path):
     scored = "SELECT message_id, probability FROM {{scored_messages}} WHERE model_name = 'narrow_v1'"
     expected = [row | {"run_no": 1 if row["message_id"] in early else 2} for row in query(rough_dir, expand(scored))]
     assert_same(result.select("message_id", "probability", "run_no"), expected)
+    assert_same(spark.read.parquet(f"{tmp_path}/out/rows"), rows_of(result))
+
+
+def test_a_replayed_batch_is_not_written_again_and_skips_are_reported(spark, rough_dir, tmp_path):
+    messages, forest = stream_table(spark, rough_dir, "accel_messages"), deployed_forest(spark, rough_dir)
+    job = live.score_deployed_stream(messages, forest, str(tmp_path))
+    written = rows_of(job.result())
+    counts = job.query.lastProgress.observedMetrics["readings"]
+    assert counts.n_rows - counts.n_skipped == len(written) < counts.n_rows
+    forget_last_commit(tmp_path)
+    assert_same(live.score_deployed_stream(messages, forest, str(tmp_path), run_no=2).result(), written)
+
+
+def test_output_that_has_lost_its_progress_is_not_resumed(spark, tiny_dir, model_path, tmp_path):
+    (tmp_path / "rows").mkdir()
+    with pytest.raises(FileExistsError, match="not its progress"):
+        live.score_narrow_stream(stream_table(spark, tiny_dir, "accel_messages"), model_path, str(tmp_path))
 
 
 def test_a_running_scorer_picks_up_a_published_forest(spark, rough_dir, tmp_path):
@@ -109,7 +128,7 @@ def test_a_running_scorer_picks_up_a_published_forest(spark, rough_dir, tmp_path
     registry.publish(nodes, "narrow_v1")
     deliver(messages[:100], tmp_path / "inbox")
     topic = watch_files(spark, f"{tmp_path}/inbox")
-    with live.score_deployed_stream(topic, registry, f"{tmp_path}/out", live=True) as job:
+    with live.serve_stream(topic, registry, f"{tmp_path}/out", every=WITHOUT_PAUSE) as job:
         take_all(job)
         ModelRegistry(spark, f"{tmp_path}/registry").publish(nodes, "narrow_v2", change)
         deliver(messages[100:], tmp_path / "inbox")
@@ -132,10 +151,25 @@ def labelled_messages(first_id, rng):
     return pa.Table.from_pylist(rows)
 
 
-def test_only_a_better_challenger_is_promoted_and_it_outlasts_a_restart(spark, tmp_path):
-    misleading_history = spark.range(10).selectExpr(
+@pytest.fixture
+def misleading_history(spark):
+    return spark.range(10).selectExpr(
         "id AS window_id", "int(id % 2) AS activity", "array_repeat(double(1 - activity), 12) AS features"
     )
+
+
+def test_labels_add_up_across_restarts(spark, misleading_history, tmp_path):
+    rng, n_trials = random.Random(12), []
+    for first_id in (0, 200, 400):
+        deliver(labelled_messages(first_id, rng), tmp_path / "inbox")
+        with RetrainingScorer(spark, f"{tmp_path}/out", misleading_history, 300, settings=SMALL) as scorer:
+            scorer.catch_up(watch_files(spark, f"{tmp_path}/inbox"))
+            scorer.await_refit()
+        n_trials.append(len(list(tmp_path.glob("out/trials/*"))))
+    assert n_trials == [0, 1, 1]
+
+
+def test_only_a_better_challenger_is_promoted_and_it_outlasts_a_restart(spark, misleading_history, tmp_path):
     rng = random.Random(10)
     for first_id in (0, 200):
         deliver(labelled_messages(first_id, rng), tmp_path / "inbox")
@@ -151,5 +185,5 @@ def test_only_a_better_challenger_is_promoted_and_it_outlasts_a_restart(spark, t
 
 def test_the_console_prints_without_storing(spark, tiny_dir, capsys):
     decoded = decode_narrow(stream_table(spark, tiny_dir, "accel_messages"))
-    write_console(decoded.drop("payload"), live=False).awaitTermination()
+    write_console(decoded.drop("payload")).awaitTermination()
     assert "Batch 0" in capsys.readouterr().out

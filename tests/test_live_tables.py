@@ -21,9 +21,9 @@ from motionsift.sources.topics import watch_files
 from motionsift.sources.versions import Versions
 from motionsift.streaming import monitors, routing, timelines
 from motionsift.streaming.sample_windows import WindowPredictions
-from motionsift.streaming.sinks import KeyedTable
+from motionsift.streaming.sinks import FileSink, KeyedTable
 from tests import brute_force
-from tests.support import assert_same, deliver, field_names, query, shuffled_parts, stored
+from tests.support import assert_same, deliver, field_names, forget_last_commit, frame, query, shuffled_parts, stored
 
 MIDNIGHT = datetime(2025, 3, 9, tzinfo=UTC)
 
@@ -77,6 +77,10 @@ def busy_dir(rough_dir, tmp_path_factory):
 
 def crash_after_writing(table, *sources):
     """Let a batch reach the table, but fail before Spark can note that it has."""
+    if isinstance(table, FileSink):
+        table.catch_up(*sources)
+        forget_last_commit(Path(table.folder))
+        return
     write = table.write
 
     def write_and_crash(batch, batch_no):
@@ -106,7 +110,7 @@ def test_shuffled_deliveries_with_a_crash_and_restarts(spark, busy_dir, tmp_path
 
 def test_a_timeline_survives_a_crash_between_its_events_and_its_results(spark, busy_dir, tmp_path, monkeypatch):
     def write_without_committing(versions, write, number):
-        write(f"{versions.path}/{number:010d}-broken")
+        write(f"{versions.path}/{number:010d}/broken")
         raise RuntimeError("power cut")
 
     table = timelines.SmoothedPredictions(spark, f"{tmp_path}/table", deployed_forest(spark, busy_dir))
@@ -124,7 +128,29 @@ def test_every_message_is_accepted_or_rejected_with_its_bytes(spark, rough_dir,
     rejected = quarantine.catch_up(watch_files(spark, f"{rough_dir}/accel_messages.parquet")).collect()
     payloads = {row["message_id"]: row["payload"] for row in stored(rough_dir, "accel_messages")}
     assert all(row.payload == payloads[row.message_id] for row in rejected)
-    assert sorted(row.message_id for row in rejected + quarantine.accepted.read().collect()) == sorted(payloads)
+    assert sorted(row.message_id for row in rejected + quarantine.accepted().collect()) == sorted(payloads)
+
+
+def test_the_archive_finds_old_originals_without_searching_other_days(spark, tmp_path):
+    def message(message_id, arrival_day, clock_day):
+        """A made-up message, with days counted from midnight."""
+        record = {f"acceleration_x{n}": 1 for n in range(1, 13)}
+        record["timestamp"] = None if clock_day is None else (MIDNIGHT + timedelta(clock_day)).isoformat()
+        return message_id, 1, MIDNIGHT + timedelta(arrival_day), json.dumps(record).encode()
+
+    originals = [message(day, day, day) for day in range(9)]
+    originals += [message(10, 0, None), message(11, 0, 30), message(12, 20, 19), message(13, 24, 25)]
+    later = [message(20 + n, 30, clock_day) for n, clock_day in enumerate([4, None, 30, 19, 25, 29])]
+    archive = routing.Archive(spark, str(tmp_path))
+    for batch_no, rows in enumerate([[], originals, later]):
+        archive.write(frame(spark, TABLES["accel_messages"], rows), batch_no)
+    assert sorted(row.message_id for row in archive.read().collect()) == [*range(9), 10, 11, 12, 13, 25]
+
+    searched = archive.folders_to_search(frame(spark, "tstamp timestamp", [(MIDNIGHT + timedelta(4),)]))
+    assert sorted(folder.partition("arrival_day=2025-03-")[2] for folder in searched) == [
+        "09/clock=off",
+        *(f"{day}/clock=right" for day in (12, 13, 14)),
+    ]
 
 
 def test_a_resent_recording_yields_no_window_again(spark, tiny_dir, tmp_path):
@@ -210,4 +236,4 @@ def test_delay_sketches_carry_over_batches(spark, busy_dir, tmp_path):
         deliver(part, tmp_path / "inbox")
     table = monitors.DelayPercentiles(spark, f"{tmp_path}/table")
     assert_delays(table.catch_up(watch_files(spark, f"{tmp_path}/inbox", batch_size=1)), busy_dir)
-    assert len(list(Path(table.folder, "batches").iterdir())) == 3
+    assert len(list(Path(table.rows_path).iterdir())) == 3

@@ -65,7 +65,8 @@ def test_versions_are_ordered_by_number_and_need_their_marker(spark, tmp_path):
     assert versions.latest() is None
     for number in (10, 9, None):
         versions.publish(lambda folder: None, number)
-    (tmp_path / "0000000012-unfinished").mkdir()
+    (tmp_path / "0000000012" / "unfinished").mkdir(parents=True)
+    assert list(versions.committed(after=9)) == [10, 11]
     assert list(versions.committed()) == [9, 10, 11]
     assert (versions.latest(), versions.find(12)) == (versions.find(11), None)
 
