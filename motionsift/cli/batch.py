@@ -13,6 +13,7 @@ from motionsift.jobs.scoring import DailyPredictions
 from motionsift.plans.catalog import plans
 from motionsift.plans.inputs import deployed_forest, narrow_readings
 from motionsift.schema import NARROW_FEATURES
+from motionsift.sources.csv_files import write_csv
 from motionsift.sources.model_store import export_nodes
 from motionsift.sources.tables import read_like, read_wide_schema
 from motionsift.streaming.rollout import ModelRegistry
@@ -92,15 +93,24 @@ def load(spark: SparkSession, args: Namespace) -> None:
 @commands.taking(
     UPLOADS,
     Argument("table", "the versioned table of labelled windows"),
-    Argument("folder", "a new folder for the loaded and the rejected lines"),
     Argument("--start-from", "Parquet files like accel_windows to store as the table first"),
+    Argument("--compact", "afterwards rewrite the table with all merges applied", action="store_true"),
 )
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge new and corrected windows from delivered CSV files into the labelled table."""
+    history = ingest.History(spark, args.table)
     if args.start_from:
-        ingest.store_history(read_like(spark, args.start_from, "accel_windows"), args.table)
-    merged = ingest.merge_uploads(read_like(spark, args.uploads, "accel_uploads"), args.table, args.folder)
-    merged.groupBy("outcome").count().show()
+        history.store(read_like(spark, args.start_from, "accel_windows"))
+    history.merge(read_like(spark, args.uploads, "accel_uploads")).lines.groupBy("status").count().show()
+    history.read().groupBy("outcome").count().show()
+    if args.compact:
+        history.compact()
+
+
+@commands.taking(Argument("table", "the versioned table of labelled windows"), FOLDER)
+def export_history(spark: SparkSession, args: Namespace) -> None:
+    """Write the labelled table, with all merges applied, as CSV files that train-binary can read."""
+    write_csv(ingest.History(spark, args.table).read().drop("outcome"), args.folder)
 
 
 @commands.taking(SAMPLES, SPANS, FOLDER)

@@ -16,6 +16,7 @@ from motionsift.sources.storage import work_folder
 from motionsift.sources.tables import read_wide_schema
 from motionsift.sources.topics import open_topic, watch_files
 from motionsift.streaming import monitors, routing, timelines
+from motionsift.streaming.drift import FeatureDrift
 from motionsift.streaming.retraining import REFIT_AFTER, RetrainingScorer
 from motionsift.streaming.rollout import ModelRegistry
 from motionsift.streaming.sample_windows import WindowPredictions
@@ -118,8 +119,7 @@ def _live_table(spark: SparkSession, args: Namespace) -> Sink:
         case "delays":
             return monitors.DelayPercentiles(spark, args.folder, args.watermark)
         case "drift":
-            baseline = monitors.DriftBaseline.of(inputs.narrow_readings(spark, args.data))
-            return monitors.FeatureDrift(spark, args.folder, baseline, args.watermark)
+            return FeatureDrift(spark, args.folder, inputs.narrow_readings(spark, args.data), args.watermark)
         case "field-audit":
             return monitors.FieldAudit(spark, args.folder, inputs.wide_schema(spark, args.data).names)
         case "agreement":

@@ -6,6 +6,7 @@ where building it from ``Column`` objects would take thousands.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 
@@ -20,8 +21,8 @@ def text(value: str) -> str:
 
 
 def doubles(values: Iterable[float]) -> str:
-    """An array literal of finite doubles, exact to the last bit."""
-    return f"cast(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)"
+    """A constant array of finite doubles, exact to the last bit. As one token, even a long one parses fast."""
+    return f"from_json('{json.dumps([float(value) for value in values])}', 'array<double>')"
 
 
 def name_list(names: Iterable[str]) -> str:

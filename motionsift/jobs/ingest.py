@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import one_of
+from motionsift.functions.sql import ddl, one_of
 from motionsift.operators.columns import unpack
 from motionsift.operators.samples import WINDOW_SIZE, narrow_windows
 from motionsift.operators.spans import with_span_activity
-from motionsift.operators.uploads import latest_lines, parse_narrow_uploads, parse_wide_uploads, upsert
+from motionsift.operators.uploads import LINE_ORDER, latest_lines, parse_narrow_uploads, parse_wide_uploads, upsert
 from motionsift.operators.wide_features import feature_ranges, scale_features, unscaled_wide_features
 from motionsift.schema import MOVING_LABELS, NARROW_TABLE, WideSchema
 from motionsift.sources.csv_files import write_csv
-from motionsift.sources.storage import cached, materialize, write_apart, write_table
+from motionsift.sources.storage import cached, matching, materialize, write_apart, write_table
 from motionsift.sources.versions import Versions
 
 
@@ -54,30 +54,52 @@ def load_wide_uploads(uploads: DataFrame, schema: WideSchema, folder: str) -> Lo
     return Load.write(parse_wide_uploads(uploads, schema), folder)
 
 
-def store_history(windows: DataFrame, table_path: str) -> None:
-    """Store labelled windows as the newest version of a table that uploads can be merged into."""
-    Versions(windows.sparkSession, table_path).publish(windows.write.parquet)
+class History:
+    """The stored table of labelled windows, which delivered files add to and correct.
 
-
-def read_history(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest whole version of the table."""
-    folder = Versions(spark, table_path).latest()
-    if folder is None:
-        raise FileNotFoundError(f"there is no stored table at {table_path}")
-    return spark.read.parquet(folder)
-
-
-def merge_uploads(uploads: DataFrame, table_path: str, load_folder: str) -> DataFrame:
-    """Upsert the good lines of narrow files by ``window_id``, and return the table as read back.
-
-    The merge writes a new version, so the earlier one stays readable if it breaks off.
+    Corrections fall all over the table, so applying them in place would rewrite all of it each
+    time. A merge instead commits its load beside the table, and readers lay the loads over the
+    stored rows. ``compact`` does that for them once; do not merge while it runs.
     """
-    spark = uploads.sparkSession
-    key, *values = NARROW_TABLE
-    stored = read_history(spark, table_path).select(key, *values)
-    changes = latest_lines(load_narrow_uploads(uploads, load_folder).accepted, key, values)
-    store_history(upsert(stored, changes, key), table_path)
-    return read_history(spark, table_path)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._versions = Versions(spark, path)
+
+    def store(self, windows: DataFrame) -> None:
+        """Start a new version of the table from these rows."""
+        self._versions.publish(lambda folder: windows.select(*NARROW_TABLE).write.parquet(f"{folder}/windows"))
+
+    def merge(self, uploads: DataFrame) -> Load:
+        """Upsert the good lines of narrow files by ``window_id``, and set the others aside.
+
+        The line that was uploaded last wins, whatever the order of the merges. One that breaks off
+        leaves the table as it was.
+        """
+        with self._loads(self._current()).attempt() as folder:
+            return load_narrow_uploads(uploads, folder)
+
+    def read(self) -> DataFrame:
+        """The table, with each row's ``outcome`` since it was stored or compacted: kept, updated or inserted."""
+        key, *values = NARROW_TABLE
+        version = self._current()
+        loads = self._loads(version).committed().values()
+        accepted = [path for load in loads for path in matching(self.spark, f"{load}/lines/part=accepted")]
+        lines = self.spark.read.schema(ddl(NARROW_TABLE | LINE_ORDER)).parquet(*accepted)
+        stored = self.spark.read.schema(ddl(NARROW_TABLE)).parquet(f"{version}/windows")
+        return upsert(stored, latest_lines(lines, key, values), key)
+
+    def compact(self) -> None:
+        self.store(self.read())
+
+    def _current(self) -> str:
+        folder = self._versions.latest()
+        if folder is None:
+            raise FileNotFoundError(f"there is no stored table at {self._versions.path}")
+        return folder
+
+    def _loads(self, version: str) -> Versions:
+        return Versions(self.spark, f"{version}/loads")
 
 
 def export_windows(samples: DataFrame, spans: DataFrame, csv_path: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import TypeVar
 
@@ -95,6 +96,7 @@ class TrainingSet:
     rows: DataFrame
     feature_names: tuple[str, ...]
     label_counts: dict[int, int]
+    is_held: bool = False
 
     @classmethod
     def of(cls, readings: DataFrame, feature_names: Sequence[str], *keys: str) -> TrainingSet:
@@ -104,17 +106,26 @@ class TrainingSet:
         layout a function of the keys, the same rows give the same model on any cluster, and a
         partition that is computed again gets the same draws.
         """
-        label_counts = dict(readings.groupBy("activity").count().collect())
-        if not label_counts:
-            raise NoTrainingRows("no row has finite features and a valid label")
+        label_counts = _count_labels(readings)
         n_tasks = _task_count(sum(label_counts.values()), len(feature_names))
-        rows = readings.repartition(n_tasks, *keys).sortWithinPartitions(*keys).select("features", "activity")
-        return cls(rows, tuple(feature_names), label_counts)
+        rows = readings.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+        return cls(rows.select(*keys, "features", "activity"), tuple(feature_names), label_counts)
+
+    @contextmanager
+    def held(self) -> Iterator[TrainingSet]:
+        """Cache the rows, so that all fits on them or on parts of them share one shuffle."""
+        with nullcontext() if self.is_held else cached(self.rows):
+            yield replace(self, is_held=True)
 
     @property
     def n_rows(self) -> int:
         return sum(self.label_counts.values())
 
+    def where(self, condition: str) -> TrainingSet:
+        """The rows that meet a SQL condition on their keys, left where they lie."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=rows, label_counts=_count_labels(rows))
+
     def keep_features(self, places: Sequence[int]) -> TrainingSet:
         """The same rows with only the features at ``places``, counted from 0."""
         return replace(
@@ -126,13 +137,13 @@ class TrainingSet:
     def fit(self, estimator: Estimator[Fitted]) -> Fitted:
         """Fit an MLlib estimator that takes ``features`` and ``activity``.
 
-        MLlib evaluates its input several times, so the rows are cached to be shuffled only once.
+        MLlib evaluates its input several times, so the rows are held even for a single fit.
         Stating the number of classes saves it another pass.
         """
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(*self.label_counts, 1) + 1}}
         label = F.col("activity").cast("double").alias("activity", metadata=classes)
-        with cached(self.rows) as rows:
-            return estimator.fit(rows.select(array_to_vector("features").alias("features"), label))
+        with self.held():
+            return estimator.fit(self.rows.select(array_to_vector("features").alias("features"), label))
 
     def fit_forest(self, settings: ForestSettings) -> Classifier:
         forest = RandomForestClassifier(
@@ -154,6 +165,13 @@ class TrainingSet:
         return Classifier(self.feature_names, self.fit(tree))
 
 
+def _count_labels(readings: DataFrame) -> dict[int, int]:
+    counts = dict(readings.groupBy("activity").count().collect())
+    if not counts:
+        raise NoTrainingRows("no row has finite features and a valid label")
+    return counts
+
+
 def _task_count(n_rows: int, n_features: int) -> int:
     """A power of two that grows slowly until the tasks are full.
 

@@ -16,8 +16,9 @@ from motionsift.functions.sql import index_of_max, text
 from motionsift.operators.columns import small_table
 from motionsift.operators.roc import accuracy_and_roc_area
 
-# A forest is sent to every executor; this many nodes of seven classes take about 90 MB.
-MAX_NODES = 1_000_000
+# A forest is sent to every executor. This many nodes, enough for 90 full trees of depth 13, take
+# about 130 MB with seven classes.
+MAX_NODES = 1_500_000
 
 # Trees times rows walked at once: enough to keep numpy busy, few enough to stay in the CPU cache.
 _WALK_SIZE = 32_768

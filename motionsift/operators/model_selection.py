@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -62,23 +63,23 @@ def cross_validate_by_subject(
 ) -> DataFrame:
     """Score each wearer's rows with a two-class forest that never saw that wearer.
 
-    Appends ``fold_no``, ``probability_1`` and the fold's ROC area, ``fold_auc``.
+    Gives each row's key, wearer and label, its ``fold_no``, ``probability_1`` and the fold's ROC area, ``fold_auc``.
     """
     known = readings.where("subject_id IS NOT NULL")
     folded = with_folds(known, "subject_id", n_folds, settings.seed)
 
-    def held_out_scores(fold_no: int) -> DataFrame:
-        held_out = folded.where(f"fold_no = {fold_no}")
+    def held_out_scores(everyone: TrainingSet, fold_no: int) -> DataFrame:
+        held_out = everyone.rows.where(f"fold_no = {fold_no}")
         try:
-            training = TrainingSet.of(folded.where(f"fold_no != {fold_no}"), feature_names, key)
+            training = everyone.where(f"fold_no != {fold_no}")
         except NoTrainingRows:
             # A lone wearer has nobody to learn from.
             return held_out.selectExpr("* EXCEPT (features)", "0.5D AS score")
         scored = training.fit_forest(settings).score(held_out)
         return scored.selectExpr("* EXCEPT (raw_score, probability, prediction)", "probability[1] AS score")
 
-    with cached(folded):
-        folds = _side_by_side(readings.sparkSession, held_out_scores, range(n_folds))
+    with TrainingSet.of(folded, feature_names, key, "subject_id", "fold_no").held() as everyone:
+        folds = _side_by_side(readings.sparkSession, partial(held_out_scores, everyone), range(n_folds))
         scores = materialize(stack(folds), "fold-scores")
     areas = {row.fold_no: row.roc_auc for row in roc_area(scores, ["fold_no"]).collect()}
     by_fold = F.array(*(F.lit(areas.get(fold_no)).cast("double") for fold_no in range(n_folds)))
@@ -111,6 +112,11 @@ def backtest_daily_retraining(
     return stack(_side_by_side(readings.sparkSession, score_day, reversed(days)))
 
 
+def _trial(training: TrainingSet, validation: DataFrame, settings: ForestSettings) -> tuple[int, Classifier]:
+    model = training.fit_forest(settings)
+    return model.score(validation).where("prediction = activity").count(), model
+
+
 def search_settings(
     readings: DataFrame, feature_names: Sequence[str], key: str, grid: Sequence[ForestSettings] = SETTINGS_GRID
 ) -> Selection:
@@ -124,14 +130,8 @@ def search_settings(
         n_usable, n_validation = rows.count(), validation.count()
         trials = [(0, None)] * len(grid)
         if n_usable > n_validation:
-            training = TrainingSet.of(fitting, feature_names, key)
-
-            def trial(settings: ForestSettings) -> tuple[int, Classifier]:
-                model = training.fit_forest(settings)
-                return model.score(validation).where("prediction = activity").count(), model
-
-            with cached(training.rows):
-                trials = _side_by_side(spark, trial, grid)
+            with TrainingSet.of(fitting, feature_names, key).held() as training:
+                trials = _side_by_side(spark, partial(_trial, training, validation), grid)
 
     n_correct, models = zip(*trials)
     best = min(range(len(grid)), key=lambda at: (-n_correct[at], grid[at].n_trees, grid[at].max_depth))
@@ -181,10 +181,10 @@ def reduce_features(
     training: TrainingSet, test: DataFrame, n_kept: int = 50, settings: ForestSettings = MULTICLASS_FOREST
 ) -> Selection:
     """Fit a forest, fit another on its most important features, and predict ``test`` with both."""
-    with cached(training.rows):
-        full = training.fit_forest(settings)
+    with training.held() as held:
+        full = held.fit_forest(settings)
         kept = sorted(_by_importance(full.importances())[:n_kept].tolist())
-        reduced = training.keep_features(kept).fit_forest(settings)
+        reduced = held.keep_features(kept).fit_forest(settings)
     others = [name for name in test.columns if name != "features"]
     by_full = full.score(test.selectExpr("*", f"{pick_features(kept)} AS kept")).selectExpr(
         *others, "prediction AS full_prediction", "kept AS features"
@@ -202,15 +202,15 @@ def compare_families(
     training: TrainingSet, test: DataFrame, settings: ForestSettings = MULTICLASS_FOREST
 ) -> DataFrame:
     """Predictions and accuracy on ``test`` of a forest, a single tree and a linear model."""
-    fits = {
-        "forest": lambda: training.fit_forest(settings),
-        "tree": lambda: training.fit_tree(settings.max_depth),
-        "logistic": lambda: LinearClassifier.fit(training),
-    }
-
-    def predictions(family: str) -> DataFrame:
-        scored = materialize(fits[family]().score(test).drop("raw_score", "probability"), family)
+
+    def predictions(fit: Callable[[], Classifier | LinearClassifier]) -> DataFrame:
+        scored = materialize(fit().score(test).drop("raw_score", "probability"), "family")
         return with_constant(scored, "accuracy", accuracy(scored), "double")
 
-    with cached(training.rows), cached(test):
-        return stack_named(dict(zip(fits, _side_by_side(test.sparkSession, predictions, fits))), "family")
+    with training.held() as held, cached(test):
+        fits = {
+            "forest": partial(held.fit_forest, settings),
+            "tree": partial(held.fit_tree, settings.max_depth),
+            "logistic": partial(LinearClassifier.fit, held),
+        }
+        return stack_named(dict(zip(fits, _side_by_side(test.sparkSession, predictions, fits.values()))), "family")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from motionsift.functions.sql import doubles, finite_or_null, is_finite
 from motionsift.operators.columns import small_table
-from motionsift.operators.ordering import running_totals
 
 
 def _values(readings: DataFrame, *kept: str) -> DataFrame:
@@ -26,7 +25,7 @@ def finite_values(readings: DataFrame, *kept: str) -> DataFrame:
     return _values(readings, *kept).where(is_finite("value"))
 
 
-def _for_every_field(figures: DataFrame, names: Sequence[str]) -> DataFrame:
+def for_every_field(figures: DataFrame, names: Sequence[str]) -> DataFrame:
     """The figures under their field's name, with a row of nulls for a field that has none."""
     schema = "field_no int, field_name string"
     fields = small_table(figures.sparkSession, schema, range(1, len(names) + 1), names)
@@ -49,7 +48,7 @@ def profile(readings: DataFrame, names: Sequence[str]) -> DataFrame:
             F.expr("stddev_samp(finite) AS std"),
         )
     )
-    return _for_every_field(figures, names).fillna(0, ["n_null", "n_not_finite", "n_finite"])
+    return for_every_field(figures, names).fillna(0, ["n_null", "n_not_finite", "n_finite"])
 
 
 def bin_edges(readings: DataFrame, n_bins: int = 32, rank_error: float = 0.001) -> DataFrame:
@@ -84,23 +83,6 @@ def class_separation(readings: DataFrame, names: Sequence[str], labels: Sequence
         .groupBy("field_no")
         .agg(F.expr(f"array({means}) AS class_means"), F.expr(f"try_divide({between}, {within}) AS f_statistic"))
     )
-    return _for_every_field(figures, names).withColumn(
+    return for_every_field(figures, names).withColumn(
         "class_means", F.expr(f"coalesce(class_means, array_repeat(double(NULL), {len(labels)}))")
     )
-
-
-def distribution_shift(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each feature's exact two-sample Kolmogorov-Smirnov distance between two sets of readings."""
-    both = train.selectExpr("features", "1L AS in_train").union(test.selectExpr("features", "0L"))
-    counts = (
-        finite_values(both, "in_train")
-        .groupBy("field_no", "value")
-        .agg(F.expr("sum(in_train) AS train"), F.expr("sum(1 - in_train) AS test"))
-    )
-    gap = "try_divide(train_below + train, train_total) - try_divide(test_below + test, test_total)"
-    figures = (
-        running_totals(counts, ["field_no"], "value", ["train", "test"])
-        .groupBy("field_no")
-        .agg(F.expr("sum(train) AS n_train"), F.expr("sum(test) AS n_test"), F.expr(f"max(abs({gap})) AS ks_distance"))
-    )
-    return _for_every_field(figures, names).fillna(0, ["n_train", "n_test"])

@@ -14,6 +14,7 @@ from motionsift.operators.features import SCORABLE
 from motionsift.schema import NARROW_FEATURES, NARROW_TABLE, WideSchema
 
 LINES_PER_BLOCK = 256
+LINE_ORDER = {"uploaded_at": "timestamp", "upload_id": "bigint", "line_no": "bigint"}
 
 
 def _blocks(uploads: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def latest_header(uploads: DataFrame) -> list[str]:
 
 def latest_lines(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """For each key, the values of the last line of the last upload that names it."""
-    latest = f"max_by(struct({name_list(values)}), struct(uploaded_at, upload_id, line_no)) AS latest"
+    latest = f"max_by(struct({name_list(values)}), struct({name_list(LINE_ORDER)})) AS latest"
     return lines.groupBy(key).agg(F.expr(latest)).select(key, "latest.*")
 
 

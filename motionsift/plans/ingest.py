@@ -47,9 +47,10 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accel_upload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the labelled windows after merging in the new and corrected ones of the uploads."""
-    folder = work_folder(spark, "merge")
-    ingest.store_history(read_table(spark, data_dir, "accel_windows"), f"{folder}/history")
-    return ingest.merge_uploads(read_table(spark, data_dir, "accel_uploads"), f"{folder}/history", folder)
+    history = ingest.History(spark, work_folder(spark, "history"))
+    history.store(read_table(spark, data_dir, "accel_windows"))
+    history.merge(read_table(spark, data_dir, "accel_uploads"))
+    return history.read()
 
 
 def accel_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motionsift.operators import geometry, profiling
 from motionsift.operators.columns import stack_named
 from motionsift.operators.features import scorable
+from motionsift.operators.shift import distribution_shift
 from motionsift.plans.inputs import usable_wide, wide_readings, wide_schema
 from motionsift.schema import WIDE_FEATURES, WIDE_LABELS
 from motionsift.sources.storage import work_folder, write_table
@@ -40,7 +41,7 @@ def wide_class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution in the test table is from that in the training table."""
     train, test = (wide_readings(spark, data_dir, table, spread=True) for table in _TABLES)
-    return profiling.distribution_shift(train, test, wide_schema(spark, data_dir).features)
+    return distribution_shift(train, test, wide_schema(spark, data_dir).features)
 
 
 def wide_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from motionsift.sources.model_store import save_model
 from motionsift.sources.storage import work_folder
 from motionsift.sources.tables import stream_table
 from motionsift.streaming import monitors, routing, timelines
+from motionsift.streaming.drift import FeatureDrift
 from motionsift.streaming.sample_windows import WindowPredictions
 
 
@@ -107,8 +108,7 @@ def stream_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's live inputs have drifted from the labelled windows."""
-    baseline = monitors.DriftBaseline.of(narrow_readings(spark, data_dir))
-    table = monitors.FeatureDrift(spark, work_folder(spark, "drift"), baseline)
+    table = FeatureDrift(spark, work_folder(spark, "drift"), narrow_readings(spark, data_dir))
     return table.catch_up(_narrow_topic(spark, data_dir))
 
 

@@ -74,10 +74,12 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_coefficients(TrainingSet.of(usable_narrow(spark, data_dir), NARROW_FEATURES, "window_id"))
 
 
+@needs_training_rows(
+    window_id="bigint", subject_id="bigint", activity="int", fold_no="int", probability_1="double", fold_auc="double"
+)
 def subject_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the moving-or-still forest does on wearers that it has never seen, by five folds."""
-    readings = usable_narrow(spark, data_dir).select("window_id", "subject_id", "activity", "features")
-    return model_selection.cross_validate_by_subject(readings, NARROW_FEATURES, "window_id")
+    return model_selection.cross_validate_by_subject(usable_narrow(spark, data_dir), NARROW_FEATURES, "window_id")
 
 
 @needs_training_rows(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,19 @@ class Versions:
         number = self.latest_number()
         return None if number is None else self.find(number)
 
-    def publish(self, write: Callable[[str], object], number: int | None = None) -> str:
-        """Have ``write`` fill a new folder, then commit it under ``number`` or the next free one."""
+    @contextmanager
+    def attempt(self, number: int | None = None) -> Iterator[str]:
+        """A new folder to fill. Unless that fails, it is committed under ``number`` or the next free one."""
         if number is None:
             number = (self.latest_number() or 0) + 1
         folder = f"{self.path}/{number:010d}/{uuid.uuid4().hex[:12]}"
-        write(folder)
+        yield folder
         storage.touch(self.spark, f"{folder}/{_MARKER}")
+
+    def publish(self, write: Callable[[str], object], number: int | None = None) -> str:
+        """Make an attempt in which ``write`` fills the folder, and return the folder."""
+        with self.attempt(number) as folder:
+            write(folder)
         return folder
 
     def _attempted(self) -> list[int]:

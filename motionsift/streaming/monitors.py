@@ -8,29 +8,22 @@ aggregate by broker time keep a few rows of state for each day and drop nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionsift.functions.json_fields import is_finite_number, top_level_entries
-from motionsift.functions.sql import doubles, utc_day
+from motionsift.functions.sql import utc_day
 from motionsift.operators.columns import flatten, small_table
 from motionsift.operators.decode import decode_narrow
-from motionsift.operators.features import scorable
 from motionsift.operators.forests import Forest
-from motionsift.operators.ordering import exact_edges, with_bin
-from motionsift.operators.profiling import finite_values
-from motionsift.schema import NARROW_FEATURES
 from motionsift.streaming.scoring import NOT_FROM_THE_FUTURE, TIMELY, scored_narrow
 from motionsift.streaming.sinks import TallyTable, UpsertTable
 
 LATE_AFTER_SECONDS = 600
-DRIFT_BINS = 10
 
 
-def _by_arrival(rows: DataFrame, watermark: str | None) -> DataFrame:
+def by_arrival(rows: DataFrame, watermark: str | None) -> DataFrame:
     return rows.withWatermark("arrived_at", watermark) if watermark else rows
 
 
@@ -89,7 +82,7 @@ class SlidingAccuracy(UpsertTable):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return (
-            _by_arrival(scored_narrow(messages, self.forest, "activity IN (0, 1)"), self.watermark)
+            by_arrival(scored_narrow(messages, self.forest, "activity IN (0, 1)"), self.watermark)
             .groupBy(F.window("arrived_at", "1 hour", "15 minutes"))
             .agg(
                 F.expr("count_if(prediction = 1 AND activity = 1) AS true_positives"),
@@ -111,7 +104,7 @@ class DelayPercentiles(UpsertTable):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return (
-            _by_arrival(decode_narrow(messages).where("tstamp IS NOT NULL"), self.watermark)
+            by_arrival(decode_narrow(messages).where("tstamp IS NOT NULL"), self.watermark)
             .withColumn("delay", F.expr("(unix_micros(arrived_at) - unix_micros(tstamp)) / 1e6"))
             .groupBy(F.window("arrived_at", "24 hours"))
             .agg(
@@ -132,64 +125,6 @@ class DelayPercentiles(UpsertTable):
         )
 
 
-@dataclass(frozen=True, eq=False)
-class DriftBaseline:
-    """For each narrow feature, the exact deciles of a training table and the rows in each bin."""
-
-    edges: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, readings: DataFrame) -> DriftBaseline:
-        edges = np.zeros((len(NARROW_FEATURES), DRIFT_BINS - 1))
-        at_most = np.zeros((len(NARROW_FEATURES), DRIFT_BINS))
-        for row in exact_edges(finite_values(scorable(readings)), ["field_no"], "value", DRIFT_BINS).collect():
-            edges[row.field_no - 1, row.edge_no - 1] = row.edge
-            at_most[row.field_no - 1, [row.edge_no - 1, -1]] = row.n_at_most, row.n_total
-        return cls(edges, np.diff(at_most, prepend=0))
-
-
-def _rows_of(matrix: np.ndarray) -> str:
-    return f"array({', '.join(map(doubles, matrix))})"
-
-
-class FeatureDrift(UpsertTable):
-    """Each day's population stability index of each narrow feature against a baseline."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, baseline: DriftBaseline, watermark: str | None = None
-    ) -> None:
-        super().__init__(spark, folder, ["arrival_day", "feature_no"])
-        self.baseline = baseline
-        self.watermark = watermark
-
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        def share(count: str, total: object) -> str:
-            """Half a row is added to each bin, so that an empty one has a logarithm."""
-            return f"(({count} + 0.5D) / ({total} + {DRIFT_BINS / 2}D))"
-
-        n_baseline = int(self.baseline.counts[0].sum())
-        live, stored = share("live", "n_messages"), share("stored", n_baseline)
-        terms = f"""zip_with(counts, {_rows_of(self.baseline.counts)}[field_no - 1],
-                             (live, stored) -> ({live} - {stored}) * ln({live} / {stored}))"""
-        counts = ", ".join(f"count_if(bin_no = {bin_no})" for bin_no in range(DRIFT_BINS))
-        edges = f"{_rows_of(self.baseline.edges)}[field_no - 1]"
-
-        readings = scorable(decode_narrow(messages)).where(f"{n_baseline} > 0")
-        values = finite_values(_by_arrival(readings, self.watermark), "arrived_at")
-        return (
-            with_bin(values, "bin_no", "value", edges, DRIFT_BINS - 1)
-            .groupBy(F.window("arrived_at", "24 hours"), "field_no")
-            .agg(F.expr("count(*) AS n_messages"), F.expr(f"array({counts}) AS counts"))
-            .selectExpr(
-                f"{utc_day('window.start')} AS arrival_day",
-                "field_no AS feature_no",
-                "n_messages",
-                f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi",
-            )
-        )
-
-
 class FieldAudit(TallyTable):
     """How often each listed or unlisted JSON key is present, null or numeric in a topic's objects."""
 

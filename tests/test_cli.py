@@ -3,9 +3,10 @@ import pytest
 from motionsift.cli import main
 from motionsift.plans.catalog import plans
 from motionsift.plans.sql import statement
-from motionsift.sources.csv_files import write_csv
+from motionsift.schema import NARROW_TABLE
+from motionsift.sources.csv_files import read_csv, write_csv
 from motionsift.sources.tables import read_table
-from tests.support import assert_same, query
+from tests.support import assert_same, query, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +34,13 @@ def test_the_life_of_a_model(spark, tiny_dir, history, tmp_path, capsys):
 
 
 def test_merge_into_a_new_table(spark, tiny_dir, tmp_path, capsys):
-    merge = ["merge", f"{tiny_dir}/accel_uploads.parquet", f"{tmp_path}/table", f"{tmp_path}/load"]
+    merge = ["merge", f"{tiny_dir}/accel_uploads.parquet", f"{tmp_path}/table"]
     assert main(merge, spark) == 1
     assert main([*merge, "--start-from", f"{tiny_dir}/accel_windows.parquet"], spark) == 0
     assert "inserted" in capsys.readouterr().out
+    assert main(["export-history", f"{tmp_path}/table", f"{tmp_path}/csv"], spark) == 0
+    merged = plans()["accel_upload_upsert"](spark, tiny_dir).drop("outcome")
+    assert_same(read_csv(spark, f"{tmp_path}/csv", NARROW_TABLE), rows_of(merged))
 
 
 def test_train_and_score_reports_before_it_streams(spark, tiny_dir, history, capsys):

@@ -20,6 +20,7 @@ from motionsift.sources.tables import TABLES
 from motionsift.sources.topics import watch_files
 from motionsift.sources.versions import Versions
 from motionsift.streaming import monitors, routing, timelines
+from motionsift.streaming.drift import FeatureDrift
 from motionsift.streaming.sample_windows import WindowPredictions
 from motionsift.streaming.sinks import FileSink, KeyedTable
 from tests import brute_force
@@ -41,9 +42,7 @@ LIVE_TABLES = {
     "stream_smoothed_prediction": with_forest(timelines.SmoothedPredictions),
     "stream_activity_bouts": with_forest(timelines.ActivityBouts),
     "stream_samples_to_predictions": with_forest(WindowPredictions),
-    "stream_feature_drift": lambda spark, folder, data_dir: monitors.FeatureDrift(
-        spark, folder, monitors.DriftBaseline.of(narrow_readings(spark, data_dir))
-    ),
+    "stream_feature_drift": lambda spark, folder, tables: FeatureDrift(spark, folder, narrow_readings(spark, tables)),
 }
 
 
@@ -162,6 +161,14 @@ def test_a_resent_recording_yields_no_window_again(spark, tiny_dir, tmp_path):
     assert_same(result, query(tiny_dir, statement("stream_samples_to_predictions")))
 
 
+def test_drift_keeps_its_baseline_when_the_training_table_changes(spark, tiny_dir, tmp_path):
+    training = narrow_readings(spark, tiny_dir)
+    for part, readings in zip(shuffled_parts(tiny_dir, "accel_messages", 2), [training, training.limit(9)]):
+        deliver(part, tmp_path / "inbox")
+        result = FeatureDrift(spark, f"{tmp_path}/table", readings).catch_up(watch_files(spark, f"{tmp_path}/inbox"))
+    assert_same(result, query(tiny_dir, statement("stream_feature_drift")))
+
+
 def test_a_watermark_frees_state_without_changing_an_ordered_stream(spark, tiny_dir, tmp_path):
     table = monitors.SlidingAccuracy(spark, f"{tmp_path}/table", deployed_forest(spark, tiny_dir), "1 minute")
     messages = pq.read_table(f"{tiny_dir}/accel_messages.parquet").sort_by("arrived_at")

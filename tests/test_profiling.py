@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from motionsift.operators import geometry
-from motionsift.operators.profiling import bin_edges, class_separation, distribution_shift
+from motionsift.operators.profiling import bin_edges, class_separation
+from motionsift.operators.shift import distribution_shift
 from motionsift.plans import profiling
 from motionsift.schema import WIDE_FEATURES
 from tests.support import assert_same, field_names, frame, matrix_of, stored, usable_rows
@@ -118,3 +119,20 @@ def test_undefined_figures_are_null(spark):
     assert varying[2:] == ([2, None, 6], pytest.approx(14.4))
     shift = distribution_shift(table, table.limit(0), "ab")
     assert sorted(shift.collect()) == [(1, "a", 5, 0, None), (2, "b", 5, 0, None)]
+
+
+def test_the_widest_gap_is_found_inside_cells_and_beyond_the_grid(spark):
+    def table(n, offset):
+        normal = rng.normal(offset, size=n)
+        one_cell, far_off, tied = 0.3 + 1e-6 * normal, 1e300 * normal - 1e300, np.where(normal > 0, 0.0, normal / 9)
+        return np.column_stack([normal / 300, one_cell, far_off, tied, np.ones(n), np.round(normal / 3, 2)])
+
+    def distance(first, second):
+        return max(abs(np.mean(first <= value) - np.mean(second <= value)) for value in (*first, *second))
+
+    rng = np.random.default_rng(3)
+    train, test = table(700, 0.0), table(300, 0.2)
+    shift = distribution_shift(readings(spark, [None] * 700, train), readings(spark, [None] * 300, test), "abcdef")
+    assert [row[2:] for row in sorted(shift.collect())] == [
+        (700, 300, pytest.approx(distance(*columns), abs=1e-12)) for columns in zip(train.T, test.T)
+    ]

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
-from motionsift.jobs.ingest import load_narrow_uploads, load_wide_uploads, merge_uploads, read_history, store_history
+from motionsift.jobs.ingest import History, load_narrow_uploads, load_wide_uploads
 from motionsift.operators.features import match_features
 from motionsift.operators.uploads import LINES_PER_BLOCK, infer_column_types, latest_header
 from motionsift.plans import ingest, preparation
@@ -149,21 +149,28 @@ def test_accel_upload_upsert(spark, data_dir):
     assert_same(ingest.accel_upload_upsert(spark, data_dir), expected)
 
 
-def test_merging_in_steps_or_again_leaves_the_same_values(spark, rough_dir, tmp_path):
-    files, table = upload_rows(ODD_FILES), f"{tmp_path}/history"
+def test_merging_in_steps_again_or_after_compaction_leaves_the_same_values(spark, rough_dir, tmp_path):
+    files, history = upload_rows(ODD_FILES), History(spark, str(tmp_path))
     expected = expected_merge(stored(rough_dir, "accel_windows"), files)
-    store_history(read_table(spark, rough_dir, "accel_windows"), table)
-    for step, part in enumerate([files[:8], files[8:], files]):
-        merged = merge_uploads(uploads(spark, part), table, f"{tmp_path}/load{step}")
+    history.store(read_table(spark, rough_dir, "accel_windows"))
+    for step, part in enumerate([files[:8], files[8:], files, files[:8]]):
+        assert not history.merge(uploads(spark, part)).quarantine.isEmpty()
         if step > 0:
-            assert_same(merged.drop("outcome"), [{name: row[name] for name in NARROW_TABLE} for row in expected])
+            assert_same(history.read(), expected)
+    history.compact()
+    assert_same(history.read(), [row | {"outcome": "kept"} for row in expected])
 
 
-def test_an_interrupted_write_leaves_the_earlier_table(spark, tmp_path):
-    store_history(spark.range(10), str(tmp_path))
-    with pytest.raises((Py4JError, PySparkException), match="power cut"):
-        store_history(spark.range(20).selectExpr("if(id < 19, id, raise_error('power cut')) AS id"), str(tmp_path))
-    assert read_history(spark, str(tmp_path)).count() == 10
+def test_an_interrupted_write_leaves_the_earlier_table(spark, tiny_dir, tmp_path):
+    def failing(rows):
+        return rows.unionByName(rows.where(f"if({rows.columns[0]} IS NULL, true, raise_error('power cut'))"))
+
+    windows, history = read_table(spark, tiny_dir, "accel_windows"), History(spark, str(tmp_path))
+    history.store(windows)
+    for write, rows in ((history.store, windows), (history.merge, read_table(spark, tiny_dir, "accel_uploads"))):
+        with pytest.raises((Py4JError, PySparkException), match="power cut"):
+            write(failing(rows))
+        assert_same(history.read().drop("outcome"), stored(tiny_dir, "accel_windows"))
 
 
 def test_select_features_by_header(spark, data_dir):
