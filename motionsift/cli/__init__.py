@@ -14,9 +14,25 @@ from pyspark.sql import SparkSession
 from motionsift.cli import batch, streams
 from motionsift.session import build_session
 
+# A stream's state grows with the number of wearers and recordings, so it is kept off the heap.
+_LONG_RUNNING = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def setting(pair: str) -> tuple[str, str]:
+    key, value = pair.split("=", 1)
+    return key, value
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = ArgumentParser(prog="motionsift", description="Classify activity from motion sensors.")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=setting, metavar="KEY=VALUE", help="a Spark setting; may repeat"
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command in (*batch.commands, *streams.commands):
         subparser = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
@@ -28,7 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("motionsift").setLevel(logging.INFO)
     if spark is None:
-        spark = build_session()
+        spark = build_session(settings=_LONG_RUNNING | dict(args.conf))
         # PySpark's own handler calls into the JVM, which fails while another call waits for a stream.
         signal.signal(signal.SIGINT, signal.SIG_DFL)
     try:

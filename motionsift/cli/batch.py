@@ -7,20 +7,34 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from motionsift.cli.commands import HISTORY, MODEL, NAMES, REGISTRY, RESULT, Argument, Commands, deliver
-from motionsift.jobs import ingest, training
-from motionsift.jobs.scoring import DailyPredictions
+from motionsift.cli.commands import (
+    DATA,
+    DEPLOYED,
+    HISTORY,
+    MODEL,
+    NAMES,
+    ON_INVALID,
+    REGISTRY,
+    RESULT,
+    Argument,
+    Commands,
+    deliver,
+    forest_options,
+    forest_settings,
+)
+from motionsift.jobs import ingest, scoring, training
+from motionsift.operators.classifiers import BINARY_FOREST, MULTICLASS_FOREST
+from motionsift.operators.recordings import activity_time
 from motionsift.plans.catalog import plans
 from motionsift.plans.inputs import deployed_forest, narrow_readings
-from motionsift.schema import NARROW_FEATURES
-from motionsift.sources.csv_files import write_csv
+from motionsift.schema import NARROW_FEATURES, WIDE_LABELS
+from motionsift.sources.csv_files import read_csv, write_csv
 from motionsift.sources.model_store import export_nodes
-from motionsift.sources.tables import read_like, read_wide_schema
+from motionsift.sources.tables import is_parquet, read_like, read_wide_schema
 from motionsift.streaming.rollout import ModelRegistry
 
 commands = Commands()
 
-DATA = Argument("data", "folder of <table>.parquet files")
 FOLDER = Argument("folder", "a new folder for the output")
 LABEL = Argument("--label", "name of the label column", default="Activity")
 OVERWRITE = Argument("--overwrite", "supersede the model in an existing folder", action="store_true")
@@ -34,10 +48,11 @@ def instant(iso_text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-@commands.taking(HISTORY, MODEL, OVERWRITE)
+@commands.taking(HISTORY, MODEL, OVERWRITE, *forest_options(BINARY_FOREST))
 def train_binary(spark: SparkSession, args: Namespace) -> None:
     """Train, measure and save the moving-or-still classifier."""
-    print(f"Holdout ROC area: {training.train_binary(spark, args.history, args.model, args.overwrite).quality}")
+    report = training.train_binary(spark, args.history, args.model, args.overwrite, forest_settings(args))
+    print(f"Holdout ROC area: {report.quality}")
 
 
 @commands.taking(
@@ -46,19 +61,39 @@ def train_binary(spark: SparkSession, args: Namespace) -> None:
     Argument("header", "a CSV file whose header lists the features"),
     MODEL,
     LABEL,
+    Argument("--labels", "the valid labels; 1 to 6 by default", type=int, nargs="+", default=WIDE_LABELS),
     OVERWRITE,
+    *forest_options(MULTICLASS_FOREST),
 )
 def train_multiclass(spark: SparkSession, args: Namespace) -> None:
     """Train, measure and save the six-activity classifier."""
     paths = (args.train, args.test, args.header, args.model)
-    print(f"Test accuracy: {training.train_multiclass(spark, *paths, args.label, args.overwrite).quality}")
+    report = training.train_multiclass(spark, *paths, args.label, args.overwrite, forest_settings(args), args.labels)
+    print(f"Test accuracy: {report.quality}")
 
 
-@commands.taking(SAMPLES, SPANS, MODEL, OVERWRITE)
+@commands.taking(SAMPLES, SPANS, MODEL, OVERWRITE, *forest_options(MULTICLASS_FOREST))
 def train_from_samples(spark: SparkSession, args: Namespace) -> None:
     """Train, measure and save a six-activity classifier from annotated recordings."""
     samples, spans = read_like(spark, args.samples, "sensor_samples"), read_like(spark, args.spans, "activity_spans")
-    print(f"Holdout accuracy: {training.train_from_samples(samples, spans, args.model, args.overwrite).quality}")
+    report = training.train_from_samples(samples, spans, args.model, args.overwrite, forest_settings(args))
+    print(f"Holdout accuracy: {report.quality}")
+
+
+@commands.taking(
+    MODEL, Argument("table", "CSV files with the model's features, or a path that ends in .parquet"), FOLDER, ON_INVALID
+)
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Score a stored table with a saved model."""
+    table = spark.read.parquet(args.table) if is_parquet(args.table) else read_csv(spark, args.table, types={})
+    scoring.score_table(table, args.model, args.folder, args.on_invalid).groupBy("prediction").count().show()
+
+
+@commands.taking(MODEL, SAMPLES, FOLDER)
+def classify_recordings(spark: SparkSession, args: Namespace) -> None:
+    """Tell the activity in every frame of raw recordings, with a model that train-from-samples saved."""
+    samples = read_like(spark, args.samples, "sensor_samples")
+    activity_time(scoring.classify_recordings(samples, args.model, args.folder)).show()
 
 
 @commands.taking(MODEL, Argument("table", "labelled CSV files with the model's features"), LABEL)
@@ -129,14 +164,14 @@ def export_wide(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.taking(
-    Argument("forest", "name of a deployed narrow forest"),
+    DEPLOYED,
     DATA,
     Argument("table", "the table of daily predictions"),
     Argument("--days", "score only these days again", nargs=2, metavar=("FIRST", "LAST"), type=date.fromisoformat),
 )
 def score_history(spark: SparkSession, args: Namespace) -> None:
     """Score the stored windows, or chosen days of them, into a table of daily predictions."""
-    table = DailyPredictions(spark, args.table)
+    table = scoring.DailyPredictions(spark, args.table)
     readings, forest = narrow_readings(spark, args.data, spread=True), deployed_forest(spark, args.data, args.forest)
     if args.days:
         table.backfill(readings, forest, *args.days)

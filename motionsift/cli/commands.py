@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionsift.operators.classifiers import ForestSettings
+
 Action = Callable[[SparkSession, Namespace], None]
 
 
@@ -35,13 +37,28 @@ class Commands(list[Command]):
         return register
 
 
+DATA = Argument("data", "folder of <table>.parquet files")
+DEPLOYED = Argument("forest", "name of a deployed narrow forest")
 HISTORY = Argument("history", "CSV files with ax1 to ax12 and activity")
 MODEL = Argument("model", "the model folder")
 NAMES = Argument("names", "the wide name list: a text file with one name on each line, or a .parquet table")
+ON_INVALID = Argument("--on-invalid", "what an unscorable reading does", choices=("skip", "error"), default="skip")
 REGISTRY = Argument("registry", "the folder of published forests")
 RESULT = Argument("--output", "write the result to this new Parquet folder instead of printing it")
 
 
+def forest_options(default: ForestSettings) -> tuple[Argument, ...]:
+    return (
+        Argument("--trees", "number of trees; %(default)s by default", type=int, default=default.n_trees),
+        Argument("--depth", "greatest depth of a tree; %(default)s by default", type=int, default=default.max_depth),
+        Argument("--seed", "fixes the holdout and the forest; %(default)s by default", type=int, default=default.seed),
+    )
+
+
+def forest_settings(args: Namespace) -> ForestSettings:
+    return ForestSettings(args.trees, args.depth, seed=args.seed)
+
+
 def deliver(result: DataFrame, path: str | None) -> None:
     if path:
         result.write.parquet(path)

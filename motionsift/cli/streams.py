@@ -6,12 +6,28 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionsift.cli.commands import HISTORY, MODEL, NAMES, REGISTRY, RESULT, Argument, Commands, deliver
+from motionsift.cli.commands import (
+    DATA,
+    DEPLOYED,
+    HISTORY,
+    MODEL,
+    NAMES,
+    ON_INVALID,
+    REGISTRY,
+    RESULT,
+    Argument,
+    Commands,
+    deliver,
+    forest_options,
+    forest_settings,
+)
 from motionsift.jobs import live
 from motionsift.jobs.training import read_history_csv
+from motionsift.operators.classifiers import BINARY_FOREST
+from motionsift.operators.decode import decode_json
 from motionsift.operators.forests import Forest
 from motionsift.plans import inputs
-from motionsift.schema import SAMPLE
+from motionsift.schema import NARROW_PAYLOAD, SAMPLE
 from motionsift.sources.storage import work_folder
 from motionsift.sources.tables import read_wide_schema
 from motionsift.sources.topics import open_topic, watch_files
@@ -20,7 +36,7 @@ from motionsift.streaming.drift import FeatureDrift
 from motionsift.streaming.retraining import REFIT_AFTER, RetrainingScorer
 from motionsift.streaming.rollout import ModelRegistry
 from motionsift.streaming.sample_windows import WindowPredictions
-from motionsift.streaming.sinks import WITHOUT_PAUSE, AppendTable, KeyedTable, Sink
+from motionsift.streaming.sinks import WITHOUT_PAUSE, KeyedTable, Sink, open_output, write_console
 
 commands = Commands()
 
@@ -41,7 +57,6 @@ SOURCE = (
     Argument("--batch-size", "most records (Kafka) or files (Parquet) in a batch", type=int),
 )
 OUTPUT = Argument("--output", "folder for results and progress; give it again to resume")
-ON_INVALID = Argument("--on-invalid", "what an unscorable message does", choices=("skip", "error"), default="skip")
 TABLE_SETTINGS = (
     Argument("folder", "folder of the table and its progress"),
     Argument("--data", "folder with forest_nodes, wide_fields and accel_windows", default="."),
@@ -63,11 +78,11 @@ def _output(spark: SparkSession, args: Namespace) -> str:
     return args.output or work_folder(spark, args.command)
 
 
-@commands.taking(HISTORY, *SOURCE, OUTPUT, ON_INVALID)
+@commands.taking(HISTORY, *SOURCE, OUTPUT, ON_INVALID, *forest_options(BINARY_FOREST))
 def train_and_score(spark: SparkSession, args: Namespace) -> None:
     """Train the moving-or-still classifier, then classify a narrow topic."""
-    messages, folder = _messages(spark, args), _output(spark, args)
-    _, job = live.train_then_score_stream(args.history, messages, folder, args.on_invalid, every=_every(args))
+    messages, folder, settings = _messages(spark, args), _output(spark, args), forest_settings(args)
+    _, job = live.train_then_score_stream(args.history, messages, folder, args.on_invalid, _every(args), settings)
     job.wait()
 
 
@@ -92,6 +107,23 @@ def ingest_wide(spark: SparkSession, args: Namespace) -> None:
     live.ingest_wide_stream(messages, schema, _output(spark, args), every=_every(args)).wait()
 
 
+@commands.taking(*SOURCE, Argument("--names", "the name list, if the topic is wide"))
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Print a topic's decoded messages without storing them."""
+    types = read_wide_schema(spark, args.names).payload_types() if args.names else NARROW_PAYLOAD
+    write_console(decode_json(_messages(spark, args), types).drop("payload"), _every(args)).awaitTermination()
+
+
+@commands.taking(
+    DEPLOYED, DATA, *SOURCE, OUTPUT, ON_INVALID, Argument("--run-no", "stamped on the rows", type=int, default=1)
+)
+def score_deployed(spark: SparkSession, args: Namespace) -> None:
+    """Classify a narrow topic with a forest of the forest_nodes table."""
+    messages, forest = _messages(spark, args), inputs.deployed_forest(spark, args.data, args.forest)
+    folder = _output(spark, args)
+    live.score_deployed_stream(messages, forest, folder, args.run_no, args.on_invalid, _every(args)).wait()
+
+
 @commands.taking(REGISTRY, *SOURCE, OUTPUT, ON_INVALID)
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Classify a narrow topic with the forests of a registry, picking up new ones as they are published."""
@@ -100,12 +132,17 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.taking(
-    HISTORY, *SOURCE, OUTPUT, Argument("--refit-after", "new labels between fits", type=int, default=REFIT_AFTER)
+    HISTORY,
+    *SOURCE,
+    OUTPUT,
+    Argument("--refit-after", "new labels between fits", type=int, default=REFIT_AFTER),
+    Argument("--min-gain", "ROC area by which a challenger must beat the champion", type=float, default=0.0),
+    *forest_options(BINARY_FOREST),
 )
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Classify a narrow topic while learning from its labels, promoting a model when it does better."""
-    history = read_history_csv(spark, args.history).rows
-    with RetrainingScorer(spark, _output(spark, args), history, args.refit_after) as scorer:
+    history, folder = read_history_csv(spark, args.history).rows, _output(spark, args)
+    with RetrainingScorer(spark, folder, history, args.refit_after, args.min_gain, forest_settings(args)) as scorer:
         scorer.start(_messages(spark, args), every=_every(args)).wait()
 
 
@@ -130,7 +167,7 @@ def _live_table(spark: SparkSession, args: Namespace) -> Sink:
         case "archive":
             return routing.Archive(spark, args.folder)
         case "output":
-            return AppendTable(spark, args.folder)
+            return open_output(spark, args.folder)
     return _TABLES_OF_A_FOREST[args.table](spark, args.folder, forest())
 
 

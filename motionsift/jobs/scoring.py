@@ -1,4 +1,4 @@
-"""Score stored readings into prediction tables."""
+"""Score stored tables and recordings into prediction tables."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.functions.sql import ddl, text, utc_day
 from motionsift.operators.columns import stack
-from motionsift.operators.features import scorable
+from motionsift.operators.features import OnInvalid, RowCount, pack_features, scorable
 from motionsift.operators.forests import Forest
+from motionsift.operators.frame_features import FRAME_FEATURES, frame_readings
+from motionsift.operators.samples import frames
 from motionsift.sources import storage
+from motionsift.sources.model_store import load_model
 from motionsift.sources.versions import Versions
 
 _COLUMNS = {
@@ -22,6 +25,26 @@ _COLUMNS = {
 }
 
 
+def score_table(table: DataFrame, model_path: str, path: str, on_invalid: OnInvalid = "skip") -> DataFrame:
+    """Write a saved model's predictions for a table that has its features as columns, and return them.
+
+    The other columns are kept. Unscorable rows are counted and left out, or fail the job with ``"error"``.
+    """
+    model = load_model(table.sparkSession, model_path)
+    readings = scorable(pack_features(table, model.feature_names), on_invalid)
+    predictions = storage.write_table(model.score(readings), path)
+    n_rows = table.count()
+    RowCount(n_rows, n_rows - predictions.count()).logged("the scored table")
+    return predictions
+
+
+def classify_recordings(samples: DataFrame, model_path: str, path: str) -> DataFrame:
+    """Write the activity of every frame of the recordings, by a model that was trained from samples."""
+    model = load_model(samples.sparkSession, model_path)
+    readings = model.inputs_of(frame_readings(frames(samples)), FRAME_FEATURES)
+    return storage.write_table(model.score(readings).drop("raw_score"), path)
+
+
 class DailyPredictions:
     """A table of narrow predictions with a folder for each UTC day, whose days can be scored again.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions.sql import finite_or_null
-from motionsift.operators.samples import Tiles
+from motionsift.operators.samples import Tiles, has_finite
 from motionsift.schema import ACC_CHANNELS, SAMPLES_PER_SECOND
 
 GRAVITY_CHANNELS = ("gravity_x", "gravity_y", "gravity_z")
@@ -58,9 +58,9 @@ def _tile_gravity(offsets: pa.Array, acc_x: pa.Array, acc_y: pa.Array, acc_z: pa
 
 
 def gravity_tiles(samples: DataFrame, channels: Sequence[str] = ACC_CHANNELS, after: int = 0) -> Tiles:
-    """Tiles of ``channels`` with three more for gravity, which starts afresh after every gap."""
+    """Tiles of the samples with finite acceleration, with three more channels for gravity, which restarts at gaps."""
     gravity = F.arrow_udf(_tile_gravity, ", ".join(f"{name} array<double>" for name in GRAVITY_CHANNELS))
-    tiles = Tiles.of(samples, channels, before=_run_up(samples), after=after)
+    tiles = Tiles.of(samples.where(has_finite(ACC_CHANNELS)), channels, before=_run_up(samples), after=after)
     rows = tiles.rows.withColumn("gravity", gravity("offsets", *ACC_CHANNELS))
     return Tiles(rows.select(*tiles.rows.columns, "gravity.*"), tiles.size)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motionsift.functions.sql import floor_div, is_finite
 from motionsift.operators.columns import flatten
-from motionsift.schema import ACC_CHANNELS, CHANNELS, GYRO_CHANNELS, NARROW_FEATURES
+from motionsift.schema import CHANNELS, NARROW_FEATURES
 
 WINDOW_SIZE = len(NARROW_FEATURES)
 FRAME_SIZE = 128
@@ -23,6 +23,11 @@ FRAME_OVERLAP = FRAME_SIZE - FRAME_STEP
 TILE_SIZE = 32 * FRAME_STEP
 
 
+def has_finite(channels: Sequence[str]) -> str:
+    """SQL that is true for a sample whose readings in ``channels`` are all finite."""
+    return " AND ".join(map(is_finite, channels))
+
+
 def narrow_windows(samples: DataFrame) -> DataFrame:
     """One row with ``ax1`` to ``ax12`` for every twelve samples from a multiple of 12, none missing."""
     slots = [F.expr(f"max(if(slot = {slot}, acc_x, NULL)) AS {name}") for slot, name in enumerate(NARROW_FEATURES)]
@@ -45,6 +50,7 @@ class Tiles:
 
     The array ``offsets`` counts from the tile's start, and the tile owns those from 0 to ``size`` - 1.
     It may also carry its neighbours' nearest samples, so that it can be processed by itself.
+    ``n_rows`` is the number of rows, copies included, that its own samples came in.
     """
 
     rows: DataFrame
@@ -52,21 +58,24 @@ class Tiles:
 
     @classmethod
     def of(cls, samples: DataFrame, channels: Sequence[str], before: int = 0, after: int = 0) -> Tiles:
-        """Tiles with margins of ``before`` and ``after`` samples. One without finite acceleration is missing."""
+        """Tiles with margins of ``before`` and ``after`` samples."""
         # Margins are shuffled twice, so they are kept to a quarter of a tile. With a power of two,
         # every 64-bit counter, however corrupt, lies in a tile whose start is such a number too.
         size = max(TILE_SIZE, 1 << (4 * (before + after)).bit_length())
         neighbours = f"sequence(-int(own_offset < {after}), int(own_offset >= {size - before}))"
         rows = (
-            samples.where(" AND ".join(map(is_finite, ACC_CHANNELS)))
-            .withColumn("own_offset", F.pmod("sample_no", size))
+            samples.withColumn("own_offset", F.pmod("sample_no", size))
             .withColumn("shift", F.explode(F.expr(neighbours)))
             .withColumn("offset", F.expr(f"int(own_offset - shift * {size})"))
             .groupBy("recording_id", F.expr(f"{floor_div('sample_no', size)} + shift AS tile_no"))
-            .agg(F.sort_array(F.collect_set(F.struct("offset", *channels))).alias("samples"))
+            .agg(
+                F.sort_array(F.collect_set(F.struct("offset", *channels))).alias("samples"),
+                F.expr("count_if(shift = 0) AS n_rows"),
+            )
             .selectExpr(
                 "recording_id",
                 f"try_multiply(tile_no, {size}) AS tile_start",
+                "n_rows",
                 "samples.offset AS offsets",
                 *(f"samples.{channel} AS {channel}" for channel in channels),
             )
@@ -90,5 +99,4 @@ class Tiles:
 
 def frames(samples: DataFrame) -> DataFrame:
     """Half-overlapping frames of 128 samples from a multiple of 64, with six finite readings each."""
-    complete = samples.where(" AND ".join(map(is_finite, GYRO_CHANNELS)))
-    return Tiles.of(complete, CHANNELS, after=FRAME_OVERLAP).frames(CHANNELS)
+    return Tiles.of(samples.where(has_finite(CHANNELS)), CHANNELS, after=FRAME_OVERLAP).frames(CHANNELS)

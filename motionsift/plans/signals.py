@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.jobs.ingest import export_wide_rows, export_windows
+from motionsift.jobs.scoring import classify_recordings
 from motionsift.jobs.training import train_from_samples
-from motionsift.operators import frame_features
+from motionsift.operators import frame_features, recordings
 from motionsift.operators.columns import with_constant
 from motionsift.operators.features import pack_features
 from motionsift.operators.gravity import gravity_and_body
@@ -20,6 +21,11 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_samples")
 
 
+def recording_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recording's lost, resent, unreadable, spiking and stuck samples."""
+    return recordings.recording_health(_samples(spark, data_dir))
+
+
 def samples_to_accel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recordings cut into labelled twelve-sample windows, which are also written as training CSV."""
     spans = read_table(spark, data_dir, "activity_spans")
@@ -76,3 +82,13 @@ def samples_to_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = read_table(spark, data_dir, "activity_spans")
     report = train_from_samples(_samples(spark, data_dir), spans, work_folder(spark, "model"))
     return with_constant(report.predictions, "holdout_accuracy", report.quality, "double")
+
+
+@needs_training_rows(
+    recording_id="bigint", activity="int", n_frames="bigint", seconds="double", mean_confidence="double"
+)
+def recording_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time spent on each activity in each recording, annotated or not, by a model of the annotated ones."""
+    folder, samples = work_folder(spark, "recordings"), _samples(spark, data_dir)
+    train_from_samples(samples, read_table(spark, data_dir, "activity_spans"), f"{folder}/model")
+    return recordings.activity_time(classify_recordings(samples, f"{folder}/model", f"{folder}/predictions"))

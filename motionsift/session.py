@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Scorers run for months, and should not serve a web page to anybody unless asked to.
+    "spark.ui.enabled": "false",
     # Recording a call site costs some twenty calls into the JVM for each Column that Python builds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every stream runs in a session of its own; isolated sessions would not share Python workers.

@@ -67,6 +67,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows to all cores if the table may have fewer row groups than there are cores."""
     spark = rows.sparkSession
@@ -98,7 +102,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = T
 
 def read_wide_schema(spark: SparkSession, path: str) -> WideSchema:
     """Read a name list: a ``.parquet`` table like ``wide_fields``, or text with a name on each line."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         fields = read_like(spark, path, "wide_fields")
     else:
         lines = spark.read.text(path, wholetext=True)

@@ -169,6 +169,12 @@ class AppendTable(BatchSink):
         return _read_parquet(self.spark, self._schema, *folders)
 
 
+def open_output(spark: SparkSession, folder: str) -> Sink:
+    """The rows that a stream has appended to a folder, whichever of the two ways it wrote them."""
+    by_spark = FileSink(spark, folder)
+    return by_spark if storage.exists(spark, f"{by_spark.rows_path}/_spark_metadata") else AppendTable(spark, folder)
+
+
 class KeyedTable(AppendTable):
     """A table whose batches are changes to be merged by key.
 

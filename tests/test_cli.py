@@ -1,12 +1,17 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from motionsift.cli import main
 from motionsift.plans.catalog import plans
 from motionsift.plans.sql import statement
-from motionsift.schema import NARROW_TABLE
+from motionsift.schema import NARROW_FEATURES, NARROW_TABLE
 from motionsift.sources.csv_files import read_csv, write_csv
+from motionsift.sources.model_store import load_model
 from motionsift.sources.tables import read_table
-from tests.support import assert_same, query, rows_of
+from tests.support import assert_same, query, rows_of, usable_rows
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +38,44 @@ def test_the_life_of_a_model(spark, tiny_dir, history, tmp_path, capsys):
     assert "|fresh" in capsys.readouterr().out
 
 
+def test_a_saved_model_scores_csv_and_parquet_alike(spark, rough_dir, history, tmp_path, caplog):
+    model = f"{tmp_path}/model"
+    assert main(["train-binary", history, model, "--trees", "3", "--depth", "2"], spark) == 0
+    assert load_model(spark, model).model.getNumTrees == 3
+    write_csv(read_table(spark, rough_dir, "accel_windows"), f"{tmp_path}/csv")
+    assert main(["predict", model, f"{tmp_path}/csv", f"{tmp_path}/first"], spark) == 0
+    assert main(["predict", model, f"{rough_dir}/accel_windows.parquet", f"{tmp_path}/second"], spark) == 0
+
+    first, second = (
+        spark.read.parquet(f"{tmp_path}/{name}").selectExpr("bigint(window_id)", "probability", "prediction")
+        for name in ("first", "second")
+    )
+    assert_same(first, rows_of(second))
+    assert first.count() == len(usable_rows(rough_dir, "accel_windows", NARROW_FEATURES))
+    n_rows = read_table(spark, rough_dir, "accel_windows").count()
+    assert caplog.text.count(f"{n_rows - first.count()} of {n_rows} rows are unusable") == 2
+
+
+def test_watch_and_score_with_a_deployed_forest(spark, tiny_dir, tmp_path, capsys):
+    topic = f"{tiny_dir}/accel_messages.parquet"
+    assert main(["watch", topic, "--once"], spark) == 0
+    assert "|acceleration_x12|" in capsys.readouterr().out
+    assert main(["score-deployed", "narrow_v2", tiny_dir, topic, "--once", "--output", str(tmp_path)], spark) == 0
+    assert main(["show", "output", str(tmp_path)], spark) == 0
+    assert "|run_no|" in capsys.readouterr().out
+
+
+def test_a_table_kept_by_one_process_is_read_by_another(spark, tiny_dir, tmp_path):
+    settings = ["spark.master=local[2]", "spark.sql.shuffle.partitions=2", f"spark.checkpoint.dir={tmp_path}/work"]
+    table = ["current-activity", f"{tmp_path}/table"]
+    command = [sys.executable, "-m", "motionsift", *(f"--conf={setting}" for setting in settings)]
+    command += ["keep", *table, f"{tiny_dir}/accel_messages.parquet", "--data", tiny_dir, "--once"]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert list(tmp_path.glob("table/progress/state/**/*.changelog"))
+    assert main(["show", *table, "--data", tiny_dir, "--output", f"{tmp_path}/out"], spark) == 0
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), query(tiny_dir, statement("stream_current_activity")))
+
+
 def test_merge_into_a_new_table(spark, tiny_dir, tmp_path, capsys):
     merge = ["merge", f"{tiny_dir}/accel_uploads.parquet", f"{tmp_path}/table"]
     assert main(merge, spark) == 1

@@ -1,15 +1,18 @@
 import math
 import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
 import pytest
 
 from motionsift.jobs.ingest import export_wide_rows, export_windows
-from motionsift.jobs.training import train_binary
+from motionsift.jobs.scoring import classify_recordings
+from motionsift.jobs.training import train_binary, train_from_samples
 from motionsift.operators import frame_features
 from motionsift.operators.classifiers import ForestSettings
 from motionsift.operators.gravity import gravity_and_body
+from motionsift.operators.recordings import activity_time, recording_health
 from motionsift.operators.samples import TILE_SIZE, frames
 from motionsift.operators.spans import with_span_activity
 from motionsift.operators.wide_features import unscaled_wide_features
@@ -174,6 +177,41 @@ def test_samples_to_activity_model(spark, data_dir):
     assert rows[0].holdout_accuracy >= 0.5
 
 
+def test_unannotated_recordings_are_classified_by_the_annotated_ones(spark, tmp_path):
+    rng, swings = random.Random(13), {1: 0.5, 4: 0.01}
+    truth = {recording_id: (1, 4)[recording_id % 2] for recording_id in range(24)}
+    rows = [
+        sample(recording_id, n, [rng.gauss(0.5, swings[label]) for _ in CHANNELS])
+        for recording_id, label in truth.items()
+        for n in range(320)
+    ]
+    spans = [(n, n, 0, 319, truth[n], datetime(2025, 3, 9, tzinfo=UTC)) for n in range(20)]
+    samples, model = frame(spark, SAMPLE, rows), f"{tmp_path}/model"
+    train_from_samples(samples, frame(spark, TABLES["activity_spans"], spans), model, settings=ForestSettings(9, 3))
+    times = activity_time(classify_recordings(samples, model, f"{tmp_path}/predictions"))
+    assert sorted(row[:4] for row in times.collect()) == [(*known, 4, 5.12) for known in truth.items()]
+
+
+def test_recording_activity_time_covers_every_frame(spark, rough_dir):
+    counted = signals.recording_activity_time(spark, rough_dir).groupBy("recording_id").sum("n_frames")
+    keys = brute_force.frames(stored(rough_dir, "sensor_samples"))
+    assert dict(counted.collect()) == Counter(recording_id for recording_id, _ in keys)
+
+
+def test_faults_are_counted_across_the_edge_of_a_tile(spark):
+    edge = TILE_SIZE
+    readings = {
+        edge - 4: [math.nan, 8.0, 0.0, 1.0, 1.0, 1.0],
+        edge - 1: [0.0, 0.5, 0.5, 1.0, 1.0, 1.0],
+        edge: [-0.0, 0.5, 0.5, 2.0, None, 2.0],
+        edge + 1: [math.inf, 0.5, 0.5, 2.0, None, 2.0],
+        edge + 2: [math.inf, 0.5, 0.5, 3.0, 3.0, 3.0],
+    }
+    rows = [sample(1, number, values) for number, values in readings.items()] * 3 + [sample(2, 7, [None] * 6)]
+    health = recording_health(frame(spark, SAMPLE, rows).repartition(4))
+    assert sorted(health.collect()) == [(1, 5, 10, 2, 1, 4, 1, 1), (2, 1, 0, 0, 0, 1, 0, 0)]
+
+
 def test_wide_features_stand_where_their_names_say(spark, tiny_dir):
     samples = stored(tiny_dir, "sensor_samples")
     separated, raw = expected_gravity(samples), brute_force.frames(samples)
