@@ -1 +1 @@
-"""Building blocks that work on one value or one batch: SQL fragments and numpy helpers."""
+"""Building blocks that work on one value or one batch: column expressions and numpy helpers."""

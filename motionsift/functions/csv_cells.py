@@ -1,4 +1,4 @@
-"""SQL fragments that cut CSV text into lines and cells, and read typed values from the cells.
+"""Expressions that cut CSV text into lines and cells, and read typed values from the cells.
 
 Spark's CSV reader applies one header to all files and reports neither line numbers nor cell
 counts. Delivered files each have their own header, and their bad lines must be traceable.
@@ -6,7 +6,10 @@ counts. Delivered files each have their own header, and their bad lines must be
 
 from __future__ import annotations
 
-from motionsift.functions.sql import finite_or_null, let
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from motionsift.functions.expressions import finite_or_null
 
 # A quote opens only at the start of a cell; inside, two quotes stand for one.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -23,65 +26,68 @@ _PATTERNS = {
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
-def _without_byte_order_mark(csv_text: str) -> str:
-    return f"if(startswith({csv_text}, '\N{BYTE ORDER MARK}'), substr({csv_text}, 2), {csv_text})"
+def _without_byte_order_mark(csv_text: Column) -> Column:
+    return F.when(csv_text.startswith("\N{BYTE ORDER MARK}"), F.substr(csv_text, F.lit(2))).otherwise(csv_text)
+
+
+def lines(csv_text: Column) -> Column:
+    return F.split(F.replace(_without_byte_order_mark(csv_text), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def lines(csv_text: str) -> str:
-    return rf"split(replace({_without_byte_order_mark(csv_text)}, '\r\n', '\n'), '\n')"
+def first_line(csv_text: Column) -> Column:
+    return F.rtrim(F.substring_index(_without_byte_order_mark(csv_text), "\n", 1), F.lit("\r"))
 
 
-def first_line(csv_text: str) -> str:
-    return rf"trim(TRAILING '\r' FROM substring_index({_without_byte_order_mark(csv_text)}, '\n', 1))"
+def _unquoted(cell: Column) -> Column:
+    inside = F.regexp_replace(cell, f'^"({_INSIDE_QUOTES})"?', "$1")
+    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def cells(line: str) -> str:
+def cells(line: Column) -> Column:
     """The line's cells, unquoted but not trimmed."""
-    unquoted = f"""replace(regexp_replace(cell, r'^"({_INSIDE_QUOTES})"?', '$1'), '""', '"')"""
-    found = f"regexp_extract_all(concat(',', {line}), r',({_CELL})')"
-    return f"""if(contains({line}, '"'),
-        transform({found}, cell -> if(startswith(cell, '"'), {unquoted}, cell)),
-        split({line}, ','))"""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
+    return F.when(line.contains('"'), F.transform(found, _unquoted)).otherwise(F.split(line, ","))
 
 
-def quotes_closed(line: str) -> str:
-    return rf"""NOT (contains({line}, '"') AND {line} RLIKE r'^(?:{_CELL},)*+"{_INSIDE_QUOTES}\z')"""
+def has_open_quote(line: Column) -> Column:
+    return line.contains('"') & line.rlike(rf'^(?:{_CELL},)*+"{_INSIDE_QUOTES}\z')
 
 
-def _looks_like(cell: str, kind: str) -> str:
-    return rf"({cell} RLIKE r'^{_PATTERNS[kind]}\z')"
+def _looks_like(cell: Column, kind: str) -> Column:
+    return cell.rlike(rf"^{_PATTERNS[kind]}\z")
 
 
-def typed(cell: str, kind: str) -> str:
-    """A trimmed cell as ``kind``; null if it is empty, unreadable or not finite.
+def typed(cell: Column, kind: str) -> Column:
+    """A trimmed cell as ``kind``; null if it is empty or unreadable.
 
     The pattern comes first because casts also take forms such as ``1d`` or a bare year.
     """
     if kind == "string":
-        return f"if({cell} = '', NULL, {cell})"
-    readable = f"if({_looks_like(cell, kind)}, {cell}, NULL)"
-    if kind == "timestamp":
-        return f"try_cast(concat({readable}, 'Z') AS timestamp)"
-    value = f"try_cast({readable} AS {kind})"
-    return let("number", value, finite_or_null("number")) if kind == "double" else value
+        return F.when(cell != "", cell)
+    readable = F.when(_looks_like(cell, kind), cell)
+    return (F.concat(readable, F.lit("Z")) if kind == "timestamp" else readable).try_cast(kind)
+
+
+def finite_numbers(trimmed_cells: Column) -> Column:
+    """An array of cells as doubles, with null for each that holds no finite number."""
+    return F.transform(F.transform(trimmed_cells, lambda cell: typed(cell, "double")), finite_or_null)
 
 
-def fitting_types(cell: str) -> str:
+def fitting_types(cell: Column) -> Column:
     """A bit mask of the types that can hold a trimmed, non-empty cell; combine with ``bit_and``."""
     as_double = _TYPE_BITS["double"]
     as_bigint = as_double | _TYPE_BITS["bigint"]
     as_int = as_bigint | _TYPE_BITS["int"]
-    whole = f"try_cast({cell} AS bigint)"
-    return f"""CASE
-        WHEN {_looks_like(cell, "bigint")} THEN CASE
-            WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN {as_int}
-            WHEN {whole} IS NOT NULL THEN {as_bigint}
-            ELSE {as_double} END
-        WHEN {_looks_like(cell, "double")} OR {cell} = 'NaN' THEN {as_double}
-        WHEN {typed(cell, "timestamp")} IS NOT NULL THEN {_TYPE_BITS["timestamp"]}
-        ELSE 0 END"""
-
-
-def narrowest_type(mask: str) -> str:
-    choices = " ".join(f"WHEN ({mask} & {bit}) > 0 THEN '{kind}'" for kind, bit in _TYPE_BITS.items())
-    return f"CASE {choices} ELSE 'string' END"
+    whole = cell.try_cast("bigint")
+    by_size = F.when(whole.isNull(), as_double).when(whole.between(-(2**31), 2**31 - 1), as_int).otherwise(as_bigint)
+    return (
+        F.when(_looks_like(cell, "bigint"), by_size)
+        .when(_looks_like(cell, "double") | (cell == "NaN"), as_double)
+        .when(typed(cell, "timestamp").isNotNull(), _TYPE_BITS["timestamp"])
+        .otherwise(0)
+    )
+
+
+def narrowest_type(mask: Column) -> Column:
+    choices = (F.when(mask.bitwiseAND(bit) > 0, kind) for kind, bit in _TYPE_BITS.items())
+    return F.coalesce(*choices, F.lit("string"))

@@ -1,14 +1,22 @@
-"""SQL fragments that read typed fields from untrusted JSON payloads.
+"""Expressions that read typed fields from untrusted JSON payloads.
 
 A payload counts only if it is exactly one UTF-8 JSON object. Within it, a field of the wrong JSON
 type is null without spoiling its neighbours, and of a repeated key the last value counts.
+
+``from_json`` does nearly all of this in one parse. It marks the rare payload in which a field is
+mistyped, and only such a payload is parsed again, more carefully. The expressions are SQL text
+because they name each of up to 564 fields.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from motionsift.functions.sql import ddl, finite_or_null, is_finite, let, quoted, text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from motionsift.functions.expressions import is_finite
+from motionsift.functions.sql import ddl, quoted, text
 
 _ANY_OBJECT = "map<string, string>"
 _JSON_NUMBER = "BIGINT|DECIMAL|DOUBLE"
@@ -21,6 +29,11 @@ _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``value`` evaluated once and bound to ``name``, by a lambda over a one-entry array."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _parse(payload: str, object_type: str) -> str:
     """Parse the payload as the first of two array items.
 
@@ -47,7 +60,7 @@ def _as_variants(payload: str, names: Sequence[str]) -> str:
     earlier value of the same key, if there is one.
     """
     parsed = _parse(payload, f"struct<{ddl(dict.fromkeys(names, 'variant'))}>")
-    return let("again", parsed, let("loose", _sole_object("again"), _fields("loose", names)))
+    return _let("again", parsed, _let("loose", _sole_object("again"), _fields("loose", names)))
 
 
 def _cast_if(variant: str, json_types: str, kind: str) -> str:
@@ -61,15 +74,16 @@ def _timestamp(variant: str) -> str:
     instant = rf"""CASE
         WHEN iso RLIKE r'^{_LOCAL_TIME}{_ZONE}\z' THEN try_cast({with_seconds} AS timestamp)
         WHEN iso RLIKE r'^{_LOCAL_TIME}\z' THEN try_cast(concat({with_seconds}, 'Z') AS timestamp)
-        ELSE {let("epoch", _cast_if(variant, "BIGINT", "bigint"), from_epoch)} END"""
-    return let("iso", f"string({variant})", instant)
+        ELSE {_let("epoch", _cast_if(variant, "BIGINT", "bigint"), from_epoch)} END"""
+    return _let("iso", f"string({variant})", instant)
 
 
 def _numbers(payload: str, names: Sequence[str]) -> str:
     if not names:
         return "cast(array() AS array<double>)"
     judged = f"transform({_as_variants(payload, names)}, item -> {_cast_if('item', _JSON_NUMBER, 'double')})"
-    return f"transform(if({_WELL_TYPED}, {_fields('record', names)}, {judged}), item -> {finite_or_null('item')})"
+    found = f"if({_WELL_TYPED}, {_fields('record', names)}, {judged})"
+    return f"transform({found}, item -> if(abs(item) < double('inf'), item, NULL))"
 
 
 def _other_field(payload: str, name: str, kind: str) -> str:
@@ -79,12 +93,12 @@ def _other_field(payload: str, name: str, kind: str) -> str:
     if kind == "timestamp":
         return _timestamp(field)
     if kind in ("int", "bigint"):
-        judged = let("item", f"{_as_variants(payload, [name])}[0]", _cast_if("item", "BIGINT", kind))
+        judged = _let("item", f"{_as_variants(payload, [name])}[0]", _cast_if("item", "BIGINT", kind))
         return f"if({_WELL_TYPED}, {field}, {judged})"
     raise ValueError(f"JSON fields cannot be read as {kind}")
 
 
-def typed_fields(payload: str, types: Mapping[str, str]) -> str:
+def typed_fields(payload: str, types: Mapping[str, str]) -> Column:
     """A struct of ``is_object``, ``numbers`` and one field for each name that is not a double.
 
     ``numbers`` lists the double fields in order, null where a field is no finite JSON number.
@@ -98,23 +112,22 @@ def typed_fields(payload: str, types: Mapping[str, str]) -> str:
     # While passing over a mistyped value, the typed parse can also pass over a syntax error in it.
     is_sound = f"parsed.unread IS NULL OR {_parse(payload, _ANY_OBJECT)}.unread IS NULL"
     record = f"if(parsed.items IS NOT NULL AND ({is_sound}), {_sole_object('parsed')}, NULL)"
-    return let("parsed", parsed, let("record", record, f"named_struct({fields})"))
+    return F.expr(_let("parsed", parsed, _let("record", record, f"named_struct({fields})")))
 
 
-def top_level_entries(payload: str) -> str:
+def top_level_entries(payload: str) -> Column:
     """The object's distinct keys with the text of their last value; null if it is no object.
 
     Quoted values get a leading space, which is what tells ``"1"`` from ``1``. A quote that follows
     a colon either opens a value or closes a string, so the added space changes nothing else.
     """
     marked = rf"""regexp_replace(try_validate_utf8(string({payload})), r':\s*"', '$0 ')"""
-    entries = let("parsed", _parse(marked, _ANY_OBJECT), f"map_entries({_sole_object('parsed')})")
+    entries = _let("parsed", _parse(marked, _ANY_OBJECT), f"map_entries({_sole_object('parsed')})")
     last_only = """if(size(array_distinct(backwards)) = size(pairs), pairs,
         filter(pairs, (pair, place) -> array_position(backwards, pair.key) = size(pairs) - place))"""
-    return let("pairs", entries, let("backwards", "reverse(pairs.key)", last_only))
+    return F.expr(_let("pairs", entries, _let("backwards", "reverse(pairs.key)", last_only)))
 
 
-def is_finite_number(value: str) -> str:
+def is_finite_number(value: Column) -> Column:
     """Whether a value from ``top_level_entries`` is a finite, unquoted number."""
-    number = f"try_cast(if({value} RLIKE '^[-0-9]', {value}, NULL) AS double)"
-    return f"coalesce({is_finite(number)}, false)"
+    return F.coalesce(is_finite(F.when(value.rlike("^[-0-9]"), value).try_cast("double")), F.lit(False))

@@ -1,13 +1,12 @@
-"""Small Spark SQL fragments.
+"""Names, literals and schemas as SQL text.
 
-Expressions are composed as text. One over 561 features then reaches the JVM in a single call,
-where building it from ``Column`` objects would take thousands.
+A projection of 561 features is given to Spark as text, which takes one call into the JVM for each
+column or for all of them together. Building it from ``Column`` objects would take thousands.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 
 def quoted(name: str) -> str:
@@ -20,63 +19,6 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def doubles(values: Iterable[float]) -> str:
-    """A constant array of finite doubles, exact to the last bit. As one token, even a long one parses fast."""
-    return f"from_json('{json.dumps([float(value) for value in values])}', 'array<double>')"
-
-
-def name_list(names: Iterable[str]) -> str:
-    return ", ".join(map(quoted, names))
-
-
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string from column names and their types."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``value`` evaluated once and bound to ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def one_of(value: str, choices: Iterable[int]) -> str:
-    """Whether ``value`` is among ``choices``; false for null."""
-    return f"coalesce({value} IN ({', '.join(map(str, choices))}), false)"
-
-
-def is_finite(value: str) -> str:
-    """False for NaN and the infinities, since Spark orders NaN above everything; null for null."""
-    return f"(abs({value}) < double('inf'))"
-
-
-def finite_or_null(value: str) -> str:
-    return f"if({is_finite(value)}, {value}, NULL)"
-
-
-def all_finite(values: str) -> str:
-    """Whether an array holds finite numbers only; never null."""
-    # array_contains gives null instead of false when the array has a null entry.
-    return (
-        f"coalesce(NOT array_contains({values}, double('-inf'))"
-        f" AND array_max({values}) < double('inf'), false)"
-    )
-
-
-def index_of_max(values: str) -> str:
-    """The position, from 0, of an array's largest entry; the lowest on ties."""
-    return f"int(array_position({values}, array_max({values})) - 1)"
-
-
-def floor_div(value: str, divisor: int) -> str:
-    """Integer division towards minus infinity, exact over the whole 64-bit range."""
-    return f"(({value}) DIV {divisor} - int(({value}) % {divisor} < 0))"
-
-
-def utc_day(instant: str) -> str:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
-
-
-def uniform_draw(seed: int, *keys: str) -> str:
-    """A number in [0, 1) fixed by the seed and keys, and so the same on any layout or task retry."""
-    return f"(shiftrightunsigned(xxhash64({seed}L, {', '.join(keys)}), 11) / {2**53}D)"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import ddl, one_of
+from motionsift.functions.sql import ddl
 from motionsift.operators.columns import unpack
 from motionsift.operators.samples import WINDOW_SIZE, narrow_windows
 from motionsift.operators.spans import with_span_activity
@@ -105,7 +105,7 @@ class History:
 def export_windows(samples: DataFrame, spans: DataFrame, csv_path: str) -> DataFrame:
     """Cut recordings into windows labelled moving or still, write them as training CSV, and return them."""
     windows = with_span_activity(narrow_windows(samples), spans, WINDOW_SIZE, WINDOW_SIZE)
-    is_moving = F.expr(f"if(activity IS NULL, NULL, int({one_of('activity', MOVING_LABELS)}))")
+    is_moving = F.col("activity").isin(*MOVING_LABELS).cast("int")
     windows = materialize(windows.withColumn("activity", is_moving), "windows")
     write_csv(windows.selectExpr("xxhash64(recording_id, first_sample) AS window_id", "*"), csv_path)
     return windows

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motionsift.functions.sql import ddl, text, utc_day
+from motionsift.functions.expressions import utc_day
+from motionsift.functions.sql import ddl
 from motionsift.operators.columns import stack
 from motionsift.operators.features import OnInvalid, RowCount, pack_features, scorable
 from motionsift.operators.forests import Forest
@@ -58,19 +60,19 @@ class DailyPredictions:
 
     def score(self, readings: DataFrame, forest: Forest) -> None:
         """Score the scorable readings. Their predictions replace the stored ones of the days they fall on."""
-        predictions = forest.score(scorable(readings)).selectExpr(
+        predictions = forest.score(scorable(readings)).select(
             "window_id",
-            f"{utc_day('recorded_at')} AS recorded_day",
-            f"{text(forest.name)} AS model_name",
-            "probability[1] AS probability_1",
+            utc_day("recorded_at").alias("recorded_day"),
+            F.lit(forest.name).alias("model_name"),
+            F.get("probability", 1).alias("probability_1"),
             "prediction",
         )
         self._versions.publish(storage.partitioned_writer(predictions, "recorded_day").parquet)
 
     def backfill(self, readings: DataFrame, forest: Forest, first: date, last: date) -> None:
         """Score only the days from ``first`` to ``last``. Plain timestamp bounds let the scan skip the rest."""
-        start, end = f"TIMESTAMP'{first} 00:00:00Z'", f"TIMESTAMP'{last + timedelta(days=1)} 00:00:00Z'"
-        self.score(readings.where(f"recorded_at >= {start} AND recorded_at < {end}"), forest)
+        start, end = datetime.combine(first, time.min, UTC), datetime.combine(last, time.max, UTC)
+        self.score(readings.where(F.col("recorded_at").between(start, end)), forest)
 
     def read(self) -> DataFrame:
         parts, taken = [], set()

@@ -19,8 +19,8 @@ from motionsift.operators.classifiers import (
 )
 from motionsift.operators.features import RowCount, is_usable, pack_features
 from motionsift.operators.frame_features import FRAME_FEATURES, FRAME_KEY, frame_readings
-from motionsift.operators.metrics import ACCURACY, accuracy
-from motionsift.operators.roc import accuracy_and_roc_area, roc_area
+from motionsift.operators.metrics import accuracy, share_correct
+from motionsift.operators.roc import accuracy_and_roc_area, roc_area, with_score
 from motionsift.operators.samples import FRAME_SIZE, FRAME_STEP, frames
 from motionsift.operators.spans import with_span_activity
 from motionsift.operators.split import with_holdout
@@ -72,10 +72,11 @@ def read_labelled_csv(
     so store the readings before using them twice.
     """
     table = read_csv(spark, path, {**dict.fromkeys([*feature_names, label], "double"), key: "bigint"})
-    given = quoted(key) if key.lower() in map(str.lower, table.columns) else "NULL"
-    return pack_features(table, feature_names).selectExpr(
-        f"coalesce({given}, -1 - monotonically_increasing_id()) AS {quoted(key)}",
-        f"try_cast(if({quoted(label)} % 1 = 0, {quoted(label)}, NULL) AS int) AS activity",
+    given = [quoted(name) for name in table.columns if name.lower() == key.lower()]
+    number = F.col(quoted(label))
+    return pack_features(table, feature_names).select(
+        F.coalesce(*given, -1 - F.monotonically_increasing_id()).alias(key),
+        F.when(number % 1 == 0, number).try_cast("int").alias("activity"),
         "features",
     )
 
@@ -93,8 +94,7 @@ def fit_binary(history: Examples, settings: ForestSettings = BINARY_FOREST) -> T
     rows = with_holdout(history.rows, "window_id", seed=settings.seed)
     model = TrainingSet.of(rows.where("NOT in_holdout"), NARROW_FEATURES, "window_id").fit_forest(settings)
     predictions = model.score(rows)
-    holdout = predictions.where("in_holdout").withColumn("score", F.expr("probability[1]"))
-    area = roc_area(holdout).first().roc_auc
+    area = roc_area(with_score(predictions.where("in_holdout"))).first().roc_auc
     logger.info("holdout ROC area: %s", area)
     return TrainingReport(model, predictions, area, {"history": history.count})
 
@@ -152,8 +152,8 @@ def evaluate_saved(spark: SparkSession, model_path: str, csv_path: str, label: s
     readings = read_labelled_csv(spark, csv_path, classifier.feature_names, label, "row_id")
     predictions = classifier.score(Examples.store(readings, csv_path, labels).rows)
     if len(labels) == 2:
-        return accuracy_and_roc_area(predictions.withColumn("score", F.expr("probability[1]")), [])
-    return predictions.selectExpr("count(*) AS n_rows", ACCURACY)
+        return accuracy_and_roc_area(with_score(predictions), [])
+    return predictions.select(F.count("*").alias("n_rows"), share_correct())
 
 
 def train_from_samples(

@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.operators.metrics import JUDGED
+from motionsift.operators.metrics import JUDGED, is_correct
 from motionsift.schema import SEED
 from motionsift.sources.storage import materialize
 
 # A model's n wearers are dealt into sqrt(n) / BLOCK_SCALE blocks, which keeps both the number of
 # blocks and their size small: a billion wearers make 4,000 blocks of 250,000.
 BLOCK_SCALE = 8
+_BLOCK = ("model_name", "block_no")
 
 
 def _resample_block(subjects: pa.Table, layout: pa.Table, n_resamples: int, seed: int) -> pa.Table:
@@ -44,33 +45,38 @@ def _resample_block(subjects: pa.Table, layout: pa.Table, n_resamples: int, seed
     )
 
 
-def accuracy_interval(
-    log: DataFrame, level: float = 0.95, n_resamples: int = 2000, seed: int = SEED
-) -> DataFrame:
+def _layouts(dealt: DataFrame) -> DataFrame:
+    """For each block, the number and size of all ``blocks`` of its model."""
+    return (
+        dealt.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("size"))
+        .groupBy("model_name")
+        .agg(F.sort_array(F.collect_list(F.struct("block_no", "size"))).alias("blocks"))
+        .withColumn("block_no", F.explode("blocks.block_no"))
+        # Fresh columns keep Spark from confusing these with the ones they will be grouped beside.
+        .toDF("model_name", "blocks", "block_no")
+    )
+
+
+def accuracy_interval(log: DataFrame, level: float = 0.95, n_resamples: int = 2000, seed: int = SEED) -> DataFrame:
     """Each model's exact accuracy with a percentile bootstrap interval over its wearers."""
     per_subject = materialize(
-        log.where(f"{JUDGED} AND subject_id IS NOT NULL")
+        log.where(JUDGED)
+        .where("subject_id IS NOT NULL")
         .groupBy("model_name", "subject_id")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(prediction = activity) AS n_correct")),
+        .agg(F.count("*").alias("n_rows"), F.count_if(is_correct()).alias("n_correct")),
         "subject-counts",
     )
-    pooled_accuracy = F.expr("sum(n_correct) / sum(n_rows) AS accuracy")
-    models = per_subject.groupBy("model_name").agg(F.expr("count(*) AS n_subjects"), pooled_accuracy)
-    dealt = per_subject.join(models, "model_name").selectExpr(
-        *per_subject.columns,
-        f"pmod(xxhash64(subject_id), ceil(sqrt(n_subjects) / {BLOCK_SCALE})) AS block_no",
-    )
-    layouts = (
-        dealt.groupBy("model_name", "block_no")
-        .agg(F.expr("count(*) AS size"))
-        .groupBy("model_name")
-        .agg(F.expr("sort_array(collect_list(struct(block_no, size))) AS blocks"))
-        .selectExpr("model_name AS model_name", "blocks", "explode(blocks.block_no) AS block_no")
+    pooled_accuracy = (F.sum("n_correct") / F.sum("n_rows")).alias("accuracy")
+    models = per_subject.groupBy("model_name").agg(F.count("*").alias("n_subjects"), pooled_accuracy)
+    n_blocks = F.ceil(F.sqrt("n_subjects") / BLOCK_SCALE)
+    dealt = per_subject.join(models, "model_name").select(
+        *per_subject.columns, F.pmod(F.xxhash64("subject_id"), n_blocks).alias("block_no")
     )
     tail = (1 - level) / 2
     intervals = (
-        dealt.groupBy("model_name", "block_no")
-        .cogroup(layouts.groupBy("model_name", "block_no"))
+        dealt.groupBy(*_BLOCK)
+        .cogroup(_layouts(dealt).groupBy(*_BLOCK))
         .applyInArrow(
             lambda subjects, layout: _resample_block(subjects, layout, n_resamples, seed),
             "model_name string, resample_no bigint, n_rows bigint, n_correct bigint",
@@ -78,9 +84,6 @@ def accuracy_interval(
         .groupBy("model_name", "resample_no")
         .agg(pooled_accuracy)
         .groupBy("model_name")
-        .agg(
-            F.expr(f"percentile(accuracy, {tail!r}D) AS ci_low"),
-            F.expr(f"percentile(accuracy, {1 - tail!r}D) AS ci_high"),
-        )
+        .agg(F.percentile("accuracy", tail).alias("ci_low"), F.percentile("accuracy", 1 - tail).alias("ci_high"))
     )
     return models.join(intervals, "model_name")

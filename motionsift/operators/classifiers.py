@@ -17,10 +17,10 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import index_of_max
+from motionsift.functions.expressions import index_of_max
 from motionsift.operators.features import match_features, pick_features
 from motionsift.schema import SEED
 from motionsift.sources.storage import cached
@@ -65,9 +65,7 @@ class Classifier:
         }
         scored = model.transform(readings.withColumn("features", array_to_vector("features")), columns)
         arrays = {name: vector_to_array(name) for name in ("raw_score", "probability")}
-        return scored.withColumns(arrays).selectExpr(
-            "* EXCEPT (features)", f"{index_of_max('probability')} AS prediction"
-        )
+        return scored.withColumns(arrays).withColumn("prediction", index_of_max("probability")).drop("features")
 
     def places_in(self, names: Sequence[str]) -> list[int]:
         """Where each of the model's inputs stands in ``names``, counted from 0 and ignoring case."""
@@ -82,7 +80,7 @@ class Classifier:
         places = self.places_in(names)
         if places == list(range(len(names))):
             return readings
-        return readings.withColumn("features", F.expr(pick_features(places)))
+        return readings.withColumn("features", pick_features(places))
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the decrease in Gini impurity."""
@@ -121,8 +119,8 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.label_counts.values())
 
-    def where(self, condition: str) -> TrainingSet:
-        """The rows that meet a SQL condition on their keys, left where they lie."""
+    def where(self, condition: Column) -> TrainingSet:
+        """The rows that meet a condition on their keys, left where they lie."""
         rows = self.rows.where(condition)
         return replace(self, rows=rows, label_counts=_count_labels(rows))
 
@@ -130,7 +128,7 @@ class TrainingSet:
         """The same rows with only the features at ``places``, counted from 0."""
         return replace(
             self,
-            rows=self.rows.withColumn("features", F.expr(pick_features(places))),
+            rows=self.rows.withColumn("features", pick_features(places)),
             feature_names=tuple(self.feature_names[place] for place in places),
         )
 

@@ -6,21 +6,26 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motionsift.functions.sql import quoted
 
 
-def flatten(rows: DataFrame, struct: str, drop: Sequence[str] = ()) -> DataFrame:
-    """Append the fields of a struct, given by name or expression, as columns of their own types.
+def flatten(rows: DataFrame, struct: Column | str, drop: Sequence[str] = ()) -> DataFrame:
+    """Append the fields of a struct as columns of their own types.
 
     The struct is evaluated once for each row. A plain projection would let the optimizer copy a
     costly expression into every later filter and lambda that uses one of its fields.
     """
     kept = [quoted(name) for name in rows.columns if name not in drop]
-    return rows.selectExpr(*kept, f"inline(array({struct}))")
+    return rows.select(*kept, F.inline(F.array(struct)))
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column, drop: Sequence[str] = ()) -> DataFrame:
+    """Append a costly column that, as in ``flatten``, is evaluated only once for each row."""
+    return flatten(rows, F.struct(value.alias(name)), drop)
 
 
 def unpack(rows: DataFrame, array: str, names: Sequence[str]) -> DataFrame:

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionsift.functions.expressions import uniform_draw
 from motionsift.functions.matrices import to_lists, to_matrix
-from motionsift.functions.sql import quoted, uniform_draw
 from motionsift.operators.columns import small_table
 from motionsift.operators.forests import Forest
 from motionsift.operators.reduce import sum_batches
@@ -34,23 +34,18 @@ def contributions(readings: DataFrame, forest: Forest, class_no: int = 1) -> Dat
             credits += np.bincount(cells.ravel(), gains.ravel(), chunk.size)
         return credits.reshape(chunk.shape)
 
-    @F.arrow_udf("contributions array<double>, probability double, top_feature int")
+    @F.arrow_udf(f"contributions array<double>, probability_{class_no} double, top_feature int")
     def explain(features: pa.Array) -> pa.Array:
         credits = forest.in_chunks(to_matrix(features), credit)
         fields = {
             "contributions": to_lists(credits / forest.n_trees),
-            "probability": pa.array((root_votes + credits.sum(axis=1)) / forest.n_trees),
+            f"probability_{class_no}": pa.array((root_votes + credits.sum(axis=1)) / forest.n_trees),
             "top_feature": pa.array(np.abs(credits).argmax(axis=1) + 1, pa.int32()),
         }
         return pa.record_batch(fields).to_struct_array()
 
-    return readings.withColumn("parts", explain("features")).selectExpr(
-        "* EXCEPT (features, parts)",
-        f"{float(root_votes / forest.n_trees)!r}D AS baseline",
-        "parts.contributions",
-        f"parts.probability AS probability_{class_no}",
-        "parts.top_feature",
-    )
+    explained = readings.withColumns({"baseline": F.lit(root_votes / forest.n_trees), "parts": explain("features")})
+    return explained.select("*", "parts.*").drop("features", "parts")
 
 
 def size_curve(readings: DataFrame, forest: Forest) -> DataFrame:
@@ -110,16 +105,16 @@ def permutation_importance(
             variants.append(forest.votes(scrambled))
         return (np.argmax(variants, axis=2) == labels).sum(axis=1)
 
-    draws = ", ".join(uniform_draw(seed, quoted(key), str(feature)) for feature in range(n_features))
-    drawn = readings.selectExpr("features", "activity", f"array({draws}) AS draws")
-    n_correct, *n_scrambled = sum_batches(drawn, count_correct, 1 + n_features).astype(np.int64)
-    counts = small_table(
-        readings.sparkSession, "feature_no int, n_scrambled bigint", range(1, n_features + 1), n_scrambled
-    )
-    return counts.selectExpr(
-        "feature_no",
-        f"{n_rows}L AS n_rows",
-        f"try_divide({n_correct}L, n_rows) AS base_accuracy",
-        "try_divide(n_scrambled, n_rows) AS scrambled_accuracy",
-        "base_accuracy - scrambled_accuracy AS accuracy_drop",
+    draws = F.array(*(uniform_draw(seed, key, F.lit(feature)) for feature in range(n_features)))
+    drawn = readings.select("features", "activity", draws.alias("draws"))
+    accuracies = sum_batches(drawn, count_correct, 1 + n_features) / max(n_rows, 1)
+    base, scrambled = accuracies[0], accuracies[1:]
+    return small_table(
+        readings.sparkSession,
+        "feature_no int, n_rows bigint, base_accuracy double, scrambled_accuracy double, accuracy_drop double",
+        range(1, n_features + 1),
+        [n_rows] * n_features,
+        [base] * n_features,
+        scrambled,
+        base - scrambled,
     ).where("n_rows > 0")

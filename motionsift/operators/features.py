@@ -6,16 +6,16 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import all_finite, one_of, quoted, text
-from motionsift.operators.columns import stack_named, with_constant
+from motionsift.functions.expressions import all_finite, one_of
+from motionsift.functions.sql import quoted
+from motionsift.operators.columns import stack_named, with_column_once, with_constant
 
 logger = logging.getLogger(__name__)
 
 OnInvalid = Literal["skip", "error"]
-SCORABLE = all_finite("features")
 _SHORT_ARRAY = 100
 
 
@@ -41,16 +41,17 @@ def pack_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         quoted(name) if types[name.lower()] == "double" else f"try_cast({quoted(name)} AS double)"
         for name in names
     )
-    packed = {name.lower() for name in names}
-    kept = [quoted(name) for name in rows.columns if name.lower() not in packed]
-    features = f"cast(array({entries}) AS array<double>) AS features"
-    # As in ``flatten``, a generator keeps later filters from building a long array all over again.
-    return rows.selectExpr(*kept, features if len(names) <= _SHORT_ARRAY else f"inline(array(struct({features})))")
+    features = F.expr(f"cast(array({entries}) AS array<double>)")
+    wanted = {name.lower() for name in names}
+    packed = [name for name in rows.columns if name.lower() in wanted]
+    if len(names) > _SHORT_ARRAY:
+        return with_column_once(rows, "features", features, drop=packed)
+    return rows.withColumn("features", features).drop(*packed)
 
 
-def pick_features(places: Iterable[int]) -> str:
-    """SQL for the entries of ``features`` at the given places, counted from 0."""
-    return f"array({', '.join(f'features[{place}]' for place in places)})"
+def pick_features(places: Iterable[int]) -> Column:
+    """The entries of ``features`` at the given places, counted from 0."""
+    return F.expr(f"array({', '.join(f'features[{place}]' for place in places)})")
 
 
 def match_features(header: Iterable[str], known: Sequence[str]) -> list[int]:
@@ -62,23 +63,28 @@ def match_features(header: Iterable[str], known: Sequence[str]) -> list[int]:
     return list(dict.fromkeys(places[name.lower()] for name in header if name.lower() in places))
 
 
+def is_scorable() -> Column:
+    """Whether a reading's features are all finite; never null."""
+    return all_finite("features")
+
+
 def scorable(readings: DataFrame, on_invalid: OnInvalid = "skip") -> DataFrame:
     """The readings whose features are all finite.
 
     With ``"error"``, any other fails the job, and the error names it by its first column.
     """
     if on_invalid == "skip":
-        return readings.where(SCORABLE)
+        return readings.where(is_scorable())
     if on_invalid == "error":
-        key = readings.columns[0]
-        problem = f"concat_ws(' ', {text(key)}, string({quoted(key)}), 'has a feature that is null, NaN or infinite')"
-        return readings.where(f"if({SCORABLE}, true, raise_error({problem}))")
+        template = "%s %s has a feature that is null, NaN or infinite"
+        problem = F.format_string(template, F.lit(readings.columns[0]), readings[0].cast("string"))
+        return readings.where(F.when(is_scorable(), True).otherwise(F.raise_error(problem)))
     raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
 
 
 def is_usable(labels: Sequence[int] | None) -> Column:
     """Whether a reading has finite features and, if ``labels`` are given, one of them; never null."""
-    return F.expr(SCORABLE if labels is None else f"{one_of('activity', labels)} AND {SCORABLE}")
+    return is_scorable() if labels is None else one_of("activity", labels) & is_scorable()
 
 
 def usable(readings: DataFrame, labels: Sequence[int]) -> DataFrame:
@@ -97,8 +103,12 @@ def count_skipped(readings: DataFrame, source: str, labels: Sequence[int] | None
 
 
 def count_and_preview(rows: DataFrame, key: str, n_shown: int = 3) -> DataFrame:
-    """The rows with the smallest keys, each with the whole table's ``n_rows``."""
-    return with_constant(rows.orderBy(key).limit(n_shown), "n_rows", rows.count(), "bigint")
+    """The rows with the smallest unique keys, each with the whole table's ``n_rows``.
+
+    Only the key column is scanned in full; the rest is fetched by a filter that reaches the files.
+    """
+    smallest = [row[key] for row in rows.select(key).orderBy(key).take(n_shown)]
+    return with_constant(rows.where(F.col(key).isin(smallest)), "n_rows", rows.count(), "bigint")
 
 
 def label_balance(tables: Mapping[str, tuple[DataFrame, Sequence[int]]]) -> DataFrame:
@@ -107,8 +117,8 @@ def label_balance(tables: Mapping[str, tuple[DataFrame, Sequence[int]]]) -> Data
     ``tables`` gives each table's readings and valid labels under its name.
     """
     checked = {
-        name: readings.selectExpr(
-            "activity", "subject_id", f"{one_of('activity', labels)} AS label_ok", f"{SCORABLE} AS features_ok"
+        name: readings.select(
+            "activity", "subject_id", one_of("activity", labels).alias("label_ok"), is_scorable().alias("features_ok")
         )
         for name, (readings, labels) in tables.items()
     }
@@ -116,9 +126,9 @@ def label_balance(tables: Mapping[str, tuple[DataFrame, Sequence[int]]]) -> Data
         stack_named(checked, "source_table")
         .groupBy("source_table", "activity", "label_ok")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(NOT features_ok) AS n_bad_features"),
-            F.expr("count(DISTINCT subject_id) AS n_subjects"),
+            F.count("*").alias("n_rows"),
+            F.count_if(~F.col("features_ok")).alias("n_bad_features"),
+            F.count_distinct("subject_id").alias("n_subjects"),
         )
-        .selectExpr("*", "n_rows / sum(n_rows) OVER (PARTITION BY source_table) AS row_share")
+        .withColumn("row_share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("source_table")))
     )

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionsift.functions.expressions import index_of_max
 from motionsift.functions.matrices import to_lists, to_matrix
-from motionsift.functions.sql import index_of_max, text
 from motionsift.operators.columns import small_table
 from motionsift.operators.roc import accuracy_and_roc_area
 
@@ -39,7 +39,7 @@ class Forest:
     @classmethod
     def from_nodes(cls, nodes: DataFrame, name: str) -> Forest:
         """Load the named model from a table like ``forest_nodes``."""
-        table = nodes.where(f"model_name = {text(name)}").limit(MAX_NODES + 1).toArrow()
+        table = nodes.where(F.col("model_name") == name).limit(MAX_NODES + 1).toArrow()
         if table.num_rows == 0:
             raise ValueError(f"no stored forest is named {name!r}")
         if table.num_rows > MAX_NODES:
@@ -115,15 +115,14 @@ class Forest:
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Replace ``features`` by ``raw_score``, ``probability`` and ``prediction``, without a shuffle."""
-        return readings.withColumn("raw_score", self.raw_score()).selectExpr(
-            "* EXCEPT (features)",
-            f"if(raw_score IS NULL, NULL, array({self._shares_of('raw_score')})) AS probability",
-            f"{index_of_max('raw_score')} AS prediction",
+        votes = F.col("raw_score")
+        shares = F.array(*(votes[class_no] / self.n_trees for class_no in range(self.shares.shape[1])))
+        return (
+            readings.withColumn("raw_score", self.raw_score())
+            .withColumns({"probability": F.when(votes.isNotNull(), shares), "prediction": index_of_max(votes)})
+            .drop("features")
         )
 
-    def _shares_of(self, votes: str) -> str:
-        return ", ".join(f"{votes}[{class_no}] / {self.n_trees}" for class_no in range(self.shares.shape[1]))
-
 
 def _depth(name: str, roots: np.ndarray, children: np.ndarray) -> int:
     level = roots
@@ -143,8 +142,8 @@ def compare_forests(readings: DataFrame, forests: Sequence[Forest]) -> DataFrame
         F.struct(F.lit(place).alias("place"), forest.raw_score().alias("votes"))
         for place, forest in enumerate(forests)
     ]
-    scores = readings.select("activity", F.inline(F.array(*verdicts))).selectExpr(
-        "place", "activity", "votes[1] AS score", f"{index_of_max('votes')} AS prediction"
+    scores = readings.select("activity", F.inline(F.array(*verdicts))).withColumns(
+        {"score": F.get("votes", 1), "prediction": index_of_max("votes")}
     )
     measured = [(0, None, None)] * len(forests)
     for place, *figures in accuracy_and_roc_area(scores, ["place"]).collect():

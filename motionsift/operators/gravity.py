@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import finite_or_null
+from motionsift.functions.expressions import finite_or_null
 from motionsift.operators.samples import Tiles, has_finite
 from motionsift.schema import ACC_CHANNELS, SAMPLES_PER_SECOND
 
@@ -26,8 +26,8 @@ MAX_ERROR = 1e-13
 
 def _run_up(samples: DataFrame) -> int:
     """After how many samples even the table's largest reading has faded below ``MAX_ERROR``."""
-    magnitudes = ", ".join(finite_or_null(f"abs({channel})") for channel in ACC_CHANNELS)
-    largest = samples.selectExpr(f"greatest(max(greatest({magnitudes})), 1D)").first()[0]
+    magnitudes = (finite_or_null(F.abs(channel)) for channel in ACC_CHANNELS)
+    largest = samples.select(F.max(F.greatest(*magnitudes, F.lit(1.0)))).first()[0] or 1.0
     return 1 + math.ceil((math.log(MAX_ERROR / 2) - math.log(largest)) / math.log(RETAINED))
 
 
@@ -65,26 +65,27 @@ def gravity_tiles(samples: DataFrame, channels: Sequence[str] = ACC_CHANNELS, af
     return Tiles(rows.select(*tiles.rows.columns, "gravity.*"), tiles.size)
 
 
-def gravity_and_body(samples: DataFrame) -> DataFrame:
-    """One row for each sample with finite acceleration: ``gravity``, ``body``, ``jerk`` and two lengths."""
-
-    def body(at: str) -> list[str]:
-        return [f"({acc}[{at}] - {gravity}[{at}])" for acc, gravity in zip(ACC_CHANNELS, GRAVITY_CHANNELS)]
+def _length(vector: Sequence[Column]) -> Column:
+    x, y, z = vector
+    return F.sqrt(x * x + y * y + z * z)
 
-    def length(vector: str) -> str:
-        return f"sqrt({' + '.join(f'{vector}[{axis}] * {vector}[{axis}]' for axis in range(3))})"
 
-    jerk = [f"{SAMPLES_PER_SECOND} * ({now} - {then})" for now, then in zip(body("place"), body("place - 1"))]
-    tiles = gravity_tiles(samples).rows
+def gravity_and_body(samples: DataFrame) -> DataFrame:
+    """One row for each sample with finite acceleration: ``gravity``, ``body``, ``jerk`` and two lengths."""
+    axes, previous = list(zip(ACC_CHANNELS, GRAVITY_CHANNELS)), F.col("previous")
+    body = [F.col(acc) - F.col(gravity) for acc, gravity in axes]
+    body_before = [previous[acc] - previous[gravity] for acc, gravity in axes]
+    jerk = [SAMPLES_PER_SECOND * (now - before) for now, before in zip(body, body_before)]
     return (
-        tiles.selectExpr("*", "posexplode(offsets) AS (place, offset)")
-        .where("offset >= 0")
-        .selectExpr(
+        gravity_tiles(samples)
+        .samples(ACC_CHANNELS + GRAVITY_CHANNELS)
+        .select(
             "recording_id",
-            "tile_start + offset AS sample_no",
-            f"array({', '.join(f'{name}[place]' for name in GRAVITY_CHANNELS)}) AS gravity",
-            f"array({', '.join(body('place'))}) AS body",
-            f"if(get(offsets, place - 1) = offset - 1, array({', '.join(jerk)}), NULL) AS jerk",
+            "sample_no",
+            F.array(*GRAVITY_CHANNELS).alias("gravity"),
+            F.array(*body).alias("body"),
+            F.when(previous.isNotNull(), F.array(*jerk)).alias("jerk"),
+            _length(body).alias("body_magnitude"),
+            _length(jerk).alias("jerk_magnitude"),
         )
-        .selectExpr("*", f"{length('body')} AS body_magnitude", f"{length('jerk')} AS jerk_magnitude")
     )

@@ -7,126 +7,127 @@ first; windows then run over a model's classes, bins or days, never over its row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import all_finite, is_finite, utc_day
+from motionsift.functions.expressions import all_finite, is_finite, sum_if, utc_day
 
 JUDGED = "prediction IS NOT NULL AND activity >= 0"
-ACCURACY = "avg(double(prediction = activity)) AS accuracy"
-_PROPER_PROBABILITY = (
-    f"{all_finite('probability')} AND array_min(probability) >= 0 AND array_max(probability) <= 1"
-)
-_PER_MODEL = "OVER (PARTITION BY model_name)"
 _SMALLEST_PROBABILITY = 1e-15
 
 
+def is_correct() -> Column:
+    return F.col("prediction") == F.col("activity")
+
+
+def share_correct() -> Column:
+    """The aggregate ``accuracy``."""
+    return F.avg(is_correct().cast("double")).alias("accuracy")
+
+
+def _with_proper_probability(log: DataFrame) -> DataFrame:
+    return log.where(all_finite("probability") & (F.array_min("probability") >= 0) & (F.array_max("probability") <= 1))
+
+
+def _model_mean(value: Column, weight: Column) -> Column:
+    """A weighted mean over a model's few rows of counts, repeated on each."""
+    model = Window.partitionBy("model_name")
+    return F.sum(value * weight).over(model) / F.sum(weight).over(model)
+
+
 def accuracy(predictions: DataFrame) -> float | None:
     """The share of rows whose prediction equals the label; ``None`` without rows."""
-    return predictions.selectExpr(ACCURACY).first().accuracy
+    return predictions.select(share_correct()).first().accuracy
 
 
 def accuracy_by_model(log: DataFrame) -> DataFrame:
     """Each model's accuracy, beside that of always guessing its commonest label."""
     per_label = log.groupBy("model_name", "activity").agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"count_if({JUDGED}) AS judged"),
-        F.expr(f"count_if({JUDGED} AND prediction = activity) AS correct"),
+        F.count("*").alias("n"),
+        F.count_if(F.expr(JUDGED)).alias("judged"),
+        F.count_if(F.expr(JUDGED) & is_correct()).alias("correct"),
     )
+    n_judged, n_correct = F.sum("judged"), F.sum("correct")
     return per_label.groupBy("model_name").agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr("sum(judged) AS n_judged"),
-        F.expr("sum(correct) AS n_correct"),
-        F.expr("try_divide(sum(correct), sum(judged)) AS accuracy"),
-        F.expr("try_divide(max(judged), sum(judged)) AS majority_share"),
+        F.sum("n").alias("n_rows"),
+        n_judged.alias("n_judged"),
+        n_correct.alias("n_correct"),
+        F.try_divide(n_correct, n_judged).alias("accuracy"),
+        F.try_divide(F.max("judged"), n_judged).alias("majority_share"),
     )
 
 
 def _outcome_counts(log: DataFrame) -> DataFrame:
-    return log.where(JUDGED).groupBy("model_name", "activity", "prediction").agg(F.expr("count(*) AS n"))
+    return log.where(JUDGED).groupBy("model_name", "activity", "prediction").agg(F.count("*").alias("n"))
 
 
 def confusion_matrix(log: DataFrame) -> DataFrame:
     """How often each model predicts each of its classes for each true class, zeros included."""
-    per_model = (
+    outcome = F.array("activity", "prediction")
+    n_rows = F.coalesce(F.try_element_at("counts", outcome), F.lit(0))
+    n_of_activity = F.sum("n_rows").over(Window.partitionBy("model_name", "activity"))
+    return (
         _outcome_counts(log)
         .groupBy("model_name")
         .agg(
-            F.expr("array_union(collect_set(activity), collect_set(prediction)) AS classes"),
-            F.expr("map_from_entries(collect_list(struct(array(activity, prediction), n))) AS counts"),
-        )
-    )
-    return (
-        per_model.selectExpr("*", "explode(classes) AS activity")
-        .selectExpr("*", "explode(classes) AS prediction")
-        .selectExpr(
-            "model_name",
-            "activity",
-            "prediction",
-            "coalesce(try_element_at(counts, array(activity, prediction)), 0) AS n_rows",
-        )
-        .withColumn(
-            "share_of_activity",
-            F.expr("try_divide(n_rows, sum(n_rows) OVER (PARTITION BY model_name, activity))"),
+            F.array_union(F.collect_set("activity"), F.collect_set("prediction")).alias("classes"),
+            F.map_from_entries(F.collect_list(F.struct(outcome, "n"))).alias("counts"),
         )
+        .withColumn("activity", F.explode("classes"))
+        .withColumn("prediction", F.explode("classes"))
+        .select("model_name", "activity", "prediction", n_rows.alias("n_rows"))
+        .withColumn("share_of_activity", F.try_divide("n_rows", n_of_activity))
     )
 
 
 def per_class_metrics(log: DataFrame) -> DataFrame:
     """Precision, recall and F1 of each model's classes, with its macro and weighted F1."""
+    class_no, f1 = F.col("class_no"), F.col("f1")
     return (
         _outcome_counts(log)
-        .selectExpr("*", "explode(array_distinct(array(activity, prediction))) AS class_no")
+        .withColumn("class_no", F.explode(F.array_distinct(F.array("activity", "prediction"))))
         .groupBy("model_name", "class_no")
         .agg(
-            F.expr("sum(if(activity = class_no, n, 0)) AS n_actual"),
-            F.expr("sum(if(prediction = class_no, n, 0)) AS n_predicted"),
-            F.expr("sum(if(prediction = activity, n, 0)) AS n_correct"),
-        )
-        .selectExpr(
-            "*",
-            "coalesce(try_divide(n_correct, n_predicted), 0) AS class_precision",
-            "coalesce(try_divide(n_correct, n_actual), 0) AS class_recall",
-            "2 * n_correct / (n_actual + n_predicted) AS f1",
-        )
-        .selectExpr(
-            "*",
-            f"avg(f1) {_PER_MODEL} AS macro_f1",
-            f"sum(f1 * n_actual) {_PER_MODEL} / sum(n_actual) {_PER_MODEL} AS weighted_f1",
+            sum_if(F.col("activity") == class_no, "n").alias("n_actual"),
+            sum_if(F.col("prediction") == class_no, "n").alias("n_predicted"),
+            sum_if(is_correct(), "n").alias("n_correct"),
         )
+        .withColumn("class_precision", F.zeroifnull(F.try_divide("n_correct", "n_predicted")))
+        .withColumn("class_recall", F.zeroifnull(F.try_divide("n_correct", "n_actual")))
+        .withColumn("f1", 2 * F.col("n_correct") / (F.col("n_actual") + F.col("n_predicted")))
+        .withColumns({"macro_f1": _model_mean(f1, F.lit(1)), "weighted_f1": _model_mean(f1, F.col("n_actual"))})
     )
 
 
 def calibration_bins(log: DataFrame, n_bins: int = 10) -> DataFrame:
     """Stated confidence against accuracy, in bins of equal width, with each model's mean gap."""
-    gap = "abs(accuracy - mean_confidence)"
+    confidence, gap = F.array_max("probability"), F.abs(F.col("accuracy") - F.col("mean_confidence"))
     return (
-        log.where(f"{JUDGED} AND {_PROPER_PROBABILITY}")
-        .withColumn("confidence", F.array_max("probability"))
-        .withColumn("bin_no", F.expr(f"least(int(confidence * {n_bins}), {n_bins - 1})"))
-        .groupBy("model_name", "bin_no")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("avg(confidence) AS mean_confidence"), F.expr(ACCURACY))
-        .selectExpr("*", f"sum(n_rows * {gap}) {_PER_MODEL} / sum(n_rows) {_PER_MODEL} AS calibration_error")
+        _with_proper_probability(log.where(JUDGED))
+        .groupBy("model_name", F.least((confidence * n_bins).cast("int"), F.lit(n_bins - 1)).alias("bin_no"))
+        .agg(F.count("*").alias("n_rows"), F.avg(confidence).alias("mean_confidence"), share_correct())
+        .withColumn("calibration_error", _model_mean(gap, F.col("n_rows")))
     )
 
 
 def daily_losses(log: DataFrame) -> DataFrame:
     """Accuracy, log loss and Brier score by model and UTC day, with the change since the day before."""
-    squared_errors = "transform(probability, (p, class_no) -> pow(p - int(class_no = activity), 2))"
-    day_before = """max(accuracy) OVER (PARTITION BY model_name ORDER BY unix_date(recorded_day)
-                                        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
+    label = F.col("activity")
+    log_loss = -F.log(F.greatest(F.get("probability", label), F.lit(_SMALLEST_PROBABILITY)))
+    errors = F.transform("probability", lambda entry, class_no: entry - (class_no == label).cast("int"))
+    brier = F.aggregate(errors, F.lit(0.0), lambda total, error: total + error * error)
+    day_before = Window.partitionBy("model_name").orderBy(F.unix_date("recorded_day")).rangeBetween(-1, -1)
     return (
-        log.where(f"{JUDGED} AND {_PROPER_PROBABILITY}")
+        _with_proper_probability(log.where(JUDGED))
         .where("recorded_at IS NOT NULL AND activity < size(probability)")
-        .withColumn("recorded_day", F.expr(utc_day("recorded_at")))
-        .groupBy("model_name", "recorded_day")
+        .groupBy("model_name", utc_day("recorded_at").alias("recorded_day"))
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(ACCURACY),
-            F.expr(f"avg(-ln(greatest(probability[activity], {_SMALLEST_PROBABILITY}D))) AS log_loss"),
-            F.expr(f"avg(aggregate({squared_errors}, 0D, (total, error) -> total + error)) AS brier"),
+            F.count("*").alias("n_rows"),
+            share_correct(),
+            F.avg(log_loss).alias("log_loss"),
+            F.avg(brier).alias("brier"),
         )
-        .selectExpr("*", f"accuracy - {day_before} AS accuracy_change")
+        .withColumn("accuracy_change", F.col("accuracy") - F.max("accuracy").over(day_before))
     )
 
 
@@ -136,31 +137,29 @@ def paired_comparison(log: DataFrame) -> DataFrame:
     Readings are first counted by their pattern of verdicts, which has one entry for each model.
     Models are then compared within those few patterns, so log rows are never joined to each other.
     """
+    verdict = F.struct("model_name", "prediction", is_correct().alias("is_right"))
     patterns = (
         log.where(JUDGED)
         .groupBy("reading_id")
-        .agg(
-            F.expr("sort_array(collect_set(struct(model_name, prediction, prediction = activity AS ok)))")
-            .alias("verdicts")
-        )
+        .agg(F.sort_array(F.collect_set(verdict)).alias("verdicts"))
         .groupBy("verdicts")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.count("*").alias("n"))
     )
+    a_right, b_right = F.col("a.is_right"), F.col("b.is_right")
+    only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
     return (
-        patterns.selectExpr("*", "posexplode(verdicts) AS (place, a)")
-        .selectExpr("n", "a", "explode(slice(verdicts, place + 2, size(verdicts))) AS b")
-        .groupBy(F.expr("a.model_name AS model_a"), F.expr("b.model_name AS model_b"))
+        patterns.select("*", F.posexplode("verdicts").alias("place", "a"))
+        .withColumn("b", F.explode(F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))))
+        .groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b"))
         .agg(
-            F.expr("sum(n) AS n_shared"),
-            F.expr("sum(if(a.ok AND b.ok, n, 0)) AS both_right"),
-            F.expr("sum(if(a.ok AND NOT b.ok, n, 0)) AS only_a_right"),
-            F.expr("sum(if(NOT a.ok AND b.ok, n, 0)) AS only_b_right"),
-            F.expr("sum(if(NOT a.ok AND NOT b.ok, n, 0)) AS both_wrong"),
-            F.expr("sum(if(a.prediction = b.prediction, n, 0)) / sum(n) AS agreement"),
-        )
-        .selectExpr(
-            "*", "try_divide(pow(only_a_right - only_b_right, 2), only_a_right + only_b_right) AS mcnemar"
+            F.sum("n").alias("n_shared"),
+            sum_if(a_right & b_right, "n").alias("both_right"),
+            sum_if(a_right & ~b_right, "n").alias("only_a_right"),
+            sum_if(~a_right & b_right, "n").alias("only_b_right"),
+            sum_if(~a_right & ~b_right, "n").alias("both_wrong"),
+            (sum_if(F.col("a.prediction") == F.col("b.prediction"), "n") / F.sum("n")).alias("agreement"),
         )
+        .withColumn("mcnemar", F.try_divide((only_a - only_b) ** 2, only_a + only_b))
     )
 
 
@@ -169,27 +168,14 @@ def confident_errors(log: DataFrame, n_listed: int = 20) -> DataFrame:
 
     Spark applies the rank limit before the shuffle too, so each task sends only its own best.
     """
+    group, details = ["model_name", "activity"], ["reading_id", "subject_id", "prediction", "confidence"]
+    surest_first = Window.partitionBy(*group).orderBy(F.desc("confidence"), "reading_id")
     return (
-        log.where(f"{JUDGED} AND prediction != activity")
-        .selectExpr(
-            "model_name",
-            "activity",
-            "reading_id",
-            "subject_id",
-            "prediction",
-            "get(probability, prediction) AS confidence",
-        )
+        log.where(F.expr(JUDGED) & ~is_correct())
+        .withColumn("confidence", F.get("probability", "prediction"))
         .where(is_finite("confidence"))
+        .select(*group, *details)
         .distinct()
-        .selectExpr(
-            "model_name",
-            "activity",
-            """row_number() OVER (PARTITION BY model_name, activity ORDER BY confidence DESC, reading_id)
-               AS error_rank""",
-            "reading_id",
-            "subject_id",
-            "prediction",
-            "confidence",
-        )
-        .where(f"error_rank <= {n_listed}")
+        .select(*group, F.row_number().over(surest_first).alias("error_rank"), *details)
+        .where(F.col("error_rank") <= n_listed)
     )

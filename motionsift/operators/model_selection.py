@@ -17,7 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import utc_day
+from motionsift.functions.expressions import constant_array, utc_day
 from motionsift.operators.classifiers import (
     BINARY_FOREST,
     MULTICLASS_FOREST,
@@ -30,7 +30,7 @@ from motionsift.operators.columns import small_table, stack, stack_named, with_c
 from motionsift.operators.features import pick_features
 from motionsift.operators.linear import LinearClassifier
 from motionsift.operators.metrics import accuracy
-from motionsift.operators.roc import roc_area
+from motionsift.operators.roc import roc_area, with_score
 from motionsift.operators.split import split, with_folds
 from motionsift.sources.storage import cached, materialize
 
@@ -69,20 +69,19 @@ def cross_validate_by_subject(
     folded = with_folds(known, "subject_id", n_folds, settings.seed)
 
     def held_out_scores(everyone: TrainingSet, fold_no: int) -> DataFrame:
-        held_out = everyone.rows.where(f"fold_no = {fold_no}")
+        held_out = everyone.rows.where(F.col("fold_no") == fold_no)
         try:
-            training = everyone.where(f"fold_no != {fold_no}")
+            training = everyone.where(F.col("fold_no") != fold_no)
         except NoTrainingRows:
             # A lone wearer has nobody to learn from.
-            return held_out.selectExpr("* EXCEPT (features)", "0.5D AS score")
-        scored = training.fit_forest(settings).score(held_out)
-        return scored.selectExpr("* EXCEPT (raw_score, probability, prediction)", "probability[1] AS score")
+            return held_out.drop("features").withColumn("score", F.lit(0.5))
+        return with_score(training.fit_forest(settings).score(held_out)).drop("raw_score", "probability", "prediction")
 
     with TrainingSet.of(folded, feature_names, key, "subject_id", "fold_no").held() as everyone:
         folds = _side_by_side(readings.sparkSession, partial(held_out_scores, everyone), range(n_folds))
         scores = materialize(stack(folds), "fold-scores")
     areas = {row.fold_no: row.roc_auc for row in roc_area(scores, ["fold_no"]).collect()}
-    by_fold = F.array(*(F.lit(areas.get(fold_no)).cast("double") for fold_no in range(n_folds)))
+    by_fold = constant_array(areas.get(fold_no) for fold_no in range(n_folds))
     return scores.withColumnRenamed("score", "probability_1").withColumn("fold_auc", F.get(by_fold, "fold_no"))
 
 
@@ -94,7 +93,7 @@ def backtest_daily_retraining(
     Appends ``recorded_day``, the model's ``n_train`` and its scores. The readings are first stored
     by day, so that each fit and each scoring reads only its own folders.
     """
-    dated = readings.where("recorded_at IS NOT NULL").withColumn("recorded_day", F.expr(utc_day("recorded_at")))
+    dated = readings.where("recorded_at IS NOT NULL").withColumn("recorded_day", utc_day("recorded_at"))
     dated = materialize(dated, "days", partition_by="recorded_day")
     days, labels_so_far = [], set()
     for day, labels in sorted(dated.groupBy("recorded_day").agg(F.collect_set("activity")).collect()):
@@ -105,8 +104,8 @@ def backtest_daily_retraining(
         raise NoTrainingRows("no day follows days that hold both classes")
 
     def score_day(day: date) -> DataFrame:
-        training = TrainingSet.of(dated.where(f"recorded_day < DATE'{day}'"), feature_names, key)
-        scored = training.fit_forest(settings).score(dated.where(f"recorded_day = DATE'{day}'"))
+        training = TrainingSet.of(dated.where(F.col("recorded_day") < day), feature_names, key)
+        scored = training.fit_forest(settings).score(dated.where(F.col("recorded_day") == day))
         return with_constant(scored, "n_train", training.n_rows, "bigint")
 
     return stack(_side_by_side(readings.sparkSession, score_day, reversed(days)))
@@ -137,19 +136,15 @@ def search_settings(
     best = min(range(len(grid)), key=lambda at: (-n_correct[at], grid[at].n_trees, grid[at].max_depth))
     results = small_table(
         spark,
-        "n_trees int, max_depth int, n_correct bigint, is_best boolean",
+        "n_trees int, max_depth int, n_usable bigint, n_validation bigint, n_correct bigint, accuracy double,"
+        " is_best boolean",
         [settings.n_trees for settings in grid],
         [settings.max_depth for settings in grid],
+        [n_usable] * len(grid),
+        [n_validation] * len(grid),
         n_correct,
+        [right / n_validation if n_validation else None for right in n_correct],
         [at == best for at in range(len(grid))],
-    ).selectExpr(
-        "n_trees",
-        "max_depth",
-        f"{n_usable}L AS n_usable",
-        f"{n_validation}L AS n_validation",
-        "n_correct",
-        "try_divide(n_correct, n_validation) AS accuracy",
-        "is_best",
     )
     return Selection(results, models[best])
 
@@ -186,16 +181,11 @@ def reduce_features(
         kept = sorted(_by_importance(full.importances())[:n_kept].tolist())
         reduced = held.keep_features(kept).fit_forest(settings)
     others = [name for name in test.columns if name != "features"]
-    by_full = full.score(test.selectExpr("*", f"{pick_features(kept)} AS kept")).selectExpr(
+    by_full = full.score(test.withColumn("kept", pick_features(kept))).selectExpr(
         *others, "prediction AS full_prediction", "kept AS features"
     )
-    results = reduced.score(by_full).selectExpr(
-        *others,
-        "full_prediction",
-        "prediction AS reduced_prediction",
-        f"array({', '.join(str(place + 1) for place in kept)}) AS kept_fields",
-    )
-    return Selection(results, reduced)
+    results = reduced.score(by_full).selectExpr(*others, "full_prediction", "prediction AS reduced_prediction")
+    return Selection(results.withColumn("kept_fields", constant_array((place + 1 for place in kept), "int")), reduced)
 
 
 def compare_families(

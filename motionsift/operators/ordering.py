@@ -8,26 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import doubles, name_list
+from motionsift.functions.expressions import constant_array, floor_div, sums
 from motionsift.sources import storage
 
 RANGE_BYTES = 1 << 20
 MIN_RANGES, MAX_RANGES = 8, 16_384
 
 
-def with_bin(rows: DataFrame, name: str, value: str, edges: str, max_edges: int) -> DataFrame:
-    """Append how many of the sorted ``edges`` lie strictly below ``value``; both are SQL.
+def with_bin(rows: DataFrame, name: str, value: str, edges: Column, max_edges: int) -> DataFrame:
+    """Append how many entries of the sorted array ``edges`` lie strictly below the column ``value``.
 
     The binary search is unrolled into projections so that it stays inside generated code.
     """
-    rows = rows.withColumn(name, F.lit(0))
+    rows, n_below = rows.withColumn(name, F.lit(0)), F.col(name)
     for power in reversed(range(max_edges.bit_length())):
         step = 1 << power
-        passed = f"get({edges}, {name} + {step - 1}) < {value}"
-        rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {step}, 0)"))
+        passed = F.get(edges, n_below + (step - 1)) < F.col(value)
+        rows = rows.withColumn(name, n_below + F.when(passed, step).otherwise(0))
     return rows
 
 
@@ -41,19 +41,16 @@ def in_ranges(counts: DataFrame, order: str) -> DataFrame:
     path = storage.work_folder(spark, "ordered")
     stored = storage.write_table(counts, path)
     n_ranges = min(MIN_RANGES + storage.size(spark, path).n_bytes // RANGE_BYTES, MAX_RANGES)
-    shares = [k / n_ranges for k in range(1, n_ranges)]
-    cuts = sorted(set(stored.approxQuantile(order, shares, 0.25 / n_ranges))) or [0.0]
-    return with_bin(stored, "range_no", order, doubles(cuts), len(cuts))
+    shares = constant_array(k / n_ranges for k in range(1, n_ranges))
+    quantiles = stored.select(F.percentile_approx(F.col(order).cast("double"), shares, 4 * n_ranges)).first()[0]
+    cuts = sorted(set(quantiles or [0.0]))
+    return with_bin(stored, "range_no", order, constant_array(cuts), len(cuts))
 
 
-def _partitioned_by(groups: Sequence[str]) -> str:
-    return f"PARTITION BY {name_list(groups)}" if groups else ""
-
-
-def sum_before(amount: str, groups: Sequence[str], order: str) -> str:
-    """SQL for the sum of ``amount`` over a group's earlier rows. The group must be of bounded size."""
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"coalesce(sum({amount}) OVER ({_partitioned_by(groups)} ORDER BY {order} {frame}), 0)"
+def sum_before(amount: str, groups: Sequence[str], order: str) -> Column:
+    """The sum of ``amount`` over a group's earlier rows. The group must be of bounded size."""
+    earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
 def running_totals(counts: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
@@ -62,20 +59,17 @@ def running_totals(counts: DataFrame, groups: Sequence[str], order: str, amounts
     ``counts`` holds one row for each group and value of ``order``, none of them null.
     """
     ranged = in_ranges(counts, order)
-    cell = [*groups, "range_no"]
-    offsets = (
-        ranged.groupBy(*cell)
-        .agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts))
-        .selectExpr(
-            *cell,
-            *(f"{sum_before(amount, groups, 'range_no')} AS {amount}_offset" for amount in amounts),
-            *(f"sum({amount}) OVER ({_partitioned_by(groups)}) AS {amount}_total" for amount in amounts),
-        )
+    cell, whole_group = [*groups, "range_no"], Window.partitionBy(*groups)
+    per_range = ranged.groupBy(*cell).agg(*sums(amounts))
+    offsets = per_range.select(
+        *cell,
+        *(sum_before(name, groups, "range_no").alias(f"{name}_offset") for name in amounts),
+        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
-    return ranged.join(offsets, cell).selectExpr(
+    return ranged.join(offsets, cell).select(
         *counts.columns,
-        *(f"{amount}_offset + {sum_before(amount, cell, order)} AS {amount}_below" for amount in amounts),
-        *(f"{amount}_total" for amount in amounts),
+        *((F.col(f"{name}_offset") + sum_before(name, cell, order)).alias(f"{name}_below") for name in amounts),
+        *(f"{name}_total" for name in amounts),
     )
 
 
@@ -85,18 +79,16 @@ def exact_edges(rows: DataFrame, groups: Sequence[str], value: str, n_parts: int
     ``edge`` number ``edge_no`` is the ceil(edge_no * n_total / n_parts)-th smallest of the group's
     ``n_total`` values, and ``n_at_most`` of them do not exceed it.
     """
-    counts = rows.groupBy(*groups, value).agg(F.expr("count(*) AS n"))
+
+    def edges_among(n_smallest: str) -> Column:
+        return F.least(floor_div(F.col(n_smallest) * n_parts, F.col("n_total")), F.lit(n_parts - 1)).cast("int")
+
+    counts = rows.groupBy(*groups, value).agg(F.count("*").alias("n"))
+    first_edge, last_edge = edges_among("n_below") + 1, edges_among("n_at_most")
     return (
         running_totals(counts, groups, value, ["n"])
-        .selectExpr(
-            *groups,
-            f"{value} AS edge",
-            "n_below + n AS n_at_most",
-            "n_total",
-            f"n_below * {n_parts} DIV n_total + 1 AS first_edge",
-            f"least(n_at_most * {n_parts} DIV n_total, {n_parts - 1}) AS last_edge",
-        )
-        .where("first_edge <= last_edge")
-        .withColumn("edge_no", F.expr("explode(sequence(int(first_edge), int(last_edge)))"))
-        .drop("first_edge", "last_edge")
+        .withColumn("n_at_most", F.col("n_below") + F.col("n"))
+        .where(first_edge <= last_edge)
+        .withColumn("edge_no", F.explode(F.sequence(first_edge, last_edge)))
+        .select(*groups, F.col(value).alias("edge"), "n_at_most", "n_total", "edge_no")
     )

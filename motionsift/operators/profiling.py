@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import doubles, finite_or_null, is_finite
+from motionsift.functions.expressions import constant_array, finite_or_null, is_finite, pick_if
 from motionsift.operators.columns import small_table
 
 
@@ -36,16 +36,16 @@ def profile(readings: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's gaps, and the range and spread of its finite values."""
     figures = (
         _values(readings)
-        .withColumn("finite", F.expr(finite_or_null("value")))
+        .withColumn("finite", finite_or_null("value"))
         .groupBy("field_no")
         .agg(
-            F.expr("count(*) - count(value) AS n_null"),
-            F.expr("count(value) - count(finite) AS n_not_finite"),
-            F.expr("count(finite) AS n_finite"),
-            F.expr("min(finite) AS min_value"),
-            F.expr("max(finite) AS max_value"),
-            F.expr("avg(finite) AS mean_value"),
-            F.expr("stddev_samp(finite) AS std"),
+            (F.count("*") - F.count("value")).alias("n_null"),
+            (F.count("value") - F.count("finite")).alias("n_not_finite"),
+            F.count("finite").alias("n_finite"),
+            F.min("finite").alias("min_value"),
+            F.max("finite").alias("max_value"),
+            F.avg("finite").alias("mean_value"),
+            F.stddev_samp("finite").alias("std"),
         )
     )
     return for_every_field(figures, names).fillna(0, ["n_null", "n_not_finite", "n_finite"])
@@ -56,14 +56,11 @@ def bin_edges(readings: DataFrame, n_bins: int = 32, rank_error: float = 0.001)
 
     An edge is one of the feature's values, at most ``rank_error`` times their number from its rank.
     """
-    shares = doubles(k / n_bins for k in range(1, n_bins))
+    shares = constant_array(k / n_bins for k in range(1, n_bins))
     return (
         finite_values(readings)
         .groupBy("field_no")
-        .agg(
-            F.expr("count(*) AS n_values"),
-            F.expr(f"percentile_approx(value, {shares}, {int(1 / rank_error)}) AS edges"),
-        )
+        .agg(F.count("*").alias("n_values"), F.percentile_approx("value", shares, int(1 / rank_error)).alias("edges"))
         .selectExpr("field_no", "n_values", "posexplode(edges) AS (place, edge)")
         .selectExpr("field_no", "place + 1 AS edge_no", "n_values", "edge")
     )
@@ -71,18 +68,17 @@ def bin_edges(readings: DataFrame, n_bins: int = 32, rank_error: float = 0.001)
 
 def class_separation(readings: DataFrame, names: Sequence[str], labels: Sequence[int]) -> DataFrame:
     """Each feature's mean for each label, and its one-way analysis-of-variance ratio, on usable readings."""
-    per_field = "OVER (PARTITION BY field_no)"
-    means = ", ".join(f"max(if(activity = {label}, mean, NULL))" for label in labels)
-    between = "try_divide(sum(n * pow(mean - grand_mean, 2)), count(*) - 1)"
-    within = "try_divide(sum(n * variance), sum(n) - count(*))"
+    n, mean, field = F.col("n"), F.col("mean"), Window.partitionBy("field_no")
+    means = F.array(*(pick_if(F.col("activity") == label, mean) for label in labels))
+    between = F.try_divide(F.sum(n * (mean - F.col("grand_mean")) ** 2), F.count("*") - 1)
+    within = F.try_divide(F.sum(n * F.col("variance")), F.sum(n) - F.count("*"))
     figures = (
         _values(readings, "activity")
         .groupBy("field_no", "activity")
-        .agg(F.expr("count(*) AS n"), F.expr("avg(value) AS mean"), F.expr("var_pop(value) AS variance"))
-        .selectExpr("*", f"sum(n * mean) {per_field} / sum(n) {per_field} AS grand_mean")
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        .withColumn("grand_mean", F.sum(n * mean).over(field) / F.sum(n).over(field))
         .groupBy("field_no")
-        .agg(F.expr(f"array({means}) AS class_means"), F.expr(f"try_divide({between}, {within}) AS f_statistic"))
-    )
-    return for_every_field(figures, names).withColumn(
-        "class_means", F.expr(f"coalesce(class_means, array_repeat(double(NULL), {len(labels)}))")
+        .agg(means.alias("class_means"), F.try_divide(between, within).alias("f_statistic"))
     )
+    no_means = constant_array([None] * len(labels))
+    return for_every_field(figures, names).withColumn("class_means", F.coalesce("class_means", no_means))

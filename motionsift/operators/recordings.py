@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionsift.functions.expressions import all_of, finite_or_null
 from motionsift.operators.samples import FRAME_STEP, Tiles, has_finite
 from motionsift.schema import ACC_CHANNELS, CHANNELS, GYRO_CHANNELS, SAMPLES_PER_SECOND
 
@@ -21,31 +22,25 @@ def recording_health(samples: DataFrame) -> DataFrame:
     and *stuck* if all three axes of a sensor repeat the finite values of the sample just before.
     """
 
-    def repeats(sensor: tuple[str, ...]) -> str:
-        return " AND ".join(f"{axis} - previous.{axis} = 0" for axis in sensor)
-
-    spike = " OR ".join(f"abs({axis}) >= {FULL_SCALE} AND {has_finite([axis])}" for axis in ACC_CHANNELS)
-    in_order = (
+    def repeats(sensor: tuple[str, ...]) -> Column:
+        return has_finite(sensor) & all_of(F.col(axis) == F.col("previous")[axis] for axis in sensor)
+
+    n_samples = F.count("*")
+    strongest = F.greatest(*(finite_or_null(F.abs(axis)) for axis in ACC_CHANNELS))
+    faults = {
+        "n_missing": F.try_subtract(F.max("sample_no"), F.min("sample_no")) - (n_samples - 1),
+        "n_gaps": F.count_if(F.isnull("previous")) - 1,
+        "n_unreadable": n_samples - F.count_if(has_finite(CHANNELS)),
+        "n_spikes": F.count_if(strongest >= FULL_SCALE),
+        "n_stuck": F.count_if(repeats(ACC_CHANNELS) | repeats(GYRO_CHANNELS)),
+    }
+    return (
         Tiles.of(samples, CHANNELS, before=1)
-        .rows.selectExpr("*", "posexplode(offsets) AS (place, offset)")
-        .where("offset >= 0")
-        .selectExpr(
-            "recording_id",
-            "tile_start + offset AS sample_no",
-            "if(place = size(offsets) - 1, n_rows, 0) AS n_rows",
-            "get(offsets, place - 1) <=> offset - 1 AS follows",
-            *(f"{name}[place] AS {name}" for name in CHANNELS),
-            f"struct({', '.join(f'get({name}, place - 1) AS {name}' for name in CHANNELS)}) AS previous",
-        )
-    )
-    return in_order.groupBy("recording_id").agg(
-        F.expr("count(*) AS n_samples"),
-        F.expr("sum(n_rows) - count(*) AS n_copies"),
-        F.expr("try_subtract(max(sample_no), min(sample_no)) - (count(*) - 1) AS n_missing"),
-        F.expr("count_if(NOT follows) - 1 AS n_gaps"),
-        F.expr(f"count(*) - count_if({has_finite(CHANNELS)}) AS n_unreadable"),
-        F.expr(f"count_if({spike}) AS n_spikes"),
-        F.expr(f"count_if(follows AND ({repeats(ACC_CHANNELS)} OR {repeats(GYRO_CHANNELS)})) AS n_stuck"),
+        .samples(CHANNELS)
+        .groupBy("recording_id")
+        .agg(n_samples.alias("n_samples"), *(count.alias(name) for name, count in faults.items()))
+        .join(samples.groupBy("recording_id").agg(F.count("*").alias("n_rows")), "recording_id")
+        .selectExpr("recording_id", "n_samples", "n_rows - n_samples AS n_copies", *faults)
     )
 
 
@@ -55,7 +50,7 @@ def activity_time(frame_predictions: DataFrame) -> DataFrame:
     Frames overlap by half, so each stands for the time from its start to that of the next.
     """
     return frame_predictions.groupBy("recording_id", F.col("prediction").alias("activity")).agg(
-        F.expr("count(*) AS n_frames"),
-        F.expr(f"count(*) * {FRAME_STEP} / {SAMPLES_PER_SECOND} AS seconds"),
-        F.expr("avg(probability[prediction]) AS mean_confidence"),
+        F.count("*").alias("n_frames"),
+        (F.count("*") * FRAME_STEP / SAMPLES_PER_SECOND).alias("seconds"),
+        F.avg(F.array_max("probability")).alias("mean_confidence"),
     )

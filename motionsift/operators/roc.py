@@ -6,69 +6,72 @@ grouping columns. Rows are first counted by distinct score, so heavy ties cost n
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import all_finite, doubles
+from motionsift.functions.expressions import all_finite, constant_array, sum_if, sums
+from motionsift.operators.metrics import is_correct
 from motionsift.operators.ordering import in_ranges, running_totals, sum_before, with_bin
 from motionsift.sources.storage import materialize
 
-_CLASS_COUNTS = {"n_positive": "activity = 1", "n_negative": "activity = 0"}
-_AREA = "try_divide(n_wins, double(n_positive) * n_negative) AS roc_auc"
+_CLASS_COUNTS = ("n_positive", "n_negative")
 
 
 def two_class_scores(predictions: DataFrame) -> DataFrame:
     """The rows labelled 0 or 1 that have two finite probabilities; the second becomes ``score``."""
-    return predictions.where(
-        f"activity IN (0, 1) AND size(probability) = 2 AND {all_finite('probability')}"
-    ).withColumn("score", F.expr("get(probability, 1)"))
+    two_class = predictions.where("activity IN (0, 1) AND size(probability) = 2")
+    return with_score(two_class.where(all_finite("probability")))
 
 
-def _count(scores: DataFrame, keys: Sequence[str], conditions: Mapping[str, str]) -> DataFrame:
-    return scores.groupBy(*keys).agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    )
+def with_score(predictions: DataFrame) -> DataFrame:
+    return predictions.withColumn("score", F.get("probability", 1))
+
+
+def _count(scores: DataFrame, keys: Sequence[str], **more: Column) -> DataFrame:
+    conditions = {"n_positive": F.col("activity") == 1, "n_negative": F.col("activity") == 0, **more}
+    return scores.groupBy(*keys).agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+
+
+def _n_pairs() -> Column:
+    """The pairs of a positive and a negative row, as a double because there can be more than 2 ** 63."""
+    return F.col("n_positive").cast("double") * F.col("n_negative")
+
+
+def _tied(counts: DataFrame) -> DataFrame:
+    """Counts as steps within which every pair ties and so makes half a win."""
+    return counts.withColumn("n_wins", _n_pairs() / 2)
 
 
-def _merge_steps(steps: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
-    """Merge each group's steps along ``order`` into one, keeping count of ``n_wins``.
+def _merge_steps(steps: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Add up each group's steps along ``order`` into one, keeping count of ``n_wins``.
 
     A win is a pair of a positive and a negative row in which the positive scores higher. A step's
     positives beat all negatives of earlier steps, on top of the wins within the step itself.
     """
-    wins = f"n_wins + double(n_positive) * {sum_before('n_negative', groups, order)}"
-    return (
-        steps.withColumn("n_wins", F.expr(wins))
-        .groupBy(*groups)
-        .agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in (*amounts, "n_wins")))
-    )
+    wins = F.col("n_wins") + F.col("n_positive").cast("double") * sum_before("n_negative", groups, order)
+    amounts = [name for name in steps.columns if name not in (*groups, order)]
+    return steps.withColumn("n_wins", wins).groupBy(*groups).agg(*sums(amounts))
 
 
-def _tied(counts: DataFrame) -> DataFrame:
-    """Counts as steps within which every pair ties and so makes half a win."""
-    return counts.withColumn("n_wins", F.expr("double(n_positive) * n_negative / 2"))
+def _with_area(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("roc_auc", F.try_divide("n_wins", _n_pairs())).drop("n_wins")
 
 
-def roc_area(
-    scores: DataFrame, groups: Sequence[str] = (), also_count: Mapping[str, str] | None = None
-) -> DataFrame:
+def roc_area(scores: DataFrame, groups: Sequence[str] = (), **also_count: Column) -> DataFrame:
     """Each group's class counts and exact ``roc_auc``, which is null if it lacks a class.
 
-    ``also_count`` names further SQL conditions to count in the same pass.
+    ``also_count`` names further conditions to count in the same pass.
     """
-    conditions = {**_CLASS_COUNTS, **(also_count or {})}
-    steps = _tied(in_ranges(_count(scores, [*groups, "score"], conditions), "score"))
-    per_range = _merge_steps(steps, [*groups, "range_no"], "score", list(conditions))
-    return _merge_steps(per_range, groups, "range_no", list(conditions)).selectExpr(
-        *groups, *conditions, _AREA
-    )
+    steps = _tied(in_ranges(_count(scores, [*groups, "score"], **also_count), "score"))
+    per_range = _merge_steps(steps, [*groups, "range_no"], "score")
+    return _with_area(_merge_steps(per_range, groups, "range_no"))
 
 
 def accuracy_and_roc_area(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each group's ``n_rows``, ``accuracy`` and exact ``roc_auc``, from one pass over the scores."""
-    return roc_area(scores, groups, {"n_correct": "prediction = activity"}).selectExpr(
+    return roc_area(scores, groups, n_correct=is_correct()).selectExpr(
         *groups,
         "coalesce(n_positive + n_negative, 0) AS n_rows",
         "try_divide(n_correct, n_rows) AS accuracy",
@@ -82,26 +85,28 @@ def binned_roc_area(scores: DataFrame, group: str, n_bins: int = 1000) -> DataFr
     Only sketches and bin counts are shuffled, however many distinct scores there are. A score that
     fills several quantiles gets a bin to itself, so its rows are not tied with its neighbours'.
     """
-    shares = doubles(k / n_bins for k in range(1, n_bins))
-    edges = scores.groupBy(group).agg(F.expr(f"percentile_approx(score, {shares}, {5 * n_bins}) AS edges"))
+    shares = constant_array(k / n_bins for k in range(1, n_bins))
+    edges = scores.groupBy(group).agg(F.percentile_approx("score", shares, 5 * n_bins).alias("edges"))
     # Once stored, the edges have a known size, and Spark broadcasts them if that is small enough.
-    placed = with_bin(scores.join(materialize(edges, "score-edges"), group), "place", "score", "edges", n_bins - 1)
-    binned = placed.withColumn("bin_no", F.expr("place + int(get(edges, place + 1) <=> score)"))
-    steps = _tied(_count(binned, [group, "bin_no"], _CLASS_COUNTS)).withColumn("n_bins", F.lit(1))
-    return _merge_steps(steps, [group], "bin_no", [*_CLASS_COUNTS, "n_bins"]).selectExpr(
-        group, "n_positive + n_negative AS n_rows", "int(n_bins) AS n_bins", _AREA
+    joined = scores.join(materialize(edges, "score-edges"), group)
+    placed = with_bin(joined, "place", "score", F.col("edges"), n_bins - 1)
+    fills_several = F.get("edges", F.col("place") + 1).eqNullSafe(F.col("score"))
+    binned = placed.withColumn("bin_no", F.col("place") + fills_several.cast("int"))
+    steps = _tied(_count(binned, [group, "bin_no"])).withColumn("n_bins", F.lit(1))
+    return _with_area(_merge_steps(steps, [group], "bin_no")).selectExpr(
+        group, "n_positive + n_negative AS n_rows", "int(n_bins) AS n_bins", "roc_auc"
     )
 
 
 def _operating_points(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
-    counts = _count(scores, [*groups, "score"], _CLASS_COUNTS)
-    return running_totals(counts, groups, "score", list(_CLASS_COUNTS)).selectExpr(
+    return running_totals(_count(scores, [*groups, "score"]), groups, "score", _CLASS_COUNTS).selectExpr(
         "*",
         "n_positive_total - n_positive_below AS true_positives",
         "n_negative_total - n_negative_below AS false_positives",
         "try_divide(true_positives, n_positive_total) AS tpr",
         "try_divide(false_positives, n_negative_total) AS fpr",
         "true_positives / (true_positives + false_positives) AS precision_at",
+        "2 * true_positives / (true_positives + false_positives + n_positive_total) AS f1",
     )
 
 
@@ -117,18 +122,16 @@ def best_threshold(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     ``default_f1``, that of calling scores above 0.5 positive, shows what moving to it would gain.
     """
-    f1 = "2 * true_positives / (true_positives + false_positives + n_positive_total)"
+    n_positive, is_called = F.sum("n_positive"), F.col("score") > 0.5
+    n_found, n_mistaken = sum_if(is_called, "n_positive"), sum_if(is_called, "n_negative")
     return (
         _operating_points(scores, groups)
         .where("n_positive_total > 0")
         .groupBy(*groups)
         .agg(
-            F.expr(f"max(struct({f1} AS f1, score, precision_at, tpr)) AS best"),
-            F.expr(
-                """2 * sum(if(score > 0.5, n_positive, 0))
-                   / sum(n_positive + if(score > 0.5, n_positive + n_negative, 0)) AS default_f1"""
-            ),
-            F.expr("sum(precision_at * n_positive) / sum(n_positive) AS average_precision"),
+            F.max(F.struct("f1", "score", "precision_at", "tpr")).alias("best"),
+            (2 * n_found / (n_positive + n_found + n_mistaken)).alias("default_f1"),
+            (F.sum(F.col("precision_at") * F.col("n_positive")) / n_positive).alias("average_precision"),
         )
         .selectExpr(
             *groups,
@@ -146,8 +149,6 @@ def subject_quality(scores: DataFrame) -> DataFrame:
     """Accuracy and ROC area for each model and wearer. ``worst_rank`` 1 is the model's worst wearer."""
     known = scores.where("subject_id IS NOT NULL AND prediction IS NOT NULL")
     quality = materialize(accuracy_and_roc_area(known, ["model_name", "subject_id"]), "subject-quality")
-    levels = quality.groupBy("model_name", "accuracy").agg(F.expr("count(*) AS n"))
+    levels = quality.groupBy("model_name", "accuracy").agg(F.count("*").alias("n"))
     ranks = running_totals(levels, ["model_name"], "accuracy", ["n"])
-    return quality.join(ranks, ["model_name", "accuracy"]).selectExpr(
-        *quality.columns, "n_below + 1 AS worst_rank"
-    )
+    return quality.join(ranks, ["model_name", "accuracy"]).selectExpr(*quality.columns, "n_below + 1 AS worst_rank")

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import floor_div, is_finite
-from motionsift.operators.columns import flatten
+from motionsift.functions.expressions import all_of, floor_div, is_finite, pick_if
+from motionsift.operators.columns import with_column_once
 from motionsift.schema import CHANNELS, NARROW_FEATURES
 
 WINDOW_SIZE = len(NARROW_FEATURES)
@@ -23,22 +23,22 @@ FRAME_OVERLAP = FRAME_SIZE - FRAME_STEP
 TILE_SIZE = 32 * FRAME_STEP
 
 
-def has_finite(channels: Sequence[str]) -> str:
-    """SQL that is true for a sample whose readings in ``channels`` are all finite."""
-    return " AND ".join(map(is_finite, channels))
+def has_finite(channels: Sequence[str]) -> Column:
+    """True for a sample whose readings in ``channels`` are all finite."""
+    return all_of(map(is_finite, channels))
 
 
 def narrow_windows(samples: DataFrame) -> DataFrame:
     """One row with ``ax1`` to ``ax12`` for every twelve samples from a multiple of 12, none missing."""
-    slots = [F.expr(f"max(if(slot = {slot}, acc_x, NULL)) AS {name}") for slot, name in enumerate(NARROW_FEATURES)]
+    slot = F.col("slot")
     return (
         samples.where(is_finite("acc_x"))
-        .withColumn("slot", F.expr(f"pmod(sample_no, {WINDOW_SIZE})"))
-        .groupBy("recording_id", F.expr("try_subtract(sample_no, slot) AS first_sample"))
+        .withColumn("slot", F.pmod("sample_no", WINDOW_SIZE))
+        .groupBy("recording_id", F.try_subtract("sample_no", slot).alias("first_sample"))
         .agg(
-            F.expr("max(if(slot = 0, subject_id, NULL)) AS subject_id"),
-            F.expr("max(if(slot = 0, sampled_at, NULL)) AS recorded_at"),
-            *slots,
+            pick_if(slot == 0, "subject_id").alias("subject_id"),
+            pick_if(slot == 0, "sampled_at").alias("recorded_at"),
+            *(pick_if(slot == place, "acc_x").alias(name) for place, name in enumerate(NARROW_FEATURES)),
         )
         .dropna(subset=list(NARROW_FEATURES))
     )
@@ -50,7 +50,6 @@ class Tiles:
 
     The array ``offsets`` counts from the tile's start, and the tile owns those from 0 to ``size`` - 1.
     It may also carry its neighbours' nearest samples, so that it can be processed by itself.
-    ``n_rows`` is the number of rows, copies included, that its own samples came in.
     """
 
     rows: DataFrame
@@ -62,37 +61,52 @@ class Tiles:
         # Margins are shuffled twice, so they are kept to a quarter of a tile. With a power of two,
         # every 64-bit counter, however corrupt, lies in a tile whose start is such a number too.
         size = max(TILE_SIZE, 1 << (4 * (before + after)).bit_length())
-        neighbours = f"sequence(-int(own_offset < {after}), int(own_offset >= {size - before}))"
+        offset, shift = F.pmod("sample_no", size), F.col("shift")
+        to_previous, to_next = (offset < after).cast("int"), (offset >= size - before).cast("int")
+        sample = F.struct((offset - shift * size).cast("int").alias("offset"), *channels)
         rows = (
-            samples.withColumn("own_offset", F.pmod("sample_no", size))
-            .withColumn("shift", F.explode(F.expr(neighbours)))
-            .withColumn("offset", F.expr(f"int(own_offset - shift * {size})"))
-            .groupBy("recording_id", F.expr(f"{floor_div('sample_no', size)} + shift AS tile_no"))
-            .agg(
-                F.sort_array(F.collect_set(F.struct("offset", *channels))).alias("samples"),
-                F.expr("count_if(shift = 0) AS n_rows"),
-            )
-            .selectExpr(
+            samples.withColumn("shift", F.explode(F.sequence(-to_previous, to_next)))
+            .groupBy("recording_id", (floor_div("sample_no", size) + shift).alias("tile_no"))
+            .agg(F.sort_array(F.collect_set(sample)).alias("samples"))
+            .select(
                 "recording_id",
-                f"try_multiply(tile_no, {size}) AS tile_start",
-                "n_rows",
-                "samples.offset AS offsets",
-                *(f"samples.{channel} AS {channel}" for channel in channels),
+                F.try_multiply("tile_no", F.lit(size)).alias("tile_start"),
+                F.col("samples.offset").alias("offsets"),
+                *(f"samples.{channel}" for channel in channels),
             )
         )
         return cls(rows, size)
 
+    def samples(self, channels: Sequence[str]) -> DataFrame:
+        """One row for each distinct sample. ``previous`` holds the sample just before, or is null after a gap."""
+
+        def readings_at(place: Column) -> list[Column]:
+            return [F.get(channel, place).alias(channel) for channel in channels]
+
+        own, offset = F.col("place"), F.col("offset")
+        follows = F.get("offsets", own - 1) == offset - 1
+        return (
+            self.rows.select("*", F.posexplode("offsets").alias("place", "offset"))
+            .where(offset.between(0, self.size - 1))
+            .select(
+                "recording_id",
+                (F.col("tile_start") + offset).alias("sample_no"),
+                *readings_at(own),
+                F.when(follows, F.struct(*readings_at(own - 1))).alias("previous"),
+            )
+        )
+
     def frames(self, channels: Sequence[str]) -> DataFrame:
         """The gapless frames that start in each tile, with an array of 128 values for each channel."""
-        last = FRAME_SIZE - 1
-        starts = self.rows.selectExpr("*", f"explode(sequence(0, {self.size - 1}, {FRAME_STEP})) AS start")
+        start, place, last = F.col("start"), F.col("place"), FRAME_SIZE - 1
+        starts = self.rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(self.size - 1), F.lit(FRAME_STEP))))
         return (
-            flatten(starts, "struct(int(array_position(offsets, start)) - 1 AS place)")
-            .where(f"place >= 0 AND get(offsets, place + {last}) = start + {last}")
-            .selectExpr(
+            with_column_once(starts, "place", F.array_position("offsets", start).cast("int") - 1)
+            .where((place >= 0) & (F.get("offsets", place + last) == start + last))
+            .select(
                 "recording_id",
-                "tile_start + start AS first_sample",
-                *(f"slice({channel}, place + 1, {FRAME_SIZE}) AS {channel}" for channel in channels),
+                (F.col("tile_start") + start).alias("first_sample"),
+                *(F.slice(channel, place + 1, FRAME_SIZE).alias(channel) for channel in channels),
             )
         )
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionsift.functions.expressions import sums
 from motionsift.operators.ordering import running_totals, sum_before
 from motionsift.operators.profiling import finite_values, for_every_field
 from motionsift.sources.storage import materialize
@@ -25,29 +26,27 @@ _SIDES = ("train", "test")
 _CELL = ["field_no", "cell"]
 
 
-def _lead(train_rows: str, test_rows: str) -> str:
-    """SQL for how far the training distribution is ahead once so many rows of each side are passed."""
-    return f"(try_divide({train_rows}, n_train) - try_divide({test_rows}, n_test))"
-
-
-def _count_sides(values: DataFrame, *keys: str, **more: str) -> DataFrame:
-    figures = {side: f"sum({side})" for side in _SIDES} | more
-    return values.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
+def _share(side: str, *counts: str) -> Column:
+    """A side's share of rows in the earlier cells and in the given ``counts``."""
+    return F.try_divide(sum(map(F.col, counts), F.col(f"{side}_before")), f"n_{side}")
 
 
 def _telling_cells(values: DataFrame) -> DataFrame:
     """Each feature's first cell and those that may hide a wider gap, all with the widest ``gap`` known."""
-    at_end = _lead("train_before + train", "test_before + test")
-    highest, lowest = _lead("train_before + train", "test_before"), _lead("train_before", "test_before + test")
+    field = Window.partitionBy("field_no")
+    train_start, test_start = (_share(side) for side in _SIDES)
+    train_end, test_end = (_share(side, side) for side in _SIDES)
+    limit = F.greatest(train_end - test_start, test_end - train_start)
     return (
-        _count_sides(values, *_CELL, is_mixed="min(value) < max(value)")
-        .selectExpr(
+        values.groupBy(*_CELL)
+        .agg(*sums(_SIDES), (F.min("value") < F.max("value")).alias("is_mixed"))
+        .select(
             "*",
-            *(f"{sum_before(side, ['field_no'], 'cell')} AS {side}_before" for side in _SIDES),
-            *(f"sum({side}) OVER (PARTITION BY field_no) AS n_{side}" for side in _SIDES),
+            *(sum_before(side, ["field_no"], "cell").alias(f"{side}_before") for side in _SIDES),
+            *(F.sum(side).over(field).alias(f"n_{side}") for side in _SIDES),
         )
-        .selectExpr("*", f"max(abs({at_end})) OVER (PARTITION BY field_no) AS gap")
-        .selectExpr("*", f"is_mixed AND greatest({highest}, -{lowest}) > gap AS is_open")
+        .withColumn("gap", F.max(F.abs(train_end - test_end)).over(field))
+        .withColumn("is_open", F.col("is_mixed") & (limit > F.col("gap")))
         .where("is_open OR train_before + test_before = 0")
         .drop(*_SIDES)
     )
@@ -55,16 +54,16 @@ def _telling_cells(values: DataFrame) -> DataFrame:
 
 def _gaps_within(values: DataFrame, cells: DataFrame) -> DataFrame:
     """The ``gap`` at every distinct value in the given cells."""
-    counts = _count_sides(values.join(cells, _CELL, "left_semi"), *_CELL, "value")
-    lead = _lead("train_before + train_below + train", "test_before + test_below + test")
-    return running_totals(counts, _CELL, "value", _SIDES).join(cells, _CELL).withColumn("gap", F.abs(F.expr(lead)))
+    counts = values.join(cells, _CELL, "left_semi").groupBy(*_CELL, "value").agg(*sums(_SIDES))
+    train, test = (_share(side, f"{side}_below", side) for side in _SIDES)
+    return running_totals(counts, _CELL, "value", _SIDES).join(cells, _CELL).withColumn("gap", F.abs(train - test))
 
 
 def distribution_shift(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's ``ks_distance`` over its finite values; null if one side has none."""
     both = train.selectExpr("features", "1 AS train", "0 AS test").union(test.selectExpr("features", "0", "1"))
-    cell = f"int((least(greatest(value, -1D), 1D) + 1) * {CELLS_PER_UNIT})"
-    values = finite_values(both, *_SIDES).withColumn("cell", F.expr(cell))
+    clipped = F.least(F.greatest("value", F.lit(-1.0)), F.lit(1.0))
+    values = finite_values(both, *_SIDES).withColumn("cell", ((clipped + 1) * CELLS_PER_UNIT).cast("int"))
 
     cells = materialize(_telling_cells(values), "shift-cells")
     open_cells = cells.where("is_open")

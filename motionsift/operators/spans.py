@@ -10,27 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import floor_div, one_of
+from motionsift.functions.expressions import ceil_div, floor_div, one_of
 from motionsift.schema import WIDE_LABELS
 
 FAN_OUT = 256
 
 
-def _ceil_div(value: str, divisor: int) -> str:
-    return f"({floor_div(value, divisor)} + int(pmod({value}, {divisor}) > 0))"
-
-
 def _covered_stretches(spans: DataFrame, size: int, step: int) -> DataFrame:
     """Each valid span's claim on the stretches numbered from ``low`` up to, but without, ``high``."""
-    overhang = floor_div(f"pmod(last_sample, {step}) - {size - 1}", step)
+    # This is (last_sample - size + 1) // step, in two parts so that no end can overflow.
+    last_stretch = floor_div("last_sample", step) + floor_div(F.pmod("last_sample", step) - size + 1, step)
     return (
         spans.where(one_of("activity", WIDE_LABELS))
-        .groupBy(
-            "recording_id",
-            F.expr(f"{_ceil_div('first_sample', step)} AS low"),
-            F.expr(f"{floor_div('last_sample', step)} + {overhang} + 1 AS high"),
-        )
-        .agg(F.expr("max(struct(annotated_at, span_id, activity)) AS claim"))
+        .groupBy("recording_id", ceil_div("first_sample", step).alias("low"), (last_stretch + 1).alias("high"))
+        .agg(F.max(F.struct("annotated_at", "span_id", "activity")).alias("claim"))
         .where("low < high")
     )
 
@@ -40,14 +33,14 @@ def _winners(covered: DataFrame, width: int, step: int) -> DataFrame:
 
     A span lists only the cells near its two ends; its middle is covered by the next wider cells.
     """
-    cells = f"""if(stop - start <= {2 * FAN_OUT}, sequence(start, stop - 1),
-                   concat(sequence(start, start + {FAN_OUT - 1}), sequence(stop - {FAN_OUT}, stop - 1)))"""
+    first, last = ceil_div("low", width), floor_div("high", width) - 1
+    near_ends = F.concat(F.sequence(first, first + (FAN_OUT - 1)), F.sequence(last - (FAN_OUT - 1), last))
+    cells = F.when(last - first < 2 * FAN_OUT, F.sequence(first, last)).otherwise(near_ends)
     return (
-        covered.selectExpr("*", f"{_ceil_div('low', width)} AS start", f"{floor_div('high', width)} AS stop")
-        .where("start < stop")
-        .selectExpr("recording_id", "claim", f"explode({cells}) AS cell")
-        .groupBy("recording_id", F.expr(f"cell * {width * step} AS cell_start"))
-        .agg(F.expr("max(claim) AS cell_claim"))
+        covered.where(first <= last)
+        .withColumn("cell", F.explode(cells))
+        .groupBy("recording_id", (F.col("cell") * (width * step)).alias("cell_start"))
+        .agg(F.max("claim").alias("cell_claim"))
     )
 
 
@@ -62,13 +55,12 @@ def with_span_activity(stretches: DataFrame, spans: DataFrame, size: int, step:
     while longest > 2 * FAN_OUT * widths[-1]:
         widths.append(FAN_OUT * widths[-1])
 
-    labelled = stretches.withColumn("claim", F.lit(None))
+    labelled, start = stretches.withColumn("claim", F.lit(None)), F.col("first_sample")
     for width in widths:
-        rounded_down = f"try_subtract(first_sample, pmod(first_sample, {width * step}))"
         # Naming the column itself lets the first join reuse the partitioning of the stretches.
-        cell_start = "first_sample" if width == 1 else rounded_down
+        cell_start = start if width == 1 else F.try_subtract(start, F.pmod(start, width * step))
         labelled = (
-            labelled.withColumn("cell_start", F.expr(cell_start))
+            labelled.withColumn("cell_start", cell_start)
             .join(_winners(covered, width, step), ["recording_id", "cell_start"], "left")
             .selectExpr(*stretches.columns, "greatest(claim, cell_claim) AS claim")
         )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import quoted, uniform_draw
+from motionsift.functions.expressions import seeded_hash, uniform_draw
 from motionsift.operators.ordering import exact_edges
 from motionsift.schema import SEED
 
@@ -20,7 +20,7 @@ def with_holdout(rows: DataFrame, key: str, share: float = HOLDOUT_SHARE, seed:
     """Append ``in_holdout``, true with chance ``share`` for each value of ``key``."""
     if not 0 <= share <= 1:
         raise ValueError(f"the holdout share must lie in 0..1, not {share}")
-    return rows.withColumn("in_holdout", F.expr(f"{uniform_draw(seed, quoted(key))} < {share!r}D"))
+    return rows.withColumn("in_holdout", uniform_draw(seed, key) < share)
 
 
 def split(
@@ -37,7 +37,7 @@ def with_folds(rows: DataFrame, group: str, n_folds: int, seed: int = SEED) -> D
     Groups are shuffled by a hash, and a fold is a stretch of that order. Its ends are a few
     constants, so the rows need no join, however many of them one group holds.
     """
-    place = f"xxhash64({seed}L, {quoted(group)})"
-    edges = exact_edges(rows.selectExpr(f"{place} AS place").distinct(), [], "place", n_folds)
-    passed = [f"int({place} > {row.edge}L)" for row in edges.collect()]
-    return rows.withColumn("fold_no", F.expr(" + ".join(passed) or "0"))
+    place = seeded_hash(seed, group)
+    edges = exact_edges(rows.select(place.alias("place")).distinct(), [], "place", n_folds)
+    passed = [(place > row.edge).cast("int") for row in edges.collect()]
+    return rows.withColumn("fold_no", sum(passed, F.lit(0)))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions import csv_cells
-from motionsift.functions.sql import let, name_list, quoted, text
-from motionsift.operators.columns import flatten, unpack
-from motionsift.operators.features import SCORABLE
+from motionsift.functions.expressions import constant_array
+from motionsift.operators.columns import unpack, with_column_once
+from motionsift.operators.features import is_scorable
 from motionsift.schema import NARROW_FEATURES, NARROW_TABLE, WideSchema
 
 LINES_PER_BLOCK = 256
@@ -20,35 +20,52 @@ LINE_ORDER = {"uploaded_at": "timestamp", "upload_id": "bigint", "line_no": "big
 def _blocks(uploads: DataFrame) -> DataFrame:
     """Cut the files into blocks of data lines and deal these out, so a huge file is shared by many tasks.
 
-    Each block carries its file's ``header``. A file without data lines has one empty block.
+    Each block carries its file's ``header`` and ``n_columns``. A file without data lines has one empty block.
     """
-    files = flatten(uploads, f"struct({csv_cells.lines('csv_text')} AS lines)", drop=["csv_text"])
-    blocks = f"""transform(sequence(2, greatest(size(lines), 2), {LINES_PER_BLOCK}),
-        start -> struct(start AS first_line_no, slice(lines, start, {LINES_PER_BLOCK}) AS block))"""
-    dealt = files.selectExpr("* EXCEPT (lines)", "lines[0] AS header_line", f"inline({blocks})")
-    header = f"struct({csv_cells.cells('header_line')} AS header, header_line != '' AS has_header)"
-    return flatten(dealt.repartition("upload_id", "first_line_no"), header, drop=["header_line"])
+    files = with_column_once(uploads, "lines", csv_cells.lines(F.col("csv_text")), drop=["csv_text"])
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_BLOCK))
+
+    def block_from(start: Column) -> Column:
+        return F.struct(start.alias("first_line_no"), F.slice("lines", start, LINES_PER_BLOCK).alias("block"))
+
+    dealt = (
+        files.select("*", F.get("lines", 0).alias("header_line"), F.inline(F.transform(starts, block_from)))
+        .drop("lines")
+        .repartition("upload_id", "first_line_no")
+        .withColumn("has_header", F.col("header_line") != "")
+    )
+    headed = with_column_once(dealt, "header", csv_cells.cells(F.col("header_line")), drop=["header_line"])
+    return headed.withColumn("n_columns", F.size("header"))
 
 
 def _lines(blocks: DataFrame) -> DataFrame:
-    """One row for each line or empty block. ``cells`` is null unless the line fits its header."""
-    lines = blocks.selectExpr(
-        "* EXCEPT (block)", "size(header) AS n_columns", "posexplode_outer(block) AS (place, line)"
-    ).selectExpr("* EXCEPT (first_line_no, place)", "bigint(first_line_no) + place AS line_no")
-    fitting = f"if(size(found) = n_columns AND {csv_cells.quotes_closed('line')}, found, NULL)"
-    return flatten(lines, f"struct({let('found', csv_cells.cells('line'), fitting)} AS cells)", drop=["n_columns"])
+    """One row for each line or empty block, with its ``cells`` and whether these are ``well_shaped``."""
+    line = F.col("line")
+    lines = blocks.select("*", F.posexplode_outer("block").alias("place", "line"))
+    lines = lines.withColumn("line_no", F.col("first_line_no").cast("bigint") + F.col("place"))
+    return (
+        with_column_once(lines, "cells", csv_cells.cells(line), drop=["block", "first_line_no", "place"])
+        .withColumn("well_shaped", (F.size("cells") == F.col("n_columns")) & ~csv_cells.has_open_quote(line))
+        .withColumn("cells", F.when(F.col("well_shaped"), F.col("cells")))
+        .drop("n_columns")
+    )
 
 
-def _places(names: Sequence[str]) -> str:
-    """SQL for where each name first stands in ``header``, from 0, or -1.
+def _with_places(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace ``header`` by ``places``: where each name first stands in it, from 0, or a place outside it.
 
     Most headers are in the expected order, which spares a search for each name.
     """
-    wanted = f"array({', '.join(text(name.lower()) for name in names)})"
-    places = f"""if(given = slice({wanted}, 1, size(given)),
-        sequence(0, {len(names) - 1}),
-        transform({wanted}, name -> int(array_position(given, name)) - 1))"""
-    return let("given", "transform(header, name -> lower(trim(name)))", places)
+    wanted, given = constant_array((name.lower() for name in names), "string"), F.col("given")
+    blocks = with_column_once(blocks, "given", F.transform("header", lambda name: F.lower(F.trim(name))))
+    searched = F.transform(wanted, lambda name: F.array_position(given, name).cast("int") - 1)
+    in_order = given == F.slice(wanted, 1, F.size(given))
+    places = F.when(in_order, constant_array(range(len(names)), "int")).otherwise(searched)
+    return with_column_once(blocks, "places", places, drop=["header", "has_header", "given"])
+
+
+def _cell(place: Column) -> Column:
+    return F.trim(F.get("cells", place))
 
 
 def parse_uploads(uploads: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -57,35 +74,29 @@ def parse_uploads(uploads: DataFrame, types: Mapping[str, str]) -> DataFrame:
     The double columns come packed as ``features``. Beside them stand ``line_no``, the ``line`` itself
     and ``well_shaped``; where that is false, all values are null.
     """
-
-    def value(place: str, kind: str) -> str:
-        return let("cell", f"trim(get(cells, {place}))", csv_cells.typed("cell", kind))
-
-    located = flatten(_blocks(uploads), f"struct({_places(list(types))} AS places)")
-    slots = [str(slot) for slot, kind in enumerate(types.values()) if kind == "double"]
-    features = f"transform(array({', '.join(slots)}), slot -> {value('places[slot]', 'double')})"
-    fields = [
-        "cells IS NOT NULL AS well_shaped",
-        f"if(cells IS NOT NULL, {features}, NULL) AS features",
-        *(
-            f"{value(f'places[{slot}]', kind)} AS {quoted(name)}"
-            for slot, (name, kind) in enumerate(types.items())
-            if kind != "double"
-        ),
-    ]
-    lines = _lines(located).where("line != ''")
-    return flatten(lines, f"struct({', '.join(fields)})", drop=["header", "has_header", "places", "cells"])
-
-
-def _with_status(lines: DataFrame, feature_names: Sequence[str], lacks_id: str = "false") -> DataFrame:
-    status = f"""CASE WHEN NOT well_shaped THEN 'bad_shape' WHEN {lacks_id} THEN 'no_id'
-                      WHEN NOT {SCORABLE} THEN 'bad_feature' ELSE 'ok' END AS status"""
-    return unpack(lines.selectExpr("* EXCEPT (well_shaped)", status), "features", feature_names)
+    feature_slots = constant_array((slot for slot, kind in enumerate(types.values()) if kind == "double"), "int")
+    features = csv_cells.finite_numbers(F.transform(feature_slots, lambda slot: _cell(F.get("places", slot))))
+    others = {
+        name: csv_cells.typed(_cell(F.get("places", slot)), kind)
+        for slot, (name, kind) in enumerate(types.items())
+        if kind != "double"
+    }
+    lines = _lines(_with_places(_blocks(uploads), list(types))).where("line != ''")
+    lines = with_column_once(lines, "features", F.when(F.col("well_shaped"), features))
+    return lines.withColumns(others).drop("places", "cells")
+
+
+def _with_status(lines: DataFrame, feature_names: Sequence[str], key: str | None = None) -> DataFrame:
+    status = F.when(~F.col("well_shaped"), "bad_shape")
+    if key:
+        status = status.when(F.isnull(key), "no_id")
+    status = status.when(~is_scorable(), "bad_feature").otherwise("ok")
+    return unpack(lines.withColumn("status", status).drop("well_shaped"), "features", feature_names)
 
 
 def parse_narrow_uploads(uploads: DataFrame) -> DataFrame:
     """Narrow lines with the labelled table's columns and a ``status`` that says why one is unfit."""
-    return _with_status(parse_uploads(uploads, NARROW_TABLE), NARROW_FEATURES, "window_id IS NULL")
+    return _with_status(parse_uploads(uploads, NARROW_TABLE), NARROW_FEATURES, "window_id")
 
 
 def parse_wide_uploads(uploads: DataFrame, schema: WideSchema) -> DataFrame:
@@ -95,32 +106,34 @@ def parse_wide_uploads(uploads: DataFrame, schema: WideSchema) -> DataFrame:
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
     """For each column of each file, the narrowest type that holds all its non-empty cells."""
+    cell = F.col("cell")
     return (
         _lines(_blocks(uploads.select("upload_id", "csv_text")).where("has_header"))
-        .selectExpr("upload_id", "cells", "posexplode(header) AS (place, column_name)")
-        .selectExpr("upload_id", "place + 1 AS column_no", "column_name", "trim(cells[place]) AS cell")
-        .groupBy("upload_id", "column_no", "column_name")
+        .select("upload_id", "cells", F.posexplode("header").alias("place", "column_name"))
+        .withColumn("cell", _cell(F.col("place")))
+        .groupBy("upload_id", (F.col("place") + 1).alias("column_no"), "column_name")
         .agg(
-            F.expr("count_if(cell != '') AS n_values"),
-            F.expr(f"bit_and(if(cell != '', {csv_cells.fitting_types('cell')}, NULL)) AS fits"),
+            F.count_if(cell != "").alias("n_values"),
+            F.bit_and(F.when(cell != "", csv_cells.fitting_types(cell))).alias("fits"),
         )
-        .selectExpr("* EXCEPT (fits)", f"{csv_cells.narrowest_type('fits')} AS inferred_type")
+        .withColumn("inferred_type", csv_cells.narrowest_type(F.col("fits")))
+        .drop("fits")
     )
 
 
 def latest_header(uploads: DataFrame) -> list[str]:
     """The column names of the newest non-empty file; none if there is no such file."""
-    newest = uploads.where("csv_text != ''").selectExpr("max(struct(uploaded_at, upload_id))").first()[0]
-    if newest is None:
-        return []
-    header = uploads.where(f"upload_id = {newest.upload_id}").selectExpr(f"{csv_cells.first_line('csv_text')} AS line")
-    return header.selectExpr(csv_cells.cells("line")).first()[0]
+    header = csv_cells.first_line(F.col("csv_text")).alias("line")
+    files = uploads.where("csv_text != ''").select("uploaded_at", "upload_id", header)
+    newest = files.orderBy(F.desc("uploaded_at"), F.desc("upload_id")).limit(1)
+    found = newest.select(csv_cells.cells(F.col("line")).alias("names")).first()
+    return found.names if found else []
 
 
 def latest_lines(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """For each key, the values of the last line of the last upload that names it."""
-    latest = f"max_by(struct({name_list(values)}), struct({name_list(LINE_ORDER)})) AS latest"
-    return lines.groupBy(key).agg(F.expr(latest)).select(key, "latest.*")
+    latest = F.max_by(F.struct(*values), F.struct(*LINE_ORDER))
+    return lines.groupBy(key).agg(latest.alias("latest")).select(key, "latest.*")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

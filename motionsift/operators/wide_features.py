@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions import signals
+from motionsift.functions.expressions import all_finite, all_of
 from motionsift.functions.matrices import to_lists, to_matrix
-from motionsift.functions.sql import all_finite
 from motionsift.operators.frame_features import map_frames
 from motionsift.operators.gravity import GRAVITY_CHANNELS, gravity_tiles
 from motionsift.operators.profiling import finite_values
@@ -67,13 +67,13 @@ def unscaled_wide_features(samples: DataFrame) -> DataFrame:
     """One reading of 561 ``features`` in physical units for each frame; NaN where one is undefined."""
     channels = CHANNELS + GRAVITY_CHANNELS
     frames = gravity_tiles(samples, CHANNELS, after=FRAME_OVERLAP).frames(channels)
-    complete = frames.where(" AND ".join(map(all_finite, GYRO_CHANNELS)))
+    complete = frames.where(all_of(map(all_finite, GYRO_CHANNELS)))
     return map_frames(complete, channels, _features, {"features": "array<double>"})
 
 
 def feature_ranges(readings: DataFrame) -> DataFrame:
     """The ``low`` and ``high`` finite value of each feature."""
-    return finite_values(readings).groupBy("field_no").agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+    return finite_values(readings).groupBy("field_no").agg(F.min("value").alias("low"), F.max("value").alias("high"))
 
 
 def scale_features(readings: DataFrame, ranges: DataFrame) -> DataFrame:

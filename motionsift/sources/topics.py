@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +11,34 @@ from motionsift.functions.sql import ddl
 from motionsift.schema import MESSAGE
 from motionsift.sources import storage
 
+# A backlog is worked off in batches of at most this size, so that a crash costs little and a batch
+# that is cached fits the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
+BATCH_RECORDS_PER_CORE = 250_000
+
 _BROKER_SCHEME = "kafka://"
 _MAX_TOPIC_PARTITIONS = 65_536
 
 
-def broker_options(servers: str, topic: str, batch_size: int | None = None) -> dict[str, str]:
-    """A new subscription starts at the latest offsets; a restarted one at its stored progress."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
-    if batch_size:
-        options["maxOffsetsPerTrigger"] = str(batch_size)
-    return options
+def broker_options(source: str, n_cores: int, batch_size: int | None = None) -> dict[str, str]:
+    """The options of Spark's Kafka source for ``kafka://host:port/topic?option=value&...``.
+
+    A new subscription starts at the latest offsets, and a restarted one at its stored progress.
+    Records are keyed by wearer, so one partition can be far busier than the others; ``minPartitions``
+    has Spark share its offsets among several tasks.
+    """
+    address, _, given = source.removeprefix(_BROKER_SCHEME).partition("?")
+    servers, _, topic = address.partition("/")
+    if not servers or not topic:
+        raise ValueError(f"expected {_BROKER_SCHEME}host:port/topic, got {_BROKER_SCHEME}{address}")
+    defaults = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "latest",
+        "minPartitions": str(n_cores),
+        "maxOffsetsPerTrigger": str(batch_size or n_cores * BATCH_RECORDS_PER_CORE),
+    }
+    return defaults | dict(parse_qsl(given))
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
@@ -32,9 +51,9 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, servers: str, topic: str, batch_size: int | None = None) -> DataFrame:
+def subscribe(spark: SparkSession, source: str, batch_size: int | None = None) -> DataFrame:
     """Stream a Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
-    options = broker_options(servers, topic, batch_size)
+    options = broker_options(source, spark.sparkContext.defaultParallelism, batch_size)
     return from_broker_records(spark.readStream.format("kafka").options(**options).load())
 
 
@@ -45,6 +64,8 @@ def watch_files(
     reader = spark.readStream.schema(ddl(types))
     if batch_size:
         reader = reader.option("maxFilesPerTrigger", batch_size)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, separator, name = path.rpartition("/")
@@ -54,9 +75,6 @@ def watch_files(
 
 def open_topic(spark: SparkSession, source: str, batch_size: int | None = None) -> DataFrame:
     """Stream the messages of ``kafka://host:port/topic`` or of a Parquet path."""
-    if not source.startswith(_BROKER_SCHEME):
-        return watch_files(spark, source, batch_size=batch_size)
-    servers, _, topic = source.removeprefix(_BROKER_SCHEME).partition("/")
-    if not servers or not topic:
-        raise ValueError(f"expected {_BROKER_SCHEME}host:port/topic, got {source}")
-    return subscribe(spark, servers, topic, batch_size)
+    if source.startswith(_BROKER_SCHEME):
+        return subscribe(spark, source, batch_size)
+    return watch_files(spark, source, batch_size=batch_size)

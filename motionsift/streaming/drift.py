@@ -5,10 +5,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import doubles, utc_day
+from motionsift.functions.expressions import constant_array, utc_day
 from motionsift.operators.decode import decode_narrow
 from motionsift.operators.features import scorable
 from motionsift.operators.ordering import exact_edges, with_bin
@@ -28,14 +28,22 @@ class Baseline(NamedTuple):
     counts: np.ndarray
 
 
-def _of_feature(matrix: np.ndarray) -> str:
-    """SQL for the matrix row that belongs to ``field_no``."""
-    return f"array({', '.join(map(doubles, matrix))})[field_no - 1]"
+def _of_feature(matrix: np.ndarray) -> Column:
+    """The matrix row that belongs to ``field_no``."""
+    return F.element_at(constant_array(matrix.tolist(), "array<double>"), F.col("field_no"))
 
 
-def _share(count: str, total: str | int) -> str:
+def _total(amounts: Column) -> Column:
+    return F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount)
+
+
+def _shares(counts: Column) -> Column:
     """Half a row is added to each bin, so that an empty one has a logarithm."""
-    return f"(({count} + 0.5D) / ({total} + {N_BINS / 2}D))"
+    return F.transform(counts, lambda count: (count + 0.5) / (_total(counts) + N_BINS / 2))
+
+
+def _stability_index(live: Column, stored: Column) -> Column:
+    return _total(F.zip_with(_shares(live), _shares(stored), lambda p, q: (p - q) * F.log(p / q)))
 
 
 class FeatureDrift(UpsertTable):
@@ -64,22 +72,17 @@ class FeatureDrift(UpsertTable):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         baseline = self.baseline()
-        n_baseline = int(baseline.counts[0].sum())
-        live, stored = _share("live", "n_messages"), _share("stored", n_baseline)
-        terms = f"""zip_with(counts, {_of_feature(baseline.counts)},
-                             (live, stored) -> ({live} - {stored}) * ln({live} / {stored}))"""
-        counts = ", ".join(f"count_if(bin_no = {bin_no})" for bin_no in range(N_BINS))
-
-        readings = scorable(decode_narrow(messages)).where(f"{n_baseline} > 0")
+        readings = scorable(decode_narrow(messages)).where(F.lit(bool(baseline.counts.any())))
         values = finite_values(by_arrival(readings, self.watermark), "arrived_at")
+        counts = F.array(*(F.count_if(F.col("bin_no") == bin_no) for bin_no in range(N_BINS)))
         return (
             with_bin(values, "bin_no", "value", _of_feature(baseline.edges), N_BINS - 1)
             .groupBy(F.window("arrived_at", "24 hours"), "field_no")
-            .agg(F.expr("count(*) AS n_messages"), F.expr(f"array({counts}) AS counts"))
-            .selectExpr(
-                f"{utc_day('window.start')} AS arrival_day",
-                "field_no AS feature_no",
+            .agg(F.count("*").alias("n_messages"), counts.alias("counts"))
+            .select(
+                utc_day("window.start").alias("arrival_day"),
+                F.col("field_no").alias("feature_no"),
                 "n_messages",
-                f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi",
+                _stability_index(F.col("counts"), _of_feature(baseline.counts)).alias("psi"),
             )
         )

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionsift.functions.expressions import utc_day
 from motionsift.functions.json_fields import is_finite_number, top_level_entries
-from motionsift.functions.sql import utc_day
-from motionsift.operators.columns import flatten, small_table
+from motionsift.operators.columns import small_table, with_column_once
 from motionsift.operators.decode import decode_narrow
 from motionsift.operators.forests import Forest
-from motionsift.streaming.scoring import NOT_FROM_THE_FUTURE, TIMELY, scored_narrow
+from motionsift.operators.metrics import share_correct
+from motionsift.streaming.scoring import delay_seconds, is_not_from_the_future, is_timely, scored_narrow
 from motionsift.streaming.sinks import TallyTable, UpsertTable
 
 LATE_AFTER_SECONDS = 600
@@ -35,7 +36,7 @@ class ActivityPerMinute(TallyTable):
         self.forest = forest
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return scored_narrow(messages, self.forest, TIMELY).selectExpr(
+        return scored_narrow(messages, self.forest, is_timely()).selectExpr(
             "subject_id",
             "timestamp_seconds(floor(unix_seconds(tstamp) / 60) * 60) AS minute_start",
             "1L AS n_messages",
@@ -56,12 +57,12 @@ class CurrentActivity(UpsertTable):
         self.forest = forest
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        newest = "max(struct(tstamp, message_id, probability[1] AS probability_1, prediction)) AS newest"
+        newest = F.max(F.struct("tstamp", "message_id", F.get("probability", 1).alias("probability_1"), "prediction"))
         return (
-            scored_narrow(messages, self.forest, NOT_FROM_THE_FUTURE)
+            scored_narrow(messages, self.forest, is_not_from_the_future())
             .groupBy("subject_id")
-            .agg(F.expr(newest), F.expr("count(*) AS n_messages"))
-            .selectExpr(
+            .agg(newest.alias("newest"), F.count("*").alias("n_messages"))
+            .select(
                 "subject_id",
                 "newest.message_id",
                 "newest.tstamp",
@@ -81,15 +82,16 @@ class SlidingAccuracy(UpsertTable):
         self.watermark = watermark
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        called, moving = F.col("prediction") == 1, F.col("activity") == 1
         return (
             by_arrival(scored_narrow(messages, self.forest, "activity IN (0, 1)"), self.watermark)
             .groupBy(F.window("arrived_at", "1 hour", "15 minutes"))
             .agg(
-                F.expr("count_if(prediction = 1 AND activity = 1) AS true_positives"),
-                F.expr("count_if(prediction = 1 AND activity = 0) AS false_positives"),
-                F.expr("count_if(prediction = 0 AND activity = 0) AS true_negatives"),
-                F.expr("count_if(prediction = 0 AND activity = 1) AS false_negatives"),
-                F.expr("avg(double(prediction = activity)) AS accuracy"),
+                F.count_if(called & moving).alias("true_positives"),
+                F.count_if(called & ~moving).alias("false_positives"),
+                F.count_if(~called & ~moving).alias("true_negatives"),
+                F.count_if(~called & moving).alias("false_negatives"),
+                share_correct(),
             )
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
@@ -105,16 +107,16 @@ class DelayPercentiles(UpsertTable):
     def prepare(self, messages: DataFrame) -> DataFrame:
         return (
             by_arrival(decode_narrow(messages).where("tstamp IS NOT NULL"), self.watermark)
-            .withColumn("delay", F.expr("(unix_micros(arrived_at) - unix_micros(tstamp)) / 1e6"))
             .groupBy(F.window("arrived_at", "24 hours"))
             .agg(
-                F.expr("count(*) AS n_messages"),
-                F.expr(f"count_if(delay > {LATE_AFTER_SECONDS}) AS n_late"),
-                F.expr("hll_sketch_estimate(hll_sketch_agg(subject_id, 14)) AS approx_subjects"),
-                F.expr("percentile_approx(delay, array(0.5D, 0.95D, 0.99D), 2000) AS delays"),
+                F.count("*").alias("n_messages"),
+                F.count_if(delay_seconds() > LATE_AFTER_SECONDS).alias("n_late"),
+                F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", 14)).alias("approx_subjects"),
+                F.percentile_approx(delay_seconds(), [0.5, 0.95, 0.99], 2000).alias("delays"),
             )
+            .withColumn("arrival_day", utc_day("window.start"))
             .selectExpr(
-                f"{utc_day('window.start')} AS arrival_day",
+                "arrival_day",
                 "n_messages",
                 "n_late",
                 "approx_subjects",
@@ -134,28 +136,25 @@ class FieldAudit(TallyTable):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         # Each object also yields one entry without a name, whose tally is the number of objects.
-        nameless = "named_struct('key', string(NULL), 'value', string(NULL))"
+        nameless = F.expr("named_struct('key', string(NULL), 'value', string(NULL))")
         return (
-            flatten(messages.select("payload"), f"struct({top_level_entries('payload')} AS entries)")
-            .selectExpr(f"inline(array_append(entries, {nameless}))")
-            .selectExpr(
-                "key AS field_name",
-                "1L AS n_present",
-                "bigint(value IS NULL) AS n_null",
-                f"bigint({is_finite_number('value')}) AS n_numeric",
+            with_column_once(messages.select("payload"), "entries", top_level_entries("payload"))
+            .select(F.inline(F.array_append("entries", nameless)))
+            .select(
+                F.col("key").alias("field_name"),
+                F.lit(1).alias("n_present"),
+                F.isnull("value").cast("int").alias("n_null"),
+                is_finite_number(F.col("value")).cast("int").alias("n_numeric"),
             )
         )
 
     def read(self) -> DataFrame:
         tallies = super().read()
-        n_objects = tallies.where("field_name IS NULL").selectExpr("coalesce(sum(n_present), 0)").first()[0]
-        listed = small_table(
-            self.spark, "field_name string, field_no int", self.names, range(1, len(self.names) + 1)
-        )
+        n_objects = tallies.where("field_name IS NULL").select(F.sum("n_present")).first()[0] or 0
+        listed = small_table(self.spark, "field_name string, field_no int", self.names, range(1, len(self.names) + 1))
         return (
             listed.join(tallies.where("field_name IS NOT NULL"), "field_name", "full")
             .fillna(0, ["n_present", "n_null", "n_numeric"])
-            .selectExpr(
-                "field_name", "field_no", "n_present", f"{n_objects}L - n_present AS n_absent", "n_null", "n_numeric"
-            )
+            .withColumn("n_absent", n_objects - F.col("n_present"))
+            .select("field_name", "field_no", "n_present", "n_absent", "n_null", "n_numeric")
         )

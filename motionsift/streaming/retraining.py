@@ -12,7 +12,7 @@ from motionsift.operators.classifiers import BINARY_FOREST, Classifier, ForestSe
 from motionsift.operators.columns import stack_named, with_constant
 from motionsift.operators.decode import decode_narrow
 from motionsift.operators.features import scorable, usable
-from motionsift.operators.roc import roc_area
+from motionsift.operators.roc import roc_area, with_score
 from motionsift.operators.split import split
 from motionsift.schema import NARROW_FEATURES, NARROW_LABELS
 from motionsift.sources.model_store import load_model, save_model
@@ -105,7 +105,7 @@ class RetrainingScorer(AppendTable):
         fitting, validation = split(labelled, "features", seed=self.settings.seed)
         models = {"champion": self.champion.model, "challenger": self._fit(self._history.unionByName(fitting))}
         scores = stack_named({role: model.score(validation) for role, model in models.items()}, "role")
-        areas = roc_area(scores.selectExpr("role", "activity", "probability[1] AS score"), ["role"])
+        areas = roc_area(with_score(scores), ["role"])
         measured = {row.role: row.roc_auc for row in areas.where("roc_auc IS NOT NULL").collect()}
         logger.info("ROC areas on held-out messages: %s", measured)
         if measured and measured["challenger"] > measured["champion"] + self.min_gain:

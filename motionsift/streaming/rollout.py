@@ -65,13 +65,11 @@ class ModelRegistry:
         """
         releases = self.releases()
         terms = pairwise([_BEGINNING, *(release.valid_from for release in releases[1:]), _END])
-        arrival = "unix_micros(arrived_at)"
-        first, last = batch.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
+        arrival = F.unix_micros("arrived_at")
+        first, last = batch.select(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
         return stack(
-            release.forest.score(batch.where(f"{arrival} >= {start}L AND {arrival} < {end}L")).withColumn(
-                "model_name", F.lit(release.forest.name)
-            )
-            for release, (start, end) in zip(releases, terms)
+            forest.score(batch.where((arrival >= start) & (arrival < end))).withColumn("model_name", F.lit(forest.name))
+            for (_, _, forest), (start, end) in zip(releases, terms)
             if start <= last and first < end
         )
 

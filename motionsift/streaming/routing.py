@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import ddl, utc_day
+from motionsift.functions.expressions import utc_day
+from motionsift.functions.sql import ddl
 from motionsift.operators.columns import unpack
 from motionsift.operators.decode import decode_narrow
-from motionsift.operators.features import SCORABLE, scorable
+from motionsift.operators.features import is_scorable, scorable
 from motionsift.schema import NARROW_FEATURES
 from motionsift.sources import storage
 from motionsift.streaming.sinks import BatchSink, FileSink
@@ -38,15 +39,21 @@ class Quarantine(FileSink):
     partition_by = ("part",)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        first_null = "int(array_position(transform(features, value -> value IS NULL), true))"
-        routed = decode_narrow(messages).selectExpr(
-            "* EXCEPT (payload, is_object)",
-            "bigint(coalesce(length(payload), 0)) AS payload_bytes",
-            f"""CASE WHEN {SCORABLE} THEN NULL WHEN payload_bytes = 0 THEN 'empty'
-                     WHEN NOT is_object THEN 'malformed' ELSE 'bad_feature' END AS reason""",
-            f"if(reason = 'bad_feature', {first_null}, NULL) AS first_bad_feature",
-            "if(reason IS NULL, NULL, payload) AS payload",
-            "if(reason IS NULL, 'accepted', 'rejected') AS part",
+        reason = (
+            F.when(F.col("payload_bytes") == 0, "empty")
+            .when(~F.col("is_object"), "malformed")
+            .when(~is_scorable(), "bad_feature")
+        )
+        first_null = F.array_position(F.transform("features", lambda value: value.isNull()), True).cast("int")
+        is_rejected = F.isnotnull("reason")
+        routed = (
+            decode_narrow(messages)
+            .withColumn("payload_bytes", F.zeroifnull(F.length("payload")).cast("bigint"))
+            .withColumn("reason", reason)
+            .withColumn("first_bad_feature", F.when(F.col("reason") == "bad_feature", first_null))
+            .withColumn("payload", F.when(is_rejected, F.col("payload")))
+            .withColumn("part", F.when(is_rejected, "rejected").otherwise("accepted"))
+            .drop("is_object")
         )
         return unpack(routed, "features", NARROW_FEATURES)
 
@@ -94,9 +101,8 @@ class Archive(BatchSink):
         """The folders that can hold a copy of a reading, judging by its ``tstamp``."""
         archived_days = storage.partition_values(self.spark, self.rows_path, "arrival_day")
         near_days = (
-            readings.selectExpr(f"{utc_day('tstamp')} AS clock_day")
-            .selectExpr(f"explode(sequence(-{CLOCK_SLACK_DAYS}, {CLOCK_SLACK_DAYS})) AS lag", "clock_day")
-            .selectExpr("string(clock_day + lag) AS day")
+            readings.withColumn("lag", F.explode(F.sequence(F.lit(-CLOCK_SLACK_DAYS), F.lit(CLOCK_SLACK_DAYS))))
+            .select(F.date_add(utc_day("tstamp"), "lag").cast("string").alias("day"))
             .where(F.col("day").isin(archived_days))
             .distinct()
         )
@@ -119,15 +125,15 @@ class Archive(BatchSink):
 
 def _first_copies(readings: DataFrame) -> DataFrame:
     """The earliest of the messages that share a wearer and the bytes of their payload."""
-    sender = "binary(concat(coalesce(string(subject_id), ''), ':'))"
+    sender = F.concat_ws("", "subject_id", F.lit(":")).cast("binary")
+    fingerprint = F.unhex(F.sha2(F.concat(sender, "payload"), 256))
+    earliest = F.min(F.struct("arrived_at", "message_id", "subject_id", "features", "activity", "tstamp"))
+    days_apart = F.abs(F.datediff("arrival_day", utc_day("tstamp")))
     firsts = (
-        readings.groupBy(F.expr(f"unhex(sha2(concat({sender}, payload), 256)) AS fingerprint"))
-        .agg(F.expr("min(struct(arrived_at, message_id, subject_id, features, activity, tstamp)) AS first"))
-        .select("fingerprint", "first.*")
-        .selectExpr(
-            "*",
-            f"{utc_day('arrived_at')} AS arrival_day",
-            f"if(abs(datediff(arrival_day, {utc_day('tstamp')})) <= {CLOCK_SLACK_DAYS}, 'right', 'off') AS clock",
-        )
+        readings.groupBy(fingerprint.alias("fingerprint"))
+        .agg(earliest.alias("earliest"))
+        .select("fingerprint", "earliest.*")
+        .withColumn("arrival_day", utc_day("arrived_at"))
+        .withColumn("clock", F.when(days_apart <= CLOCK_SLACK_DAYS, "right").otherwise("off"))
     )
     return unpack(firsts, "features", NARROW_FEATURES)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from motionsift.functions.sql import floor_div, is_finite
+from motionsift.functions.expressions import floor_div, is_finite
 from motionsift.operators.forests import Forest
 from motionsift.operators.samples import WINDOW_SIZE
 from motionsift.streaming.sinks import AppendTable
@@ -96,12 +96,14 @@ def _finish_windows(
 def completed_windows(samples: DataFrame) -> DataFrame:
     """A stream of readings, each given out once, in the batch that brings its last missing sample."""
     window_no = floor_div("sample_no", WINDOW_SIZE)
-    slotted = samples.where(is_finite("acc_x")).selectExpr(
-        f"recording_id - pmod(recording_id, {BLOCK_RECORDINGS}) AS first_recording",
-        f"{window_no} - pmod({window_no}, {BLOCK_WINDOWS}) AS first_window",
-        f"(recording_id - first_recording) * {BLOCK_WINDOWS} + ({window_no} - first_window) AS place",
-        f"pmod(sample_no, {WINDOW_SIZE}) AS slot",
-        f"coalesce(if(slot = 0, unix_micros(sampled_at), NULL), {_NO_TIME}L) AS time",
+    recording, window = F.pmod("recording_id", BLOCK_RECORDINGS), F.pmod(window_no, BLOCK_WINDOWS)
+    slot = F.pmod("sample_no", WINDOW_SIZE)
+    slotted = samples.where(is_finite("acc_x")).select(
+        (F.col("recording_id") - recording).alias("first_recording"),
+        (window_no - window).alias("first_window"),
+        (recording * BLOCK_WINDOWS + window).alias("place"),
+        slot.alias("slot"),
+        F.coalesce(F.when(slot == 0, F.unix_micros("sampled_at")), F.lit(_NO_TIME)).alias("time"),
         "acc_x",
     )
     return (
@@ -114,7 +116,7 @@ def completed_windows(samples: DataFrame) -> DataFrame:
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        .withColumn("recorded_at", F.expr(f"timestamp_micros(nullif(time, {_NO_TIME}L))"))
+        .withColumn("recorded_at", F.timestamp_micros(F.nullif("time", F.lit(_NO_TIME))))
         .drop("time")
     )
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from motionsift.operators.decode import decode_narrow, decode_wide
 from motionsift.operators.features import OnInvalid, RowCount, scorable, skip_counts
@@ -13,13 +14,25 @@ from motionsift.schema import WideSchema
 from motionsift.streaming.sinks import AppendTable
 
 # How far a phone's clock may be from the broker's and still be believed.
-CLOCK_TOLERANCE = "INTERVAL 10 MINUTES"
-NOT_FROM_THE_FUTURE = f"subject_id IS NOT NULL AND tstamp <= arrived_at + {CLOCK_TOLERANCE}"
-TIMELY = f"{NOT_FROM_THE_FUTURE} AND tstamp >= arrived_at - {CLOCK_TOLERANCE}"
+CLOCK_TOLERANCE_SECONDS = 600
 
 
-def scored_narrow(messages: DataFrame, forest: Forest, condition: str = "true") -> DataFrame:
-    """The scorable narrow messages that meet a SQL ``condition``, with the forest's scores."""
+def delay_seconds() -> Column:
+    """How long after the time on the phone's clock a message arrived; null without that time."""
+    return (F.unix_micros("arrived_at") - F.unix_micros("tstamp")) / 1e6
+
+
+def is_not_from_the_future() -> Column:
+    """Whether a message has a wearer and a believable time, however late it is."""
+    return F.isnotnull("subject_id") & (delay_seconds() >= -CLOCK_TOLERANCE_SECONDS)
+
+
+def is_timely() -> Column:
+    return is_not_from_the_future() & (delay_seconds() <= CLOCK_TOLERANCE_SECONDS)
+
+
+def scored_narrow(messages: DataFrame, forest: Forest, condition: Column | str = "true") -> DataFrame:
+    """The scorable narrow messages that meet a ``condition``, with the forest's scores."""
     return forest.score(scorable(decode_narrow(messages)).where(condition).drop("payload", "is_object"))
 
 

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from motionsift.functions.expressions import sums
 from motionsift.functions.sql import quoted
+from motionsift.operators.columns import with_constant
 from motionsift.sources import storage
 from motionsift.sources.versions import Versions
 
@@ -218,10 +220,10 @@ class UpsertTable(KeyedTable):
     output_mode = "update"
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        super().write(batch.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
+        super().write(with_constant(batch, "batch_no", batch_no, "bigint"), batch_no)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
-        latest = changes.groupBy(*self.keys).agg(F.expr("max(batch_no) AS batch_no"))
+        latest = changes.groupBy(*self.keys).agg(F.max("batch_no").alias("batch_no"))
         return changes.join(latest, [*self.keys, "batch_no"], "left_semi").select(changes.columns)
 
     def read(self) -> DataFrame:
@@ -239,5 +241,4 @@ class TallyTable(KeyedTable):
         super().write(self._merge(batch), batch_no)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
-        amounts = [quoted(name) for name in changes.columns if name not in self.keys]
-        return changes.groupBy(*self.keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
+        return changes.groupBy(*self.keys).agg(*sums(name for name in changes.columns if name not in self.keys))

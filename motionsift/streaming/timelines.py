@@ -12,15 +12,17 @@ over a cell.
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionsift.functions.sql import floor_div, one_of
+from motionsift.functions.expressions import floor_div, one_of, pick_if, sums
+from motionsift.operators.columns import with_constant
 from motionsift.operators.forests import Forest
 from motionsift.schema import MOVING_LABELS, WideSchema
 from motionsift.sources import storage
-from motionsift.streaming.scoring import TIMELY, scored_narrow, scored_wide
+from motionsift.streaming.scoring import is_timely, scored_narrow, scored_wide
 from motionsift.streaming.sinks import UpsertTable
 
 SECOND = 1_000_000
@@ -54,25 +56,25 @@ class Timeline(UpsertTable):
             events = self._in_cells(fresh)
             if batch_no > 0:
                 events = events.unionByName(self._earlier_events(fresh, batch_no))
-            dated = fresh.selectExpr("*", f"{batch_no}L AS batch_no", f"{floor_div('instant', DAY)} AS day")
+            dated = with_constant(fresh, "batch_no", batch_no, "bigint").withColumn("day", floor_div("instant", DAY))
             storage.partitioned_writer(dated, "day").mode("append").parquet(self._events_path)
             super().write(self.compute(events), batch_no)
 
     def _in_cells(self, events: DataFrame) -> DataFrame:
-        first = floor_div(f"instant - {self.look_ahead}", CELL)
-        last = floor_div(f"instant + {self.look_back}", CELL)
-        placed = events.selectExpr("*", f"explode(sequence({first}, {last})) AS cell")
-        return placed.selectExpr("*", f"cell = {floor_div('instant', CELL)} AS is_own")
+        """Each event in its own cell, and lent to those whose results it can reach."""
+        instant = F.col("instant")
+        reached = F.sequence(floor_div(instant - self.look_ahead, CELL), floor_div(instant + self.look_back, CELL))
+        placed = events.withColumn("cell", F.explode(reached))
+        return placed.withColumn("is_own", F.col("cell") == floor_div(instant, CELL))
 
     def _earlier_events(self, fresh: DataFrame, batch_no: int) -> DataFrame:
         """What earlier batches put into the cells that this one touches, read from those times only."""
         touched = self._in_cells(fresh).select(*_CELL_KEY).distinct()
-        start, end = f"cell * {CELL} - {self.look_back}", f"(cell + 1) * {CELL} + {self.look_ahead}"
+        start, end = F.col("cell") * CELL - self.look_back, (F.col("cell") + 1) * CELL + self.look_ahead
         days = (
-            touched.selectExpr(f"{start} AS start", f"{end} AS end")
-            .selectExpr("*", f"explode(sequence({floor_div('start', DAY)}, {floor_div('end', DAY)})) AS day")
+            touched.withColumn("day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end, DAY))))
             .groupBy("day")
-            .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
+            .agg(F.min(start).alias("start"), F.max(end).alias("end"))
             .collect()
         )
         folders = [f"{self._events_path}/day={row.day}" for row in days]
@@ -80,27 +82,27 @@ class Timeline(UpsertTable):
         if not folders:
             return self._in_cells(fresh.limit(0))
         stored = (
-            self.spark.read.schema(fresh.selectExpr("*", "0L AS batch_no").schema)
+            self.spark.read.schema(f"{fresh.schema.toDDL()}, batch_no bigint")
             .parquet(*folders)
-            .where(f"instant BETWEEN {min(row.start for row in days)} AND {max(row.end for row in days)}")
-            .where(f"batch_no < {batch_no}")
+            .where(F.col("instant").between(min(row.start for row in days), max(row.end for row in days)))
+            .where(F.col("batch_no") < batch_no)
             .drop("batch_no")
         )
         # A batch that was run again after a crash may have stored its events twice.
         return self._in_cells(stored).join(touched, _CELL_KEY, "left_semi").distinct()
 
-    def _with_sums_nearby(self, wanted: DataFrame, events: DataFrame, **amounts: str) -> DataFrame:
-        """Append to the ``wanted`` events the sum of each SQL amount over their neighbourhood.
+    def _with_sums_nearby(self, wanted: DataFrame, events: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """Append to the ``wanted`` events the sum of each amount over their neighbourhood.
 
         The difference of two running sums takes one pass, where a sliding frame would add up the
         whole neighbourhood again for every row.
         """
-        frame = "PARTITION BY subject_id, cell ORDER BY instant RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        to_end, to_start = f"({frame} {self.look_ahead} FOLLOWING)", f"({frame} {self.look_back + 1} PRECEDING)"
-        nearby = [f"sum({name}) OVER {to_end} - coalesce(sum({name}) OVER {to_start}, 0) AS {name}" for name in amounts]
-        key = [*_CELL_KEY, "instant"]
-        instants = events.groupBy(*key).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in amounts.items()))
-        return wanted.join(instants.selectExpr(*key, *nearby), key)
+        key, in_cell = [*_CELL_KEY, "instant"], Window.partitionBy(*_CELL_KEY).orderBy("instant")
+        to_end = in_cell.rangeBetween(Window.unboundedPreceding, self.look_ahead)
+        to_start = in_cell.rangeBetween(Window.unboundedPreceding, -self.look_back - 1)
+        nearby = {name: F.sum(name).over(to_end) - F.zeroifnull(F.sum(name).over(to_start)) for name in amounts}
+        instants = events.withColumns(dict(amounts)).groupBy(*key).agg(*sums(amounts))
+        return wanted.join(instants.withColumns(nearby), key)
 
 
 class _PredictionTimeline(Timeline):
@@ -112,13 +114,13 @@ class _PredictionTimeline(Timeline):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         # Votes add up exactly where probabilities would not, so a mean of just 0.5 stays 0.5.
-        return scored_narrow(messages, self.forest, TIMELY).selectExpr(
+        return scored_narrow(messages, self.forest, is_timely()).select(
             "message_id",
             "subject_id",
-            "unix_micros(tstamp) AS instant",
+            F.unix_micros("tstamp").alias("instant"),
             "prediction",
-            "raw_score[1] AS votes",
-            f"{self.forest.n_trees} AS n_trees",
+            F.get("raw_score", 1).alias("votes"),
+            F.lit(self.forest.n_trees).alias("n_trees"),
         )
 
 
@@ -128,10 +130,8 @@ class SmoothedPredictions(_PredictionTimeline):
     look_back = 10 * SECOND
 
     def compute(self, events: DataFrame) -> DataFrame:
-        summed = self._with_sums_nearby(
-            events.where("is_own"), events, n_context="1", context_votes="votes", context_trees="n_trees"
-        )
-        return summed.selectExpr(
+        amounts = {"n_context": F.lit(1), "context_votes": F.col("votes"), "context_trees": F.col("n_trees")}
+        return self._with_sums_nearby(events.where("is_own"), events, amounts).selectExpr(
             "message_id",
             *_CELL_KEY,
             "timestamp_micros(instant) AS tstamp",
@@ -155,10 +155,10 @@ class ActivityBouts(_PredictionTimeline):
     max_gap = 30 * SECOND
 
     def compute(self, events: DataFrame) -> DataFrame:
-        messages = events.selectExpr(
+        messages = events.withColumn("id_range", floor_div("message_id", _IDS_PER_STEP)).selectExpr(
             *_CELL_KEY,
             "instant",
-            f"{floor_div('message_id', _IDS_PER_STEP)} AS id_range",
+            "id_range",
             "prediction",
             "message_id AS first_message_id",
             "instant AS started",
@@ -187,26 +187,29 @@ class ActivityBouts(_PredictionTimeline):
 
         A piece that was neither first nor last is a whole bout, and passes through in a group of its own.
         """
-        group = f"PARTITION BY {', '.join(stretch)}, whole_bout"
-        in_order = f"{group} ORDER BY started, first_message_id"
-        continues = f"""is_first AND prediction = lag(prediction) OVER ({in_order})
-                        AND started - lag(ended) OVER ({in_order}) <= {self.max_gap}"""
+        group = Window.partitionBy(*stretch, "whole_bout")
+        in_order = group.orderBy("started", "first_message_id")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        continues = (
+            F.col("is_first")
+            & (F.col("prediction") == F.lag("prediction").over(in_order))
+            & (F.col("started") - F.lag("ended").over(in_order) <= self.max_gap)
+        )
+        starts_run, run_no, is_open = F.col("starts_run"), F.col("run_no"), F.isnull("whole_bout")
         return (
-            pieces.selectExpr("*", "if(is_first OR is_last, NULL, first_message_id) AS whole_bout")
-            .selectExpr("*", f"NOT coalesce({continues}, false) AS starts_run")
-            .selectExpr("*", f"sum(int(starts_run)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run_no")
+            pieces.withColumn("whole_bout", F.when(~F.col("is_first") & ~F.col("is_last"), F.col("first_message_id")))
+            .withColumn("starts_run", ~F.coalesce(continues, F.lit(False)))
+            .withColumn("run_no", F.sum(starts_run.cast("int")).over(so_far))
             .groupBy(*stretch, "whole_bout", "run_no", "prediction")
             .agg(
-                F.expr("max(if(starts_run, first_message_id, NULL)) AS first_message_id"),
-                F.expr("min(started) AS started"),
-                F.expr("max(ended) AS ended"),
-                *(F.expr(f"sum({name}) AS {name}") for name in ("n_messages", "votes", "n_trees")),
-            )
-            .selectExpr(
-                "* EXCEPT (whole_bout, run_no)",
-                "whole_bout IS NULL AND run_no = 1 AS is_first",
-                f"whole_bout IS NULL AND run_no = max(run_no) OVER ({group}) AS is_last",
+                pick_if(starts_run, "first_message_id").alias("first_message_id"),
+                F.min("started").alias("started"),
+                F.max("ended").alias("ended"),
+                *sums(["n_messages", "votes", "n_trees"]),
             )
+            .withColumn("is_first", is_open & (run_no == 1))
+            .withColumn("is_last", is_open & (run_no == F.max(run_no).over(group)))
+            .drop("whole_bout", "run_no")
         )
 
 
@@ -229,27 +232,26 @@ class ClassifierAgreement(Timeline):
 
     def prepare(self, narrow: DataFrame, wide: DataFrame) -> DataFrame:
         def events(scored: DataFrame, is_wide: bool) -> DataFrame:
-            return scored.where("subject_id IS NOT NULL").selectExpr(
-                "message_id", "subject_id", "unix_micros(arrived_at) AS instant", "prediction", f"{is_wide} AS is_wide"
+            return (
+                scored.where("subject_id IS NOT NULL")
+                .select("message_id", "subject_id", F.unix_micros("arrived_at").alias("instant"), "prediction")
+                .withColumn("is_wide", F.lit(is_wide))
             )
 
         narrow_events = events(scored_narrow(narrow, self.narrow_forest), False)
         return narrow_events.unionByName(events(scored_wide(wide, self.wide_schema, self.wide_forest), True))
 
     def compute(self, events: DataFrame) -> DataFrame:
-        counted = self._with_sums_nearby(
-            events.where("is_own AND is_wide"),
-            events,
-            n_partners="int(NOT is_wide)",
-            n_moving="int(NOT is_wide AND prediction = 1)",
-        )
-        return counted.selectExpr(
+        is_narrow, is_moving, n_partners = ~F.col("is_wide"), F.col("prediction") == 1, F.col("n_partners")
+        amounts = {"n_partners": is_narrow.cast("int"), "n_moving": (is_narrow & is_moving).cast("int")}
+        agree = one_of("prediction", MOVING_LABELS) == (2 * F.col("n_moving") > n_partners)
+        return self._with_sums_nearby(events.where("is_own AND is_wide"), events, amounts).select(
             "message_id",
             *_CELL_KEY,
-            "prediction AS wide_prediction",
-            "n_partners",
+            F.col("prediction").alias("wide_prediction"),
+            n_partners,
             "n_moving",
-            f"if(n_partners = 0, NULL, {one_of('prediction', MOVING_LABELS)} = (2 * n_moving > n_partners)) AS agree",
+            F.when(n_partners > 0, agree).alias("agree"),
         )
 
     def read(self) -> DataFrame:

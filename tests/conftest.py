@@ -20,7 +20,8 @@ def spark():
         # No result may depend on the session's zone. This one changes its offset within the data's two weeks.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for each task, as a cluster would give.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

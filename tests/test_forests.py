@@ -12,7 +12,7 @@ from motionsift.plans import scoring
 from motionsift.plans.inputs import deployed_forest, narrow_readings
 from motionsift.schema import NARROW_FEATURES, NARROW_LABELS
 from motionsift.sources.tables import TABLES, read_table
-from motionsift.streaming.scoring import TIMELY, scored_narrow
+from motionsift.streaming.scoring import is_timely, scored_narrow
 from tests import brute_force
 from tests.support import assert_same, frame, matrix_of, physical_plan, rows_of, stored, usable_rows
 
@@ -54,8 +54,8 @@ def test_unfit_exports_are_refused(spark, monkeypatch):
 
 
 def test_decoding_and_scoring_parse_once_and_never_shuffle(spark, tiny_dir):
-    scored = scored_narrow(read_table(spark, tiny_dir, "accel_messages"), deployed_forest(spark, tiny_dir), TIMELY)
-    steps = physical_plan(scored).splitlines()
+    messages, forest = read_table(spark, tiny_dir, "accel_messages"), deployed_forest(spark, tiny_dir)
+    steps = physical_plan(scored_narrow(messages, forest, is_timely())).splitlines()
     assert sum("from_json" in step for step in steps) == 1
     assert sum("ArrowEvalPython" in step for step in steps) == 1
     assert not any("Exchange" in step for step in steps)

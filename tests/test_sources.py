@@ -4,13 +4,15 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JError
 
-from motionsift.functions.sql import floor_div
+from motionsift.functions.expressions import ceil_div, floor_div
 from motionsift.schema import MESSAGE, NARROW_TABLE, WideSchema
+from motionsift.sources import topics
 from motionsift.sources.csv_files import read_csv, write_csv
 from motionsift.sources.storage import work_folder
 from motionsift.sources.tables import read_table, read_wide_schema
 from motionsift.sources.topics import broker_options, from_broker_records, open_topic
 from motionsift.sources.versions import Versions
+from motionsift.streaming.sinks import FileSink
 from tests.support import assert_same, frame, rows_of, stored
 
 
@@ -50,16 +52,28 @@ def test_broker_records_become_messages(spark):
 
 
 def test_a_subscription_starts_at_the_latest_offsets(spark):
-    assert broker_options("broker:9092", "narrow", 500) == {
+    assert broker_options("kafka://broker:9092/narrow", n_cores=8, batch_size=500) == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "narrow",
         "startingOffsets": "latest",
+        "minPartitions": "8",
         "maxOffsetsPerTrigger": "500",
     }
+    replay = broker_options("kafka://a:1,b:2/wide?startingOffsets=earliest&kafka.security.protocol=SSL", n_cores=8)
+    assert (replay["kafka.bootstrap.servers"], replay["subscribe"]) == ("a:1,b:2", "wide")
+    assert (replay["startingOffsets"], replay["kafka.security.protocol"]) == ("earliest", "SSL")
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic(spark, "kafka://broker:9092")
 
 
+def test_a_backlog_is_taken_whole_in_bounded_batches(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    read_table(spark, tiny_dir, "accel_messages").repartition(3).write.parquet(f"{tmp_path}/topic")
+    job = FileSink(spark, f"{tmp_path}/copy").start(open_topic(spark, f"{tmp_path}/topic"))
+    assert_same(job.result(), stored(tiny_dir, "accel_messages"))
+    assert job.query.lastProgress.batchId == 2
+
+
 def test_versions_are_ordered_by_number_and_need_their_marker(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     assert versions.latest() is None
@@ -79,7 +93,7 @@ def test_a_cluster_must_name_a_shared_folder():
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
 
 
-def test_floor_division_is_exact_for_all_integers(spark):
+def test_division_is_exact_for_all_integers(spark):
     values = [0, 11, 12, -1, -12, -13, 2**63 - 1, -(2**63)]
-    quotients = frame(spark, "n bigint", [(n,) for n in values]).selectExpr(floor_div("n", 12))
-    assert quotients.collect() == [(n // 12,) for n in values]
+    quotients = frame(spark, "n bigint", [(n,) for n in values]).select(floor_div("n", 12), ceil_div("n", 12))
+    assert quotients.collect() == [(n // 12, -(-n // 12)) for n in values]
