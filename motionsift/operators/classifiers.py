@@ -152,7 +152,6 @@ class TrainingSet:
             impurity="gini",
             bootstrap=True,
             featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
             seed=settings.seed,
         )
         # The copy leaves out the training summary, which holds the session and may not serialize.
