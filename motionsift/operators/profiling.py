@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import constant_array, finite_or_null, is_finite, pick_if
@@ -32,6 +32,11 @@ def for_every_field(figures: DataFrame, names: Sequence[str]) -> DataFrame:
     return fields.join(figures, "field_no", "left")
 
 
+def _zero_if_constant(spread: Column, value: str) -> Column:
+    """Merging the moments of several tasks leaves rounding noise even where all values are equal."""
+    return spread * (F.min(value) < F.max(value)).cast("int")
+
+
 def profile(readings: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's gaps, and the range and spread of its finite values."""
     figures = (
@@ -45,7 +50,7 @@ def profile(readings: DataFrame, names: Sequence[str]) -> DataFrame:
             F.min("finite").alias("min_value"),
             F.max("finite").alias("max_value"),
             F.avg("finite").alias("mean_value"),
-            F.stddev_samp("finite").alias("std"),
+            _zero_if_constant(F.stddev_samp("finite"), "finite").alias("std"),
         )
     )
     return for_every_field(figures, names).fillna(0, ["n_null", "n_not_finite", "n_finite"])
@@ -75,7 +80,11 @@ def class_separation(readings: DataFrame, names: Sequence[str], labels: Sequence
     figures = (
         _values(readings, "activity")
         .groupBy("field_no", "activity")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("value").alias("mean"),
+            _zero_if_constant(F.var_pop("value"), "value").alias("variance"),
+        )
         .withColumn("grand_mean", F.sum(n * mean).over(field) / F.sum(n).over(field))
         .groupBy("field_no")
         .agg(means.alias("class_means"), F.try_divide(between, within).alias("f_statistic"))

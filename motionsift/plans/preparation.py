@@ -26,11 +26,14 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_apart(sides, work_folder(spark, "split"), "side").select("window_id", "activity", "side")
 
 
-def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feature vector for each window that a model can take; the others are counted in the log."""
+def assemble_feature_vectors(spark: SparkSession, data_dir: str, on_invalid: features.OnInvalid = "skip") -> DataFrame:
+    """One feature vector for each window that a model can take; the others are counted in the log.
+
+    With ``on_invalid="error"``, the first such window fails the job instead.
+    """
     readings = narrow_readings(spark, data_dir)
     features.count_skipped(readings, "accel_windows")
-    return features.scorable(readings).select("window_id", "features", "activity")
+    return features.scorable(readings, on_invalid).select("window_id", "features", "activity")
 
 
 def select_features_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,8 @@ def subject_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What nightly retraining would have predicted: each day scored by a forest of the days before."""
     scored = model_selection.backtest_daily_retraining(usable_narrow(spark, data_dir), NARROW_FEATURES, "window_id")
-    return scored.withColumn("probability_1", F.expr("probability[1]"))
+    moving = F.get("probability", 1)
+    return scored.withColumns({"probability_1": moving, "prediction": (moving > 0.5).cast("int")})
 
 
 def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -28,8 +29,8 @@ class Versions:
 
     def find(self, number: int) -> str | None:
         """The folder of one version, if it is whole. The cost does not grow with the number of others."""
-        markers = storage.matching(self.spark, f"{self.path}/{number:010d}/*/{_MARKER}")
-        return markers[0].removesuffix(f"/{_MARKER}") if markers else None
+        markers = storage.matching(self.spark, f"{self._folder(number, '*')}/{_MARKER}")
+        return self._folder(number, PurePosixPath(markers[0]).parent.name) if markers else None
 
     def committed(self, after: int = -1) -> dict[int, str]:
         """The folder of each whole version, by rising number."""
@@ -48,8 +49,10 @@ class Versions:
         """A new folder to fill. Unless that fails, it is committed under ``number`` or the next free one."""
         if number is None:
             number = (self.latest_number() or 0) + 1
-        folder = f"{self.path}/{number:010d}/{uuid.uuid4().hex[:12]}"
+        folder = self._folder(number, uuid.uuid4().hex[:12])
         yield folder
+        if self.find(number):
+            raise FileExistsError(f"another writer has meanwhile committed version {number} of {self.path}")
         storage.touch(self.spark, f"{folder}/{_MARKER}")
 
     def publish(self, write: Callable[[str], object], number: int | None = None) -> str:
@@ -58,5 +61,8 @@ class Versions:
             write(folder)
         return folder
 
+    def _folder(self, number: int, attempt: str) -> str:
+        return f"{self.path}/{number:010d}/{attempt}"
+
     def _attempted(self) -> list[int]:
         return [int(name) for name in storage.names_in(self.spark, self.path) if name.isdecimal()]

@@ -49,11 +49,10 @@ class ModelRegistry:
 
     def releases(self) -> list[Release]:
         """All that is published by now, in the order in which it becomes valid. None at all is an error."""
-        for number, folder in self._versions.committed().items():
-            if number not in self._loaded:
-                nodes = self.spark.read.parquet(folder)
-                name, valid_from = nodes.select("model_name", "valid_from").first()
-                self._loaded[number] = Release(valid_from, number, Forest.from_nodes(nodes, name))
+        for number, folder in self._versions.committed(after=max(self._loaded, default=-1)).items():
+            nodes = self.spark.read.parquet(folder)
+            name, valid_from = nodes.select("model_name", "valid_from").first()
+            self._loaded[number] = Release(valid_from, number, Forest.from_nodes(nodes, name))
         if not self._loaded:
             raise FileNotFoundError(f"no model is published at {self._versions.path}")
         return sorted(self._loaded.values())

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from motionsift.operators import geometry
-from motionsift.operators.profiling import bin_edges, class_separation
+from motionsift.operators.profiling import bin_edges, class_separation, profile
 from motionsift.operators.shift import distribution_shift
 from motionsift.plans import profiling
 from motionsift.schema import WIDE_FEATURES
@@ -121,6 +121,15 @@ def test_undefined_figures_are_null(spark):
     assert sorted(shift.collect()) == [(1, "a", 5, 0, None), (2, "b", 5, 0, None)]
 
 
+def test_constants_have_no_spread_however_many_tasks_see_them(spark):
+    table = spark.range(1009, numPartitions=7).selectExpr(
+        "int(id % 3 + 1) AS activity", "transform(sequence(1, 40), n -> n / 41 * if(n <= 20, 1, activity)) AS features"
+    )
+    names = [f"f{n}" for n in range(40)]
+    assert {row.f_statistic for row in class_separation(table, names, (1, 2, 3)).collect()} == {None}
+    assert {row.std for row in profile(table, names).where("field_no <= 20").collect()} == {0}
+
+
 def test_the_widest_gap_is_found_inside_cells_and_beyond_the_grid(spark):
     def table(n, offset):
         normal = rng.normal(offset, size=n)

@@ -97,3 +97,10 @@ def test_division_is_exact_for_all_integers(spark):
     values = [0, 11, 12, -1, -12, -13, 2**63 - 1, -(2**63)]
     quotients = frame(spark, "n bigint", [(n,) for n in values]).select(floor_div("n", 12), ceil_div("n", 12))
     assert quotients.collect() == [(n // 12, -(-n // 12)) for n in values]
+
+
+def test_of_two_writers_of_one_version_the_later_fails(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    with pytest.raises(FileExistsError, match="another writer"), versions.attempt():
+        winner = versions.publish(lambda folder: None)
+    assert versions.committed() == {1: winner}
