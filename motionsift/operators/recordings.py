@@ -17,7 +17,7 @@ def recording_health(samples: DataFrame) -> DataFrame:
     """Each recording's faults, to find the phones whose recordings yield few frames or false ones.
 
     ``n_samples`` counts the distinct samples and ``n_copies`` the rows that repeat one. ``n_missing``
-    samples were lost between the first and the last, in ``n_gaps`` stretches. A sample is
+    numbers between the first and the last are absent, in ``n_gaps`` stretches. A sample is
     *unreadable* if a reading is not finite, a *spike* if a finite acceleration reaches full scale,
     and *stuck* if all three axes of a sensor repeat the finite values of the sample just before.
     """

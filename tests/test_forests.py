@@ -53,6 +53,14 @@ def test_unfit_exports_are_refused(spark, monkeypatch):
         load(spark, NODES)
 
 
+def test_a_forest_too_large_to_send_whole_gives_the_same_scores(spark, rough_dir, monkeypatch):
+    whole = rows_of(scoring.deployed_model_batch_score(spark, rough_dir))
+    monkeypatch.setattr(forests, "MAX_NODES", 500)
+    with pytest.raises(forests.ForestTooLarge):
+        deployed_forest(spark, rough_dir)
+    assert_same(scoring.deployed_model_batch_score(spark, rough_dir), whole)
+
+
 def test_decoding_and_scoring_parse_once_and_never_shuffle(spark, tiny_dir):
     messages, forest = read_table(spark, tiny_dir, "accel_messages"), deployed_forest(spark, tiny_dir)
     steps = physical_plan(scored_narrow(messages, forest, is_timely())).splitlines()
