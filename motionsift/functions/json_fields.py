@@ -6,6 +6,9 @@ type is null without spoiling its neighbours, and of a repeated key the last val
 ``from_json`` does nearly all of this in one parse. It marks the rare payload in which a field is
 mistyped, and only such a payload is parsed again, more carefully. The expressions are SQL text
 because they name each of up to 564 fields.
+
+Spark's parser has limits of its own. A payload that nests a thousand levels deep, or has a number
+of a thousand digits or a key of 50,000 characters, counts as no object.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ from motionsift.functions.sql import ddl, quoted, text
 
 _ANY_OBJECT = "map<string, string>"
 _JSON_NUMBER = "BIGINT|DECIMAL|DOUBLE"
+
+# Fields are read where ``typed_fields`` has bound two names: ``parsed`` is the result of the first
+# parse, whose ``unread`` is set if anything did not fit, and ``record`` is the object in it, or null.
 _WELL_TYPED = "parsed.unread IS NULL OR record IS NULL"
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
@@ -67,15 +73,23 @@ def _cast_if(variant: str, json_types: str, kind: str) -> str:
     return f"if(schema_of_variant({variant}) RLIKE '^({json_types})', try_cast({variant} AS {kind}), NULL)"
 
 
-def _timestamp(variant: str) -> str:
-    """ISO 8601 text, in UTC unless it names an offset, or whole epoch seconds."""
-    with_seconds = "if(substr(iso, 17, 1) = ':', iso, overlay(iso PLACING ':00' FROM 17 FOR 0))"
-    from_epoch = f"timestamp_seconds(if(epoch BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}, epoch, NULL))"
-    instant = rf"""CASE
-        WHEN iso RLIKE r'^{_LOCAL_TIME}{_ZONE}\z' THEN try_cast({with_seconds} AS timestamp)
-        WHEN iso RLIKE r'^{_LOCAL_TIME}\z' THEN try_cast(concat({with_seconds}, 'Z') AS timestamp)
-        ELSE {_let("epoch", _cast_if(variant, "BIGINT", "bigint"), from_epoch)} END"""
-    return _let("iso", f"string({variant})", instant)
+def _whole_number(payload: str, name: str, kind: str) -> str:
+    """One field parsed again; null unless it is a JSON integer without quotes or fraction."""
+    return _let("item", f"{_as_variants(payload, [name])}[0]", _cast_if("item", "BIGINT", kind))
+
+
+def _timestamp(payload: str, name: str) -> str:
+    """ISO 8601 text, in UTC unless it names an offset, or whole epoch seconds.
+
+    The field has been read as text, so only a second look tells whether digits stood in quotes.
+    """
+    field = f"record.{quoted(name)}"
+    with_seconds = f"if(substr({field}, 17, 1) = ':', {field}, overlay({field} PLACING ':00' FROM 17 FOR 0))"
+    return rf"""CASE
+        WHEN {field} RLIKE r'^{_LOCAL_TIME}{_ZONE}\z' THEN try_cast({with_seconds} AS timestamp)
+        WHEN {field} RLIKE r'^{_LOCAL_TIME}\z' THEN try_cast(concat({with_seconds}, 'Z') AS timestamp)
+        WHEN try_cast({field} AS bigint) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
+            THEN timestamp_seconds({_whole_number(payload, name, "bigint")}) END"""
 
 
 def _numbers(payload: str, names: Sequence[str]) -> str:
@@ -91,10 +105,9 @@ def _other_field(payload: str, name: str, kind: str) -> str:
     if kind == "string":
         return field
     if kind == "timestamp":
-        return _timestamp(field)
+        return _timestamp(payload, name)
     if kind in ("int", "bigint"):
-        judged = _let("item", f"{_as_variants(payload, [name])}[0]", _cast_if("item", "BIGINT", kind))
-        return f"if({_WELL_TYPED}, {field}, {judged})"
+        return f"if({_WELL_TYPED}, {field}, {_whole_number(payload, name, kind)})"
     raise ValueError(f"JSON fields cannot be read as {kind}")
 
 
@@ -107,7 +120,7 @@ def typed_fields(payload: str, types: Mapping[str, str]) -> Column:
     numbers = _numbers(payload, [name for name, kind in types.items() if kind == "double"])
     others = [f"{text(name)}, {_other_field(payload, name, kind)}" for name, kind in types.items() if kind != "double"]
     fields = ", ".join(["'is_object', record IS NOT NULL", f"'numbers', {numbers}", *others])
-    read_as = {name: "variant" if kind == "timestamp" else kind for name, kind in types.items()}
+    read_as = {name: "string" if kind == "timestamp" else kind for name, kind in types.items()}
     parsed = _parse(payload, f"struct<{ddl(read_as)}>")
     # While passing over a mistyped value, the typed parse can also pass over a syntax error in it.
     is_sound = f"parsed.unread IS NULL OR {_parse(payload, _ANY_OBJECT)}.unread IS NULL"

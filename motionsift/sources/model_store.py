@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motionsift.functions.sql import quoted, text
+from motionsift.functions.expressions import constant_array
+from motionsift.functions.sql import quoted
 from motionsift.operators.classifiers import Classifier
 from motionsift.sources import storage
 from motionsift.sources.versions import Versions
@@ -51,21 +53,27 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
 def export_nodes(spark: SparkSession, path: str, name: str, feature_names: Sequence[str]) -> DataFrame:
     """A saved forest as rows of a table like ``forest_nodes``, to be deployed or explained as ``name``.
 
-    ``feature_no`` counts through ``feature_names``, whatever the model's own order of inputs.
+    ``feature_no`` counts through ``feature_names``, whatever the model's own order of inputs. A tree
+    whose bootstrap sample was empty has no vote in MLlib either, and is left out.
     """
-    numbers = ", ".join(f"{place + 1}L" for place in load_model(spark, path).places_in(feature_names))
+    numbers = constant_array((place + 1 for place in load_model(spark, path).places_in(feature_names)), "bigint")
     [trees] = storage.matching(spark, f"{_pipeline_folder(spark, path)}/stages/1_*/data")
-    nodes = spark.read.parquet(trees).select("treeID", "nodeData.*")
-    return nodes.selectExpr(
-        f"{text(name)} AS model_name",
+    nodes = (
+        spark.read.parquet(trees)
+        .select(F.lit(name).alias("model_name"), "treeID", "nodeData.*")
+        .withColumn("feature_no", F.zeroifnull(F.get(numbers, F.col("split.featureIndex"))))
+        .withColumn("weight", F.aggregate("impurityStats", F.lit(0.0), lambda total, rows: total + rows))
+    )
+    return nodes.where("weight > 0").selectExpr(
+        "model_name",
         "bigint(treeID) AS tree_no",
         "bigint(id) AS node_no",
-        f"coalesce(get(array({numbers}), split.featureIndex), 0) AS feature_no",
+        "feature_no",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS split_value",
         "bigint(leftChild) AS left_no",
         "bigint(rightChild) AS right_no",
         "rawCount AS train_rows",
-        "transform(impurityStats, n -> n / aggregate(impurityStats, 0D, (a, b) -> a + b)) AS class_shares",
+        "transform(impurityStats, n -> n / weight) AS class_shares",
     )
 
 

@@ -119,6 +119,7 @@ def test_timestamps_are_iso_text_or_epoch_seconds(spark, neighbour):
     expected |= {"1741521600": NOON, "0": datetime(1970, 1, 1, tzinfo=UTC)}
     expected |= {'"2025-03-09T12:00:00.123456789Z"': NOON.replace(microsecond=123456)}
     expected |= dict.fromkeys(["1741521600.0", "9223372036854775807", "null", "{}", "NaN"])
+    expected |= dict.fromkeys(['1741521600, "field": {"a": 1, "a": 2}', '1741521600, "field": "1741521600"', "1e9"])
     assert decoded_field(spark, list(expected), "timestamp", neighbour) == expected
 
 

@@ -58,6 +58,15 @@ def test_the_saved_model_is_the_measured_one_and_can_be_exported(spark, trained,
     assert_same(Forest.from_nodes(nodes, "fresh").score(backwards), expected)
 
 
+def test_trees_that_drew_no_row_are_not_exported(spark, tmp_path):
+    reading = spark.range(1).selectExpr("id", "1 AS activity", "array(0.5D) AS features")
+    model = TrainingSet.of(reading, ["x"], "id").fit_forest(ForestSettings(20, 2))
+    save_model(spark, model, f"{tmp_path}/model")
+    exported = Forest.from_nodes(export_nodes(spark, f"{tmp_path}/model", "lone", ["x"]), "lone")
+    assert exported.n_trees < 20
+    assert_same(exported.score(reading), rows_of(model.score(reading)))
+
+
 def test_training_refuses_an_existing_folder_before_reading(spark, trained):
     with pytest.raises(FileExistsError):
         train_binary(spark, "no/such/files", trained[1])
