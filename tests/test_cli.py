@@ -11,7 +11,10 @@ from motionsift.schema import NARROW_FEATURES, NARROW_TABLE
 from motionsift.sources.csv_files import read_csv, write_csv
 from motionsift.sources.model_store import load_model
 from motionsift.sources.tables import read_table
-from tests.support import assert_same, query, rows_of, usable_rows
+from motionsift.streaming.sinks import open_output
+from tests.support import assert_same, field_names, query, rows_of, usable_rows
+
+SMALL = ("--trees", "3", "--depth", "2")
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +43,7 @@ def test_the_life_of_a_model(spark, tiny_dir, history, tmp_path, capsys):
 
 def test_a_saved_model_scores_csv_and_parquet_alike(spark, rough_dir, history, tmp_path, caplog):
     model = f"{tmp_path}/model"
-    assert main(["train-binary", history, model, "--trees", "3", "--depth", "2"], spark) == 0
+    assert main(["train-binary", history, model, *SMALL], spark) == 0
     assert load_model(spark, model).model.getNumTrees == 3
     write_csv(read_table(spark, rough_dir, "accel_windows"), f"{tmp_path}/csv")
     assert main(["predict", model, f"{tmp_path}/csv", f"{tmp_path}/first"], spark) == 0
@@ -76,6 +79,33 @@ def test_a_table_kept_by_one_process_is_read_by_another(spark, tiny_dir, tmp_pat
     assert_same(spark.read.parquet(f"{tmp_path}/out"), query(tiny_dir, statement("stream_current_activity")))
 
 
+def test_from_recordings_to_models_and_activities(spark, tiny_dir, tmp_path, capsys):
+    samples, spans = f"{tiny_dir}/sensor_samples.parquet", f"{tiny_dir}/activity_spans.parquet"
+    assert main(["train-from-samples", samples, spans, f"{tmp_path}/model", *SMALL], spark) == 0
+    assert main(["classify-recordings", f"{tmp_path}/model", samples, f"{tmp_path}/frames"], spark) == 0
+    assert "mean_confidence|" in capsys.readouterr().out
+
+    assert main(["export-windows", samples, spans, f"{tmp_path}/csv"], spark) == 0
+    topic = [f"{tiny_dir}/accel_messages.parquet", "--once", "--output", f"{tmp_path}/live"]
+    assert main(["retrain", f"{tmp_path}/csv", *topic, "--refit-after", "1", *SMALL], spark) == 0
+    assert len(list(tmp_path.glob("live/trials/*/*/_COMMITTED"))) == 1
+
+
+def test_a_wide_model_with_labels_of_its_own_scores_the_wide_topic(spark, tiny_dir, tmp_path, capsys):
+    feature = field_names(tiny_dir)[25]
+    (tmp_path / "header").write_text(f'"{feature}"\n')
+    (tmp_path / "table").write_text(f'"{feature}",kind\n' + "-1,0\n1,9\n" * 20)
+    table, header, model = (f"{tmp_path}/{name}" for name in ("table", "header", "model"))
+    labels = ["--label", "kind", "--labels", "0", "9"]
+    assert main(["train-multiclass", table, table, header, model, *labels, *SMALL], spark) == 0
+    assert "Test accuracy: 1.0" in capsys.readouterr().out
+
+    topic = [f"{tiny_dir}/wide_fields.parquet", f"{tiny_dir}/wide_messages.parquet", "--once"]
+    assert main(["score-wide", model, *topic, "--output", f"{tmp_path}/live"], spark) == 0
+    predictions = {row.prediction for row in open_output(spark, f"{tmp_path}/live").read().collect()}
+    assert predictions and predictions <= {0, 9}
+
+
 def test_merge_into_a_new_table(spark, tiny_dir, tmp_path, capsys):
     merge = ["merge", f"{tiny_dir}/accel_uploads.parquet", f"{tmp_path}/table"]
     assert main(merge, spark) == 1
