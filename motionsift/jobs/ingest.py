@@ -15,7 +15,7 @@ from motionsift.operators.uploads import LINE_ORDER, latest_lines, parse_narrow_
 from motionsift.operators.wide_features import feature_ranges, scale_features, unscaled_wide_features
 from motionsift.schema import MOVING_LABELS, NARROW_TABLE, WideSchema
 from motionsift.sources.csv_files import write_csv
-from motionsift.sources.storage import cached, matching, materialize, write_apart, write_table
+from motionsift.sources.storage import matching, materialize, write_apart, write_table
 from motionsift.sources.versions import Versions
 
 
@@ -117,6 +117,9 @@ def export_wide_rows(samples: DataFrame, schema: WideSchema, folder: str, ranges
     Features are scaled to -1..1 by their own ranges, which are stored beside the rows. Pass the
     ``ranges`` of an earlier export to scale new recordings for a model that was trained on it.
     """
-    with cached(unscaled_wide_features(samples)) as unscaled:
-        ranges = write_table(feature_ranges(unscaled) if ranges is None else ranges, f"{folder}/ranges")
-        return write_table(unpack(scale_features(unscaled, ranges), "features", schema.features), f"{folder}/rows")
+    unscaled = materialize(unscaled_wide_features(samples), "unscaled")
+    ranges = write_table(feature_ranges(unscaled) if ranges is None else ranges, f"{folder}/ranges")
+    rows = unpack(scale_features(unscaled, ranges), "features", schema.features)
+    # Computed features hardly ever repeat, so building a dictionary for each column would be wasted.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
+    return samples.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
