@@ -10,7 +10,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -60,10 +60,17 @@ def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     return [name.partition("=")[2] for name in names_in(spark, table) if name.startswith(f"{column}=")]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file and return its full address; fail if it exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    write_bytes(spark, path, b"")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
