@@ -70,6 +70,12 @@ class Ragged:
         sizes = np.concatenate([part.sizes for part in parts])
         return cls.of_sizes(np.concatenate([part.values for part in parts]), sizes)
 
+    @classmethod
+    def interleave(cls, parts: Sequence[tuple[np.ndarray, Ragged]]) -> Ragged:
+        """Put rows back in order, given some row numbers with their rows, then some others, and so on."""
+        numbers, rows = zip(*parts)
+        return cls.stack(rows).take(np.argsort(np.concatenate(numbers), kind="stable"))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -92,6 +98,11 @@ class Ragged:
         sizes = self.offsets[rows + 1] - starts
         return Ragged.of_sizes(self.values[ranges(starts, sizes)], sizes)
 
+    def joined(self, recipes: Ragged) -> Ragged:
+        """For each row of ``recipes``, the rows that it lists, end to end."""
+        parts = self.take(recipes.values)
+        return Ragged(parts.values, parts.offsets[recipes.offsets])
+
     def where(self, keep: np.ndarray) -> Ragged:
         """The same rows, with only the values that ``keep`` marks."""
         kept = np.flatnonzero(keep)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.sources.storage import materialize
 
+ROW_KEY = "struct<doc_id: long, text_hash: long>"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_BATCH = 1 << 16
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
@@ -24,7 +30,7 @@ def by_position(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """Tells documents apart even where their ids are null or repeated. Only rows equal in id and text share it."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row_key")
+    return F.struct("doc_id", F.xxhash64(F.col("text").cast("string"))).cast(ROW_KEY).alias("row_key")
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -56,6 +62,20 @@ def most_frequent(counts: DataFrame, column: str, max_rows: int) -> DataFrame:
     return counts
 
 
-def unit_draw(seed: int, *columns: Column | str) -> Column:
-    """A number in 0..1 that looks random but depends only on the columns, so that a retried task repeats it."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
+def tallied(tables: Iterable[pa.Table], keys: list[str], max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Inside a task, sum the other columns by ``keys`` ahead of a shuffle, holding about ``max_rows`` rows at most."""
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        names = parts[0].column_names
+        groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
+        return groups.aggregate([(name, "sum") for name in names[len(keys) :]]).rename_columns(names)
+
+    held = []
+    for table in tables:
+        held.append(table)
+        if sum(map(len, held)) > max_rows:
+            held = [summed(held)]
+            if len(held[0]) > max_rows * 2 // 3:
+                yield from held.pop().to_batches(_ROWS_PER_BATCH)
+    if held:
+        yield from summed(held).to_batches(_ROWS_PER_BATCH)

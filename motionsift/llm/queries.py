@@ -5,15 +5,25 @@ Where SQL can state a result, a statement for DuckDB stands beside its query, an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionsift.llm.bpe import BpeCodec, compile_codec
+from motionsift.llm.decontamination import find_contamination
 from motionsift.llm.exact_dedup import exact_duplicates
 from motionsift.llm.jaccard import JaccardJoin
+from motionsift.llm.language_id import fit_language_model
+from motionsift.llm.lm_scoring import score_texts
+from motionsift.llm.quality import QualityModel, fit_quality_model
 from motionsift.llm.substring_dedup import remove_repeated_passages
+from motionsift.llm.surrogates import replace_personal_data
 from motionsift.llm.url_filter import Rule, judge_urls
 from motionsift.sources.tables import table_path
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TRIAL_KEY = b"a public key for trials; pass a secret one for real data"
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -26,6 +36,26 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _held_out(n_folds: int = 5, fold: int = 0) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds == fold).alias("held_out")
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """A classifier for ``docs`` that has not seen the held-out fifth of the folder's labels."""
+    return fit_quality_model(docs, read(spark, data_dir, "labels").where(~_held_out()))
+
+
+def codec_for(docs: DataFrame, tokenizer_dir: str | None = None) -> BpeCodec:
+    """A codec for ``TOKENIZER_FILE`` in the given folder, or in that which ``TOKENIZER_DIR`` names."""
+    return compile_codec(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being of good quality, and whether that is enough to keep it."""
+    docs = read(spark, data_dir, "documents")
+    return quality_model(spark, docs, data_dir).score(docs).select("doc_id", _held_out(), "score", "predicted")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page allowed or blocked, by ``URL_RULES`` or else by its host's reputation.
 
@@ -37,6 +67,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, labelled.select("url", (F.col("quality") == 1).alias("good")), URL_RULES)
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a byte model and a word baseline, both learned from six sevenths of them."""
+    held_out = _held_out(n_folds=7, fold=2)
+    scored = score_texts(read(spark, data_dir, "documents"), learn_from=~held_out)
+    return scored.select("doc_id", held_out, *scored.columns[2:])
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str, key: bytes = TRIAL_KEY) -> DataFrame:
+    """Every document with made-up values in place of its personal data and secrets."""
+    return replace_personal_data(read(spark, data_dir, "documents"), key)
+
+
 JACCARD_COMPONENTS_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
@@ -79,6 +121,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read(spark, data_dir, "documents"))
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a network that has not seen the held-out fifth of them."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~_held_out()))
+    return model.predict(docs).select("doc_id", _held_out(), "lang_pred", "score")
+
+
 REPEATED_PASSAGES_SQL = r"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w FROM documents
@@ -106,3 +155,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(read(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
+    docs = read(spark, data_dir, "documents")
+    encoded = codec_for(docs, tokenizer_dir).encode(docs, decoded=True)
+    ids = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
+    return encoded.select("doc_id", "n_tokens", ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items of which it holds three quarters or more."""
+    return find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

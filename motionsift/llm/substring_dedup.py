@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from motionsift.llm.arrays import Ragged, ranges
 from motionsift.llm.census import GROUP_SIZE, census
-from motionsift.llm.frames import id_and_text, row_key, store
+from motionsift.llm.frames import ROW_KEY, id_and_text, row_key, store
 from motionsift.llm.texts import pieces, windows, word_hashes, word_spans
 
-_INTERVALS = "row_key struct<doc_id: long, text_hash: long>, span_starts array<long>, span_ends array<long>"
+_INTERVALS = f"row_key {ROW_KEY}, span_starts array<long>, span_ends array<long>"
 _CLEANED = "doc_id long, text string, n_words long, n_removed long, span_starts array<long>, span_ends array<long>"
 
 
@@ -33,8 +33,7 @@ def _repeated_intervals(keyed: DataFrame, width: int, group_size: int) -> DataFr
 
     def intervals(notes: pa.Table, counts: Ragged, _) -> pa.Table:
         starts, ends = _merge_windows(counts.like(counts.values > 1), width)
-        key = notes["row_key"].cast(pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}))
-        found = pa.table({"row_key": key, "span_starts": starts.to_lists(), "span_ends": ends.to_lists()})
+        found = notes.append_column("span_starts", starts.to_lists()).append_column("span_ends", ends.to_lists())
         return found.filter(starts.sizes > 0)
 
     return census(keyed, fingerprint, intervals, _INTERVALS, group_size=group_size).distinct()
