@@ -4,11 +4,8 @@ A payload counts only if it is exactly one UTF-8 JSON object. Within it, a field
 type is null without spoiling its neighbours, and of a repeated key the last value counts.
 
 ``from_json`` does nearly all of this in one parse. It marks the rare payload in which a field is
-mistyped, and only such a payload is parsed again, more carefully. The expressions are SQL text
-because they name each of up to 564 fields.
-
-Spark's parser has limits of its own. A payload that nests a thousand levels deep, or has a number
-of a thousand digits or a key of 50,000 characters, counts as no object.
+mistyped or a limit of the parser is exceeded, and only such a payload is parsed again, more
+carefully. The expressions are SQL text because they name each of up to 564 fields.
 """
 
 from __future__ import annotations
@@ -19,12 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import is_finite
-from motionsift.functions.sql import ddl, quoted, text
+from motionsift.functions.json_limits import MARK, STRING, within_limits
+from motionsift.functions.sql import ddl, let, quoted, text
 
 _ANY_OBJECT = "map<string, string>"
 _JSON_NUMBER = "BIGINT|DECIMAL|DOUBLE"
 
-# Fields are read where ``typed_fields`` has bound two names: ``parsed`` is the result of the first
+# Fields are read where ``typed_fields`` has bound two names: ``parsed`` is the result of the typed
 # parse, whose ``unread`` is set if anything did not fit, and ``record`` is the object in it, or null.
 _WELL_TYPED = "parsed.unread IS NULL OR record IS NULL"
 
@@ -35,24 +33,33 @@ _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with ``value`` evaluated once and bound to ``name``, by a lambda over a one-entry array."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _as_text(payload: str) -> str:
+    """Null unless the payload is UTF-8 without a bare infinity, which the parser would tolerate along with NaN."""
+    source = f"try_validate_utf8(string({payload}))"
+    hinted = f"contains(string({payload}), 'INF') OR contains(string({payload}), 'Infinity')"
+    return f"if(({hinted}) AND contains(regexp_replace({source}, r'(?s){STRING}', ''), 'I'), NULL, {source})"
 
 
-def _parse(payload: str, object_type: str) -> str:
-    """Parse the payload as the first of two array items.
+def _parse(source: str, types: Mapping[str, str] | None = None) -> str:
+    """Parse text as an object with these fields, or with any, that is the first of two array items.
 
-    ``from_json`` stops reading after one value, so on its own it would accept trailing junk.
+    ``from_json`` stops reading after one value, so on its own it would accept trailing junk. The array
+    and its second item are named by ``MARK``, so that no text can close the one or forge the other.
     """
-    document = f"""concat('{{"items":[', try_validate_utf8(string({payload})), ',null]}}')"""
-    schema = text(f"items array<{object_type}>, unread string")
+    document = f"""concat('{{"{MARK}":[', {source}, ',{{"{MARK}":""}}]}}')"""
+    item = _ANY_OBJECT if types is None else f"struct<{ddl({**types, MARK: 'string'})}>"
     options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unread')"
-    return f"from_json({document}, {schema}, {options})"
+    return f"from_json({document}, {text(f'{MARK} array<{item}>, unread string')}, {options})"
 
 
 def _sole_object(parsed: str) -> str:
-    return f"if(size({parsed}.items) = 2 AND {parsed}.items[1] IS NULL, {parsed}.items[0], NULL)"
+    items = f"{parsed}.{MARK}"
+    return f"if(size({items}) = 2 AND {items}[1].{MARK} IS NOT NULL, {items}[0], NULL)"
+
+
+def _if_sound(source: str) -> str:
+    """The text if it has no syntax error. A typed parse can pass over one in a mistyped value."""
+    return let("checked", source, f"if({_parse('checked')}.unread IS NULL, checked, NULL)")
 
 
 def _fields(record: str, names: Sequence[str]) -> str:
@@ -65,8 +72,8 @@ def _as_variants(payload: str, names: Sequence[str]) -> str:
     Only objects with a mistyped field need this. The typed parse would answer such a field with an
     earlier value of the same key, if there is one.
     """
-    parsed = _parse(payload, f"struct<{ddl(dict.fromkeys(names, 'variant'))}>")
-    return _let("again", parsed, _let("loose", _sole_object("again"), _fields("loose", names)))
+    parsed = _parse(payload, dict.fromkeys(names, "variant"))
+    return let("again", parsed, let("loose", _sole_object("again"), _fields("loose", names)))
 
 
 def _cast_if(variant: str, json_types: str, kind: str) -> str:
@@ -75,7 +82,7 @@ def _cast_if(variant: str, json_types: str, kind: str) -> str:
 
 def _whole_number(payload: str, name: str, kind: str) -> str:
     """One field parsed again; null unless it is a JSON integer without quotes or fraction."""
-    return _let("item", f"{_as_variants(payload, [name])}[0]", _cast_if("item", "BIGINT", kind))
+    return let("item", f"{_as_variants(payload, [name])}[0]", _cast_if("item", "BIGINT", kind))
 
 
 def _timestamp(payload: str, name: str) -> str:
@@ -117,15 +124,21 @@ def typed_fields(payload: str, types: Mapping[str, str]) -> Column:
     ``numbers`` lists the double fields in order, null where a field is no finite JSON number.
     Keeping them in one array spares Spark from generating code for hundreds of columns.
     """
-    numbers = _numbers(payload, [name for name, kind in types.items() if kind == "double"])
-    others = [f"{text(name)}, {_other_field(payload, name, kind)}" for name, kind in types.items() if kind != "double"]
+    numbers = _numbers("source", [name for name, kind in types.items() if kind == "double"])
+    others = [f"{text(name)}, {_other_field('source', name, kind)}" for name, kind in types.items() if kind != "double"]
     fields = ", ".join(["'is_object', record IS NOT NULL", f"'numbers', {numbers}", *others])
     read_as = {name: "string" if kind == "timestamp" else kind for name, kind in types.items()}
-    parsed = _parse(payload, f"struct<{ddl(read_as)}>")
-    # While passing over a mistyped value, the typed parse can also pass over a syntax error in it.
-    is_sound = f"parsed.unread IS NULL OR {_parse(payload, _ANY_OBJECT)}.unread IS NULL"
-    record = f"if(parsed.items IS NOT NULL AND ({is_sound}), {_sole_object('parsed')}, NULL)"
-    return F.expr(_let("parsed", parsed, _let("record", record, f"named_struct({fields})")))
+    steps = {
+        "given": _as_text(payload),
+        "quick": _parse("given", read_as),
+        "source": f"if(quick.unread IS NULL, given, coalesce({_if_sound('given')}, {_if_sound(within_limits('given'))}))",
+        "parsed": f"if(quick.unread IS NULL OR source = given, quick, {_parse('source', read_as)})",
+        "record": _sole_object("parsed"),
+    }
+    result = f"named_struct({fields})"
+    for name, value in reversed(steps.items()):
+        result = let(name, value, result)
+    return F.expr(result)
 
 
 def top_level_entries(payload: str) -> Column:
@@ -134,11 +147,18 @@ def top_level_entries(payload: str) -> Column:
     Quoted values get a leading space, which is what tells ``"1"`` from ``1``. A quote that follows
     a colon either opens a value or closes a string, so the added space changes nothing else.
     """
-    marked = rf"""regexp_replace(try_validate_utf8(string({payload})), r':\s*"', '$0 ')"""
-    entries = _let("parsed", _parse(marked, _ANY_OBJECT), f"map_entries({_sole_object('parsed')})")
+
+    def entries_of(source: str) -> str:
+        marked = rf"""regexp_replace({source}, r':\s*"', '$0 ')"""
+        return let("parsed", _parse(marked), f"map_entries({_sole_object('parsed')})")
+
+    long_key = f"if(pair.key = '{MARK}value', substr(moved[place - 1].value, 2), pair.key)"
+    renamed = f"transform(moved, (pair, place) -> named_struct('key', {long_key}, 'value', pair.value))"
+    rescued = let("moved", entries_of(within_limits("given")), f"filter({renamed}, pair -> pair.key != '{MARK}key')")
+    entries = let("given", _as_text(payload), f"coalesce({entries_of('given')}, {rescued})")
     last_only = """if(size(array_distinct(backwards)) = size(pairs), pairs,
         filter(pairs, (pair, place) -> array_position(backwards, pair.key) = size(pairs) - place))"""
-    return F.expr(_let("pairs", entries, _let("backwards", "reverse(pairs.key)", last_only)))
+    return F.expr(let("pairs", entries, let("backwards", "reverse(pairs.key)", last_only)))
 
 
 def is_finite_number(value: Column) -> Column:

@@ -16,15 +16,16 @@ BOM = "\N{BYTE ORDER MARK}"
 
 
 def json_object(payload):
+    """Of the bare words that are no JSON, only NaN is tolerated."""
     try:
-        value = json.loads(payload.decode())
-    except (AttributeError, ValueError):
+        value = json.loads(payload.decode(), parse_constant=lambda word: {"NaN": math.nan}[word])
+    except (AttributeError, KeyError, ValueError):
         return None
     return value if isinstance(value, dict) else None
 
 
 def json_number(value):
-    return float(value) if type(value) in (int, float) and math.isfinite(value) else None
+    return float(value) if type(value) in (int, float) and abs(value) < 2**1024 else None
 
 
 def json_text(value):

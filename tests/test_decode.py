@@ -1,25 +1,34 @@
 """Decoding JSON messages. The broken payloads here are made up for the tests."""
 
+import json
 from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 
-from motionsift.operators.decode import decode_json, decode_wide
+from motionsift.operators.decode import decode_json, decode_narrow, decode_wide
 from motionsift.plans import streams
 from motionsift.schema import MESSAGE, WideSchema
 from motionsift.sources.topics import watch_files
 from motionsift.streaming.monitors import FieldAudit
+from motionsift.streaming.routing import Quarantine
 from tests import brute_force
 from tests.support import assert_same, field_names, frame, mutations, rows_of, stored
 
 NOON = datetime(2025, 3, 9, 12, tzinfo=UTC)
 SCHEMA = WideSchema(("a", "band()-1,8.1", "tilt(a),b)", "it's `x`", "subject", "Activity", "ActivityName"))
+# Members that exceed what Spark's JSON parser takes.
+OVERSIZED = [
+    '"deep": ' + "[" * 1001 + "]" * 1001,
+    '"deeper": ' + '{"a": [1, "]}", ' * 1700 + "NaN" + ", 2]}" * 1700,
+    '"long": ' + "7" * 1100,
+    '"' + "k" * 60_000 + '\\n" : 4',
+]
 PAYLOADS = [
     b'{"a": 0.1, "band()-1,8.1": -2, "tilt(a),b)": 1e-3, "it\'s `x`": 7, "subject": 3, "Activity": 4.0}',
     b' {"ActivityName": " sit \\u00e9\\"",\n\t"a": 123456789012345678901234567890}\r\n',
     b'{"a": "0.5", "subject": 0.30000000000000004, "Activity": 1E2, "ActivityName": 4}',
-    b'{"a": NaN, "subject": -Infinity, "Activity": 1e999, "tilt(a),b)": "NaN", "ActivityName": [1, {"k": true}]}',
+    b'{"a": NaN, "subject": -1e999, "Activity": 1e999, "tilt(a),b)": "NaN", "ActivityName": [1, {"k": true}]}',
     b'{"a": 1, "a": 2, "subject": 1, "subject": "x", "Activity": "x", "Activity": 5}',
     b'{"a": 1, "a": null, "A": 2, "ActivityName": null}',
     b'{"a": {"a": 1, "a": 2}, "subject": [3], "Activity": true, "band()-1,8.1": 6}',
@@ -28,6 +37,16 @@ PAYLOADS = [
     b'{"a": 1} trailing',
     b'{"a": 1}{"a": 2}',
     b'{"a": 1},{"a": 2}',
+    b'{"a": 1},null]} junk',
+    b'{"a": 1},null],"rest":[0',
+    b'0],"items":[{"a": 1}',
+    *(b'{"a": 1, "note": %s}' % word for word in (b"+INF", b"-INF", b"Infinity", b"-Infinity", b'"+INF Infinity"')),
+    *(f'{{"a": 1, {member}, "subject": "x", "ActivityName": [[2]]}}'.encode() for member in OVERSIZED),
+    *(f'{{"a": 1, {member}}} junk }}'.encode() for member in OVERSIZED),
+    f'{{{", ".join(OVERSIZED)}, "a": 0.{"3" * 1100}, "subject": -{"9" * 1100}}}'.encode(),
+    b'{"a": 1, "long": 0' + b"7" * 1100 + b"}",
+    b'{"a": 1, "deep": ' + b"[" * 1200 + b"1 2" + b"]" * 1200 + b"}",
+    b'{"a": 1, "deep": ' + b"[" * 1200 + b"}" + b"]" * 1199 + b"}",
     b'{"a": 1,}',
     b"{'a': 1}",
     b'{"a": 01}',
@@ -97,6 +116,26 @@ def test_corrupted_payloads_decode_as_in_plain_python(spark, tmp_path):
     assert_same(audit.read(), expected_audit(payloads, SCHEMA.names))
 
 
+def test_syntax_is_checked_at_any_depth(spark):
+    wrapped = [("[" * depth, "]" * depth) for depth in (497, 498, 499, 997, 998, 999)]
+    values = mutations('{"x": [1, {"y": "z]"}], "w": []}', [*'{}[]",:\\ 0'], 300)
+    payloads = [
+        f'{{"a": 1, {OVERSIZED[0]}, "extra": {value.join(wrapped[no % 6])}}}'.encode() for no, value in enumerate(values)
+    ]
+    decoded = decode_wide(messages(spark, payloads), SCHEMA).drop("subject_id", "arrived_at", "payload")
+    assert_same(decoded, [expected_wide(*message, SCHEMA.names) for message in enumerate(payloads)])
+
+
+def test_an_oversized_unknown_key_costs_a_narrow_message_nothing(spark, tmp_path):
+    good = json.dumps({f"acceleration_x{n}": n for n in range(1, 13)})
+    payloads = [f"{good[:-1]}, {member}}}".encode() for member in OVERSIZED] + [f"{good},null]}} junk".encode()]
+    table = messages(spark, payloads)
+    features = [row.features for row in decode_narrow(table).collect()]
+    assert features == [list(range(1, 13))] * len(OVERSIZED) + [[None] * 12]
+    reasons = [row.reason for row in Quarantine(spark, str(tmp_path)).prepare(table).collect()]
+    assert reasons == [None] * len(OVERSIZED) + ["malformed"]
+
+
 def test_columns_keep_their_awkward_names(spark):
     decoded = decode_json(messages(spark, PAYLOADS[:1]), SCHEMA.payload_types())
     assert decoded.dtypes[len(MESSAGE) :] == list(SCHEMA.payload_types().items())
