@@ -81,16 +81,22 @@ class History:
 
     def read(self) -> DataFrame:
         """The table, with each row's ``outcome`` since it was stored or compacted: kept, updated or inserted."""
-        key, *values = NARROW_TABLE
-        version = self._current()
-        loads = self._loads(version).committed().values()
-        accepted = [path for load in loads for path in matching(self.spark, f"{load}/lines/part=accepted")]
-        lines = self.spark.read.schema(ddl(NARROW_TABLE | LINE_ORDER)).parquet(*accepted)
-        stored = self.spark.read.schema(ddl(NARROW_TABLE)).parquet(f"{version}/windows")
-        return upsert(stored, latest_lines(lines, key, values), key)
+        return self._merged().drop(*LINE_ORDER)
 
     def compact(self) -> None:
-        self.store(self.read())
+        """Store the merged table. Each row keeps the place of its line, so that an older upload cannot undo it."""
+        merged = self._merged().drop("outcome")
+        self._versions.publish(lambda folder: merged.write.parquet(f"{folder}/windows"))
+
+    def _merged(self) -> DataFrame:
+        key, *values = NARROW_TABLE | LINE_ORDER
+        version, reader = self._current(), self.spark.read.schema(ddl(NARROW_TABLE | LINE_ORDER))
+        loads = self._loads(version).committed().values()
+        accepted = [path for load in loads for path in matching(self.spark, f"{load}/lines/part=accepted")]
+        stored, place = reader.parquet(f"{version}/windows"), F.struct(*LINE_ORDER)
+        applied = stored.where("upload_id IS NOT NULL").select(key, place.alias("applied"))
+        changes = latest_lines(reader.parquet(*accepted), key, values).join(applied, key, "left")
+        return upsert(stored, changes.where(F.isnull("applied") | (place > F.col("applied"))).drop("applied"), key)
 
     def _current(self) -> str:
         folder = self._versions.latest()
