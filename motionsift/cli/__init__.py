@@ -12,15 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from motionsift.cli import batch, streams
-from motionsift.session import build_session
-
-# A stream's state grows with the number of wearers and recordings, so it is kept off the heap.
-_LONG_RUNNING = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from motionsift.session import STATE_ON_DISK, build_session
 
 
 def setting(pair: str) -> tuple[str, str]:
@@ -44,7 +36,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("motionsift").setLevel(logging.INFO)
     if spark is None:
-        spark = build_session(settings=_LONG_RUNNING | dict(args.conf))
+        spark = build_session(settings=STATE_ON_DISK | dict(args.conf))
         # PySpark's own handler calls into the JVM, which fails while another call waits for a stream.
         signal.signal(signal.SIGINT, signal.SIG_DFL)
     try:

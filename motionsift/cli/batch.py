@@ -51,8 +51,7 @@ def instant(iso_text: str) -> datetime:
 @commands.taking(HISTORY, MODEL, OVERWRITE, *forest_options(BINARY_FOREST))
 def train_binary(spark: SparkSession, args: Namespace) -> None:
     """Train, measure and save the moving-or-still classifier."""
-    report = training.train_binary(spark, args.history, args.model, args.overwrite, forest_settings(args))
-    print(f"Holdout ROC area: {report.quality}")
+    training.train_binary(spark, args.history, args.model, args.overwrite, forest_settings(args))
 
 
 @commands.taking(

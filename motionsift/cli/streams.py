@@ -33,10 +33,10 @@ from motionsift.sources.tables import read_wide_schema
 from motionsift.sources.topics import open_topic, watch_files
 from motionsift.streaming import monitors, routing, timelines
 from motionsift.streaming.drift import FeatureDrift
-from motionsift.streaming.retraining import REFIT_AFTER, RetrainingScorer
+from motionsift.streaming.retraining import MAX_EXAMPLES, REFIT_AFTER, RetrainingScorer
 from motionsift.streaming.rollout import ModelRegistry
 from motionsift.streaming.sample_windows import WindowPredictions
-from motionsift.streaming.sinks import WITHOUT_PAUSE, KeyedTable, Sink, open_output, write_console
+from motionsift.streaming.sinks import PRINTED_ROWS, WITHOUT_PAUSE, KeyedTable, Sink, open_output, write_console
 
 commands = Commands()
 
@@ -50,6 +50,12 @@ _TABLES_OF_A_FOREST = {
 _OTHER_TABLES = ("sliding-accuracy", "delays", "drift", "field-audit", "agreement", "quarantine", "archive")
 _TABLES = (*_TABLES_OF_A_FOREST, *_OTHER_TABLES)
 
+
+def number_or_all(given: str) -> int | None:
+    return None if given == "all" else int(given)
+
+
+PRINTED = Argument("--print-rows", "rows printed of each batch, or 'all'", type=number_or_all, default=PRINTED_ROWS)
 SOURCE = (
     Argument("source", "kafka://host:port/topic, or a Parquet file or folder of messages"),
     Argument("--once", "stop when caught up instead of waiting for more", action="store_true"),
@@ -78,40 +84,43 @@ def _output(spark: SparkSession, args: Namespace) -> str:
     return args.output or work_folder(spark, args.command)
 
 
-@commands.taking(HISTORY, *SOURCE, OUTPUT, ON_INVALID, *forest_options(BINARY_FOREST))
+@commands.taking(HISTORY, *SOURCE, OUTPUT, ON_INVALID, PRINTED, *forest_options(BINARY_FOREST))
 def train_and_score(spark: SparkSession, args: Namespace) -> None:
     """Train the moving-or-still classifier, then classify a narrow topic."""
     messages, folder, settings = _messages(spark, args), _output(spark, args), forest_settings(args)
-    _, job = live.train_then_score_stream(args.history, messages, folder, args.on_invalid, _every(args), settings)
+    _, job = live.train_then_score_stream(
+        args.history, messages, folder, args.on_invalid, _every(args), settings, args.print_rows
+    )
     job.wait()
 
 
-@commands.taking(MODEL, *SOURCE, OUTPUT, ON_INVALID)
+@commands.taking(MODEL, *SOURCE, OUTPUT, ON_INVALID, PRINTED)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Classify a narrow topic with a saved model."""
     messages, folder = _messages(spark, args), _output(spark, args)
-    live.score_narrow_stream(messages, args.model, folder, args.on_invalid, every=_every(args)).wait()
+    live.score_narrow_stream(messages, args.model, folder, args.on_invalid, _every(args), args.print_rows).wait()
 
 
-@commands.taking(MODEL, NAMES, *SOURCE, OUTPUT, ON_INVALID)
+@commands.taking(MODEL, NAMES, *SOURCE, OUTPUT, ON_INVALID, PRINTED)
 def score_wide(spark: SparkSession, args: Namespace) -> None:
     """Classify a wide topic with a saved model."""
     messages, schema, folder = _messages(spark, args), read_wide_schema(spark, args.names), _output(spark, args)
-    live.score_wide_stream(messages, schema, args.model, folder, args.on_invalid, every=_every(args)).wait()
+    live.score_wide_stream(messages, schema, args.model, folder, args.on_invalid, _every(args), args.print_rows).wait()
 
 
-@commands.taking(NAMES, *SOURCE, OUTPUT)
+@commands.taking(NAMES, *SOURCE, OUTPUT, PRINTED)
 def ingest_wide(spark: SparkSession, args: Namespace) -> None:
     """Decode a wide topic into typed columns."""
     messages, schema = _messages(spark, args), read_wide_schema(spark, args.names)
-    live.ingest_wide_stream(messages, schema, _output(spark, args), every=_every(args)).wait()
+    live.ingest_wide_stream(messages, schema, _output(spark, args), _every(args), args.print_rows).wait()
 
 
-@commands.taking(*SOURCE, Argument("--names", "the name list, if the topic is wide"))
+@commands.taking(*SOURCE, PRINTED, Argument("--names", "the name list, if the topic is wide"))
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Print a topic's decoded messages without storing them."""
     types = read_wide_schema(spark, args.names).payload_types() if args.names else NARROW_PAYLOAD
-    write_console(decode_json(_messages(spark, args), types).drop("payload"), _every(args)).awaitTermination()
+    decoded = decode_json(_messages(spark, args), types).drop("payload")
+    write_console(decoded, _every(args), args.print_rows).awaitTermination()
 
 
 @commands.taking(
@@ -137,13 +146,16 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     OUTPUT,
     Argument("--refit-after", "new labels between fits", type=int, default=REFIT_AFTER),
     Argument("--min-gain", "ROC area by which a challenger must beat the champion", type=float, default=0.0),
+    Argument("--max-examples", "about how many labelled rows a fit takes at most", type=int, default=MAX_EXAMPLES),
     *forest_options(BINARY_FOREST),
 )
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Classify a narrow topic while learning from its labels, promoting a model when it does better."""
     history, folder = read_history_csv(spark, args.history).rows, _output(spark, args)
-    with RetrainingScorer(spark, folder, history, args.refit_after, args.min_gain, forest_settings(args)) as scorer:
+    options = (args.refit_after, args.min_gain, forest_settings(args), args.max_examples)
+    with RetrainingScorer(spark, folder, history, *options) as scorer:
         scorer.start(_messages(spark, args), every=_every(args)).wait()
+        scorer.finish()
 
 
 def _live_table(spark: SparkSession, args: Namespace) -> Sink:

@@ -2,13 +2,14 @@
 
 Each returns a running job. With ``every`` it takes a batch that often until stopped; otherwise it
 ends once it has caught up. Starting it again with the same ``folder`` resumes from the stored progress.
+Those that print show ``n_printed`` rows of each batch, or all for ``None``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from motionsift.jobs.training import TrainingReport, fit_binary, read_history_csv
+from motionsift.jobs.training import TrainingReport, fit_binary, read_history_csv, show_holdout
 from motionsift.operators.classifiers import BINARY_FOREST, Classifier, ForestSettings
 from motionsift.operators.columns import with_constant
 from motionsift.operators.decode import decode_json, decode_narrow, decode_wide
@@ -18,7 +19,7 @@ from motionsift.schema import NARROW_FEATURES, WideSchema
 from motionsift.sources.model_store import load_model
 from motionsift.streaming.rollout import ModelRegistry, ServedPredictions
 from motionsift.streaming.scoring import PredictionTable
-from motionsift.streaming.sinks import AppendTable, FileSink, RunningJob
+from motionsift.streaming.sinks import PRINTED_ROWS, AppendTable, FileSink, RunningJob
 
 PRINTED_COLUMNS = ("activity", "probability", "prediction")
 
@@ -28,19 +29,24 @@ def _narrow_readings(messages: DataFrame) -> DataFrame:
 
 
 def _score_and_print(
-    readings: DataFrame, model: Classifier, folder: str, on_invalid: OnInvalid, every: str | None
+    readings: DataFrame, model: Classifier, folder: str, on_invalid: OnInvalid, every: str | None, n_printed: int | None
 ) -> RunningJob:
-    table = PredictionTable(readings.sparkSession, folder, model.score, on_invalid, printed=PRINTED_COLUMNS)
+    table = PredictionTable(readings.sparkSession, folder, model.score, on_invalid, PRINTED_COLUMNS, n_printed)
     return table.start(readings, every=every)
 
 
 def score_narrow_stream(
-    messages: DataFrame, model_path: str, folder: str, on_invalid: OnInvalid = "skip", every: str | None = None
+    messages: DataFrame,
+    model_path: str,
+    folder: str,
+    on_invalid: OnInvalid = "skip",
+    every: str | None = None,
+    n_printed: int | None = PRINTED_ROWS,
 ) -> RunningJob:
     """Classify and print narrow messages with a saved model. A missing model fails before any is read."""
     model = load_model(messages.sparkSession, model_path)
     readings = model.inputs_of(_narrow_readings(messages), NARROW_FEATURES)
-    return _score_and_print(readings, model, folder, on_invalid, every)
+    return _score_and_print(readings, model, folder, on_invalid, every, n_printed)
 
 
 def score_wide_stream(
@@ -50,11 +56,12 @@ def score_wide_stream(
     folder: str,
     on_invalid: OnInvalid = "skip",
     every: str | None = None,
+    n_printed: int | None = PRINTED_ROWS,
 ) -> RunningJob:
     """Classify and print wide messages with a saved model, which may take any of the listed features."""
     model = load_model(messages.sparkSession, model_path)
     readings = model.inputs_of(decode_wide(messages, schema).drop("payload"), schema.features)
-    return _score_and_print(readings, model, folder, on_invalid, every)
+    return _score_and_print(readings, model, folder, on_invalid, every, n_printed)
 
 
 def train_then_score_stream(
@@ -64,13 +71,14 @@ def train_then_score_stream(
     on_invalid: OnInvalid = "skip",
     every: str | None = None,
     settings: ForestSettings = BINARY_FOREST,
+    n_printed: int | None = PRINTED_ROWS,
 ) -> tuple[TrainingReport, RunningJob]:
     """Fit the moving-or-still forest on a CSV history, report on it, then classify and print narrow messages."""
     history = read_history_csv(messages.sparkSession, csv_path)
     with_constant(history.rows, "n_rows", history.count.n_rows, "bigint").show(3, truncate=False)
     report = fit_binary(history, settings)
-    print(f"Holdout ROC area: {report.quality}")
-    return report, _score_and_print(_narrow_readings(messages), report.model, folder, on_invalid, every)
+    show_holdout(report, 3)
+    return report, _score_and_print(_narrow_readings(messages), report.model, folder, on_invalid, every, n_printed)
 
 
 def score_deployed_stream(
@@ -101,7 +109,9 @@ def serve_stream(
     return table.start(_narrow_readings(messages), every=every)
 
 
-def ingest_wide_stream(messages: DataFrame, schema: WideSchema, folder: str, every: str | None = None) -> RunningJob:
+def ingest_wide_stream(
+    messages: DataFrame, schema: WideSchema, folder: str, every: str | None = None, n_printed: int | None = PRINTED_ROWS
+) -> RunningJob:
     """Decode wide messages into a typed column under each listed name, and print each batch."""
     decoded = decode_json(messages, schema.payload_types()).drop("payload")
-    return AppendTable(messages.sparkSession, folder, printed=decoded.columns).start(decoded, every=every)
+    return AppendTable(messages.sparkSession, folder, decoded.columns, n_printed).start(decoded, every=every)

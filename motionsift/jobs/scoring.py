@@ -42,9 +42,13 @@ def score_table(table: DataFrame, model_path: str, path: str, on_invalid: OnInva
 
 def classify_recordings(samples: DataFrame, model_path: str, path: str) -> DataFrame:
     """Write the activity of every frame of the recordings, by a model that was trained from samples."""
-    model = load_model(samples.sparkSession, model_path)
-    readings = model.inputs_of(frame_readings(frames(samples)), FRAME_FEATURES)
-    return storage.write_table(model.score(readings).drop("raw_score"), path)
+    return classify_frames(frame_readings(frames(samples)), model_path, path)
+
+
+def classify_frames(readings: DataFrame, model_path: str, path: str) -> DataFrame:
+    """The same for frames whose features are at hand."""
+    model = load_model(readings.sparkSession, model_path)
+    return storage.write_table(model.score(model.inputs_of(readings, FRAME_FEATURES)).drop("raw_score"), path)
 
 
 class DailyPredictions:

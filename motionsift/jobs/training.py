@@ -17,7 +17,8 @@ from motionsift.operators.classifiers import (
     ForestSettings,
     TrainingSet,
 )
-from motionsift.operators.features import RowCount, is_usable, pack_features
+from motionsift.operators.columns import with_constant
+from motionsift.operators.features import RowCount, count_and_preview, is_usable, pack_features
 from motionsift.operators.frame_features import FRAME_FEATURES, FRAME_KEY, frame_readings
 from motionsift.operators.metrics import accuracy, share_correct
 from motionsift.operators.roc import accuracy_and_roc_area, roc_area, with_score
@@ -36,21 +37,24 @@ logger = logging.getLogger(__name__)
 class TrainingReport:
     """A fitted model, the rows that it scored and its ``quality``: a ROC area or an accuracy.
 
-    ``quality`` is ``None`` if the unseen rows cannot tell. ``counts`` has an entry for each input.
+    ``quality`` is ``None`` if the unseen rows cannot tell. ``counts`` has an entry for each input,
+    and ``unseen`` holds the readings that the quality was measured on.
     """
 
     model: Classifier
     predictions: DataFrame
     quality: float | None
     counts: dict[str, RowCount]
+    unseen: DataFrame
 
 
 @dataclass(frozen=True)
 class Examples:
-    """The usable readings of a table, with the count of all its rows and of those left out."""
+    """The usable readings of a table, with the count of all its rows, of those left out and of each label."""
 
     rows: DataFrame
     count: RowCount
+    label_counts: dict[int, int]
 
     @classmethod
     def store(cls, readings: DataFrame, source: str, labels: Sequence[int]) -> Examples:
@@ -59,8 +63,9 @@ class Examples:
         An unusable row is stored without its label, so counting needs only that one column.
         """
         stored = materialize(readings.withColumn("activity", F.when(is_usable(labels), F.col("activity"))), "examples")
-        count = RowCount(*stored.selectExpr("count(*)", "count_if(activity IS NULL)").first())
-        return cls(stored.where("activity IS NOT NULL"), count.logged(source))
+        by_label = dict(stored.groupBy("activity").count().collect())
+        count = RowCount(sum(by_label.values()), by_label.pop(None, 0))
+        return cls(stored.where("activity IS NOT NULL"), count.logged(source), by_label)
 
 
 def read_labelled_csv(
@@ -68,14 +73,14 @@ def read_labelled_csv(
 ) -> DataFrame:
     """A CSV table as readings of ``key``, ``activity`` and ``features``.
 
-    A label that is no whole number becomes null. Rows without a key get a negative one by position,
-    so store the readings before using them twice.
+    A label that is no whole number becomes null. If the table has no key column, rows get negative keys
+    by position, so store the readings before using them twice.
     """
     table = read_csv(spark, path, {**dict.fromkeys([*feature_names, label], "double"), key: "bigint"})
     given = [quoted(name) for name in table.columns if name.lower() == key.lower()]
     number = F.col(quoted(label))
     return pack_features(table, feature_names).select(
-        F.coalesce(*given, -1 - F.monotonically_increasing_id()).alias(key),
+        (F.col(given[0]) if given else -1 - F.monotonically_increasing_id()).alias(key),
         F.when(number % 1 == 0, number).try_cast("int").alias("activity"),
         "features",
     )
@@ -96,7 +101,26 @@ def fit_binary(history: Examples, settings: ForestSettings = BINARY_FOREST) -> T
     predictions = model.score(rows)
     area = roc_area(with_score(predictions.where("in_holdout"))).first().roc_auc
     logger.info("holdout ROC area: %s", area)
-    return TrainingReport(model, predictions, area, {"history": history.count})
+    return TrainingReport(model, predictions, area, {"history": history.count}, rows.where("in_holdout"))
+
+
+def show_holdout(report: TrainingReport, n_shown: int) -> DataFrame:
+    """Print and return the first scored holdout rows of ``fit_binary``, beside the whole holdout's ROC area."""
+    first = count_and_preview(report.unseen, "window_id", n_shown)
+    scored = report.model.score(first.withColumn("inputs", F.col("features"))).selectExpr(
+        "window_id",
+        "inputs AS features",
+        "activity",
+        "raw_score",
+        "probability",
+        "prediction",
+        f"{report.counts['history'].n_usable}L AS n_usable",
+        "n_rows AS n_holdout",
+    )
+    shown = with_constant(scored, "roc_auc", report.quality, "double").orderBy("window_id").limit(n_shown)
+    shown.show(n_shown, truncate=False)
+    print(f"Holdout ROC area: {report.quality}")
+    return shown
 
 
 def train_binary(
@@ -106,9 +130,10 @@ def train_binary(
     overwrite: bool = False,
     settings: ForestSettings = BINARY_FOREST,
 ) -> TrainingReport:
-    """Train on a CSV table of ``ax1`` to ``ax12`` and ``activity``; save the model that was measured."""
+    """Train on a CSV table of ``ax1`` to ``ax12`` and ``activity``; report on the model and save it."""
     require_free(spark, model_path, overwrite)
     report = fit_binary(read_history_csv(spark, csv_path), settings)
+    show_holdout(report, 1)
     save_model(spark, report.model, model_path, overwrite)
     return report
 
@@ -137,9 +162,9 @@ def train_multiclass(
         Examples.store(read_labelled_csv(spark, path, names, label, "row_id"), path, labels)
         for path in (train_path, test_path)
     )
-    model = TrainingSet.of(train.rows, names, "row_id").fit_forest(settings)
-    predictions = model.score(test.rows)
-    report = TrainingReport(model, predictions, accuracy(predictions), {"train": train.count, "test": test.count})
+    model = TrainingSet.of(train.rows, names, "row_id", label_counts=train.label_counts).fit_forest(settings)
+    predictions, counts = materialize(model.score(test.rows), "predictions"), {"train": train.count, "test": test.count}
+    report = TrainingReport(model, predictions, accuracy(predictions), counts, test.rows)
     logger.info("test accuracy: %s", report.quality)
     save_model(spark, model, model_path, overwrite)
     return report
@@ -163,18 +188,29 @@ def train_from_samples(
     overwrite: bool = False,
     settings: ForestSettings = MULTICLASS_FOREST,
 ) -> TrainingReport:
-    """Train a six-activity forest on the annotated frames of raw recordings, and save it.
+    """Train a six-activity forest on the annotated frames of raw recordings, and save it."""
+    return train_from_frames(frame_readings(frames(samples)), spans, model_path, overwrite, settings)
+
+
+def train_from_frames(
+    readings: DataFrame,
+    spans: DataFrame,
+    model_path: str,
+    overwrite: bool = False,
+    settings: ForestSettings = MULTICLASS_FOREST,
+) -> TrainingReport:
+    """The same from frames whose features are at hand.
 
     Whole recordings are held out, because neighbouring frames share half of their samples.
     """
-    spark = samples.sparkSession
+    spark = readings.sparkSession
     require_free(spark, model_path, overwrite)
-    readings = with_span_activity(frame_readings(frames(samples)), spans, FRAME_SIZE, FRAME_STEP)
-    labelled = Examples.store(readings, "frames", WIDE_LABELS)
+    labelled = Examples.store(with_span_activity(readings, spans, FRAME_SIZE, FRAME_STEP), "frames", WIDE_LABELS)
     rows = with_holdout(labelled.rows, "recording_id", seed=settings.seed)
     model = TrainingSet.of(rows.where("NOT in_holdout"), FRAME_FEATURES, *FRAME_KEY).fit_forest(settings)
     predictions = model.score(rows)
-    report = TrainingReport(model, predictions, accuracy(predictions.where("in_holdout")), {"frames": labelled.count})
+    quality = accuracy(predictions.where("in_holdout"))
+    report = TrainingReport(model, predictions, quality, {"frames": labelled.count}, rows.where("in_holdout"))
     logger.info("holdout accuracy: %s", report.quality)
     save_model(spark, model, model_path, overwrite)
     return report

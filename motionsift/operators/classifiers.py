@@ -97,14 +97,16 @@ class TrainingSet:
     is_held: bool = False
 
     @classmethod
-    def of(cls, readings: DataFrame, feature_names: Sequence[str], *keys: str) -> TrainingSet:
-        """Count the labels and arrange the rows by their ``keys``.
+    def of(
+        cls, readings: DataFrame, feature_names: Sequence[str], *keys: str, label_counts: dict[int, int] | None = None
+    ) -> TrainingSet:
+        """Count the labels, unless that was done, and arrange the rows by their ``keys``.
 
         MLlib draws bootstrap samples by position, so a seed alone does not fix a forest. With the
         layout a function of the keys, the same rows give the same model on any cluster, and a
         partition that is computed again gets the same draws.
         """
-        label_counts = _count_labels(readings)
+        label_counts = label_counts or _count_labels(readings)
         n_tasks = _task_count(sum(label_counts.values()), len(feature_names))
         rows = readings.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
         return cls(rows.select(*keys, "features", "activity"), tuple(feature_names), label_counts)

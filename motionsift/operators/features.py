@@ -23,6 +23,10 @@ class RowCount(NamedTuple):
     n_rows: int
     n_skipped: int
 
+    @property
+    def n_usable(self) -> int:
+        return self.n_rows - self.n_skipped
+
     def logged(self, source: str) -> RowCount:
         level = logging.WARNING if self.n_skipped else logging.INFO
         logger.log(level, "%s: %d of %d rows are unusable", source, self.n_skipped, self.n_rows)
@@ -107,7 +111,7 @@ def count_and_preview(rows: DataFrame, key: str, n_shown: int = 3) -> DataFrame:
 
     Only the key column is scanned in full; the rest is fetched by a filter that reaches the files.
     """
-    smallest = [row[key] for row in rows.select(key).orderBy(key).take(n_shown)]
+    smallest = [row[key] for row in rows.select(key).dropna().orderBy(key).take(n_shown)]
     return with_constant(rows.where(F.col(key).isin(smallest)), "n_rows", rows.count(), "bigint")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,6 @@ from motionsift.functions.expressions import index_of_max
 from motionsift.functions.matrices import to_lists, to_matrix
 from motionsift.operators.columns import small_table
 from motionsift.operators.roc import accuracy_and_roc_area
-from motionsift.sources.storage import materialize
 
 # A forest is sent to every executor. This many nodes, enough for 90 full trees of depth 13, take
 # about 130 MB with seven classes.
@@ -44,7 +42,7 @@ class Forest:
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, name: str) -> Forest:
-        """Load the named model from a table like ``forest_nodes``."""
+        """Load the named model from a table like ``forest_nodes``. One of over ``MAX_NODES`` is refused."""
         table = nodes.where(F.col("model_name") == name).limit(MAX_NODES + 1).toArrow()
         if table.num_rows == 0:
             raise ValueError(f"no stored forest is named {name!r}")
@@ -125,14 +123,10 @@ class Forest:
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Replace ``features`` by ``raw_score``, ``probability`` and ``prediction``, without a shuffle."""
-        return _decided(readings.withColumn("raw_score", self.raw_score()), self.n_trees, self.n_classes)
-
-
-def _decided(voted: DataFrame, n_trees: int, n_classes: int) -> DataFrame:
-    votes = F.col("raw_score")
-    shares = F.array(*(votes[class_no] / n_trees for class_no in range(n_classes)))
-    verdict = {"probability": F.when(votes.isNotNull(), shares), "prediction": index_of_max(votes)}
-    return voted.withColumns(verdict).drop("features")
+        votes = F.col("raw_score")
+        shares = F.array(*(votes[class_no] / self.n_trees for class_no in range(self.n_classes)))
+        verdict = {"probability": F.when(votes.isNotNull(), shares), "prediction": index_of_max(votes)}
+        return readings.withColumn("raw_score", self.raw_score()).withColumns(verdict).drop("features")
 
 
 def _depth(name: str, roots: np.ndarray, children: np.ndarray) -> int:
@@ -144,26 +138,6 @@ def _depth(name: str, roots: np.ndarray, children: np.ndarray) -> int:
     raise ValueError(f"forest {name!r} has a cycle")
 
 
-def score_with_stored(readings: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
-    """Score a table as ``Forest.score`` does, with the named forest of a node table, whatever its size."""
-    try:
-        return Forest.from_nodes(nodes, name).score(readings)
-    except ForestTooLarge:
-        return _score_in_parts(readings, nodes.where(F.col("model_name") == name), name)
-
-
-def _score_in_parts(readings: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
-    """Add up the votes of as many trees at a time as fit. Storing each sum lets go of those trees."""
-    sizes = dict(nodes.groupBy("tree_no").count().collect())
-    for trees in batched(sorted(sizes), max(1, MAX_NODES // max(sizes.values()))):
-        part = Forest.from_nodes(nodes.where(F.col("tree_no").isin(*trees)), name)
-        votes = part.raw_score()
-        if "raw_score" in readings.columns:
-            votes = F.zip_with("raw_score", votes, lambda earlier, own: earlier + own)
-        readings = materialize(readings.withColumn("raw_score", votes), "votes")
-    return _decided(readings, len(sizes), part.n_classes)
-
-
 def compare_forests(readings: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """Measure two-class forests on usable readings, all in one scan.
 

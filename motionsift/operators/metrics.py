@@ -25,7 +25,8 @@ def share_correct() -> Column:
     return F.avg(is_correct().cast("double")).alias("accuracy")
 
 
-def _with_proper_probability(log: DataFrame) -> DataFrame:
+def with_proper_probability(log: DataFrame) -> DataFrame:
+    """The rows whose probabilities all lie in 0..1."""
     return log.where(all_finite("probability") & (F.array_min("probability") >= 0) & (F.array_max("probability") <= 1))
 
 
@@ -103,7 +104,7 @@ def calibration_bins(log: DataFrame, n_bins: int = 10) -> DataFrame:
     """Stated confidence against accuracy, in bins of equal width, with each model's mean gap."""
     confidence, gap = F.array_max("probability"), F.abs(F.col("accuracy") - F.col("mean_confidence"))
     return (
-        _with_proper_probability(log.where(JUDGED))
+        with_proper_probability(log.where(JUDGED))
         .groupBy("model_name", F.least((confidence * n_bins).cast("int"), F.lit(n_bins - 1)).alias("bin_no"))
         .agg(F.count("*").alias("n_rows"), F.avg(confidence).alias("mean_confidence"), share_correct())
         .withColumn("calibration_error", _model_mean(gap, F.col("n_rows")))
@@ -118,7 +119,7 @@ def daily_losses(log: DataFrame) -> DataFrame:
     brier = F.aggregate(errors, F.lit(0.0), lambda total, error: total + error * error)
     day_before = Window.partitionBy("model_name").orderBy(F.unix_date("recorded_day")).rangeBetween(-1, -1)
     return (
-        _with_proper_probability(log.where(JUDGED))
+        with_proper_probability(log.where(JUDGED))
         .where("recorded_at IS NOT NULL AND activity < size(probability)")
         .groupBy("model_name", utc_day("recorded_at").alias("recorded_day"))
         .agg(

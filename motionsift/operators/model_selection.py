@@ -32,7 +32,7 @@ from motionsift.operators.linear import LinearClassifier
 from motionsift.operators.metrics import accuracy
 from motionsift.operators.roc import roc_area, with_score
 from motionsift.operators.split import split, with_folds
-from motionsift.sources.storage import cached, materialize
+from motionsift.sources.storage import cached, materialize, work_folder
 
 PARALLEL_FITS = 4
 SETTINGS_GRID = tuple(ForestSettings(n_trees, depth) for n_trees in (20, 90) for depth in (5, 9, 13))
@@ -91,7 +91,8 @@ def backtest_daily_retraining(
     """Score each UTC day with a two-class forest fitted on all earlier days, once these hold both classes.
 
     Appends ``recorded_day``, the model's ``n_train`` and its scores. The readings are first stored
-    by day, so that each fit and each scoring reads only its own folders.
+    by day, so that each fit and each scoring reads only its own folders, and each day's scores are
+    stored at once, so that its forest can be let go.
     """
     dated = readings.where("recorded_at IS NOT NULL").withColumn("recorded_day", utc_day("recorded_at"))
     dated = materialize(dated, "days", partition_by="recorded_day")
@@ -103,12 +104,16 @@ def backtest_daily_retraining(
     if not days:
         raise NoTrainingRows("no day follows days that hold both classes")
 
-    def score_day(day: date) -> DataFrame:
+    spark = readings.sparkSession
+    folder = work_folder(spark, "backtest")
+
+    def score_day(day: date) -> None:
         training = TrainingSet.of(dated.where(F.col("recorded_day") < day), feature_names, key)
-        scored = training.fit_forest(settings).score(dated.where(F.col("recorded_day") == day))
-        return with_constant(scored, "n_train", training.n_rows, "bigint")
+        scored = training.fit_forest(settings).score(dated.where(F.col("recorded_day") == day)).drop("recorded_day")
+        with_constant(scored, "n_train", training.n_rows, "bigint").write.parquet(f"{folder}/recorded_day={day}")
 
-    return stack(_side_by_side(readings.sparkSession, score_day, reversed(days)))
+    _side_by_side(spark, score_day, reversed(days))
+    return spark.read.parquet(folder)
 
 
 def _trial(training: TrainingSet, validation: DataFrame, settings: ForestSettings) -> tuple[int, Classifier]:

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionsift.functions.expressions import constant_array, floor_div, sums
+from motionsift.functions.expressions import constant_array, floor_div, sums, uniform_draw
+from motionsift.schema import SEED
 from motionsift.sources import storage
 
 RANGE_BYTES = 1 << 20
 MIN_RANGES, MAX_RANGES = 8, 16_384
+SAMPLES_PER_RANGE = 64
 
 
 def with_bin(rows: DataFrame, name: str, value: str, edges: Column, max_edges: int) -> DataFrame:
@@ -34,16 +37,18 @@ def with_bin(rows: DataFrame, name: str, value: str, edges: Column, max_edges: i
 def in_ranges(counts: DataFrame, order: str) -> DataFrame:
     """Append ``range_no``, which rises with the numeric column ``order``.
 
-    The cuts only balance the load and never show in a result. They enter the plan as constants, so
-    a retried task assigns its rows as before.
+    The cuts only balance the load and never show in a result, so they come from a seeded sample of at
+    most about a million values, however many rows and tasks there are. They enter the plan as
+    constants, so a retried task assigns its rows as before.
     """
     spark = counts.sparkSession
     path = storage.work_folder(spark, "ordered")
     stored = storage.write_table(counts, path)
     n_ranges = min(MIN_RANGES + storage.size(spark, path).n_bytes // RANGE_BYTES, MAX_RANGES)
-    shares = constant_array(k / n_ranges for k in range(1, n_ranges))
-    quantiles = stored.select(F.percentile_approx(F.col(order).cast("double"), shares, 4 * n_ranges)).first()[0]
-    cuts = sorted(set(quantiles or [0.0]))
+    drawn = stored.where(uniform_draw(SEED, *stored.columns) * stored.count() < SAMPLES_PER_RANGE * n_ranges)
+    sample = np.sort(drawn.select(F.col(order).cast("double")).dropna().toArrow()[0].to_numpy())
+    step = max(len(sample) // n_ranges, 1)
+    cuts = np.unique(sample[step::step][: n_ranges - 1]).tolist() or [0.0]
     return with_bin(stored, "range_no", order, constant_array(cuts), len(cuts))
 
 

@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import constant_array, finite_or_null, is_finite, pick_if
-from motionsift.operators.columns import small_table
+from motionsift.operators.columns import small_table, stack
+from motionsift.operators.features import pack_features
+
+# Spark holds fewer than 128 sketches in a task's hash table, and sorts the task's rows once there are more.
+_SKETCHES_AT_ONCE = 120
 
 
 def _values(readings: DataFrame, *kept: str) -> DataFrame:
@@ -56,16 +60,21 @@ def profile(readings: DataFrame, names: Sequence[str]) -> DataFrame:
     return for_every_field(figures, names).fillna(0, ["n_null", "n_not_finite", "n_finite"])
 
 
-def bin_edges(readings: DataFrame, n_bins: int = 32, rank_error: float = 0.001) -> DataFrame:
-    """Each feature's edges of equally filled bins, from a sketch of bounded size.
+def bin_edges(table: DataFrame, columns: Sequence[str], n_bins: int = 32, rank_error: float = 0.001) -> DataFrame:
+    """The edges of equally filled bins for each of a table's feature ``columns``, from a sketch of bounded size.
 
-    An edge is one of the feature's values, at most ``rank_error`` times their number from its rank.
+    An edge is one of the feature's values, at most ``rank_error`` times their number from its rank. The columns are
+    taken a slice at a time, each in a scan that reads only its own.
     """
     shares = constant_array(k / n_bins for k in range(1, n_bins))
+    figures = [F.count("*").alias("n_values"), F.percentile_approx("value", shares, int(1 / rank_error)).alias("edges")]
+
+    def sketched(first: int) -> DataFrame:
+        readings = pack_features(table, columns[first : first + _SKETCHES_AT_ONCE])
+        return finite_values(readings).groupBy((F.col("field_no") + first).alias("field_no")).agg(*figures)
+
     return (
-        finite_values(readings)
-        .groupBy("field_no")
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("value", shares, int(1 / rank_error)).alias("edges"))
+        stack(map(sketched, range(0, len(columns), _SKETCHES_AT_ONCE)))
         .selectExpr("field_no", "n_values", "posexplode(edges) AS (place, edge)")
         .selectExpr("field_no", "place + 1 AS edge_no", "n_values", "edge")
     )

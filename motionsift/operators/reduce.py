@@ -8,9 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TASKS_PER_CORE = 4
-_MIN_TASKS = 256
-
 
 def sum_batches(
     rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], shape: int | tuple[int, ...]
@@ -26,8 +23,7 @@ def sum_batches(
         places = np.flatnonzero(total)
         yield pa.record_batch({"place": places, "amount": total[places]})
 
-    n_tasks = max(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, _MIN_TASKS)
-    partial_sums = rows.coalesce(n_tasks).mapInArrow(partial_sum, "place bigint, amount double")
+    partial_sums = rows.mapInArrow(partial_sum, "place bigint, amount double")
     places, amounts = partial_sums.groupBy("place").sum("amount").toArrow().columns
     result = np.zeros(shape)
     result.flat[places.to_numpy()] = amounts.to_numpy()

@@ -14,6 +14,7 @@ from motionsift.operators.features import is_scorable
 from motionsift.schema import NARROW_FEATURES, NARROW_TABLE, WideSchema
 
 LINES_PER_BLOCK = 256
+_MAX_FILES_FETCHED = 4096
 LINE_ORDER = {"uploaded_at": "timestamp", "upload_id": "bigint", "line_no": "bigint"}
 
 
@@ -122,12 +123,20 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
 
 
 def latest_header(uploads: DataFrame) -> list[str]:
-    """The column names of the newest non-empty file; none if there is no such file."""
-    header = csv_cells.first_line(F.col("csv_text")).alias("line")
-    files = uploads.where("csv_text != ''").select("uploaded_at", "upload_id", header)
-    newest = files.orderBy(F.desc("uploaded_at"), F.desc("upload_id")).limit(1)
-    found = newest.select(csv_cells.cells(F.col("line")).alias("names")).first()
-    return found.names if found else []
+    """The column names of the newest non-empty file; none if there is no such file.
+
+    Only the keys are scanned in full. Texts are fetched by key, for ever more files while these are empty.
+    """
+    age = ("uploaded_at", "upload_id")
+    older, n_files = uploads.select(*age), 1
+    while keys := older.orderBy(*age, ascending=False).selectExpr("unix_micros(uploaded_at)", "upload_id").take(n_files):
+        files = uploads.where(F.col("upload_id").isin([key.upload_id for key in keys]) & (F.col("csv_text") != ""))
+        headers = files.select(*age, csv_cells.first_line(F.col("csv_text")).alias("line"))
+        if found := headers.orderBy(*age, ascending=False).limit(1).select(csv_cells.cells(F.col("line"))).first():
+            return found[0]
+        older = uploads.select(*age).where("(unix_micros(uploaded_at), upload_id) < ({}L, {}L)".format(*keys[-1]))
+        n_files = min(8 * n_files, _MAX_FILES_FETCHED)
+    return []
 
 
 def latest_lines(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motionsift.operators import metrics, roc
 from motionsift.operators.bootstrap import accuracy_interval
+from motionsift.operators.calibration import recalibrate
+from motionsift.operators.sequences import decode_activities
 from motionsift.sources.tables import read_table
 
+LEARN_BEFORE = datetime(2025, 3, 10, tzinfo=UTC)
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_log")
@@ -80,3 +87,13 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def confident_errors_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's 20 most confident mistakes for each true activity, to be checked by hand."""
     return metrics.confident_errors(_log(spark, data_dir))
+
+
+def score_recalibration(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
+    """Every two-class score after a monotone correction that is learned from the earlier labelled ones."""
+    return recalibrate(_log(spark, data_dir), F.col("recorded_at") < learn_before)
+
+
+def activity_sequence_decode(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
+    """Six-activity predictions corrected to each wearer's likeliest sequence, by transitions in earlier labels."""
+    return decode_activities(_log(spark, data_dir), F.col("recorded_at") < learn_before)

@@ -51,9 +51,9 @@ def needs_training_rows(**columns: str) -> Callable[[Plan], Plan]:
 
     def decorate(plan: Plan) -> Plan:
         @wraps(plan)
-        def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        def run(spark: SparkSession, data_dir: str, *args: object, **options: object) -> DataFrame:
             try:
-                return plan(spark, data_dir).select(*columns)
+                return plan(spark, data_dir, *args, **options).select(*columns)
             except NoTrainingRows as reason:
                 logger.warning("%s has no result: %s", plan.__name__, reason)
                 nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items()]

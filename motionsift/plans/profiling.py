@@ -11,6 +11,7 @@ from motionsift.operators.shift import distribution_shift
 from motionsift.plans.inputs import usable_wide, wide_readings, wide_schema
 from motionsift.schema import WIDE_FEATURES, WIDE_LABELS
 from motionsift.sources.storage import work_folder, write_table
+from motionsift.sources.tables import read_table
 
 _TABLES = ("wide_train", "wide_test")
 
@@ -29,7 +30,7 @@ def wide_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate edges of 32 equally filled bins of every training feature."""
-    return profiling.bin_edges(wide_readings(spark, data_dir, "wide_train", spread=True))
+    return profiling.bin_edges(read_table(spark, data_dir, "wide_train"), WIDE_FEATURES)
 
 
 def wide_class_separation(spark: SparkSession, data_dir: str) -> DataFrame:

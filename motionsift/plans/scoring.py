@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motionsift.jobs.scoring import DailyPredictions
 from motionsift.operators import explain
 from motionsift.operators.features import scorable
-from motionsift.operators.forests import compare_forests, score_with_stored
+from motionsift.operators.forests import compare_forests
 from motionsift.plans.inputs import (
     NARROW_MODEL,
     NEWER_NARROW_MODEL,
@@ -22,20 +22,19 @@ from motionsift.plans.inputs import (
 )
 from motionsift.schema import NARROW_FEATURES
 from motionsift.sources.storage import work_folder, write_table
-from motionsift.sources.tables import read_table
 
 
 def deployed_model_batch_score(spark: SparkSession, data_dir: str, name: str = NARROW_MODEL) -> DataFrame:
     """Score every stored window with the deployed narrow forest, into a table."""
     readings = narrow_readings(spark, data_dir, spread=True).select("window_id", "activity", "features")
-    scored = score_with_stored(readings, read_table(spark, data_dir, "forest_nodes"), name)
+    scored = deployed_forest(spark, data_dir, name).score(readings)
     return write_table(scored, work_folder(spark, "predictions"))
 
 
 def deployed_wide_batch_score(spark: SparkSession, data_dir: str, name: str = WIDE_MODEL) -> DataFrame:
     """Score every wide test row with the deployed wide forest, into a table."""
     readings = wide_readings(spark, data_dir, "wide_test", spread=True).select("row_id", "activity", "features")
-    scored = score_with_stored(readings, read_table(spark, data_dir, "forest_nodes"), name)
+    scored = deployed_forest(spark, data_dir, name).score(readings)
     return write_table(scored.drop("raw_score"), work_folder(spark, "predictions"))
 
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.jobs.ingest import export_wide_rows, export_windows
-from motionsift.jobs.scoring import classify_recordings
-from motionsift.jobs.training import train_from_samples
+from motionsift.jobs.scoring import classify_frames
+from motionsift.jobs.training import train_from_frames, train_from_samples
 from motionsift.operators import frame_features, recordings
 from motionsift.operators.columns import with_constant
 from motionsift.operators.features import pack_features
 from motionsift.operators.gravity import gravity_and_body
 from motionsift.operators.samples import frames
 from motionsift.plans.inputs import needs_training_rows, wide_schema
-from motionsift.sources.storage import work_folder
+from motionsift.sources.storage import materialize, work_folder
 from motionsift.sources.tables import read_table
 
 
@@ -63,9 +63,10 @@ def frame_band_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def samples_to_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frame's 561 wide features, scaled to -1..1, which are also stored under their listed names."""
+    """Each frame's 561 wide features, scaled to -1..1 as the deployed forest expects; also stored by name."""
     schema = wide_schema(spark, data_dir)
-    table = export_wide_rows(_samples(spark, data_dir), schema, work_folder(spark, "wide-rows"))
+    ranges = read_table(spark, data_dir, "wide_recipes").toDF("field_no", "low", "high")
+    table = export_wide_rows(_samples(spark, data_dir), schema, work_folder(spark, "wide-rows"), ranges)
     return pack_features(table, schema.features)
 
 
@@ -89,6 +90,7 @@ def samples_to_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def recording_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time spent on each activity in each recording, annotated or not, by a model of the annotated ones."""
-    folder, samples = work_folder(spark, "recordings"), _samples(spark, data_dir)
-    train_from_samples(samples, read_table(spark, data_dir, "activity_spans"), f"{folder}/model")
-    return recordings.activity_time(classify_recordings(samples, f"{folder}/model", f"{folder}/predictions"))
+    folder = work_folder(spark, "recordings")
+    readings = materialize(frame_features.frame_readings(frames(_samples(spark, data_dir))), "frames")
+    train_from_frames(readings, read_table(spark, data_dir, "activity_spans"), f"{folder}/model")
+    return recordings.activity_time(classify_frames(readings, f"{folder}/model", f"{folder}/predictions"))

@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionsift.jobs.training import Examples, fit_binary, show_holdout
 from motionsift.operators import model_selection
 from motionsift.operators.classifiers import BINARY_FOREST, TrainingSet
 from motionsift.operators.forests import Forest, compare_forests
 from motionsift.operators.linear import binary_coefficients
+from motionsift.operators.rules import leaf_rules
 from motionsift.operators.split import split
 from motionsift.plans.inputs import (
     NARROW_MODEL,
     NEWER_NARROW_MODEL,
     deployed_forest,
+    narrow_readings,
     needs_training_rows,
     usable_narrow,
     usable_wide,
     wide_schema,
 )
-from motionsift.schema import NARROW_FEATURES, WIDE_FEATURES
+from motionsift.schema import NARROW_FEATURES, NARROW_LABELS, WIDE_FEATURES
 from motionsift.sources.model_store import export_nodes, load_model, save_model
 from motionsift.sources.storage import work_folder, write_table
 
@@ -56,6 +59,41 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@needs_training_rows(
+    window_id="bigint",
+    features="array<double>",
+    activity="int",
+    raw_score="array<double>",
+    probability="array<double>",
+    prediction="int",
+    n_usable="bigint",
+    n_holdout="bigint",
+    roc_auc="double",
+)
+def holdout_score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three scored holdout windows of a freshly fitted forest, beside the ROC area of the whole holdout."""
+    history = Examples.store(narrow_readings(spark, data_dir), "accel_windows", NARROW_LABELS)
+    return show_holdout(fit_binary(history), 3)
+
+
+@needs_training_rows(
+    tree_no="int",
+    leaf_no="int",
+    depth="int",
+    lower_bounds="array<double>",
+    upper_bounds="array<double>",
+    probability_1="double",
+    n_rows="bigint",
+    n_moving="bigint",
+)
+def saved_model_handoff(spark: SparkSession, data_dir: str, path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Save a narrow forest at ``path`` as a plain MLlib pipeline, and list the decision rules found there."""
+    readings, path = usable_narrow(spark, data_dir), path or work_folder(spark, "model")
+    save_model(spark, TrainingSet.of(readings, NARROW_FEATURES, "window_id").fit_forest(BINARY_FOREST), path, overwrite)
+    opened = Forest.from_nodes(export_nodes(spark, path, "saved", NARROW_FEATURES, empty_trees=True), "saved")
+    return leaf_rules(readings, opened, len(NARROW_FEATURES))
+
+
 @needs_training_rows(model_name="string", n_rows="bigint", accuracy="double", roc_auc="double", is_best="boolean")
 def candidate_release_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a narrow forest, export it for deployment, and hold it against the deployed ones on its holdout."""

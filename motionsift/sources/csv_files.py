@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motionsift.functions.sql import ddl
+from motionsift.functions.sql import ddl, quoted
 
 _FORMAT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
@@ -31,5 +32,10 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that ``read_csv`` reads back without loss."""
-    rows.write.options(**_FORMAT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    """Write a new folder of CSV files that ``read_csv`` reads back.
+
+    Line breaks in text become spaces. Each record then takes one line, so that large files can be split among tasks.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    one_line = rows.withColumns({name: F.translate(quoted(name), "\r\n", "  ") for name in texts})
+    one_line.write.options(**_FORMAT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)

@@ -1,7 +1,8 @@
-"""Model folders. Each version in one is a plain MLlib pipeline of an assembler and a tree model."""
+"""Model folders. Each is a plain MLlib pipeline of an assembler and a tree model."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -13,58 +14,67 @@ from motionsift.functions.expressions import constant_array
 from motionsift.functions.sql import quoted
 from motionsift.operators.classifiers import Classifier
 from motionsift.sources import storage
-from motionsift.sources.versions import Versions
 
 
 def require_free(spark: SparkSession, path: str, overwrite: bool = False) -> None:
     """Fail as saving to ``path`` would. Jobs call this first, so that they do not train in vain."""
-    if not overwrite and storage.exists(spark, path):
-        raise FileExistsError(f"the model folder {path} exists; ask to overwrite it")
+    if storage.exists(spark, path):
+        if not overwrite:
+            raise FileExistsError(f"the model folder {path} exists; ask to overwrite it")
+        if not _holds_model(spark, path):
+            raise FileExistsError(f"{path} exists and holds no model, so it is not overwritten")
 
 
-def save_model(spark: SparkSession, classifier: Classifier, path: str, overwrite: bool = False) -> str:
-    """Save feature order, settings and trees together, and return the pipeline's own folder.
+def _holds_model(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, f"{path}/metadata")
 
-    Overwriting adds a version that supersedes the earlier ones. A scorer that starts meanwhile, or
-    after the save broke off, still finds a whole model.
+
+def save_model(spark: SparkSession, classifier: Classifier, path: str, overwrite: bool = False) -> None:
+    """Save feature order, settings and trees together, so that ``PipelineModel.load(path)`` opens them.
+
+    The model is written beside ``path`` and renamed once it is whole. An overwritten model is not deleted: it stays
+    as ``<path>.superseded-<id>``.
     """
     require_free(spark, path, overwrite)
     inputs = [quoted(name) if "." in name or "`" in name else name for name in classifier.feature_names]
     assembler = VectorAssembler(inputCols=inputs, outputCol=classifier.model.getFeaturesCol())
-    return Versions(spark, path).publish(PipelineModel([assembler, classifier.model]).save)
-
-
-def _pipeline_folder(spark: SparkSession, path: str) -> str:
-    folder = Versions(spark, path).latest() or path
-    if not storage.exists(spark, f"{folder}/metadata"):
-        raise FileNotFoundError(f"there is no saved model at {path}")
-    return folder
+    path, attempt = path.rstrip("/"), uuid.uuid4().hex[:12]
+    PipelineModel([assembler, classifier.model]).save(f"{path}.saving-{attempt}")
+    if overwrite and _holds_model(spark, path):
+        storage.move_folder(spark, path, f"{path}.superseded-{attempt}")
+    if not storage.move_folder(spark, f"{path}.saving-{attempt}", path):
+        raise FileExistsError(f"another writer has meanwhile made {path}")
 
 
 def load_model(spark: SparkSession, path: str) -> Classifier:
-    """Load the newest version in a model folder, or a pipeline that MLlib itself saved at ``path``."""
-    stages = PipelineModel.load(_pipeline_folder(spark, path)).stages
+    """Load a pipeline that ``save_model`` or MLlib itself saved at ``path``."""
+    if not _holds_model(spark, path):
+        raise FileNotFoundError(f"there is no saved model at {path}")
+    stages = PipelineModel.load(path).stages
     if len(stages) != 2 or not isinstance(stages[0], VectorAssembler):
         raise ValueError(f"{path} holds no pipeline of an assembler and a classifier")
     assembler, model = stages
     return Classifier(tuple(map(_unquoted, assembler.getInputCols())), model)
 
 
-def export_nodes(spark: SparkSession, path: str, name: str, feature_names: Sequence[str]) -> DataFrame:
+def export_nodes(
+    spark: SparkSession, path: str, name: str, feature_names: Sequence[str], empty_trees: bool = False
+) -> DataFrame:
     """A saved forest as rows of a table like ``forest_nodes``, to be deployed or explained as ``name``.
 
     ``feature_no`` counts through ``feature_names``, whatever the model's own order of inputs. A tree
-    whose bootstrap sample was empty has no vote in MLlib either, and is left out.
+    whose bootstrap sample was empty has no vote in MLlib either, and is left out. With
+    ``empty_trees`` it is a leaf whose shares are all 0.
     """
     numbers = constant_array((place + 1 for place in load_model(spark, path).places_in(feature_names)), "bigint")
-    [trees] = storage.matching(spark, f"{_pipeline_folder(spark, path)}/stages/1_*/data")
+    [trees] = storage.matching(spark, f"{path}/stages/1_*/data")
     nodes = (
         spark.read.parquet(trees)
         .select(F.lit(name).alias("model_name"), "treeID", "nodeData.*")
         .withColumn("feature_no", F.zeroifnull(F.get(numbers, F.col("split.featureIndex"))))
         .withColumn("weight", F.aggregate("impurityStats", F.lit(0.0), lambda total, rows: total + rows))
     )
-    return nodes.where("weight > 0").selectExpr(
+    return nodes.where((F.col("weight") > 0) | empty_trees).selectExpr(
         "model_name",
         "bigint(treeID) AS tree_no",
         "bigint(id) AS node_no",
@@ -73,7 +83,7 @@ def export_nodes(spark: SparkSession, path: str, name: str, feature_names: Seque
         "bigint(leftChild) AS left_no",
         "bigint(rightChild) AS right_no",
         "rawCount AS train_rows",
-        "transform(impurityStats, n -> n / weight) AS class_shares",
+        "transform(impurityStats, n -> if(weight > 0, n / weight, 0)) AS class_shares",
     )
 
 

@@ -73,6 +73,15 @@ def touch(spark: SparkSession, path: str) -> None:
     write_bytes(spark, path, b"")
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder, and tell whether it became ``target``, as only one of several contenders can.
+
+    If the target exists already, the folder ends up inside it or stays where it is.
+    """
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    return file_system.rename(old, new) and not exists(spark, f"{target}/{old.getName()}")
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path inside the shared folder that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext

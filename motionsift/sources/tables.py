@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.functions.sql import ddl
 from motionsift.schema import MESSAGE, NARROW_TABLE, SAMPLE, WIDE_FEATURES, WideSchema
-from motionsift.sources import storage
 from motionsift.sources.topics import watch_files
 
 _UPLOAD = {"upload_id": "bigint", "file_name": "string", "uploaded_at": "timestamp", "csv_text": "string"}
@@ -23,6 +22,7 @@ TABLES = {
     "accel_uploads": _UPLOAD,
     "accel_messages": MESSAGE,
     "wide_fields": {"field_name": "string", "field_no": "bigint"},
+    "wide_recipes": {"field_no": "bigint", "low_value": "double", "high_value": "double"},
     "wide_train": _WIDE_TABLE,
     "wide_test": _WIDE_TABLE,
     "wide_uploads": _UPLOAD,
@@ -59,8 +59,10 @@ TABLES = {
 }
 
 MAX_WIDE_FIELDS = 100_000
-_WORTH_SPREADING_BYTES = 1 << 20
-_ROW_GROUP_BYTES = 128 << 20
+
+# A session setting for tables stored in fewer row groups than there are cores: the number of partitions that rows
+# are dealt into ahead of costly work on each. Unless it is set, rows are worked on where they are read.
+SPREAD_PARTITIONS = "spark.motionsift.spreadPartitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -71,14 +73,9 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows to all cores if the table may have fewer row groups than there are cores."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    n_bytes, n_files = storage.size(spark, path)
-    if n_files < cores and _WORTH_SPREADING_BYTES < n_bytes < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+def _spread(rows: DataFrame) -> DataFrame:
+    n_partitions = rows.sparkSession.conf.get(SPREAD_PARTITIONS, None)
+    return rows.repartition(int(n_partitions), rows.columns[0]) if n_partitions else rows
 
 
 def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -87,17 +84,15 @@ def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a stored table. Ask to ``spread`` one with a row key ahead of costly work on each row."""
-    path = table_path(data_dir, name)
-    rows = read_like(spark, path, name)
-    return _spread(rows, path) if spread else rows
+    """Read a stored table. ``spread`` marks a table with a row key to which ``SPREAD_PARTITIONS`` applies."""
+    rows = read_like(spark, table_path(data_dir, name), name)
+    return _spread(rows) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a stored table as a stream."""
-    path = table_path(data_dir, name)
-    rows = watch_files(spark, path, TABLES[name])
-    return _spread(rows, path) if spread else rows
+    rows = watch_files(spark, table_path(data_dir, name), TABLES[name])
+    return _spread(rows) if spread else rows
 
 
 def read_wide_schema(spark: SparkSession, path: str) -> WideSchema:

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +18,9 @@ _MARKER = "_COMMITTED"
 class Versions:
     """The versions of a model or table, or the batches of a stream's output.
 
-    Each attempt writes to a folder ``<number>/<attempt>`` of its own and adds a marker file last. A
-    crash therefore leaves at most an unmarked folder that readers pass over, and nothing is ever
-    replaced or removed.
+    Each attempt writes to a folder ``<number>/<attempt>`` of its own. It then claims the number's one
+    marker, which names the winning attempt, by a rename. A crash or a lost race therefore leaves at
+    most a folder that readers pass over, and nothing is ever replaced or removed.
     """
 
     spark: SparkSession
@@ -29,8 +28,8 @@ class Versions:
 
     def find(self, number: int) -> str | None:
         """The folder of one version, if it is whole. The cost does not grow with the number of others."""
-        markers = storage.matching(self.spark, f"{self._folder(number, '*')}/{_MARKER}")
-        return self._folder(number, PurePosixPath(markers[0]).parent.name) if markers else None
+        winners = [name for name in storage.names_in(self.spark, self._folder(number, _MARKER)) if name.isalnum()]
+        return self._folder(number, winners[0]) if winners else None
 
     def committed(self, after: int = -1) -> dict[int, str]:
         """The folder of each whole version, by rising number."""
@@ -49,11 +48,12 @@ class Versions:
         """A new folder to fill. Unless that fails, it is committed under ``number`` or the next free one."""
         if number is None:
             number = (self.latest_number() or 0) + 1
-        folder = self._folder(number, uuid.uuid4().hex[:12])
-        yield folder
-        if self.find(number):
+        name = uuid.uuid4().hex[:12]
+        yield self._folder(number, name)
+        claim = self._folder(number, f"_claim-{name}")
+        storage.touch(self.spark, f"{claim}/{name}")
+        if not storage.move_folder(self.spark, claim, self._folder(number, _MARKER)):
             raise FileExistsError(f"another writer has meanwhile committed version {number} of {self.path}")
-        storage.touch(self.spark, f"{folder}/{_MARKER}")
 
     def publish(self, write: Callable[[str], object], number: int | None = None) -> str:
         """Make an attempt in which ``write`` fills the folder, and return the folder."""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionsift.functions.expressions import uniform_draw
 from motionsift.operators.classifiers import BINARY_FOREST, Classifier, ForestSettings, TrainingSet
 from motionsift.operators.columns import stack_named, with_constant
 from motionsift.operators.decode import decode_narrow
@@ -15,14 +17,18 @@ from motionsift.operators.features import scorable, usable
 from motionsift.operators.roc import roc_area, with_score
 from motionsift.operators.split import split
 from motionsift.schema import NARROW_FEATURES, NARROW_LABELS
+from motionsift.sources.batches import Batches
 from motionsift.sources.model_store import load_model, save_model
-from motionsift.sources.storage import cached
+from motionsift.sources.storage import cached, write_table
 from motionsift.sources.versions import Versions
 from motionsift.streaming.sinks import AppendTable
 
 logger = logging.getLogger(__name__)
 
 REFIT_AFTER = 100_000
+MAX_EXAMPLES = 5_000_000
+
+_EXAMPLE = "is_live boolean, id bigint, features array<double>, activity int"
 
 
 class Champion(NamedTuple):
@@ -33,11 +39,14 @@ class Champion(NamedTuple):
 class RetrainingScorer(AppendTable):
     """Scores narrow messages with the current champion, while challengers are fitted in the background.
 
-    After every ``refit_after`` newly labelled messages, a challenger learns from the history and 85%
-    of all labelled messages. It is promoted if its ROC area on the other 15%, which no model ever
-    learns from, beats the champion's by more than ``min_gain``. Champions are saved in ``models``
-    and the areas in ``trials``. A restart goes on with the latest champion and with the labels
-    gathered since the last trial. Use as a context manager, to wait for a fit in progress.
+    After every ``refit_after`` newly labelled messages, these join a pool of examples that starts as the history.
+    The pool is held to about ``max_examples`` rows, at the expense of a random part of the older ones, so a refit
+    costs the same however long the stream has run. A challenger learns from the pool but for 15% of its messages,
+    which no model ever learns from, and is promoted if its ROC area on those beats the champion's by more than
+    ``min_gain``. Champions are saved in ``models``, and the pools and areas in ``trials``.
+
+    A restart goes on with the latest champion and with the labels gathered since the last trial. Use as a context
+    manager, to wait for a fit in progress.
     """
 
     def __init__(
@@ -48,25 +57,30 @@ class RetrainingScorer(AppendTable):
         refit_after: int = REFIT_AFTER,
         min_gain: float = 0.0,
         settings: ForestSettings = BINARY_FOREST,
+        max_examples: int = MAX_EXAMPLES,
     ) -> None:
         super().__init__(spark, folder)
         self.refit_after = refit_after
         self.min_gain = min_gain
         self.settings = settings
-        self._history = usable(history, NARROW_LABELS).selectExpr(
-            "false AS is_live", "window_id AS id", "features", "activity"
-        )
-        self._labelled = AppendTable(spark, f"{folder}/labelled")
+        self.max_examples = max_examples
+        self._labelled = Batches(spark, f"{folder}/labelled", schema=_EXAMPLE)
         self._models = Versions(spark, f"{folder}/models")
+        self._trials = Versions(spark, f"{folder}/trials")
         self._background = ThreadPoolExecutor(max_workers=1)
         self._refit: Future | None = None
-        self._trials = Versions(spark, f"{folder}/trials")
-        last_tried = self._trials.latest_number()
-        self._n_new_labels = self._labelled.count_after(-1 if last_tried is None else last_tried)
+
+        # A trial is numbered by how many batches it has taken in.
+        self._n_tried = self._trials.latest_number() or 0
+        self._n_new_labels = self._labelled.read(self._n_tried).count()
+        if self._n_tried:
+            self._pool = spark.read.schema(_EXAMPLE).parquet(f"{self._trials.find(self._n_tried)}/examples")
+        else:
+            self._pool = self._thinned(_examples(history, "window_id", is_live=False), max_examples, 0)
         if self._models.latest() is None:
-            self._promote(self._fit(self._history))
+            self._promote(self._fit(self._pool))
         else:
-            self.champion = Champion(self._models.latest_number(), load_model(spark, self._models.path))
+            self.champion = Champion(self._models.latest_number(), load_model(spark, self._models.latest()))
 
     def __enter__(self) -> RetrainingScorer:
         return self
@@ -83,41 +97,62 @@ class RetrainingScorer(AppendTable):
             scored = model.score(readings).drop("raw_score")
             super().write(with_constant(scored, "model_version", version, "int"), batch_no)
             if not self._labelled.holds(batch_no):
-                labelled = usable(readings, NARROW_LABELS)
+                labelled = _examples(readings, "message_id", is_live=True)
                 self._labelled.write(labelled, batch_no)
                 self._n_new_labels += labelled.count()
-        if self._n_new_labels >= self.refit_after and (self._refit is None or self._refit.done()):
-            self._n_new_labels = 0
-            self._refit = self._background.submit(self._challenge, batch_no)
-            self._refit.add_done_callback(_log_failure)
+        if self._refit is None or self._refit.done():
+            self._refit_if_due(batch_no + 1)
 
     def await_refit(self) -> None:
         """Wait for a fit in progress, and raise its error if it failed."""
         if self._refit is not None:
             self._refit.result()
 
+    def finish(self) -> None:
+        """Once the stream has stopped, wait for a fit in progress and for the one that it has kept from starting."""
+        self.await_refit()
+        self._refit_if_due(self._labelled.count())
+        self.await_refit()
+
+    def _refit_if_due(self, n_batches: int) -> None:
+        if self._n_new_labels >= max(self.refit_after, 1):
+            self._n_new_labels = 0
+            self._refit = self._background.submit(self._challenge, n_batches)
+            self._refit.add_done_callback(_log_failure)
+
+    def _thinned(self, examples: DataFrame, n_wanted: int, trial_no: int) -> DataFrame:
+        """All the examples, or a seeded draw of about ``n_wanted`` if there are more."""
+        return examples.where(uniform_draw(self.settings.seed + trial_no, "is_live", "id") * examples.count() < n_wanted)
+
     def _fit(self, rows: DataFrame) -> Classifier:
         return TrainingSet.of(rows, NARROW_FEATURES, "is_live", "id").fit_forest(self.settings)
 
-    def _challenge(self, batch_no: int) -> None:
-        labelled = self._labelled.read().selectExpr("true AS is_live", "message_id AS id", "features", "activity")
-        # Splitting by the readings themselves keeps a resent message on the side of its original.
-        fitting, validation = split(labelled, "features", seed=self.settings.seed)
-        models = {"champion": self.champion.model, "challenger": self._fit(self._history.unionByName(fitting))}
-        scores = stack_named({role: model.score(validation) for role, model in models.items()}, "role")
-        areas = roc_area(with_score(scores), ["role"])
-        measured = {row.role: row.roc_auc for row in areas.where("roc_auc IS NOT NULL").collect()}
-        logger.info("ROC areas on held-out messages: %s", measured)
-        if measured and measured["challenger"] > measured["champion"] + self.min_gain:
-            self._promote(models["challenger"])
-        self._trials.publish(areas.write.parquet, batch_no)
+    def _challenge(self, n_batches: int) -> None:
+        fresh = self._thinned(self._labelled.read(self._n_tried, n_batches), self.max_examples, n_batches)
+        older = self._thinned(self._pool, self.max_examples - fresh.count(), n_batches)
+        with self._trials.attempt(n_batches) as folder:
+            pool = write_table(older.unionByName(fresh), f"{folder}/examples")
+            # Splitting by the readings themselves keeps a resent message on the side of its original.
+            fitting, validation = split(pool.where("is_live"), "features", seed=self.settings.seed)
+            models = {"champion": self.champion.model, "challenger": self._fit(pool.where("NOT is_live").union(fitting))}
+            scores = stack_named({role: model.score(validation) for role, model in models.items()}, "role")
+            areas = write_table(roc_area(with_score(scores), ["role"]), f"{folder}/areas")
+            measured = {row.role: row.roc_auc for row in areas.where("roc_auc IS NOT NULL").collect()}
+            logger.info("ROC areas on held-out messages: %s", measured)
+            if measured and measured["challenger"] > measured["champion"] + self.min_gain:
+                self._promote(models["challenger"])
+        self._pool, self._n_tried = pool, n_batches
 
     def _promote(self, model: Classifier) -> None:
-        save_model(self.spark, model, self._models.path, overwrite=True)
+        self._models.publish(partial(save_model, self.spark, model))
         self.champion = Champion(self._models.latest_number(), model)
         logger.info("model version %d is the champion", self.champion.version)
 
 
+def _examples(readings: DataFrame, key: str, is_live: bool) -> DataFrame:
+    return usable(readings, NARROW_LABELS).selectExpr(f"{is_live} AS is_live", f"{key} AS id", "features", "activity")
+
+
 def _log_failure(refit: Future) -> None:
     if error := refit.exception():
         logger.error("refitting failed; the champion stays", exc_info=error)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import utc_day
@@ -12,11 +12,13 @@ from motionsift.operators.decode import decode_narrow
 from motionsift.operators.features import is_scorable, scorable
 from motionsift.schema import NARROW_FEATURES
 from motionsift.sources import storage
+from motionsift.sources.batches import Batches
 from motionsift.streaming.sinks import BatchSink, FileSink
 
-# How many days a phone's date may be from the broker's before its clock counts as off.
-CLOCK_SLACK_DAYS = 1
+# Fingerprints are shelved by the phone's day, in a cycle of almost three years, or without a clock by their hash.
+_DAY_SHELVES, _HASH_SHELVES = 1024, 64
 
+_SEEN = "fingerprint binary, arrived_at timestamp, message_id bigint, shelf int"
 _ARCHIVED = {
     "message_id": "bigint",
     "subject_id": "bigint",
@@ -25,8 +27,8 @@ _ARCHIVED = {
     "activity": "int",
     "tstamp": "timestamp",
     "fingerprint": "binary",
+    "displaces": "bigint",
     "arrival_day": "date",
-    "clock": "string",
 }
 
 
@@ -66,61 +68,48 @@ class Quarantine(FileSink):
 
 
 class Archive(BatchSink):
-    """Each reading's earliest narrow message, with a folder for each day of arrival.
+    """Each reading's earliest narrow message, in folders by day of arrival.
 
-    A resend may come at any later time, so the archive itself is the memory of what was seen. But
-    a resend repeats the phone's clock, so its original is either in a day near that clock or among
-    the few messages whose clock was off. Those are filed apart, and a batch searches only these
-    folders, however old the archive is.
+    A resend may come at any later time, so the fingerprint of every archived message is kept. A resend repeats the
+    phone's clock, so a batch searches only the shelves of its own clocks, however old the archive is.
+
+    A source that delivers out of arrival order can make an archived copy give way. The new row names the one that
+    it ``displaces``, so both changes are committed at once, with the whole batch or not at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._displaced_path = f"{folder}/displaced"
+        self._readings = Batches(spark, self.rows_path, "arrival_day", ddl(_ARCHIVED))
+        self._seen = Batches(spark, f"{folder}/seen", "shelf", _SEEN)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        firsts = _first_copies(scorable(decode_narrow(batch)))
-        if not storage.exists(self.spark, self.rows_path):
-            self._append(firsts)
-            return
-        with storage.cached(firsts), storage.cached(self._archived_copies(firsts)) as copies:
-            # Only a source that delivers out of arrival order makes an archived copy give way.
-            displaced = copies.where("is_later").select("message_id")
-            if not displaced.isEmpty():
-                displaced.write.mode("append").parquet(self._displaced_path)
-            self._append(firsts.join(copies.where("NOT is_later"), "fingerprint", "left_anti"))
+        if not self._readings.holds(batch_no):
+            with storage.cached(_first_copies(scorable(decode_narrow(batch)))) as firsts:
+                self._readings.write(self._worth_keeping(firsts, batch_no).select(*_ARCHIVED), batch_no)
+        if not self._seen.holds(batch_no):
+            archived = self._readings.read(batch_no, batch_no + 1)
+            self._seen.write(archived.select("fingerprint", "arrived_at", "message_id", _shelf()), batch_no)
 
     def read(self) -> DataFrame:
-        readings = self._stored(self.rows_path).drop("fingerprint", "clock")
-        if not storage.exists(self.spark, self._displaced_path):
-            return readings
-        displaced = self.spark.read.schema("message_id bigint").parquet(self._displaced_path)
-        return readings.join(displaced, "message_id", "left_anti")
-
-    def folders_to_search(self, readings: DataFrame) -> list[str]:
-        """The folders that can hold a copy of a reading, judging by its ``tstamp``."""
-        archived_days = storage.partition_values(self.spark, self.rows_path, "arrival_day")
-        near_days = (
-            readings.withColumn("lag", F.explode(F.sequence(F.lit(-CLOCK_SLACK_DAYS), F.lit(CLOCK_SLACK_DAYS))))
-            .select(F.date_add(utc_day("tstamp"), "lag").cast("string").alias("day"))
-            .where(F.col("day").isin(archived_days))
-            .distinct()
-        )
-        patterns = ["arrival_day=*/clock=off", *(f"arrival_day={row.day}/clock=right" for row in near_days.collect())]
-        return [path for pattern in patterns for path in storage.matching(self.spark, f"{self.rows_path}/{pattern}")]
+        readings = self._readings.read()
+        displaced = readings.where("displaces IS NOT NULL").selectExpr("displaces AS message_id")
+        return readings.drop("fingerprint", "displaces").join(displaced, "message_id", "left_anti")
 
-    def _stored(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(ddl(_ARCHIVED)).option("basePath", self.rows_path).parquet(*folders)
+    def possible_copies(self, readings: DataFrame, batch_no: int) -> DataFrame:
+        """The fingerprints that batches before ``batch_no`` put on the shelves of these readings."""
+        shelves = [row.shelf for row in readings.select(_shelf()).distinct().collect()]
+        return self._seen.read(end=batch_no, only=shelves)
+
+    def _worth_keeping(self, firsts: DataFrame, batch_no: int) -> DataFrame:
+        arrival, held = F.struct("arrived_at", "message_id"), F.col("held")
+        copies = self.possible_copies(firsts, batch_no).join(firsts, "fingerprint", "left_semi")
+        compared = firsts.join(copies.groupBy("fingerprint").agg(F.min(arrival).alias("held")), "fingerprint", "left")
+        return compared.where(held.isNull() | (arrival < held)).withColumn("displaces", held["message_id"])
 
-    def _archived_copies(self, firsts: DataFrame) -> DataFrame:
-        arrivals = firsts.selectExpr("fingerprint", "struct(arrived_at, message_id) AS new_arrival")
-        return arrivals.join(self._stored(*self.folders_to_search(firsts)), "fingerprint").selectExpr(
-            "fingerprint", "message_id", "struct(arrived_at, message_id) > new_arrival AS is_later"
-        )
 
-    def _append(self, readings: DataFrame) -> None:
-        writer = storage.partitioned_writer(readings.select(*_ARCHIVED), "arrival_day", "clock")
-        writer.mode("append").parquet(self.rows_path)
+def _shelf() -> Column:
+    by_day = F.pmod(F.unix_date(utc_day("tstamp")), _DAY_SHELVES)
+    return F.coalesce(by_day, F.pmod(F.hash("fingerprint"), _HASH_SHELVES) + _DAY_SHELVES).alias("shelf")
 
 
 def _first_copies(readings: DataFrame) -> DataFrame:
@@ -128,12 +117,10 @@ def _first_copies(readings: DataFrame) -> DataFrame:
     sender = F.concat_ws("", "subject_id", F.lit(":")).cast("binary")
     fingerprint = F.unhex(F.sha2(F.concat(sender, "payload"), 256))
     earliest = F.min(F.struct("arrived_at", "message_id", "subject_id", "features", "activity", "tstamp"))
-    days_apart = F.abs(F.datediff("arrival_day", utc_day("tstamp")))
     firsts = (
         readings.groupBy(fingerprint.alias("fingerprint"))
         .agg(earliest.alias("earliest"))
         .select("fingerprint", "earliest.*")
         .withColumn("arrival_day", utc_day("arrived_at"))
-        .withColumn("clock", F.when(days_apart <= CLOCK_SLACK_DAYS, "right").otherwise("off"))
     )
     return unpack(firsts, "features", NARROW_FEATURES)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from motionsift.functions.expressions import floor_div, is_finite
 from motionsift.operators.forests import Forest
 from motionsift.operators.samples import WINDOW_SIZE
+from motionsift.session import STATE_ON_DISK
 from motionsift.streaming.sinks import AppendTable
 
 BLOCK_RECORDINGS, BLOCK_WINDOWS = 16, 256
@@ -124,6 +125,8 @@ def completed_windows(samples: DataFrame) -> DataFrame:
 class WindowPredictions(AppendTable):
     """A narrow forest's prediction for each window of a sample stream, written once it is complete."""
 
+    stream_settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str, forest: Forest) -> None:
         super().__init__(spark, folder)
         self.forest = forest

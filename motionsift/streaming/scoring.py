@@ -11,7 +11,7 @@ from motionsift.operators.decode import decode_narrow, decode_wide
 from motionsift.operators.features import OnInvalid, RowCount, scorable, skip_counts
 from motionsift.operators.forests import Forest
 from motionsift.schema import WideSchema
-from motionsift.streaming.sinks import AppendTable
+from motionsift.streaming.sinks import PRINTED_ROWS, AppendTable
 
 # How far a phone's clock may be from the broker's and still be believed.
 CLOCK_TOLERANCE_SECONDS = 600
@@ -55,8 +55,9 @@ class PredictionTable(AppendTable):
         score: Callable[[DataFrame], DataFrame],
         on_invalid: OnInvalid = "skip",
         printed: Sequence[str] = (),
+        n_printed: int | None = PRINTED_ROWS,
     ) -> None:
-        super().__init__(spark, folder, printed)
+        super().__init__(spark, folder, printed, n_printed)
         self.score = score
         self.on_invalid = on_invalid
         self.n_skipped = 0

@@ -11,7 +11,7 @@ stopped. Without, it ends once it has caught up.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,9 @@ from pyspark.sql.types import StructType
 from motionsift.functions.expressions import sums
 from motionsift.functions.sql import quoted
 from motionsift.operators.columns import with_constant
+from motionsift.session import configured
 from motionsift.sources import storage
+from motionsift.sources.batches import Batches
 from motionsift.sources.versions import Versions
 
 PRINTED_ROWS = 20
@@ -34,18 +36,22 @@ def _start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def _read_parquet(spark: SparkSession, schema: StructType | None, *paths: str) -> DataFrame:
-    """The process that writes a table knows its schema, even before there is a file; others infer it."""
-    return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+def print_batch(batch: DataFrame, batch_no: int, n_rows: int | None = PRINTED_ROWS) -> None:
+    """Print ``n_rows`` of a batch at full width, or all for ``None``, fetching one partition at a time.
 
-
-def print_batch(batch: DataFrame, batch_no: int, n_rows: int = PRINTED_ROWS) -> None:
-    """Print rows of a batch at full width. Spark's console sink would fetch the whole batch to do so."""
+    Spark's console sink would fetch the whole batch at once, even to print a few rows.
+    """
     print(f"Batch {batch_no}")
-    batch.show(n_rows, truncate=False)
+    if n_rows is not None:
+        batch.show(n_rows, truncate=False)
+        return
+    print("", *batch.columns, "", sep="|")
+    cells = ", ".join(f"coalesce(string({quoted(name)}), 'NULL')" for name in batch.columns)
+    for (line,) in batch.selectExpr(f"concat_ws('|', '', {cells}, '')").toLocalIterator():
+        print(line)
 
 
-def write_console(stream: DataFrame, every: str | None = None, n_rows: int = PRINTED_ROWS) -> StreamingQuery:
+def write_console(stream: DataFrame, every: str | None = None, n_rows: int | None = PRINTED_ROWS) -> StreamingQuery:
     """Print each batch of a stateless stream and store nothing."""
     writer = stream.writeStream.outputMode("update").foreachBatch(partial(print_batch, n_rows=n_rows))
     return _start(writer.option("checkpointLocation", storage.work_folder(stream.sparkSession, "console")), every)
@@ -54,6 +60,8 @@ def write_console(stream: DataFrame, every: str | None = None, n_rows: int = PRI
 class Sink(ABC):
     """A folder that holds a stream's output in ``rows`` and, in ``progress``, how far the stream has come."""
 
+    stream_settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -78,7 +86,8 @@ class Sink(ABC):
             # Batches would be numbered from 0 again, and be passed over as if they were replays.
             raise FileExistsError(f"{self.folder} holds output but not its progress; use a new folder")
         writer = self._writer(self.prepare(*streams)).option("checkpointLocation", progress)
-        return RunningJob(_start(writer, every), self)
+        with configured(streams[0].sparkSession, self.stream_settings):
+            return RunningJob(_start(writer, every), self)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in all that is on offer now, and return the output."""
@@ -118,7 +127,8 @@ class FileSink(Sink):
         return rows.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", self.rows_path)
 
     def read(self) -> DataFrame:
-        return _read_parquet(self.spark, self._schema, self.rows_path)
+        """The process that writes knows the schema, even before there is a file; others infer it."""
+        return (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(self.rows_path)
 
 
 class BatchSink(Sink):
@@ -135,40 +145,41 @@ class BatchSink(Sink):
 
 
 class AppendTable(BatchSink):
-    """All rows of all batches. The ``printed`` columns of each batch are also shown as it is stored."""
-
-    _schema: StructType | None = None
+    """All rows of all batches. As a batch is stored, the ``printed`` columns of ``n_printed`` rows are shown."""
 
-    def __init__(self, spark: SparkSession, folder: str, printed: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, printed: Sequence[str] = (), n_printed: int | None = PRINTED_ROWS
+    ) -> None:
         super().__init__(spark, folder)
         self.printed = printed
-        self._batches = Versions(spark, self.rows_path)
+        self.n_printed = n_printed
+        self._batches = Batches(spark, self.rows_path, combine=self._merge)
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        """Reduce the rows of several batches to the form of a single one."""
+        return changes
 
     def holds(self, batch_no: int) -> bool:
-        return self._batches.find(batch_no) is not None
+        return self._batches.holds(batch_no)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        self._schema = batch.schema
         if self.holds(batch_no):
             # Stateful operators save their state only if the batch is run to its end.
             batch.write.format("noop").mode("append").save()
             return
-        folder = self._batches.publish(batch.write.parquet, batch_no)
+        self._batches.write(batch, batch_no)
         if self.printed:
-            print_batch(self._read([folder]).selectExpr(*map(quoted, self.printed)), batch_no)
+            stored = self._batches.read(batch_no, batch_no + 1)
+            print_batch(stored.selectExpr(*map(quoted, self.printed)), batch_no, self.n_printed)
 
     def read(self) -> DataFrame:
-        return self._read(self._batches.committed().values())
+        return self._read(self._batches.folders())
 
-    def count_after(self, batch_no: int) -> int:
-        """The number of rows in all later batches."""
-        later = self._batches.committed(after=batch_no)
-        return self._read(later.values()).count() if later else 0
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"no batch has been written to {self.folder} yet")
-        return _read_parquet(self.spark, self._schema, *folders)
+        rows = self._batches.read_folders(folders)
+        return self._merge(rows) if len(folders) > 1 else rows
 
 
 def open_output(spark: SparkSession, folder: str) -> Sink:
@@ -193,25 +204,22 @@ class KeyedTable(AppendTable):
     def _merge(self, changes: DataFrame) -> DataFrame:
         """Reduce the rows of several batches to the form of a single one."""
 
-    def _parts(self) -> dict[int, str]:
-        """The folders of the newest snapshot and of the batches since, by the last batch that each holds."""
+    def _parts(self, end: int | None = None) -> list[str]:
+        """The folders of the newest snapshot and of the batches since."""
         last_merged = self._snapshots.latest_number()
         if last_merged is None:
-            return self._batches.committed()
-        return {last_merged: self._snapshots.find(last_merged)} | self._batches.committed(after=last_merged)
-
-    def _merged(self, parts: dict[int, str]) -> DataFrame:
-        rows = self._read(parts.values())
-        return self._merge(rows) if len(parts) > 1 else rows
+            return self._batches.folders(0, end)
+        return [self._snapshots.find(last_merged), *self._batches.folders(last_merged + 1, end)]
 
     def read(self) -> DataFrame:
-        return self._merged(self._parts())
+        return self._read(self._parts())
 
     def compact(self) -> None:
         """Store the merged table, so that readers no longer need the batches written so far."""
-        parts = self._parts()
+        n_batches = self._batches.count()
+        parts = self._parts(n_batches)
         if len(parts) > 1:
-            self._snapshots.publish(self._merged(parts).write.parquet, max(parts))
+            self._snapshots.publish(self._read(parts).write.parquet, n_batches - 1)
 
 
 class UpsertTable(KeyedTable):

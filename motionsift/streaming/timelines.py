@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import floor_div, one_of, pick_if, sums
-from motionsift.operators.columns import with_constant
 from motionsift.operators.forests import Forest
 from motionsift.schema import MOVING_LABELS, WideSchema
 from motionsift.sources import storage
+from motionsift.sources.batches import Batches
 from motionsift.streaming.scoring import is_timely, scored_narrow, scored_wide
 from motionsift.streaming.sinks import UpsertTable
 
@@ -43,7 +43,7 @@ class Timeline(UpsertTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, _CELL_KEY)
-        self._events_path = f"{folder}/events"
+        self._events = Batches(spark, f"{folder}/events", partition_by="day")
 
     @abstractmethod
     def compute(self, events: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ class Timeline(UpsertTable):
         if self.holds(batch_no):
             return
         with storage.cached(batch) as fresh:
+            if not self._events.holds(batch_no):
+                self._events.write(fresh.withColumn("day", floor_div("instant", DAY)), batch_no)
             events = self._in_cells(fresh)
             if batch_no > 0:
                 events = events.unionByName(self._earlier_events(fresh, batch_no))
-            dated = with_constant(fresh, "batch_no", batch_no, "bigint").withColumn("day", floor_div("instant", DAY))
-            storage.partitioned_writer(dated, "day").mode("append").parquet(self._events_path)
             super().write(self.compute(events), batch_no)
 
     def _in_cells(self, events: DataFrame) -> DataFrame:
@@ -77,19 +77,12 @@ class Timeline(UpsertTable):
             .agg(F.min(start).alias("start"), F.max(end).alias("end"))
             .collect()
         )
-        folders = [f"{self._events_path}/day={row.day}" for row in days]
-        folders = [folder for folder in folders if storage.exists(self.spark, folder)]
-        if not folders:
-            return self._in_cells(fresh.limit(0))
-        stored = (
-            self.spark.read.schema(f"{fresh.schema.toDDL()}, batch_no bigint")
-            .parquet(*folders)
-            .where(F.col("instant").between(min(row.start for row in days), max(row.end for row in days)))
-            .where(F.col("batch_no") < batch_no)
-            .drop("batch_no")
-        )
-        # A batch that was run again after a crash may have stored its events twice.
-        return self._in_cells(stored).join(touched, _CELL_KEY, "left_semi").distinct()
+        if not days:
+            return self._in_cells(fresh)
+        self._events.schema = f"{fresh.schema.toDDL()}, day bigint"
+        stored = self._events.read(end=batch_no, only=[row.day for row in days]).drop("day")
+        near = stored.where(F.col("instant").between(min(row.start for row in days), max(row.end for row in days)))
+        return self._in_cells(near).join(touched, _CELL_KEY, "left_semi")
 
     def _with_sums_nearby(self, wanted: DataFrame, events: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Append to the ``wanted`` events the sum of each amount over their neighbourhood.

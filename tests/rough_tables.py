@@ -16,6 +16,7 @@ DAMAGE_RATES = {
     **dict.fromkeys(NARROW_FEATURES, 0.01),
     **dict.fromkeys(["acc_x", "gyro_z"], 0.001),
 }
+AWKWARD_NAMES = ("sit\nting", 'say "walk", then\r\nstop', ",", '"', "lie\r")
 MAY_HOLD_COPIES = ("score_log", "sensor_samples", "activity_spans")
 EXTREME_COUNTERS = [*range(-(2**63), 150 - 2**63), *range(-70, 80), *range(2**63 - 150, 2**63)]
 
@@ -42,6 +43,8 @@ def write_rough_copy(source: str, target: Path) -> str:
             rng = random.Random(repr(row))
             if "subject_id" in row and rng.random() < 1 / 3:
                 row["subject_id"] = 1
+            if "activity_name" in row and rng.random() < 1 / 3:
+                row["activity_name"] = rng.choice(AWKWARD_NAMES)
             for column in row:
                 if rng.random() < DAMAGE_RATES.get(column, 0):
                     row[column] = _damaged(row[column], rng)

@@ -26,7 +26,8 @@ def history(spark, tiny_dir, tmp_path_factory):
 
 def test_the_life_of_a_model(spark, tiny_dir, history, tmp_path, capsys):
     assert main(["train-binary", history, f"{tmp_path}/model"], spark) == 0
-    assert "Holdout ROC area: " in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "|raw_score" in printed and "Holdout ROC area: " in printed
     assert main(["train-binary", history, f"{tmp_path}/model"], spark) == 1
     assert "exists" in capsys.readouterr().err
     assert main(["score", f"{tmp_path}/model", f"{tiny_dir}/accel_messages.parquet", "--once"], spark) == 0
@@ -63,6 +64,10 @@ def test_watch_and_score_with_a_deployed_forest(spark, tiny_dir, tmp_path, capsy
     topic = f"{tiny_dir}/accel_messages.parquet"
     assert main(["watch", topic, "--once"], spark) == 0
     assert "|acceleration_x12|" in capsys.readouterr().out
+    n_messages = read_table(spark, tiny_dir, "accel_messages").count()
+    for option, n_rows in (("3", 3), ("all", n_messages)):
+        assert main(["watch", topic, "--once", "--print-rows", option], spark) == 0
+        assert capsys.readouterr().out.count("\n|") == 1 + n_rows
     assert main(["score-deployed", "narrow_v2", tiny_dir, topic, "--once", "--output", str(tmp_path)], spark) == 0
     assert main(["show", "output", str(tmp_path)], spark) == 0
     assert "|run_no|" in capsys.readouterr().out
@@ -88,7 +93,7 @@ def test_from_recordings_to_models_and_activities(spark, tiny_dir, tmp_path, cap
     assert main(["export-windows", samples, spans, f"{tmp_path}/csv"], spark) == 0
     topic = [f"{tiny_dir}/accel_messages.parquet", "--once", "--output", f"{tmp_path}/live"]
     assert main(["retrain", f"{tmp_path}/csv", *topic, "--refit-after", "1", *SMALL], spark) == 0
-    assert len(list(tmp_path.glob("live/trials/*/*/_COMMITTED"))) == 1
+    assert len(list(tmp_path.glob("live/trials/*/_COMMITTED"))) == 1
 
 
 def test_a_wide_model_with_labels_of_its_own_scores_the_wide_topic(spark, tiny_dir, tmp_path, capsys):

@@ -8,7 +8,7 @@ import pytest
 from motionsift.jobs.scoring import DailyPredictions
 from motionsift.operators import explain, forests
 from motionsift.operators.forests import Forest, compare_forests
-from motionsift.plans import scoring
+from motionsift.plans import scoring, streams
 from motionsift.plans.inputs import deployed_forest, narrow_readings
 from motionsift.schema import NARROW_FEATURES, NARROW_LABELS
 from motionsift.sources.tables import TABLES, read_table
@@ -53,12 +53,19 @@ def test_unfit_exports_are_refused(spark, monkeypatch):
         load(spark, NODES)
 
 
-def test_a_forest_too_large_to_send_whole_gives_the_same_scores(spark, rough_dir, monkeypatch):
-    whole = rows_of(scoring.deployed_model_batch_score(spark, rough_dir))
+@pytest.mark.parametrize(
+    "plan",
+    [
+        scoring.deployed_model_batch_score,
+        scoring.deployed_wide_batch_score,
+        scoring.rescore_backfill,
+        streams.stream_activity_per_minute,
+    ],
+)
+def test_a_forest_too_large_to_send_is_refused_by_every_user(spark, tiny_dir, monkeypatch, plan):
     monkeypatch.setattr(forests, "MAX_NODES", 500)
     with pytest.raises(forests.ForestTooLarge):
-        deployed_forest(spark, rough_dir)
-    assert_same(scoring.deployed_model_batch_score(spark, rough_dir), whole)
+        plan(spark, tiny_dir)
 
 
 def test_decoding_and_scoring_parse_once_and_never_shuffle(spark, tiny_dir):

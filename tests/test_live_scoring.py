@@ -1,6 +1,7 @@
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from motionsift.operators.classifiers import ForestSettings, TrainingSet
 from motionsift.operators.decode import decode_narrow
 from motionsift.operators.features import scorable
 from motionsift.plans import streams
-from motionsift.plans.inputs import deployed_forest, usable_narrow
+from motionsift.plans.inputs import deployed_forest, usable_narrow, usable_wide, wide_schema
 from motionsift.plans.sql import expand
 from motionsift.schema import NARROW_FEATURES, WideSchema
 from motionsift.sources.model_store import load_model, save_model
@@ -22,7 +23,7 @@ from motionsift.streaming.retraining import RetrainingScorer
 from motionsift.streaming.rollout import ModelRegistry
 from motionsift.streaming.sinks import WITHOUT_PAUSE, write_console
 from tests import brute_force
-from tests.support import assert_same, deliver, forget_last_commit, query, rows_of, shuffled_parts
+from tests.support import assert_same, deliver, field_names, forget_last_commit, query, rows_of, shuffled_parts, stored
 
 SMALL = ForestSettings(n_trees=3, max_depth=3)
 
@@ -84,8 +85,30 @@ def test_saved_model_score_stream(spark, data_dir):
     assert brute_force.roc_area((row.probability[1], row.activity) for row in rows) >= 0.88
 
 
+def scorable_wide_ids(data_dir):
+    names = field_names(data_dir)[:561]
+    records = {row["message_id"]: brute_force.json_object(row["payload"]) for row in stored(data_dir, "wide_messages")}
+    return sorted(
+        message_id
+        for message_id, record in records.items()
+        if record and all(brute_force.json_number(record.get(name)) is not None for name in names)
+    )
+
+
+def test_wide_scoring_resumes_without_losing_or_repeating_a_message(spark, rough_dir, tmp_path):
+    schema, model = wide_schema(spark, rough_dir), f"{tmp_path}/model"
+    training = TrainingSet.of(usable_wide(spark, rough_dir, "wide_train"), schema.features, "row_id")
+    save_model(spark, training.fit_forest(SMALL), model)
+    for part in shuffled_parts(rough_dir, "wide_messages", 2):
+        deliver(part, tmp_path / "inbox")
+        result = live.score_wide_stream(watch_files(spark, f"{tmp_path}/inbox"), schema, model, f"{tmp_path}/out").result()
+        forget_last_commit(tmp_path / "out")
+    assert sorted(row.message_id for row in result.collect()) == scorable_wide_ids(rough_dir)
+
+
 def test_wide_stream_score(spark, data_dir):
     rows = streams.wide_stream_score(spark, data_dir).collect()
+    assert sorted(row.message_id for row in rows) == scorable_wide_ids(data_dir)
     assert all(len(row.probability) == 7 and row.prediction == np.argmax(row.probability) for row in rows)
     assert np.mean([row.prediction == row.activity for row in rows if row.activity]) >= 0.7
 
@@ -183,6 +206,30 @@ def test_only_a_better_challenger_is_promoted_and_it_outlasts_a_restart(spark, m
     assert np.mean([row.prediction == row.activity for row in rows[200:]]) > 0.9
 
 
+def test_scoring_goes_on_during_a_refit_and_refits_go_on_to_the_end(spark, misleading_history, tmp_path):
+    rng, started, released = random.Random(14), Event(), Event()
+    deliver(labelled_messages(0, rng), tmp_path / "inbox")
+    with RetrainingScorer(spark, f"{tmp_path}/out", misleading_history, 100, settings=SMALL, max_examples=250) as scorer:
+
+        def held_open(rows, fit=scorer._fit):
+            started.set()
+            assert released.wait(120)
+            return fit(rows)
+
+        scorer._fit = held_open
+        with scorer.start(watch_files(spark, f"{tmp_path}/inbox"), every=WITHOUT_PAUSE) as job:
+            assert started.wait(120)
+            deliver(labelled_messages(200, rng), tmp_path / "inbox")
+            take_all(job)
+            assert scorer.read().groupBy("model_version").count().collect() == [(1, 400)]
+            released.set()
+        scorer.finish()
+    first, last = (spark.read.parquet(str(pool)) for pool in sorted(tmp_path.glob("out/trials/*/*/examples")))
+    assert (first.count(), last.where("id >= 200").count()) == (210, 200)
+    assert last.count() == pytest.approx(250, abs=20)
+    assert scorer.champion.version > 1
+
+
 def test_the_console_prints_without_storing(spark, tiny_dir, capsys):
     decoded = decode_narrow(stream_table(spark, tiny_dir, "accel_messages"))
     write_console(decoded.drop("payload")).awaitTermination()

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import shutil
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from motionsift.plans import streams
 from motionsift.plans.inputs import deployed_forest, narrow_readings, wide_schema
 from motionsift.plans.sql import expand, statement
+from motionsift.sources import batches
 from motionsift.sources.tables import TABLES
 from motionsift.sources.topics import watch_files
 from motionsift.sources.versions import Versions
@@ -107,19 +109,47 @@ def test_shuffled_deliveries_with_a_crash_and_restarts(spark, busy_dir, tmp_path
     assert_same(result.select(*expected[0]), expected)
 
 
-def test_a_timeline_survives_a_crash_between_its_events_and_its_results(spark, busy_dir, tmp_path, monkeypatch):
-    def write_without_committing(versions, write, number):
-        write(f"{versions.path}/{number:010d}/broken")
-        raise RuntimeError("power cut")
-
-    table = timelines.SmoothedPredictions(spark, f"{tmp_path}/table", deployed_forest(spark, busy_dir))
+@pytest.mark.parametrize(
+    ("name", "broken_part"),
+    [
+        ("stream_smoothed_prediction", "events"),
+        ("stream_smoothed_prediction", "rows"),
+        ("stream_archive", "rows"),
+        ("stream_archive", "seen"),
+    ],
+)
+def test_a_crash_in_the_middle_of_a_write(spark, busy_dir, tmp_path, monkeypatch, name, broken_part):
+    def break_off(versions, write, number, publish=Versions.publish):
+        """Leave what a killed job does: files that its tasks have committed, both staged and already in place."""
+        if not versions.path.endswith(broken_part):
+            return publish(versions, write, number)
+        with versions.attempt(number) as folder:
+            write(f"{tmp_path}/written-{number}")
+            for leftover in (folder, f"{folder}/_temporary/0/task_202503090000_0001_m_000000"):
+                shutil.copytree(f"{tmp_path}/written-{number}", leftover)
+            raise RuntimeError("power cut")
+
+    table = LIVE_TABLES[name](spark, f"{tmp_path}/table", busy_dir)
     for part in shuffled_parts(busy_dir, "accel_messages", 2):
         deliver(part, tmp_path / "inbox")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(Versions, "publish", write_without_committing)
+            patch.setattr(Versions, "publish", break_off)
             table.catch_up(watch_files(spark, f"{tmp_path}/inbox"))
         result = table.catch_up(watch_files(spark, f"{tmp_path}/inbox"))
-    assert_same(result, query(busy_dir, statement("stream_smoothed_prediction")))
+    expected = query(busy_dir, statement(name))
+    assert_same(result.select(*expected[0]), expected)
+
+
+@pytest.mark.parametrize("name", ["stream_archive", "stream_activity_per_minute", "stream_activity_bouts"])
+def test_packing_old_batches_changes_no_result(spark, busy_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "PACK_SIZES", (4, 2))
+    for part in shuffled_parts(busy_dir, "accel_messages", 5):
+        deliver(part, tmp_path / "inbox")
+    table = LIVE_TABLES[name](spark, f"{tmp_path}/table", busy_dir)
+    result = table.catch_up(watch_files(spark, f"{tmp_path}/inbox", batch_size=1))
+    assert all("/_packs/0000000003/" in file or "/rows/0000000004/" in file for file in result.inputFiles())
+    expected = query(busy_dir, statement(name))
+    assert_same(result.select(*expected[0]), expected)
 
 
 def test_every_message_is_accepted_or_rejected_with_its_bytes(spark, rough_dir, tmp_path):
@@ -145,11 +175,10 @@ def test_the_archive_finds_old_originals_without_searching_other_days(spark, tmp
         archive.write(frame(spark, TABLES["accel_messages"], rows), batch_no)
     assert sorted(row.message_id for row in archive.read().collect()) == [*range(9), 10, 11, 12, 13, 25]
 
-    searched = archive.folders_to_search(frame(spark, "tstamp timestamp", [(MIDNIGHT + timedelta(4),)]))
-    assert sorted(folder.partition("arrival_day=2025-03-")[2] for folder in searched) == [
-        "09/clock=off",
-        *(f"{day}/clock=right" for day in (12, 13, 14)),
-    ]
+    new_reading = frame(spark, "tstamp timestamp, fingerprint binary", [(MIDNIGHT + timedelta(4), b"")])
+    searched = archive.possible_copies(new_reading, batch_no=3)
+    assert [row.message_id for row in searched.collect()] == [4]
+    assert len(searched.inputFiles()) == 1
 
 
 def test_a_resent_recording_yields_no_window_again(spark, tiny_dir, tmp_path):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from motionsift.operators import geometry
+from motionsift.operators.columns import unpack
 from motionsift.operators.profiling import bin_edges, class_separation, profile
 from motionsift.operators.shift import distribution_shift
 from motionsift.plans import profiling
@@ -50,7 +51,8 @@ def test_wide_feature_bin_edges(spark, data_dir):
 def test_bin_edges_of_merged_sketches(spark):
     rng, n = np.random.default_rng(1), 30_000
     values = np.column_stack([rng.normal(size=n), np.ones(n), np.full(n, math.nan), rng.geometric(0.3, n)])
-    assert_edges(bin_edges(readings(spark, [None] * n, values).repartition(9)), values)
+    table = unpack(readings(spark, [None] * n, values), "features", "abcd")
+    assert_edges(bin_edges(table.repartition(9), "abcd"), values)
 
 
 def test_wide_feature_correlation(spark, data_dir):

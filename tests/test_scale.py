@@ -3,34 +3,23 @@
 import re
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from motionsift.jobs.training import Examples, fit_binary
-from motionsift.operators import roc
+from motionsift.operators import ordering, roc
 from motionsift.operators.classifiers import ForestSettings
 from motionsift.operators.ordering import in_ranges
 from motionsift.operators.samples import FRAME_OVERLAP, TILE_SIZE, Tiles
+from motionsift.operators.uploads import latest_header
 from motionsift.plans.catalog import plans
 from motionsift.plans.inputs import deployed_forest, narrow_readings
 from motionsift.plans.sql import statement
 from motionsift.schema import NARROW_LABELS
-from motionsift.sources.tables import read_table, stream_table
+from motionsift.session import configured
+from motionsift.sources.tables import SPREAD_PARTITIONS, read_table, stream_table
 from motionsift.streaming import monitors, routing, timelines
-from tests.support import assert_same, physical_plan, query, rows_of
-
-
-def unreliable(rows):
-    """The same rows, from tasks whose first attempt dies after handing on half of a batch."""
-
-    def pass_on(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch.slice(0, batch.num_rows // 2)
-                raise OSError("made-up loss of an executor")
-            yield batch
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from motionsift.streaming.sample_windows import WindowPredictions
+from tests.support import assert_same, physical_plan, query, rows_of, unreliable
 
 
 def explained(result, capsys):
@@ -67,8 +56,67 @@ def test_a_preview_fetches_its_rows_by_key(spark, tiny_dir, capsys):
         ("frame_time_statistics", 1),
     ],
 )
-def test_number_of_shuffles(spark, tiny_dir, name, n_shuffles):
-    assert physical_plan(plans()[name](spark, tiny_dir)).count("Exchange") == n_shuffles
+def test_number_of_shuffles_at_any_size(spark, tiny_dir, large_dir, name, n_shuffles):
+    for folder in (tiny_dir, large_dir):
+        assert physical_plan(plans()[name](spark, folder)).count("Exchange") == n_shuffles
+
+
+def test_rows_are_spread_only_where_the_session_asks_for_it(spark, rough_dir):
+    with configured(spark, {SPREAD_PARTITIONS: "3"}):
+        decoded = plans()["accel_message_decode"](spark, rough_dir)
+    assert spark.conf.get(SPREAD_PARTITIONS, None) is None
+    assert physical_plan(decoded).count("Exchange") == 1
+    assert_same(decoded, query(rough_dir, statement("accel_message_decode")))
+
+
+def test_sketches_of_wide_features_never_fall_back_to_sorting(spark, tiny_dir):
+    def steps(plan):
+        yield plan
+        for no in range(plan.children().size()):
+            yield from steps(plan.children().apply(no))
+
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        edges = plans()["wide_feature_bin_edges"](spark, tiny_dir)
+        edges.collect()
+    sketching = [step for step in steps(edges._jdf.queryExecution().executedPlan()) if "ObjectHash" in step.nodeName()]
+    assert {step.metrics().apply("numTasksFallBacked").value() for step in sketching} == {0}
+
+
+def fetched_by(method, monkeypatch, kind):
+    """The DataFrames on which a method gets called from now on, each with what it returned."""
+    calls, original = [], getattr(kind, method)
+
+    def recorded(rows):
+        calls.append((rows, original(rows)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(kind, method, recorded)
+    return calls
+
+
+def test_a_header_is_fetched_by_key(spark, tiny_dir, monkeypatch, capsys):
+    uploads = read_table(spark, tiny_dir, "wide_uploads")
+    calls = fetched_by("collect", monkeypatch, type(uploads))
+    assert latest_header(uploads)
+    reading_text = [plan for rows, _ in calls if "csv_text" in (plan := explained(rows, capsys))]
+    assert reading_text and all(re.search(r"PushedFilters: .*(EqualTo|In)\(upload_id", plan) for plan in reading_text)
+
+
+def test_range_cuts_come_from_a_sample_that_does_not_grow(spark, monkeypatch):
+    calls = fetched_by("toArrow", monkeypatch, type(spark.range(1)))
+    for n_tasks in (2, 40):
+        in_ranges(spark.range(2000 * n_tasks, numPartitions=n_tasks), "id")
+    expected = ordering.MIN_RANGES * ordering.SAMPLES_PER_RANGE
+    assert [len(sample) for _, sample in calls] == pytest.approx([expected, expected], rel=0.2)
+    assert not any("Exchange" in physical_plan(rows) for rows, _ in calls)
+
+
+def test_unfinished_windows_wait_on_disk_in_any_session(spark, tiny_dir, tmp_path):
+    table = WindowPredictions(spark, str(tmp_path), deployed_forest(spark, tiny_dir))
+    job = table.start(stream_table(spark, tiny_dir, "sensor_samples"))
+    job.wait()
+    assert "rocksdbPutCount" in job.query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_long_recording_with_a_flood_of_copies_makes_bounded_tiles(spark):

@@ -238,8 +238,23 @@ def test_wide_features_stand_where_their_names_say(spark, tiny_dir):
 
 
 def test_samples_to_wide_features(spark, rough_dir):
-    values = np.array([row.features for row in signals.samples_to_wide_features(spark, rough_dir).collect()])
-    assert values.shape == (len(brute_force.frames(stored(rough_dir, "sensor_samples"))), 561)
+    recipes = sorted(stored(rough_dir, "wide_recipes"), key=lambda row: row["field_no"])
+    low, high = np.array([(row["low_value"], row["high_value"]) for row in recipes]).T
+    scaled, unscaled = (
+        np.array([row.features for row in rows.orderBy("recording_id", "first_sample").collect()])
+        for rows in (
+            signals.samples_to_wide_features(spark, rough_dir),
+            unscaled_wide_features(read_table(spark, rough_dir, "sensor_samples")),
+        )
+    )
+    assert scaled.shape == (len(brute_force.frames(stored(rough_dir, "sensor_samples"))), 561)
+    assert np.allclose(scaled, np.clip(np.nan_to_num(2 * (unscaled - low) / (high - low) - 1), -1, 1))
+
+
+def test_without_given_ranges_features_are_scaled_by_their_own(spark, rough_dir, tmp_path):
+    schema = wide_schema(spark, rough_dir)
+    rows = rows_of(export_wide_rows(read_table(spark, rough_dir, "sensor_samples"), schema, str(tmp_path)))
+    values = np.array([[row[name] for name in schema.features] for row in rows])
     varying = values[:, np.ptp(values, axis=0) > 0]
     assert varying.shape[1] > 500
     assert np.allclose(varying.min(axis=0), -1) and np.allclose(varying.max(axis=0), 1)

@@ -1,4 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +8,7 @@ from py4j.protocol import Py4JError
 
 from motionsift.functions.expressions import ceil_div, floor_div
 from motionsift.schema import MESSAGE, NARROW_TABLE, WideSchema
-from motionsift.sources import topics
+from motionsift.sources import batches, topics
 from motionsift.sources.csv_files import read_csv, write_csv
 from motionsift.sources.storage import work_folder
 from motionsift.sources.tables import read_table, read_wide_schema
@@ -104,3 +106,33 @@ def test_of_two_writers_of_one_version_the_later_fails(spark, tmp_path):
     with pytest.raises(FileExistsError, match="another writer"), versions.attempt():
         winner = versions.publish(lambda folder: None)
     assert versions.committed() == {1: winner}
+
+
+def test_of_racing_writers_exactly_one_succeeds(spark, tmp_path):
+    versions, all_ready = Versions(spark, str(tmp_path)), Barrier(6)
+    for number in range(10):
+        with ThreadPoolExecutor(all_ready.parties) as pool:
+            races = [pool.submit(versions.publish, lambda _: all_ready.wait(), number) for _ in range(all_ready.parties)]
+        assert [race.result() for race in races if not race.exception()] == [versions.find(number)]
+        assert sum(isinstance(race.exception(), FileExistsError) for race in races) == all_ready.parties - 1
+
+
+def test_old_batches_are_read_from_a_few_packs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PACK_SIZES", (9, 3))
+    table = batches.Batches(spark, str(tmp_path), "odd")
+    for no in range(14):
+        assert table.count() == no
+        table.write(spark.range(2 * no, 2 * no + 2, numPartitions=1).selectExpr("id", "id % 2 AS odd"), no)
+    assert len(table.folders()) == 4
+
+    def ids(rows):
+        return sorted(row.id for row in rows.collect())
+
+    assert ids(batches.Batches(spark, str(tmp_path)).read()) == list(range(28))
+    assert ids(table.read(1, 13, only=[1])) == list(range(3, 26, 2))
+    assert ids(table.read(only=[7])) == []
+
+
+def test_csv_records_stay_on_one_line(spark, tmp_path):
+    write_csv(frame(spark, "`a.b` string, id int", [('x,"y"\r\nz', 1)]), f"{tmp_path}/csv")
+    assert read_csv(spark, f"{tmp_path}/csv").collect() == [('x,"y"  z', 1)]

@@ -12,13 +12,12 @@ from motionsift.jobs.training import read_labelled_csv, train_binary, train_mult
 from motionsift.operators.classifiers import ForestSettings, NoTrainingRows, TrainingSet
 from motionsift.operators.features import pack_features
 from motionsift.operators.forests import Forest
-from motionsift.plans import training
+from motionsift.plans import preparation, training
 from motionsift.plans.inputs import usable_narrow
 from motionsift.schema import NARROW_FEATURES, NARROW_LABELS
 from motionsift.sources.csv_files import write_csv
 from motionsift.sources.model_store import export_nodes, load_model, save_model
 from motionsift.sources.tables import TABLES, read_table
-from motionsift.sources.versions import Versions
 from tests import brute_force
 from tests.support import assert_same, matrix_of, rows_of, usable_rows
 
@@ -81,7 +80,11 @@ def test_overwriting_must_be_asked_for(spark, tiny_dir, tmp_path):
         save_model(spark, second, path)
     assert sorted(Path(path).rglob("*")) == files
     save_model(spark, second, path, overwrite=True)
-    assert load_model(spark, path).feature_names == ("ax4", "ax2")
+    assert PipelineModel.load(path).stages[0].getInputCols() == ["ax4", "ax2"]
+    [superseded] = tmp_path.glob("model.*")
+    assert load_model(spark, str(superseded)).feature_names == NARROW_FEATURES
+    with pytest.raises(FileExistsError, match="holds no model"):
+        save_model(spark, second, str(tmp_path), overwrite=True)
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark, tiny_dir):
@@ -108,6 +111,11 @@ def test_csv_without_keys_and_with_odd_labels(spark, tmp_path):
     assert [row["features"] for row in rows] == [[1], [1], [None], [2], [3]]
 
 
+def test_no_key_is_made_up_where_a_file_has_a_key_column(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("id,x,activity\n7,1,1\n,2,0\n")
+    assert [row.id for row in read_labelled_csv(spark, str(tmp_path), ["x"], "activity", "id").collect()] == [7, None]
+
+
 def test_multiclass_training_takes_awkward_features_from_a_header(spark, tmp_path):
     names = ("tilt(a),b)", "band()-1,8.1")
     table = spark.range(120).selectExpr(
@@ -128,7 +136,7 @@ def test_multiclass_training_takes_awkward_features_from_a_header(spark, tmp_pat
     assert len(report.predictions.first().probability) == 7
     loaded = load_model(spark, model)
     assert (loaded.feature_names, loaded.model.getNumTrees, loaded.model.getMaxDepth()) == (names, 90, 13)
-    by_mllib = PipelineModel.load(Versions(spark, model).latest()).transform(table.where("row_id >= 90"))
+    by_mllib = PipelineModel.load(model).transform(table.where("row_id >= 90"))
     assert by_mllib.where("prediction = Activity").count() == 30
 
 
@@ -142,6 +150,39 @@ def test_a_pipeline_saved_by_mllib_can_be_loaded(spark, tmp_path):
     assert predictions.collect() == pipeline.transform(table).select("prediction").collect()
 
 
+def test_holdout_score_preview(spark, trained, data_dir, capsys):
+    rows = training.holdout_score_preview(spark, data_dir).collect()
+    usable = {row["window_id"]: row for row in usable_rows(data_dir, "accel_windows", NARROW_FEATURES, NARROW_LABELS)}
+    test_side = {row.window_id for row in preparation.holdout_split(spark, data_dir).where("side = 'test'").collect()}
+    holdout, printed = sorted(test_side & set(usable)), capsys.readouterr().out
+    scores = dict(trained[0].predictions.select("window_id", "probability").collect())
+    assert [row.window_id for row in rows] == holdout[:3]
+    for row in rows:
+        assert row.features == [usable[row.window_id][name] for name in NARROW_FEATURES]
+        assert row.probability == scores[row.window_id] == pytest.approx([votes / 20 for votes in row.raw_score])
+        assert row[6:] == (len(usable), len(holdout), pytest.approx(trained[0].quality))
+        assert f"|{row.window_id}" in printed and "..." not in printed
+
+
+def test_saved_model_handoff(spark, data_dir, tmp_path):
+    rules = training.saved_model_handoff(spark, data_dir, f"{tmp_path}/model").collect()
+    windows = usable_rows(data_dir, "accel_windows", NARROW_FEATURES, NARROW_LABELS)
+    values, moving = matrix_of(windows, NARROW_FEATURES), matrix_of(windows, ["activity"])[:, 0]
+    n_leaves_reached, score = np.zeros((20, len(windows))), np.zeros(len(windows))
+    for rule in rules:
+        outside = (values <= np.array(rule.lower_bounds, float)) | (values > np.array(rule.upper_bounds, float))
+        reached = ~outside.any(axis=1)
+        assert (rule.n_rows, rule.n_moving) == (reached.sum(), moving[reached].sum()) and rule.depth <= 5
+        n_leaves_reached[rule.tree_no] += reached
+        score += reached * rule.probability_1 / 20
+    assert (n_leaves_reached == 1).all()
+    assert brute_force.roc_area(zip(score, moving)) >= 0.88
+
+    table = read_table(spark, data_dir, "accel_windows").join(usable_narrow(spark, data_dir), "window_id", "left_semi")
+    by_mllib = dict(PipelineModel.load(f"{tmp_path}/model").transform(table).select("window_id", "probability").collect())
+    assert [by_mllib[row["window_id"]][1] for row in windows] == pytest.approx(score)
+
+
 def test_model_save_reload(spark, rough_dir):
     rows = training.model_save_reload(spark, rough_dir).collect()
     assert len(rows) == len(usable_rows(rough_dir, "accel_windows", NARROW_FEATURES, NARROW_LABELS))

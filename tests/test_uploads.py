@@ -161,6 +161,17 @@ def test_merging_in_steps_again_or_after_compaction_leaves_the_same_values(spark
     assert_same(history.read(), [row | {"outcome": "kept"} for row in expected])
 
 
+def test_an_old_upload_cannot_undo_a_newer_one_after_compaction(spark, tiny_dir, tmp_path):
+    header = ",".join(["window_id", *NARROW_FEATURES])
+    old, new, newest = upload_rows([f"{header}\n-1{f',{value}' * 12}" for value in (1, 2, 3)])
+    history = History(spark, str(tmp_path))
+    history.store(read_table(spark, tiny_dir, "accel_windows"))
+    for file, value in ((old, 1), (new, 2), (old, 2), (newest, 3)):
+        history.merge(uploads(spark, [file]))
+        assert history.read().where("window_id = -1").select("ax1").collect() == [(value,)]
+        history.compact()
+
+
 def test_an_interrupted_write_leaves_the_earlier_table(spark, tiny_dir, tmp_path):
     def failing(rows):
         return rows.unionByName(rows.where(f"if({rows.columns[0]} IS NULL, true, raise_error('power cut'))"))
@@ -190,3 +201,4 @@ def test_the_newest_non_empty_file_names_the_features(spark):
     assert header == ["C,1", "x", "a", "c,1"]
     assert match_features(header, ["a", "b", "c,1"]) == [2, 0]
     assert latest_header(uploads(spark, upload_rows(["", None]))) == []
+    assert latest_header(uploads(spark, upload_rows(["a", "b", *[""] * 30]))) == ["b"]
