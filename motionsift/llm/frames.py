@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionsift.session import configured
 from motionsift.sources.storage import materialize
 
 ROW_KEY = "struct<doc_id: long, text_hash: long>"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROWS_PER_BATCH = 1 << 16
 
 
@@ -39,13 +40,8 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     What is stored survives the loss of any executor. Storing an aggregate before joining it back to its rows also
     lets adaptive execution split the join's hot keys, which it does not do for a side that ends in an aggregation.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with configured(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def most_frequent(counts: DataFrame, column: str, max_rows: int) -> DataFrame:

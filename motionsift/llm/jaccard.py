@@ -160,9 +160,9 @@ def _other_tiles() -> Column:
     return F.array_remove(F.sequence(F.lit(0), F.col("n_tiles") - 1), _tile(0))
 
 
-def _in_component(rows: DataFrame, id_column: str, components: DataFrame) -> DataFrame:
-    found = rows.join(components.withColumnRenamed("node", id_column), id_column, "left")
-    return found.withColumn("component", F.coalesce("component", id_column))
+def _in_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    found = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return found.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 class JaccardJoin:
@@ -232,7 +232,7 @@ class JaccardJoin:
 
     def _links_across_tiles(self, components: DataFrame) -> DataFrame:
         """The links between components that searching tile by tile has missed."""
-        members = store(_in_component(self._members.where("n_tiles > 1"), "doc_id", components), "split-members")
+        members = store(_in_component(self._members.where("n_tiles > 1"), components), "split-members")
         sizes = members.groupBy("anchor", "component").count()
         largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
         outsiders = members.join(store(largest, "largest-components"), "anchor").where("component != largest")
@@ -246,12 +246,13 @@ class JaccardJoin:
         # Dealing a large neighbourhood twice ties its tiles to each other, which leaves few outsiders.
         tiles = F.when(F.col("n_tiles") > 1, F.array(_tile(0), _tile(1))).otherwise(F.array(_tile(0)))
         within_tiles = self._search(_seated(self._members, tiles, True), _Tile.spanning_links)
-        components = connected_components(within_tiles.select("left_id", "right_id"))
+        equal_sets = self.membership().select("doc_id", "representative")
+        components = connected_components(within_tiles.select("left_id", "right_id").union(equal_sets))
         if not self._sizes.where("n_tiles > 1").isEmpty():
             missed = self._links_across_tiles(components)
             if not missed.isEmpty():
                 components = connected_components(components.union(missed))
-        rows = _in_component(self.membership(), "representative", components)
+        rows = _in_component(self._profiles, components)
         return rows.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
 
 
