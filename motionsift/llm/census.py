@@ -8,7 +8,7 @@ They therefore travel packed, at about ten bytes each:
 2. Spark groups the parcels by bucket. A bucket adds up its counts, and answers only for what is repeated.
 3. Spark groups the answers by block, where the block's manifest spreads them over the documents again.
 
-Blocks have a fixed size and the number of buckets follows the corpus, so neither kind of group outgrows a task.
+Blocks and buckets have a bounded size, and their number follows the corpus, so no group outgrows a task.
 """
 
 from __future__ import annotations
@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from motionsift.llm.arrays import Ragged, pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
-from motionsift.llm.texts import pieces
+from motionsift.llm.frames import shuffle_partitions
+from motionsift.llm.texts import PIECE_BYTES, pieces
 
-GROUP_SIZE = 1 << 20
+# A task needs about a hundred bytes for each fingerprint of a group.
+_SMALLEST_GROUP, _LARGEST_GROUP = 1 << 20, 1 << 24
+_PRINTS_PER_PARCEL = 16
 _BYTES_PER_WORD = 6
 
 # ``codes`` number a block's distinct fingerprints. A parcel holds either a manifest or the other three.
@@ -124,22 +127,23 @@ def census(
     summarize: Summarize,
     schema: str,
     with_prints: bool = False,
-    group_size: int = GROUP_SIZE,
+    group_size: int | None = None,
 ) -> DataFrame:
     """Count fingerprints over all documents, and let each document see the counts of its own.
 
     ``fingerprint`` turns some rows of ``docs`` into a row of notes and a row of unsigned 64-bit fingerprints for each.
     ``summarize`` gets a block's notes, the corpus-wide count in place of each fingerprint and, ``with_prints``, the
     fingerprints themselves where they are repeated (else 0). It returns rows of ``schema``. ``group_size`` is about
-    the number of fingerprints that a task holds at once; it does not affect the result.
+    the number of fingerprints that a task holds at once; it does not affect the result. By default it is a million
+    for up to 400 GB of text, and then grows with the square root, which keeps parcels well filled up to 100 TB.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(2 * n_partitions, math.ceil(n_bytes / _BYTES_PER_WORD / group_size))
+    n_prints = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    group_size = group_size or min(max(math.isqrt(_PRINTS_PER_PARCEL * n_prints), _SMALLEST_GROUP), _LARGEST_GROUP)
+    n_buckets = max(2 * shuffle_partitions(docs), math.ceil(n_prints / group_size))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
-        parts = map(fingerprint, pieces(batches, group_size // 2))
+        parts = map(fingerprint, pieces(batches, min(group_size, PIECE_BYTES)))
         for block, (notes, prints) in enumerate(_blocks(parts, group_size), first_block):
             yield from _deal(block, notes, prints, n_buckets)
 

@@ -44,6 +44,10 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def most_frequent(counts: DataFrame, column: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, those with the greatest positive counts.
 

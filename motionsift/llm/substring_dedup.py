@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.llm.arrays import Ragged, ranges
-from motionsift.llm.census import GROUP_SIZE, census
+from motionsift.llm.census import census
 from motionsift.llm.frames import ROW_KEY, id_and_text, row_key, store
 from motionsift.llm.texts import pieces, windows, word_hashes, word_spans
 
@@ -27,7 +27,7 @@ def _merge_windows(repeated: Ragged, width: int) -> tuple[Ragged, Ragged]:
     return runs.like(starts).where(opens), runs.like(ends).where(np.roll(opens, -1))
 
 
-def _repeated_intervals(keyed: DataFrame, width: int, group_size: int) -> DataFrame:
+def _repeated_intervals(keyed: DataFrame, width: int, group_size: int | None) -> DataFrame:
     def fingerprint(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Ragged]:
         return rows.select(["row_key"]), windows(word_hashes(Ragged.of_bytes(rows["text"])), width)
 
@@ -60,7 +60,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 35, group_size: int = GROUP_SIZE) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = 35, group_size: int | None = None) -> DataFrame:
     """Cut out every word that lies in a window of ``width`` words which also starts anywhere else in the corpus.
 
     Every occurrence goes, also within one document, and windows are judged on the input. Words are compared
