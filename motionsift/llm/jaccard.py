@@ -6,11 +6,12 @@ DivideSkip answers this T-occurrence question; Spark's part is to bring together
 1. A census counts the documents of every shingle. A document with fewer than ``T`` shared shingles has no partner,
    and documents with equal sets are represented by one of them.
 2. With shingles ordered from the rarest, two similar sets share one among their first ``n - T + 1``. Each such
-   shingle elects one of its documents as anchor, and all that elect the same anchor are a neighbourhood. So every
-   similar pair meets in a neighbourhood, though no pair is ever listed, and boilerplate attracts nobody.
+   shingle elects its most typical document as anchor, and all that elect the same anchor are a neighbourhood. So
+   every similar pair meets in a neighbourhood, though no pair is ever listed, and boilerplate attracts nobody.
 3. Neighbourhoods are dealt into tiles of bounded size. A task indexes and searches one tile at a time.
-4. Pairs across the tiles of a large neighbourhood are found by sending documents to all its tiles as queries. For
+4. Pairs across the tiles of a large neighbourhood are found by sending parties of documents to visit every tile. For
    components, only those outside its largest component need go, so a huge group of near copies costs linear work.
+   The work is quadratic only in documents that come close to many others without being linked to them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionsift.functions.expressions import seeded_hash
 from motionsift.llm.arrays import Ragged, mix
 from motionsift.llm.census import census
 from motionsift.llm.components import connected_components
@@ -32,7 +35,7 @@ from motionsift.llm.divide_skip import InvertedLists
 from motionsift.llm.frames import by_position, id_and_text, store
 from motionsift.llm.texts import lower_ascii, shingles, word_hashes
 
-_PROFILE = "doc_id long, n_shingles long, digest binary, shared array<long>"
+_PROFILE = "doc_id long, n_shingles long, digest binary, n_odd long, shared array<long>"
 _LINK = pa.schema([(name, pa.int64()) for name in ("left_id", "right_id", "n_common", "n_either")])
 
 Link = tuple[int, int, int, int]
@@ -40,7 +43,7 @@ Link = tuple[int, int, int, int]
 
 @dataclass(frozen=True)
 class _Tile:
-    """Documents searched together. Residents are indexed and ask; the others are visitors, who only ask."""
+    """Documents searched together. Residents are indexed; the others are visitors, who only ask."""
 
     ids: list[int]
     sizes: list[int]
@@ -48,20 +51,22 @@ class _Tile:
     residents: np.ndarray
     threshold: Fraction
 
+    def _index(self, rows: np.ndarray) -> InvertedLists:
+        return InvertedLists(self.shared.take(rows))
+
+    @cached_property
+    def _smallest(self) -> int:
+        return min(self.sizes[row] for row in self.residents)
+
     def _similar(self, asker: int, indexed: np.ndarray, index: InvertedLists) -> Iterator[tuple[int, Link]]:
-        part, whole = self.threshold.as_integer_ratio()
-        for found, n_common in index.search(self.shared[asker], -(-self.sizes[asker] * part // whole)):
+        (part, whole), size = self.threshold.as_integer_ratio(), self.sizes[asker]
+        needed = max(-(-size * part // whole), -(-(size + self._smallest) * part // (part + whole)))
+        for found, n_common in index.search(self.shared[asker], needed):
             other = int(indexed[found])
-            n_either = self.sizes[asker] + self.sizes[other] - n_common
+            n_either = size + self.sizes[other] - n_common
             if whole * n_common >= part * n_either:
                 yield other, (self.ids[asker], self.ids[other], n_common, n_either)
 
-    def all_links(self) -> Iterator[Link]:
-        """Every link from a document to a resident with a larger id."""
-        index = InvertedLists(self.shared.take(self.residents))
-        for asker in range(len(self.ids)):
-            yield from (link for _, link in self._similar(asker, self.residents, index) if link[0] < link[1])
-
     def spanning_links(self) -> Iterator[Link]:
         """Just enough links to connect the residents. Those that were reached leave the index, so it soon empties."""
         unreached, askers, indexed = set(self.residents.tolist()), [], self.residents[:0]
@@ -71,7 +76,7 @@ class _Tile:
                 return
             if not 0 < len(indexed) < 2 * len(unreached):
                 indexed = np.array(sorted(unreached))
-                index = InvertedLists(self.shared.take(indexed))
+                index = self._index(indexed)
             for other, link in self._similar(asker, indexed, index):
                 if other in unreached:
                     unreached.remove(other)
@@ -80,7 +85,7 @@ class _Tile:
 
     def visitors_links(self) -> Iterator[Link]:
         """One link for each pair of different ids that a visitor and a similar resident go by."""
-        index, linked = InvertedLists(self.shared.take(self.residents)), set()
+        index, linked = self._index(self.residents), set()
         for asker in np.setdiff1d(np.arange(len(self.ids)), self.residents).tolist():
             for _, link in self._similar(asker, self.residents, index):
                 if link[0] != link[1] and link[:2] not in linked:
@@ -102,7 +107,11 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 
 def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each document's set size and digest and, if it can have a partner, its shared shingles from the rarest."""
+    """Each document's set size and digest and, if it can have a partner, its shared shingles from the rarest.
+
+    ``n_odd`` counts the shingles that are far rarer or commoner than the document's middle one. It is least for the
+    original among variants of one text.
+    """
 
     def fingerprint(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Ragged]:
         sets = shingles(word_hashes(lower_ascii(Ragged.of_bytes(rows["text"]))), width).distinct()
@@ -117,6 +126,9 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         counts = counts.where(keep)
         # The sort is stable and the sets were sorted, so ties in rarity fall alike in every document.
         order = np.lexsort((counts.values, counts.owners()))
+        middle = counts.values[order[np.repeat(counts.offsets[:-1] + counts.sizes // 2, counts.sizes)]]
+        n_typical = counts.like((counts.values < 2 * middle) & (2 * counts.values > middle)).sums(np.int64)
+        notes = notes.append_column("n_odd", pa.array(is_shared.sizes - n_typical))
         return notes.append_column("shared", counts.like(prints[keep][order].view(np.int64)).to_lists())
 
     return census(docs, fingerprint, profile, _PROFILE, with_prints=True)
@@ -131,13 +143,13 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     prefix = F.posexplode(F.slice("shared", 1, (n_shared - needed + 1).cast("int"))).alias("place", "shingle")
     # The largest set that can be similar to this one, if this is the first shingle that they have in common.
     reach = F.expr(f"(n_shared - place) * {part + whole} div {part} - n_shingles")
-    postings = sized.select("doc_id", n, n_shared, prefix).withColumn("reach", reach).drop("place")
+    postings = sized.select("doc_id", "n_odd", n, n_shared, prefix).withColumn("reach", reach).drop("place")
 
     lists = postings.groupBy("shingle").agg(
         F.count("*").alias("length"),
         F.min(n).alias("smallest"),
         F.max("reach").alias("furthest"),
-        F.min(F.struct(n - n_shared, "doc_id"))["doc_id"].alias("anchor"),
+        F.min(F.struct("n_odd", -n, "doc_id"))["doc_id"].alias("anchor"),
     )
     elected = postings.join(store(lists.where("length > 1"), "prefix-lists"), "shingle")
     within_reach = (F.col("reach") >= F.col("smallest")) & (n <= F.col("furthest"))
@@ -147,7 +159,11 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _tile(dealing: int) -> Column:
     """A member's tile in one of several independent dealings of its neighbourhood."""
     n_tiles = F.col("n_tiles")
-    return F.pmod(F.xxhash64(F.lit(dealing), "doc_id"), n_tiles) + dealing * n_tiles
+    return F.pmod(seeded_hash(dealing, "doc_id"), n_tiles) + dealing * n_tiles
+
+
+def _every(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _seated(members: DataFrame, tiles: Column, resident: bool, label: str = "doc_id") -> DataFrame:
@@ -156,8 +172,13 @@ def _seated(members: DataFrame, tiles: Column, resident: bool, label: str = "doc
     return members.select("anchor", "doc_id", F.col(label).alias("label"), *seat)
 
 
-def _other_tiles() -> Column:
-    return F.array_remove(F.sequence(F.lit(0), F.col("n_tiles") - 1), _tile(0))
+def _visits(hosts: DataFrame, visitors: DataFrame, label: str) -> DataFrame:
+    """Seats in a copy of every tile of the hosts for each of the ``n_parties`` that the visitors are dealt into."""
+    n_tiles, n_parties = F.col("n_tiles"), F.col("n_parties")
+    party = F.pmod(seeded_hash(0, "doc_id"), n_parties)
+    at_home = F.transform(_every(n_parties), lambda guests: guests * n_tiles + _tile(0))
+    away = F.transform(_every(n_tiles), lambda tile: party * n_tiles + tile)
+    return _seated(hosts, at_home, True, label).union(_seated(visitors, away, False, label))
 
 
 def _in_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -184,15 +205,15 @@ class JaccardJoin:
         self._profiles = store(_profiles(id_and_text(docs), width, self._threshold), "shingle-profiles")
 
         hopeful = self._profiles.where(F.col("doc_id").isNotNull() & (F.size("shared") > 0))
-        alike = [F.any_value(name).alias(name) for name in ("n_shingles", "shared")]
+        alike = [F.any_value(name).alias(name) for name in ("n_shingles", "n_odd", "shared")]
         self._sets = store(hopeful.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike), "shingle-sets")
 
         members = store(_neighbourhoods(self._sets, self._threshold), "neighbourhoods")
         # A tile is meant to hold a few documents at least, however long they are.
-        n_tiles = F.ceil(F.least(F.sum("n_shared") / tile_shingles, F.count("*") / 16))
-        sizes = members.groupBy("anchor").agg(F.count("*").alias("n_members"), n_tiles.alias("n_tiles"))
+        self._n_tiles = F.ceil(F.least(F.sum("n_shared") / tile_shingles, F.count("*") / 16))
+        sizes = members.groupBy("anchor").agg(F.count("*").alias("n_members"), self._n_tiles.alias("n_tiles"))
         self._sizes = store(sizes.where("n_members > 1"), "neighbourhood-sizes")
-        self._members = members.join(self._sizes, "anchor").select("anchor", "doc_id", "n_tiles")
+        self._members = members.join(self._sizes, "anchor").drop("n_members")
 
     def _search(self, seats: DataFrame, find: Callable[[_Tile], Iterator[Link]]) -> DataFrame:
         threshold = self._threshold
@@ -210,7 +231,7 @@ class JaccardJoin:
                         yield pa.record_batch(list(zip(*links)), _LINK)
                         links = []
 
-        tiles = seats.join(self._sets.drop("digest"), "doc_id").drop("doc_id").repartition("anchor", "tile")
+        tiles = seats.join(self._sets.drop("digest", "n_odd"), "doc_id").drop("doc_id").repartition("anchor", "tile")
         schema = ", ".join(f"{name} long" for name in _LINK.names)
         return tiles.sortWithinPartitions("anchor", "tile", "label", "shared").mapInArrow(search, schema)
 
@@ -226,8 +247,9 @@ class JaccardJoin:
 
         ``m`` different but similar texts have ``m**2 / 2`` links. ``components`` gets by without listing them.
         """
-        seats = _seated(self._members, F.array(_tile(0)), True).union(_seated(self._members, _other_tiles(), False))
-        found = self._search(seats, _Tile.all_links).distinct()
+        everyone = self._members.withColumn("n_parties", F.col("n_tiles"))
+        found = self._search(_visits(everyone, everyone, "doc_id"), _Tile.visitors_links)
+        found = found.where("left_id < right_id").distinct()
         return found.withColumn("jaccard", F.col("n_common") / F.col("n_either"))
 
     def _links_across_tiles(self, components: DataFrame) -> DataFrame:
@@ -236,15 +258,19 @@ class JaccardJoin:
         sizes = members.groupBy("anchor", "component").count()
         largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
         outsiders = members.join(store(largest, "largest-components"), "anchor").where("component != largest")
-        visits = store(_seated(outsiders, _other_tiles(), False, "component"), "visits")
-        visited = members.join(store(visits.select("anchor").distinct(), "visited"), "anchor")
-        seats = _seated(visited, F.array(_tile(0)), True, "component").union(visits)
+        outsiders = store(outsiders, "outsiders")
+        parties = store(outsiders.groupBy("anchor").agg(self._n_tiles.alias("n_parties")), "parties")
+        seats = _visits(members.join(parties, "anchor"), outsiders.join(parties, "anchor"), "component")
         return store(self._search(seats, _Tile.visitors_links).select("left_id", "right_id"), "late-links")
 
     def components(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links lead to."""
-        # Dealing a large neighbourhood twice ties its tiles to each other, which leaves few outsiders.
-        tiles = F.when(F.col("n_tiles") > 1, F.array(_tile(0), _tile(1))).otherwise(F.array(_tile(0)))
+        # Seating the anchor in every tile and dealing the others twice ties the tiles together, and leaves few outside.
+        tiles = (
+            F.when(F.col("n_tiles") == 1, F.array(_tile(0)))
+            .when(F.col("doc_id") == F.col("anchor"), _every(2 * F.col("n_tiles")))
+            .otherwise(F.array(_tile(0), _tile(1)))
+        )
         within_tiles = self._search(_seated(self._members, tiles, True), _Tile.spanning_links)
         equal_sets = self.membership().select("doc_id", "representative")
         components = connected_components(within_tiles.select("left_id", "right_id").union(equal_sets))

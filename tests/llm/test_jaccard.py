@@ -99,7 +99,8 @@ def test_other_thresholds_over_a_tiny_vocabulary(spark, percent, width):
     assert_same(join.components(), expected_components(rows, percent, width))
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("n_edits", [1, 4], ids=["like each other", "only like the original"])
+def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch, n_edits):
     n_seats = []
 
     def counted(join, seats, find, search=JaccardJoin._search):
@@ -108,7 +109,7 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(JaccardJoin, "_search", counted)
     original = prose("hot", 150)
-    rows = [(no, edited(original, no, 1)) for no in range(3000)]
+    rows = [(no, edited(original, no % 2900, n_edits)) for no in range(2999)] + [(2999, original)]
     components = JaccardJoin(documents(spark, rows), tile_shingles=5000).components()
     assert components.groupBy("component_id").count().collect() == [(0, 3000)]
     assert sum(n_seats) < 10 * len(rows)
