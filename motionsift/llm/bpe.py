@@ -60,7 +60,7 @@ class BpeCodec:
         return _valid_texts(docs).mapInArrow(lambda batches: self._encoded(batches, decoded), schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """``doc_id`` and ``text`` from ``doc_id`` and ``ids``. Null and unknown ids are skipped; a null list is empty."""
+        """Each ``doc_id`` with the ``text`` of its ``ids``. Null and unknown ids are skipped; a null list is empty."""
 
         def decode(ids: pa.Array) -> pa.Array:
             return self.vocabulary.decode(Ragged.of_lists(ids))

@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars remain. That keeps the components, never adds a link, and halves chains. No node's links are ever gathered.
     """
     left, right = map(F.col, links.columns)
-    edges = links.where(left != right).select(F.greatest(left, right).alias("node"), F.least(left, right).alias("target"))
+    downwards = [F.greatest(left, right).alias("node"), F.least(left, right).alias("target")]
+    edges = store(links.where(left != right).select(downwards).distinct(), "links")
     node, target, parent = F.col("node"), F.col("target"), F.col("parent")
-    edges = store(edges.distinct(), "links")
     while True:
         parents = store(edges.groupBy("node").agg(F.min("target").alias("parent")), "parents")
         seen = edges.join(parents, "node").join(parents.toDF("target", "grandparent"), "target", "left")

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from motionsift.llm.arrays import Ragged
 from motionsift.llm.containment import ContainmentIndex
 from motionsift.llm.frames import ROW_KEY, by_position, row_key, store
 from motionsift.llm.texts import pieces, shingles, word_hashes
+from motionsift.operators.columns import stack
 
 SHARD_BYTES = 1 << 26
 
@@ -81,7 +81,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int
     keyed = docs.select(row_key(), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     searches = (_search_shard(keyed, items, threshold, width) for items in _shards(benchmark, shard_bytes))
     nothing = docs.sparkSession.createDataFrame([], _MATCH).limit(0)
-    return store(reduce(DataFrame.union, (found for found in searches if found is not None), nothing), "benchmark-matches")
+    return store(stack([nothing, *(found for found in searches if found is not None)]), "benchmark-matches")
 
 
 def find_contamination(

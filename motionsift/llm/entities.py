@@ -18,16 +18,18 @@ KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|[sr]k_live_|sk-|xox[abp]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
+_NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_INTERNATIONAL_PHONE = r"\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
 
 # Tried in this order. Repeats are bounded, or possessive and sure to match, so a scan takes linear time.
 _NUMERIC = {
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
-    "phone": r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
+    "phone": f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}",
 }
 _WORDLIKE = {
-    "email": rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
+    "email": rf"[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
     "ipv6": r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "secret": rf"{KEY_PREFIX}[\w-]{{16,}}+",
@@ -60,7 +62,8 @@ def mention_pattern(names: Column) -> Column:
 
 def kind_of(mention: Column) -> Column:
     patterns = _WORDLIKE | _NUMERIC | {"name": _NAME_PART}
-    return F.coalesce(*(F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in patterns.items()), F.lit("secret"))
+    by_form = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in patterns.items()]
+    return F.coalesce(*by_form, F.lit("secret"))
 
 
 def characters_of(number: Column) -> Column:

@@ -43,7 +43,8 @@ def _combine(docs: DataFrame, digest: Digest, carried: Column) -> DataFrame:
 
     # The only winner of an unsalted text has no rival to be compared with, so its text need not travel again.
     has_rivals = F.col("salt").isNotNull()
-    winners = winners.withColumns({"text_sha256": F.sha2("content", 256), "compared": F.when(has_rivals, F.col("content"))})
+    compared = F.when(has_rivals, F.col("content"))
+    winners = winners.withColumns({"text_sha256": F.sha2("content", 256), "compared": compared})
     rivals = Window.partitionBy("digest", "compared").orderBy(F.desc("winner"), "salt")
     everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return winners.withColumns(
@@ -64,7 +65,7 @@ def exact_duplicates(docs: DataFrame, digest: Digest = F.xxhash64) -> DataFrame:
     """
     members = F.sort_array(F.collect_list(F.struct("doc_id")), asc=False).alias("members")
     groups = _combine(id_and_text(docs), digest, members)
-    rows = groups.select("keep_id", "group_size", "wins", "text_sha256", F.posexplode("members").alias("place", "member"))
+    rows = groups.select("*", F.posexplode("members").alias("place", "member"))
     kept = F.col("wins") & (F.col("place") == 0)
     return rows.select("member.doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 

@@ -105,4 +105,5 @@ class BidirectionalGRU:
         cells = (symbols[..., None] * n_hidden + np.arange(n_hidden)).ravel()
         by_symbol = [np.bincount(cells, part.ravel(), self.inputs[0].size) for part in at_inputs]
         at_outputs = errors @ states.reshape(2, -1, n_hidden)
-        return [np.reshape(by_symbol, self.inputs.shape), at_recurrent, at_outputs, errors[0].sum(axis=1, keepdims=True)]
+        at_bias = errors[0].sum(axis=1, keepdims=True)
+        return [np.reshape(by_symbol, self.inputs.shape), at_recurrent, at_outputs, at_bias]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import constant_array, index_of_max, uniform_draw
+from motionsift.functions.matrices import to_lists
 from motionsift.llm.adam import minimize
 from motionsift.llm.arrays import Ragged, ranges
 from motionsift.llm.frames import id_and_text
@@ -62,8 +63,7 @@ class LanguageModel:
             for owners, probabilities in self._read(Ragged.of_bytes(rows["text"])):
                 np.add.at(totals, owners, probabilities.sum(axis=1).T)
             shares = totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
-            lists = Ragged.of_sizes(shares.ravel(), np.full(len(rows), len(self.languages))).to_lists()
-            yield rows.drop_columns("text").append_column("shares", lists)
+            yield rows.drop_columns("text").append_column("shares", to_lists(shares))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the likeliest language ``lang_pred``, its probability ``score``, and all ``probabilities``.
@@ -100,7 +100,7 @@ class LanguageModel:
             )
 
     def label_spans(self, docs: DataFrame) -> DataFrame:
-        """The runs of bytes with the same likeliest language: ``doc_id``, ``start``, ``end`` (excluded) and ``lang``."""
+        """The runs of bytes with one likeliest language: ``doc_id``, ``start``, ``end`` (excluded) and ``lang``."""
         return id_and_text(docs).mapInArrow(self._runs, "doc_id long, start long, end long, lang string")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import uniform_draw
+from motionsift.functions.matrices import to_lists
 from motionsift.llm.adam import minimize
 from motionsift.llm.arrays import Ragged
 from motionsift.llm.frames import id_and_text, store
@@ -72,7 +73,8 @@ class Network:
         inputs, hidden, logits = self._layers(features[batch])
         error = (_sigmoid(logits) - labels[batch]) / len(batch)
         blame = np.outer(error, out) * (hidden > 0)
-        return [inputs.T @ blame + _WEIGHT_DECAY * into, blame.sum(0), error @ hidden + _WEIGHT_DECAY * out, error.sum()]
+        at_into, at_out = inputs.T @ blame + _WEIGHT_DECAY * into, error @ hidden + _WEIGHT_DECAY * out
+        return [at_into, blame.sum(axis=0), at_out, error.sum()]
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         return self._layers(features)[-1]
@@ -125,11 +127,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     the smoothed share of label 1.
     """
     vectors = WordVectors.learn(docs)
-
-    def pooled(texts: pa.Array) -> pa.Array:
-        return Ragged.of_sizes(vectors.pool(texts).ravel(), np.full(len(texts), N_FEATURES)).to_lists()
-
-    examples = _examples(docs, labels, max_examples, seed).withColumn("features", _on_texts(pooled, "array<double>"))
+    pooled = _on_texts(lambda texts: to_lists(vectors.pool(texts)), "array<double>")
+    examples = _examples(docs, labels, max_examples, seed).withColumn("features", pooled)
     examples = examples.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
     examples = store(examples.withColumn("draw", uniform_draw(seed, "doc_id")), "quality-examples")
     table = examples.toArrow().sort_by("draw")
@@ -139,4 +138,5 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     for label in (0, 1):
         aside[np.flatnonzero(targets == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
     network = Network(features[~aside], targets[~aside], seed)
-    return QualityModel(vectors, network, fit_temperature(network.logits(features[aside]), targets[aside]), len(targets))
+    temperature = fit_temperature(network.logits(features[aside]), targets[aside])
+    return QualityModel(vectors, network, temperature, len(targets))

@@ -86,9 +86,9 @@ WITH RECURSIVE words AS (
     ) AS w
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, shingle
-    FROM (SELECT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
-          FROM words WHERE len(w) > 0)
+    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))])
+        AS shingle
+    FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (

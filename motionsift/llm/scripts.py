@@ -35,14 +35,14 @@ SCRIPTS = (
         Naming(
             "alice amelia ana anna barbara camille carmen charlotte chloé claire claudia elena elizabeth emily emma "
             "fatima hannah helen isabel isabelle jane jennifer jessica julia karen katharina laura linda lisa lucía "
-            "margaret maria maría marie mary monika nathalie olivia patricia priya sabine sarah sofia sophie susan ursula",
+            "margaret maria maría marie mary monika nathalie olivia patricia priya sabine sarah sofia sophie susan",
             "ina",
             "son",
         ),
         Naming(
             "ahmed alejandro andreas andrew antonio carlos charles christopher daniel david diego françois george hans "
             "henry jacques james javier john josé joseph juan jürgen klaus luis lukas manuel matthew michael miguel "
-            "mohammed nicolas oliver pablo paul pedro peter philippe pierre richard robert stefan thomas william wolfgang",
+            "mohammed nicolas oliver pablo paul pedro peter philippe pierre richard robert stefan thomas william",
             "io",
             "son",
         ),
@@ -61,7 +61,7 @@ SCRIPTS = (
         "βγδθκλμνπρτφ",
         "[^ςσ]$",
         Naming("αγγελική αικατερίνη άννα βασιλική γεωργία δήμητρα ειρήνη ελένη μαρία σοφία", "ία", "ίδου"),
-        Naming("αλέξανδρος βασίλης γεώργιος γιάννης γιώργος δημήτρης κωνσταντίνος νίκος παναγιώτης χρήστος", "ος", "ίδης"),
+        Naming("αλέξανδρος βασίλης γεώργιος γιάννης γιώργος δημήτρης κωνσταντίνος νίκος παναγιώτης", "ος", "ίδης"),
     ),
 )
 

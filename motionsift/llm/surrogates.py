@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import string
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +48,8 @@ def _each_character(text: Column, replace: Callable[[Column, Column], Column]) -
 
 def _scrambled(text: Column) -> Column:
     """Each digit and letter drawn anew, from its own script, case and sound. Hexadecimal stays hexadecimal."""
-    hexadecimal = text.rlike(r"^[\p{XDigit}:]{15,}+$")
 
-    def replace(character: Column, place: Column) -> Column:
+    def replace(hexadecimal: Column, character: Column, place: Column) -> Column:
         small = F.lower(character)
         alphabet = F.when(small.rlike(r"\p{N}"), string.digits).when(~small.rlike(r"\p{L}"), character)
         alphabet = alphabet.when(hexadecimal, "abcdef")
@@ -60,7 +60,8 @@ def _scrambled(text: Column) -> Column:
         drawn = _letter_of(alphabet.otherwise(string.ascii_lowercase), place)
         return F.when(small == character, drawn).otherwise(F.upper(drawn))
 
-    return _each_character(text, replace)
+    is_hexadecimal = text.rlike(r"^[\p{XDigit}:]{15,}+$")
+    return _with_value(is_hexadecimal, lambda known: _each_character(text, partial(replace, known)))
 
 
 def _scrambled_between(text: Column, head: str = "", tail: str = "") -> Column:
@@ -115,12 +116,13 @@ def _proposal(attempt: int) -> Column:
     kind, value = F.col("kind"), F.col("value")
     fallback, *others = SCRIPTS
     names = [F.when(value.rlike(rf"\p{{Is{script.name}}}"), _name_in(script, value, attempt)) for script in others]
+    card_body = _scrambled_between(F.left(value, F.length(value) - 1), ".")
     octets = [_draw(223, 0) + 1, _draw(256, 1), _draw(256, 2), _draw(254, 3) + 1]
     return (
         F.when(kind == "name", F.coalesce(*names, _name_in(fallback, value, attempt)))
         .when(kind == "email", _scrambled_between(value, tail=r"\.[^.]+"))
         .when(kind == "ipv4", F.format_string("%d.%d.%d.%d", *octets))
-        .when(kind == "card", _with_value(_scrambled_between(F.left(value, F.length(value) - 1), "."), _with_luhn_digit))
+        .when(kind == "card", _with_value(card_body, _with_luhn_digit))
         .when(kind == "iban", _with_value(_scrambled_between(value, ".."), _with_iban_digits))
         .otherwise(_scrambled_between(value, f"{entities.KEY_PREFIX}?"))
     )
@@ -149,9 +151,9 @@ def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     characters = entities.characters_of(mention)
     whole = F.concat(F.left(characters, F.length(characters) - F.length(surrogate)), surrogate)
     slots = F.regexp_extract_all(mention, F.lit(r"([^A-Z\d]*)[A-Z\d]"), 1)
-    poured = F.array_join(F.transform(slots, lambda before, place: F.concat(before, F.substring(whole, place + 1, 1))), "")
+    poured = F.transform(slots, lambda before, place: F.concat(before, F.substring(whole, place + 1, 1)))
     return (
-        F.when(kind.isin(*entities.NUMBERS), poured)
+        F.when(kind.isin(*entities.NUMBERS), F.array_join(poured, ""))
         .when(mention == F.upper(mention), F.upper(surrogate))
         .when(kind == "name", F.initcap(surrogate))
         .otherwise(surrogate)

@@ -92,8 +92,8 @@ def host_reputation(
     """The posterior share of good pages for each host in ``outcomes`` (``url``, boolean ``good``).
 
     A row whose outcome is null teaches nothing, but its host is listed, with what its relatives suggest. Returns
-    ``suffix``, ``domain``, ``site``, ``n_labelled``, ``n_good``, the posterior mean ``reputation``, and one-sided bounds
-    ``lower`` and ``upper`` at ``confidence``, from the posterior's mean and variance.
+    ``suffix``, ``domain``, ``site``, ``n_labelled``, ``n_good``, the posterior mean ``reputation``, and one-sided
+    bounds ``lower`` and ``upper`` at ``confidence``, from the posterior's mean and variance.
     """
     sites = outcomes.groupBy(_site_of(host_of(F.col("url"))).alias("site"))
     sites = sites.agg(F.count("good").alias("n_labelled"), F.count_if("good").alias("n_good"))

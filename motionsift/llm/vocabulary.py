@@ -38,7 +38,7 @@ def _require_plain_byte_bpe(spec: dict, path: str) -> None:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens`` holds each id's bytes. The merge of rank ``r`` turns ``pairs[r]``, two packed ids, into ``merged[r]``."""
+    """``tokens`` holds each id's bytes. Merge number ``r`` turns ``pairs[r]``, two packed ids, into ``merged[r]``."""
 
     tokens: Ragged
     byte_ids: np.ndarray

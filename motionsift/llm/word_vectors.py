@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionsift.functions.matrices import to_lists
 from motionsift.llm.arrays import Ragged, mix
 from motionsift.llm.texts import cuts, pieces, span_hashes, word_spans
 
@@ -65,8 +66,7 @@ def _partial_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 np.add.at(sums, word * N_DIMENSIONS + place[neighbour], sign)
     stripes = sums.reshape(_N_STRIPES, -1)
     used = np.flatnonzero(stripes.any(axis=1))
-    filled = Ragged.of_sizes(stripes[used].ravel(), np.full(len(used), stripes.shape[1]))
-    yield pa.record_batch({"stripe": used, "sums": filled.to_lists()})
+    yield pa.record_batch({"stripe": used, "sums": to_lists(stripes[used])})
 
 
 def _add_stripes(group: pa.Table) -> pa.Table:

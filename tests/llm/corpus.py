@@ -70,7 +70,7 @@ def with_clashing_columns(docs):
     """Add columns named like the operators' results and working columns, and two that need quoting."""
     names = (
         "score predicted label features digest salt n_salts content winner wins row row_key count place keep_id kept "
-        "component_id n_shingles anchor item_id containment matches kind value kinds learned spans n_words ids n_tokens "
-        "lang_pred _0 _1 a.b `c"
+        "component_id n_shingles anchor item_id containment matches kind value kinds learned spans n_words ids "
+        "n_tokens lang_pred _0 _1 a.b `c"
     )
     return docs.select("*", *(F.lit(name).alias(name) for name in names.split()))

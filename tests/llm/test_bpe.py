@@ -60,11 +60,13 @@ def test_the_transducer_is_exact_and_minimal(tmp_path):
 def test_ids_are_those_of_the_library_whatever_the_lexicon(spark, path, library, max_words):
     rng = random.Random(8)
     rows = ODD_ROWS + [(100 + no, "".join(rng.choices(FRAGMENTS, k=rng.randrange(25)))) for no in range(4000)]
-    rows += [(50, "".join(rng.choices("etaoinshr", k=5000))), (51, " " * 200 + "=" * 65), (52, "a" * 63 + " " + "1" * 64)]
+    rows += [(50, "".join(rng.choices("etaoinshr", k=5000)))]
+    rows += [(51, " " * 200 + "=" * 65), (52, "a" * 63 + " " + "1" * 64)]
     encoded = compile_codec(documents(spark, rows), path, max_words).encode(documents(spark, rows), decoded=True)
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     expected = [
-        {"doc_id": doc_id, "n_tokens": len(own), "ids": own, "decoded": text or ""} for (doc_id, text), own in zip(rows, ids)
+        {"doc_id": doc_id, "n_tokens": len(own), "ids": own, "decoded": text or ""}
+        for (doc_id, text), own in zip(rows, ids)
     ]
     assert_same(encoded, expected)
 
@@ -86,7 +88,8 @@ def test_token_digests(spark, data_dir, library):
     expected = []
     for row in stored(data_dir, "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
-        texts = {"ids_sha256": ",".join(map(str, ids)), "decoded_sha256": library.decode(ids, skip_special_tokens=False)}
+        decoded = library.decode(ids, skip_special_tokens=False)
+        texts = {"ids_sha256": ",".join(map(str, ids)), "decoded_sha256": decoded}
         digests = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in texts.items()}
         expected.append({"doc_id": row["doc_id"], "n_tokens": len(ids), **digests})
     assert_same(queries.token_digests(spark, data_dir), expected)

@@ -28,7 +28,8 @@ def leaky_rows():
         words = item.split(" ")
         halves = " ".join([*words[: len(words) // 2], prose(no, 900), *words[len(words) // 2 :]])
         shouted = "!! ".join(words).upper()
-        for leak in (item, edited(item, no, 1), shouted, " ".join(words[: len(words) * 3 // 4 + rng.randrange(2)]), halves):
+        cut_short = " ".join(words[: len(words) * 3 // 4 + rng.randrange(2)])
+        for leak in (item, edited(item, no, 1), shouted, cut_short, halves):
             rows.append((100 + len(rows), f"{prose(len(rows), rng.randrange(400))} {leak} {prose(-len(rows), 9)}"))
     return rows
 

@@ -8,7 +8,8 @@ from motionsift.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_same, frame
 
-ROWS = ODD_ROWS + [(100 + no, ("hot", "hot", "Hot", f"rare {no % 50}")[no % 4]) for no in range(400)] + [(999, "hot")] * 30
+ROWS = ODD_ROWS + [(100 + no, ("hot", "hot", "Hot", f"rare {no % 50}")[no % 4]) for no in range(400)]
+ROWS += [(999, "hot")] * 30
 
 
 def expected_groups(rows):
@@ -19,10 +20,10 @@ def expected_groups(rows):
         ids.sort(key=lambda doc_id: (doc_id is not None, doc_id), reverse=True)
         digest = hashlib.sha256(text.encode()).hexdigest()
         for place, doc_id in enumerate(ids):
-            yield {"doc_id": doc_id, "keep_id": ids[0], "group_size": len(ids), "kept": not place, "text_sha256": digest}
+            yield dict(doc_id=doc_id, keep_id=ids[0], group_size=len(ids), kept=not place, text_sha256=digest)
 
 
-@pytest.mark.parametrize("digest", [F.xxhash64, F.length, lambda text: F.length(text) % 2], ids=["sound", "weak", "poor"])
+@pytest.mark.parametrize("digest", [F.xxhash64, F.length, lambda text: F.length(text) % 2])
 def test_groups_are_exact_whatever_the_digest(spark, digest):
     assert_same(exact_duplicates(documents(spark, ROWS, 7), digest), list(expected_groups(ROWS)))
 

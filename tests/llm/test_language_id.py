@@ -59,7 +59,7 @@ def test_every_byte_of_a_long_text_is_labelled_and_pooled(spark, model):
     assert row.probabilities == pytest.approx({"down": 0.75, "up": 0.25}, abs=0.03)
     spans = model.label_spans(docs).orderBy("start").collect()
     assert [span.start for span in spans] + [len(text)] == [0] + [span.end for span in spans]
-    right = sum(span.end - span.start for span in spans if (span.lang == "up") == (span.start + span.end < 2 * len(head)))
+    right = sum(end - start for _, start, end, lang in spans if (lang == "up") == (start + end < 2 * len(head)))
     assert right > 0.98 * len(text)
 
 

@@ -40,7 +40,7 @@ def test_scores_are_those_of_the_definition(spark, depth, max_broadcast_keys):
     expected = []
     for doc_id, text in rows:
         events = list(decisions(text, depth))
-        chances = [weighted([*trees[bits], event], 0, depth) / weighted(trees[bits], 0, depth) for bits, *event in events]
+        chances = [weighted([*trees[bits], new], 0, depth) / weighted(trees[bits], 0, depth) for bits, *new in events]
         length = -sum(map(math.log2, chances))
         expected.append({"doc_id": doc_id, "score": -length * math.log10(2), "bits_per_byte": 8 * length / len(events)})
     result = score_texts(documents(spark, rows), F.col("doc_id") < len(learned), depth, max_broadcast_keys)
@@ -77,7 +77,8 @@ def test_without_training_a_byte_costs_eight_bits(spark):
 
 def test_held_out_documents_compress_well(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored(data_dir, "documents")]
-    expected, result = expected_baseline(rows, lambda no: remainder(no, 7) != 2), queries.text_probabilities(spark, data_dir)
+    expected = expected_baseline(rows, lambda no: remainder(no, 7) != 2)
+    result = queries.text_probabilities(spark, data_dir)
     assert_same(result.select(*expected[0]), expected)
     held_out = result.where("held_out").collect()
     assert {row.doc_id for row in held_out} == {no for no, _ in rows if remainder(no, 7) == 2}

@@ -35,7 +35,8 @@ def test_held_out_documents_are_scored_well(spark, large_dir):
     labels = {row["doc_id"]: row["quality"] for row in stored(large_dir, "labels")}
     rows = queries.quality_scores(spark, large_dir).collect()
     assert all(row.held_out == (remainder(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.3) for row in rows)
-    scores, truth = np.array([(row.score, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]).T
+    judged = [row for row in rows if row.held_out and row.doc_id in labels]
+    scores, truth = np.array([(row.score, labels[row.doc_id]) for row in judged]).T
     assert roc_area(zip(scores, truth)) > 0.98
     assert np.mean(scores[truth == 1] >= 0.3) > 0.99
     assert np.mean(scores[truth == 0] < 0.3) > 0.9

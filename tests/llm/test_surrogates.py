@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import frame, physical_plan, stored
 
 KEY = b"test key"
+LONG_TEXT = ODD_ROWS[6][1]
 MENTIONS = {
     "jo.doe+7@mail.example.com": "email",
     "JO.DOE+7@MAIL.EXAMPLE.COM": "email",
@@ -40,7 +41,7 @@ HARMLESS = "Version 1.2.3.4.5 of 2025-03-09, 999.1.1.1, at @home; Maria is 12345
 
 
 def shape(text):
-    return [(unicodedata.category(char), unicodedata.name(char).split()[0]) if char.isalnum() else char for char in text]
+    return [(unicodedata.category(one), unicodedata.name(one).split()[0]) if one.isalnum() else one for one in text]
 
 
 def digits(text):
@@ -49,7 +50,7 @@ def digits(text):
 
 @pytest.fixture(scope="module")
 def replaced(spark):
-    texts = [*MENTIONS, *PEOPLE, HARMLESS, 'token = "0123456789abcdef0123"', ODD_ROWS[6][1] + " " + " ; ".join(MENTIONS)]
+    texts = [*MENTIONS, *PEOPLE, HARMLESS, 'token = "0123456789abcdef0123"', " ; ".join([LONG_TEXT, *MENTIONS])]
     result = replace_personal_data(documents(spark, enumerate(texts)), KEY)
     return {texts[row.doc_id]: row for row in result.collect()}
 
@@ -74,7 +75,7 @@ def test_spellings_of_one_entity_stay_one_entity_in_all_documents(replaced):
     assert replaced["JO.DOE+7@MAIL.EXAMPLE.COM"].text == replaced["jo.doe+7@mail.example.com"].text.upper()
     assert digits(replaced["+1 (212) 555-0100"].text) == "1" + digits(replaced["212.555.0100"].text)
     assert digits(replaced["4111 1111 1111 1111"].text) == replaced["4111111111111111"].text
-    assert replaced[max(replaced, key=len)].text == ODD_ROWS[6][1] + " " + " ; ".join(replaced[one].text for one in MENTIONS)
+    assert replaced[max(replaced, key=len)].text == " ; ".join([LONG_TEXT, *(replaced[one].text for one in MENTIONS)])
 
 
 def test_names_keep_gender_script_and_coreference(replaced):
@@ -97,9 +98,11 @@ def test_other_text_is_left_alone(spark, replaced):
 
 
 def test_the_key_decides(spark, replaced):
-    assert replace_personal_data(documents(spark, [(1, "192.0.2.17")]), b"other").first().text != replaced["192.0.2.17"].text
+    other = replace_personal_data(documents(spark, [(1, "192.0.2.17")]), b"other key")
+    assert other.first().text != replaced["192.0.2.17"].text
     for key in (KEY, 9 * KEY):
-        assert spark.range(1).select(hmac_sha256(key, F.lit("é"))).first()[0] == hmac.digest(key, "é".encode(), "sha256").hex()
+        [found] = spark.range(1).select(hmac_sha256(key, F.lit("é"))).first()
+        assert found == hmac.digest(key, "é".encode(), "sha256").hex()
 
 
 def test_crowded_formats_still_give_distinct_surrogates(spark, monkeypatch):

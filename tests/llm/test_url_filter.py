@@ -34,7 +34,8 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
         None: ("", "", None, "block"),
         "http://a.org/" + "x" * 500_000: ("a.org", "/" + "x" * 500_000, None, "allow"),
     }
-    pages = frame(spark, PAGE, list(enumerate(cases))).selectExpr("*", "1 AS host", "2 AS verdict", "3 AS good", "4 AS site")
+    clashing = [f"1 AS {name}" for name in ("host", "path", "rule", "verdict", "good", "site", "upper")]
+    pages = frame(spark, PAGE, list(enumerate(cases))).selectExpr("*", *clashing)
     judged = judge_urls(pages, outcomes(spark, {}), queries.URL_RULES).orderBy("page_id")
     assert [row[1:5] for row in judged.collect()] == list(cases.values())
 
@@ -47,7 +48,8 @@ def test_ties_repeats_and_no_pages(spark):
 
 def test_little_evidence_is_shrunk_towards_domain_and_suffix(spark):
     counts = {f"h{no}.fine{no % 5}.org": (19, 1) for no in range(20)}
-    counts |= {f"h{no}.spam{no % 5}.co.uk": (2, 18) for no in range(20)} | {f"h{no}.rogue.org": (1, 19) for no in range(4)}
+    counts |= {f"h{no}.spam{no % 5}.co.uk": (2, 18) for no in range(20)}
+    counts |= {f"h{no}.rogue.org": (1, 19) for no in range(4)}
     counts |= {"unlucky.fine0.org": (0, 1), "hacked.fine1.org": (0, 60), "honest.spam0.co.uk": (90, 0)}
     expected = {
         "unlucky.fine0.org": "allow",
