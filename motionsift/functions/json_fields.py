@@ -88,15 +88,17 @@ def _whole_number(payload: str, name: str, kind: str) -> str:
 def _timestamp(payload: str, name: str) -> str:
     """ISO 8601 text, in UTC unless it names an offset, or whole epoch seconds.
 
-    The field has been read as text, so only a second look tells whether digits stood in quotes.
+    The field has been read as text. If its digits may have stood in quotes, a second parse has to tell.
     """
     field = f"record.{quoted(name)}"
     with_seconds = f"if(substr({field}, 17, 1) = ':', {field}, overlay({field} PLACING ':00' FROM 17 FOR 0))"
+    maybe_quoted = rf"""contains({payload}, concat('"', {field}, '"')) OR contains({payload}, '\\')"""
+    seconds = f"if({maybe_quoted}, {_whole_number(payload, name, 'bigint')}, try_cast({field} AS bigint))"
     return rf"""CASE
         WHEN {field} RLIKE r'^{_LOCAL_TIME}{_ZONE}\z' THEN try_cast({with_seconds} AS timestamp)
         WHEN {field} RLIKE r'^{_LOCAL_TIME}\z' THEN try_cast(concat({with_seconds}, 'Z') AS timestamp)
         WHEN try_cast({field} AS bigint) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
-            THEN timestamp_seconds({_whole_number(payload, name, "bigint")}) END"""
+            THEN timestamp_seconds({seconds}) END"""
 
 
 def _numbers(payload: str, names: Sequence[str]) -> str:
@@ -128,10 +130,11 @@ def typed_fields(payload: str, types: Mapping[str, str]) -> Column:
     others = [f"{text(name)}, {_other_field('source', name, kind)}" for name, kind in types.items() if kind != "double"]
     fields = ", ".join(["'is_object', record IS NOT NULL", f"'numbers', {numbers}", *others])
     read_as = {name: "string" if kind == "timestamp" else kind for name, kind in types.items()}
+    repaired = f"coalesce({_if_sound('given')}, {_if_sound(within_limits('given'))})"
     steps = {
         "given": _as_text(payload),
         "quick": _parse("given", read_as),
-        "source": f"if(quick.unread IS NULL, given, coalesce({_if_sound('given')}, {_if_sound(within_limits('given'))}))",
+        "source": f"if(quick.unread IS NULL, given, {repaired})",
         "parsed": f"if(quick.unread IS NULL OR source = given, quick, {_parse('source', read_as)})",
         "record": _sole_object("parsed"),
     }

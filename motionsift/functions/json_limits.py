@@ -56,7 +56,7 @@ def _shallow(source: str) -> str:
 
 
 def within_limits(source: str) -> str:
-    """An object's text with the same top-level members, but for their innermost levels; null if it is seen to be none."""
+    """The same object without its innermost levels; null if it is too short to need this, or seen to be broken."""
     is_sound = """from_json(concat('{"parts":[0', cut.inner, ']}'), 'parts string').parts IS NOT NULL"""
     rewritten = let("cut", _shallow(_short_tokens(source)), f"if({is_sound}, cut.outer, NULL)")
     braced = rf"{source} RLIKE r'(?s)\A[ \t\r\n]*+\{{.*\}}[ \t\r\n]*+\z'"

@@ -35,13 +35,12 @@ def _pool_violators(steps: pa.Table) -> pa.Table:
 
 def _knots(levels: DataFrame) -> DataFrame:
     """The corners of each model's correction: ``range_no``, ``score`` and ``value``."""
-    pools = levels.where("n > 0").selectExpr(
-        "model_name", "score AS low", "range_no AS low_range", "score AS high", "range_no AS high_range", "n", "n_positive"
-    )
+    bounds = ["score AS low", "range_no AS low_range", "score AS high", "range_no AS high_range"]
+    pools = levels.where("n > 0").selectExpr("model_name", *bounds, "n", "n_positive")
     for within in (["low_range"], [F.floor(F.col("low_range") / _RANGES_PER_BRANCH)], []):
         pools = pools.groupBy("model_name", *within).applyInArrow(_pool_violators, pools.schema.toNullable())
-    ends = "inline(array_distinct(array(struct(low_range AS range_no, low AS score), (high_range AS range_no, high AS score))))"
-    return materialize(pools.selectExpr("model_name", ends, "n_positive / n AS value"), "knots")
+    ends = "stack(2, low_range, low, high_range, high) AS (range_no, score)"
+    return materialize(pools.selectExpr("model_name", ends, "n_positive / n AS value").distinct(), "knots")
 
 
 def _interpolated(levels: DataFrame, knots: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def _interpolated(levels: DataFrame, knots: DataFrame) -> DataFrame:
     earlier, later = nearest(F.col("highest"), F.col("lowest"), ["model_name"], "range_no", -1)
     around = by_range.select(*cell, earlier.alias("earlier"), later.alias("later"))
     below, above = nearest(knot, knot, cell, "score", Window.currentRow)
-    spanned = points.join(around, cell).withColumns({"a": F.coalesce(below, "earlier"), "b": F.coalesce(above, "later")})
+    neighbours = {"a": F.coalesce(below, "earlier"), "b": F.coalesce(above, "later")}
+    spanned = points.join(around, cell).withColumns(neighbours)
     between = "a.value + (b.value - a.value) * try_divide(score - a.score, b.score - a.score)"
     return spanned.selectExpr("model_name", "score", f"coalesce({between}, a.value, b.value) AS calibrated")
 

@@ -104,7 +104,8 @@ def _with_latest(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def _in_sequences(log: DataFrame, learn_from: Column, chunk_bits: int) -> DataFrame:
     """The usable rows, once each, with their ``position`` in the chain, their sequence and the label before theirs."""
-    usable = with_proper_probability(log.where(F.size("probability") == _N + 1)).dropna(subset=[*_WEARER, "recorded_at"])
+    known = log.dropna(subset=[*_WEARER, "recorded_at"])
+    usable = with_proper_probability(known.where(F.size("probability") == _N + 1))
     label = F.when(learn_from & F.col("activity").isin(*WIDE_LABELS), F.col("activity")).alias("label")
     order = [*_WEARER, "instant", "reading_id"]
     rows = usable.withColumn("instant", F.unix_micros("recorded_at")).select(*order, "probability", label).distinct()

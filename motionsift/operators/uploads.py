@@ -128,13 +128,14 @@ def latest_header(uploads: DataFrame) -> list[str]:
     Only the keys are scanned in full. Texts are fetched by key, for ever more files while these are empty.
     """
     age = ("uploaded_at", "upload_id")
-    older, n_files = uploads.select(*age), 1
-    while keys := older.orderBy(*age, ascending=False).selectExpr("unix_micros(uploaded_at)", "upload_id").take(n_files):
+    all_keys = uploads.select(F.unix_micros("uploaded_at").alias("uploaded_at"), "upload_id")
+    older, n_files = all_keys, 1
+    while keys := older.orderBy(*age, ascending=False).take(n_files):
         files = uploads.where(F.col("upload_id").isin([key.upload_id for key in keys]) & (F.col("csv_text") != ""))
         headers = files.select(*age, csv_cells.first_line(F.col("csv_text")).alias("line"))
         if found := headers.orderBy(*age, ascending=False).limit(1).select(csv_cells.cells(F.col("line"))).first():
             return found[0]
-        older = uploads.select(*age).where("(unix_micros(uploaded_at), upload_id) < ({}L, {}L)".format(*keys[-1]))
+        older = all_keys.where("(uploaded_at, upload_id) < ({}L, {}L)".format(*keys[-1]))
         n_files = min(8 * n_files, _MAX_FILES_FETCHED)
     return []
 

@@ -86,7 +86,9 @@ def holdout_score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     n_rows="bigint",
     n_moving="bigint",
 )
-def saved_model_handoff(spark: SparkSession, data_dir: str, path: str | None = None, overwrite: bool = False) -> DataFrame:
+def saved_model_handoff(
+    spark: SparkSession, data_dir: str, path: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Save a narrow forest at ``path`` as a plain MLlib pipeline, and list the decision rules found there."""
     readings, path = usable_narrow(spark, data_dir), path or work_folder(spark, "model")
     save_model(spark, TrainingSet.of(readings, NARROW_FEATURES, "window_id").fit_forest(BINARY_FOREST), path, overwrite)

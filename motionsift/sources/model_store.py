@@ -21,7 +21,7 @@ def require_free(spark: SparkSession, path: str, overwrite: bool = False) -> Non
     if storage.exists(spark, path):
         if not overwrite:
             raise FileExistsError(f"the model folder {path} exists; ask to overwrite it")
-        if not _holds_model(spark, path):
+        if storage.names_in(spark, path) and not _holds_model(spark, path) or storage.is_file(spark, path):
             raise FileExistsError(f"{path} exists and holds no model, so it is not overwritten")
 
 
@@ -40,7 +40,7 @@ def save_model(spark: SparkSession, classifier: Classifier, path: str, overwrite
     assembler = VectorAssembler(inputCols=inputs, outputCol=classifier.model.getFeaturesCol())
     path, attempt = path.rstrip("/"), uuid.uuid4().hex[:12]
     PipelineModel([assembler, classifier.model]).save(f"{path}.saving-{attempt}")
-    if overwrite and _holds_model(spark, path):
+    if overwrite and storage.exists(spark, path):
         storage.move_folder(spark, path, f"{path}.superseded-{attempt}")
     if not storage.move_folder(spark, f"{path}.saving-{attempt}", path):
         raise FileExistsError(f"another writer has meanwhile made {path}")

@@ -122,7 +122,8 @@ class RetrainingScorer(AppendTable):
 
     def _thinned(self, examples: DataFrame, n_wanted: int, trial_no: int) -> DataFrame:
         """All the examples, or a seeded draw of about ``n_wanted`` if there are more."""
-        return examples.where(uniform_draw(self.settings.seed + trial_no, "is_live", "id") * examples.count() < n_wanted)
+        draw = uniform_draw(self.settings.seed + trial_no, "is_live", "id")
+        return examples.where(draw * examples.count() < n_wanted)
 
     def _fit(self, rows: DataFrame) -> Classifier:
         return TrainingSet.of(rows, NARROW_FEATURES, "is_live", "id").fit_forest(self.settings)
@@ -134,13 +135,14 @@ class RetrainingScorer(AppendTable):
             pool = write_table(older.unionByName(fresh), f"{folder}/examples")
             # Splitting by the readings themselves keeps a resent message on the side of its original.
             fitting, validation = split(pool.where("is_live"), "features", seed=self.settings.seed)
-            models = {"champion": self.champion.model, "challenger": self._fit(pool.where("NOT is_live").union(fitting))}
+            challenger = self._fit(pool.where("NOT is_live").union(fitting))
+            models = {"champion": self.champion.model, "challenger": challenger}
             scores = stack_named({role: model.score(validation) for role, model in models.items()}, "role")
             areas = write_table(roc_area(with_score(scores), ["role"]), f"{folder}/areas")
             measured = {row.role: row.roc_auc for row in areas.where("roc_auc IS NOT NULL").collect()}
             logger.info("ROC areas on held-out messages: %s", measured)
             if measured and measured["challenger"] > measured["champion"] + self.min_gain:
-                self._promote(models["challenger"])
+                self._promote(challenger)
         self._pool, self._n_tried = pool, n_batches
 
     def _promote(self, model: Classifier) -> None:

@@ -53,8 +53,10 @@ class Timeline(UpsertTable):
         if self.holds(batch_no):
             return
         with storage.cached(batch) as fresh:
+            dated = fresh.withColumn("day", floor_div("instant", DAY))
+            self._events.schema = dated.schema
             if not self._events.holds(batch_no):
-                self._events.write(fresh.withColumn("day", floor_div("instant", DAY)), batch_no)
+                self._events.write(dated, batch_no)
             events = self._in_cells(fresh)
             if batch_no > 0:
                 events = events.unionByName(self._earlier_events(fresh, batch_no))
@@ -77,12 +79,9 @@ class Timeline(UpsertTable):
             .agg(F.min(start).alias("start"), F.max(end).alias("end"))
             .collect()
         )
-        if not days:
-            return self._in_cells(fresh)
-        self._events.schema = f"{fresh.schema.toDDL()}, day bigint"
+        first, last = min((row.start for row in days), default=0), max((row.end for row in days), default=0)
         stored = self._events.read(end=batch_no, only=[row.day for row in days]).drop("day")
-        near = stored.where(F.col("instant").between(min(row.start for row in days), max(row.end for row in days)))
-        return self._in_cells(near).join(touched, _CELL_KEY, "left_semi")
+        return self._in_cells(stored.where(F.col("instant").between(first, last))).join(touched, _CELL_KEY, "left_semi")
 
     def _with_sums_nearby(self, wanted: DataFrame, events: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Append to the ``wanted`` events the sum of each amount over their neighbourhood.

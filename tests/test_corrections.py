@@ -72,7 +72,8 @@ def sequences_of(rows):
     sequences = []
     for row in sorted(known, key=lambda row: (row["subject_id"], row["recorded_at"], row["reading_id"])):
         last = sequences[-1][-1] if sequences else None
-        if last and last["subject_id"] == row["subject_id"] and row["recorded_at"] - last["recorded_at"] <= timedelta(0, 30):
+        same_wearer = last and last["subject_id"] == row["subject_id"]
+        if same_wearer and row["recorded_at"] - last["recorded_at"] <= timedelta(seconds=30):
             sequences[-1].append(row)
         else:
             sequences.append([row])

@@ -120,7 +120,8 @@ def test_syntax_is_checked_at_any_depth(spark):
     wrapped = [("[" * depth, "]" * depth) for depth in (497, 498, 499, 997, 998, 999)]
     values = mutations('{"x": [1, {"y": "z]"}], "w": []}', [*'{}[]",:\\ 0'], 300)
     payloads = [
-        f'{{"a": 1, {OVERSIZED[0]}, "extra": {value.join(wrapped[no % 6])}}}'.encode() for no, value in enumerate(values)
+        f'{{"a": 1, {OVERSIZED[0]}, "extra": {value.join(wrapped[no % 6])}}}'.encode()
+        for no, value in enumerate(values)
     ]
     decoded = decode_wide(messages(spark, payloads), SCHEMA).drop("subject_id", "arrived_at", "payload")
     assert_same(decoded, [expected_wide(*message, SCHEMA.names) for message in enumerate(payloads)])
@@ -153,7 +154,8 @@ def test_integers_are_whole_and_fit_32_bits(spark, neighbour):
 def test_timestamps_are_iso_text_or_epoch_seconds(spark, neighbour):
     noon = ["2025-03-09T12:00:00Z", "2025-03-09 12:00:00", "2025-03-09T12:00", "2025-03-09T12:00Z"]
     noon += ["2025-03-09T17:30:00+05:30", "2025-03-09 08:00:00.000-0400", "2025-03-09T14:00:00+02"]
-    junk = ["2025-03-09", "2025", "1741521600", "unset", "now", "2025-02-30 12:00:00", "2025-03-09 12:00:00 CET"]
+    junk = ["2025-03-09", "2025", "1741521600", r"\u0031741521600", "unset", "now", "2025-02-30 12:00:00"]
+    junk += ["2025-03-09 12:00:00 CET"]
     expected = {f'"{text}"': NOON for text in noon} | {f'"{text}"': None for text in junk}
     expected |= {"1741521600": NOON, "0": datetime(1970, 1, 1, tzinfo=UTC)}
     expected |= {'"2025-03-09T12:00:00.123456789Z"': NOON.replace(microsecond=123456)}

@@ -101,7 +101,8 @@ def test_wide_scoring_resumes_without_losing_or_repeating_a_message(spark, rough
     save_model(spark, training.fit_forest(SMALL), model)
     for part in shuffled_parts(rough_dir, "wide_messages", 2):
         deliver(part, tmp_path / "inbox")
-        result = live.score_wide_stream(watch_files(spark, f"{tmp_path}/inbox"), schema, model, f"{tmp_path}/out").result()
+        topic = watch_files(spark, f"{tmp_path}/inbox")
+        result = live.score_wide_stream(topic, schema, model, f"{tmp_path}/out").result()
         forget_last_commit(tmp_path / "out")
     assert sorted(row.message_id for row in result.collect()) == scorable_wide_ids(rough_dir)
 
@@ -209,7 +210,7 @@ def test_only_a_better_challenger_is_promoted_and_it_outlasts_a_restart(spark, m
 def test_scoring_goes_on_during_a_refit_and_refits_go_on_to_the_end(spark, misleading_history, tmp_path):
     rng, started, released = random.Random(14), Event(), Event()
     deliver(labelled_messages(0, rng), tmp_path / "inbox")
-    with RetrainingScorer(spark, f"{tmp_path}/out", misleading_history, 100, settings=SMALL, max_examples=250) as scorer:
+    with RetrainingScorer(spark, f"{tmp_path}/out", misleading_history, 100, 0.0, SMALL, max_examples=250) as scorer:
 
         def held_open(rows, fit=scorer._fit):
             started.set()

@@ -112,7 +112,7 @@ def test_of_racing_writers_exactly_one_succeeds(spark, tmp_path):
     versions, all_ready = Versions(spark, str(tmp_path)), Barrier(6)
     for number in range(10):
         with ThreadPoolExecutor(all_ready.parties) as pool:
-            races = [pool.submit(versions.publish, lambda _: all_ready.wait(), number) for _ in range(all_ready.parties)]
+            races = [pool.submit(versions.publish, lambda _: all_ready.wait(), number) for _ in range(6)]
         assert [race.result() for race in races if not race.exception()] == [versions.find(number)]
         assert sum(isinstance(race.exception(), FileExistsError) for race in races) == all_ready.parties - 1
 

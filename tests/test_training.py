@@ -179,7 +179,8 @@ def test_saved_model_handoff(spark, data_dir, tmp_path):
     assert brute_force.roc_area(zip(score, moving)) >= 0.88
 
     table = read_table(spark, data_dir, "accel_windows").join(usable_narrow(spark, data_dir), "window_id", "left_semi")
-    by_mllib = dict(PipelineModel.load(f"{tmp_path}/model").transform(table).select("window_id", "probability").collect())
+    opened = PipelineModel.load(f"{tmp_path}/model")
+    by_mllib = dict(opened.transform(table).select("window_id", "probability").collect())
     assert [by_mllib[row["window_id"]][1] for row in windows] == pytest.approx(score)
 
 
