@@ -3,7 +3,7 @@
 A byte is eight binary decisions. Each has a tree of contexts, whose node at depth ``d`` stands for the byte's earlier
 bits together with the ``d`` bytes before it. A node explains its training bits either by its own Krichevsky-Trofimov
 estimate or by leaving them to its children, with even prior odds. Neither depends on the order of the bits, so counts
-are all that is needed, and any subtree can be weighed on its own.
+are all that is needed, and the trees can be weighed level by level, each context on its own.
 
 A gram is an integer that holds, from its lowest byte, ``depth`` context bytes from the oldest, then the byte itself.
 """
@@ -11,7 +11,7 @@ A gram is an integer that holds, from its lowest byte, ``depth`` context bytes f
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,12 +36,11 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
     return np.array([math.lgamma(value) for value in distinct.tolist()])[places]
 
 
-@dataclass(frozen=True)
-class Mixture:
-    """What some levels of the trees make of each bit of each gram, as arrays of (gram, bit).
+class Weights(NamedTuple):
+    """What one level of the trees makes of each bit of each gram, as arrays of (gram, bit).
 
     The bit's probability is ``own + deeper * p``, if the levels below give it ``p``. ``evidence`` holds the log of the
-    weighted probability of each node of the top level, at one of its grams and 0 at the others, ready to be summed.
+    weighted probability of each node, at one of its grams and 0 at the others, ready to be summed.
     """
 
     own: np.ndarray
@@ -49,29 +48,24 @@ class Mixture:
     evidence: np.ndarray
 
 
-def weigh(keys: np.ndarray, counts: np.ndarray, depth: int, top: int, below: np.ndarray | None = None) -> Mixture:
-    """Weigh the levels from ``depth`` up to ``top``, given distinct grams of that depth and their training counts.
+def weigh(keys: np.ndarray, counts: np.ndarray, depth: int, below: np.ndarray | None) -> Weights:
+    """Weigh the nodes of some contexts of one depth, given all their distinct grams and these grams' training counts.
 
-    The grams must make up whole subtrees of level ``top``; a count may be 0. ``below`` is the evidence of the level
-    under ``depth``, summed for each gram. Without it, the nodes at ``depth`` are leaves.
+    ``below`` is the evidence of the next deeper level, summed for each gram. Without it, the nodes are leaves.
     """
     symbol, context = keys[:, None] >> 8 * depth | 256, keys[:, None] & (1 << 8 * depth) - 1
     earlier_bits, bit = symbol >> np.arange(8, 0, -1), (symbol >> np.arange(7, -1, -1) & 1).ravel()
-    counts = np.repeat(counts, 8).astype(float)
-    own, deeper, evidence = np.zeros(len(bit)), np.ones(len(bit)), None if below is None else below.ravel()
-    for level in range(depth, top - 1, -1):
-        node = pd.factorize((context >> 8 * (depth - level) << 8 | earlier_bits).ravel())[0]
-        total, ones = np.bincount(node, counts), np.bincount(node, counts * bit)
-        alone = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1) - math.log(math.pi)
-        if evidence is None:
-            weighted, trust = alone, 1.0
-        else:
-            either = np.logaddexp(alone, np.bincount(node, evidence))
-            weighted, trust = either - math.log(2), np.exp(alone - either)[node]
-        estimate = (np.where(bit, ones[node], (total - ones)[node]) + 0.5) / (total[node] + 1)
-        own, deeper = trust * estimate + (1 - trust) * own, (1 - trust) * deeper
-
-        speaker, evidence = np.empty(len(total), np.intp), np.zeros(len(bit))
-        speaker[node] = np.arange(len(bit))
-        evidence[speaker] = weighted
-    return Mixture(own.reshape(-1, 8), deeper.reshape(-1, 8), evidence.reshape(-1, 8))
+    node, counts = pd.factorize((context << 8 | earlier_bits).ravel())[0], np.repeat(counts, 8)
+    total, ones = np.bincount(node, counts), np.bincount(node, counts * bit)
+    estimate = (np.where(bit, ones[node], (total - ones)[node]) + 0.5) / (total[node] + 1)
+    alone = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1) - math.log(math.pi)
+    if below is None:
+        weighted, trust = alone, np.ones(len(node))
+    else:
+        either = np.logaddexp(alone, np.bincount(node, below.ravel()))
+        weighted, trust = either - math.log(2), np.exp(alone - either)[node]
+
+    speaker, evidence = np.empty(len(total), np.intp), np.zeros(len(node))
+    speaker[node] = np.arange(len(node))
+    evidence[speaker] = weighted
+    return Weights(*(values.reshape(-1, 8) for values in (trust * estimate, 1 - trust, evidence)))

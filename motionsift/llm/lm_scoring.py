@@ -8,7 +8,7 @@ hot ones, are looked up in a broadcast of bounded size, and all others are joine
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionsift.functions.matrices import to_lists, to_matrix
 from motionsift.llm.arrays import Ragged
-from motionsift.llm.context_tree import grams, weigh
-from motionsift.llm.frames import id_and_text, most_frequent, store, tallied
+from motionsift.llm.context_tree import Weights, grams, weigh
+from motionsift.llm.frames import id_and_text, most_frequent, shuffle_partitions, store, tallied
 from motionsift.llm.texts import lower_ascii, pieces, word_hashes
 
 _WORD, _GRAM = range(2)
 _END_OF_TEXT = 0
-# Subtrees from this level down are weighed in tasks. The levels above have at most 65,536 grams.
-_SPLIT_LEVEL = 2
 _MAX_DEPTH = 6
+_GRAMS_PER_LOT = 1 << 15
 
 
 def _keys(rows: pa.RecordBatch, depth: int) -> tuple[Ragged, Ragged]:
@@ -53,35 +53,41 @@ def _count_keys(docs: DataFrame, depth: int) -> DataFrame:
     return partial.groupBy("kind", "key").agg(F.sum("n_all").alias("n_all"), F.sum("n_learned").alias("n_learned"))
 
 
-def _gram_values(counts: DataFrame, depth: int) -> DataFrame:
-    """The log10 probability of each gram's byte after its context, mixed over all depths."""
+def _each_bit(value: Callable[[int], Column]) -> Column:
+    return F.array(*map(value, range(8)))
 
-    def weigh_subtrees(group: pa.Table) -> pa.Table:
-        mixture = weigh(group["key"].to_numpy(), group["n_learned"].to_numpy(), depth, _SPLIT_LEVEL)
-        for name, values in (("bits", mixture.own), ("evidence", mixture.evidence)):
-            group = group.append_column(name, Ragged.of_sizes(values.ravel(), np.full(len(values), 8)).to_lists())
-        return group.drop_columns("forest")
 
-    subtree = F.shiftright("key", 8 * (depth - _SPLIT_LEVEL)) % (1 << 8 * _SPLIT_LEVEL)
-    n_forests = 8 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forests = counts.withColumn("forest", F.pmod(F.xxhash64(subtree), F.lit(n_forests))).groupBy("forest")
-    schema = f"{counts.schema.toDDL()}, bits array<double>, evidence array<double>"
-    lower = store(forests.applyInArrow(weigh_subtrees, schema), "context-subtrees")
+def _mixture(counts: DataFrame, depth: int) -> DataFrame:
+    """Append to the grams of one depth their ``own`` and ``deeper`` weights, over this level and all above it.
 
-    to_upper = 8 * (depth - _SPLIT_LEVEL + 1)
-    sums = [F.sum("n_learned"), *(F.sum(F.col("evidence")[bit]) for bit in range(8))]
-    upper = lower.groupBy(F.shiftright("key", to_upper).alias("key")).agg(*sums).toArrow().sort_by("key")
-    upper_keys, upper_counts, *evidence = (column.to_numpy() for column in upper.columns)
-    top = weigh(upper_keys, upper_counts, _SPLIT_LEVEL - 1, 0, np.column_stack(evidence))
-
-    def mix_in_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            above = np.searchsorted(upper_keys, rows["key"].to_numpy() >> to_upper)
-            bits = top.own[above] + top.deeper[above] * Ragged.of_lists(rows["bits"]).values.reshape(-1, 8)
-            yield rows.drop_columns("bits").append_column("value", pa.array(np.log10(bits).sum(axis=1)))
+    Evidence is summed upwards and weights are joined downwards, one level at a time. No group or join key then has
+    more than 256 rows, however common its context is.
+    """
 
-    schema = "kind byte, key long, n_all long, value double"
-    return lower.select("kind", "key", "n_all", "bits").mapInArrow(mix_in_top, schema)
+    def weigh_contexts(group: pa.Table) -> pa.Table:
+        below = to_matrix(group["below"].combine_chunks()) if "below" in group.column_names else None
+        weights = weigh(group["key"].to_numpy(), group["n_learned"].to_numpy(), depth, below)
+        for name, values in weights._asdict().items():
+            group = group.append_column(name, to_lists(values))
+        return group.drop_columns("lot")
+
+    n_lots = max(2 * shuffle_partitions(counts), counts.count() // _GRAMS_PER_LOT)
+    lots = counts.withColumn("lot", F.pmod(F.xxhash64(F.col("key") % (1 << 8 * depth)), F.lit(n_lots))).groupBy("lot")
+    schema = ", ".join([counts.schema.toNullable().toDDL(), *(f"{name} array<double>" for name in Weights._fields)])
+    level = store(lots.applyInArrow(weigh_contexts, schema).drop("below"), "context-weights")
+    if depth == 0:
+        return level
+
+    shorter, evidence = F.shiftright("key", 8), _each_bit(lambda bit: F.sum(F.col("evidence")[bit]))
+    parents = level.groupBy(shorter.alias("key")).agg(F.sum("n_learned").alias("n_learned"), evidence.alias("below"))
+    above = _mixture(parents, depth - 1).selectExpr("key AS parent", "own AS given", "deeper AS left")
+    own, deeper, given, left = map(F.col, ("own", "deeper", "given", "left"))
+    return level.join(above, shorter == F.col("parent")).withColumns(
+        {
+            "own": _each_bit(lambda bit: given[bit] + left[bit] * own[bit]),
+            "deeper": _each_bit(lambda bit: left[bit] * deeper[bit]),
+        }
+    )
 
 
 def _sum_values(docs: DataFrame, values: DataFrame, depth: int, max_broadcast_keys: int) -> DataFrame:
@@ -146,14 +152,16 @@ def score_texts(
     repeated rows are each learned from and scored. With nothing to learn from, a byte costs 8 bits. An empty table
     gives no rows. ``max_broadcast_keys`` bounds the broadcast, at 16 bytes a key, and does not affect the result.
     """
-    if not _SPLIT_LEVEL <= depth <= _MAX_DEPTH:
-        raise ValueError(f"the depth must be from {_SPLIT_LEVEL} to {_MAX_DEPTH}")
+    if not 1 <= depth <= _MAX_DEPTH:
+        raise ValueError(f"the depth must be from 1 to {_MAX_DEPTH}")
     docs = id_and_text(docs, F.coalesce(F.lit(learn_from), F.lit(False)).alias("learned"))
     counts = store(_count_keys(docs, depth), "key-counts")
     words, n_learned = counts.where(F.col("kind") == _WORD), F.col("n_learned")
     n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum(n_learned)), F.count_if(n_learned > 0)).first()
     word_values = words.select("kind", "key", "n_all", F.log10(n_learned + 1).alias("value"))
-    gram_values = store(_gram_values(counts.where(F.col("kind") == _GRAM), depth), "gram-probabilities")
+    log_probability = sum(F.log10(F.col("own")[bit]) for bit in range(8)).alias("value")
+    gram_values = _mixture(counts.where(F.col("kind") == _GRAM), depth).select("kind", "key", "n_all", log_probability)
+    gram_values = store(gram_values, "gram-probabilities")
 
     sums = _sum_values(docs, word_values.union(gram_values), depth, max_broadcast_keys)
     return sums.select(
