@@ -35,7 +35,7 @@ _BYTES_PER_WORD = 6
 
 # ``codes`` number a block's distinct fingerprints. A parcel holds either a manifest or the other three.
 _PARCEL = pa.schema(
-    [("bucket", pa.int64()), ("block", pa.int64())]
+    [("bucket", pa.int32()), ("block", pa.int64())]
     + [(name, pa.binary()) for name in ("codes", "prints", "counts", "manifest")]
 )
 
@@ -78,7 +78,7 @@ def _deal(block: int, notes: pa.Table, prints: Ragged, n_buckets: int) -> Iterat
 
     bucket = (distinct % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order].astype(np.int64)
+    bucket = bucket[order].astype(np.int32)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     dealt = Ragged(order, np.append(starts, len(order)))
     yield _parcels(
@@ -139,7 +139,8 @@ def census(
     """
     n_prints = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     group_size = group_size or min(max(math.isqrt(_PRINTS_PER_PARCEL * n_prints), _SMALLEST_GROUP), _LARGEST_GROUP)
-    n_buckets = max(2 * shuffle_partitions(docs), math.ceil(n_prints / group_size))
+    n_partitions = shuffle_partitions(docs)
+    n_buckets = n_partitions * (1 + n_prints // (group_size * n_partitions))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
@@ -150,5 +151,7 @@ def census(
     # The order makes a retried task cut the same blocks, which answers to its first attempt may still refer to.
     parcel = from_arrow_schema(_PARCEL)
     parcels = docs.sortWithinPartitions("doc_id", "text").mapInArrow(deal, parcel)
-    answers = parcels.groupBy("bucket").applyInArrow(lambda group: _answer(group, with_prints), parcel)
+    # Dealt by number, every partition gets as many buckets. Hashing so few keys would load some twice as much.
+    buckets = parcels.repartitionById(n_partitions, "bucket").groupBy("bucket")
+    answers = buckets.applyInArrow(lambda group: _answer(group, with_prints), parcel)
     return answers.groupBy("block").applyInArrow(lambda group: summarize(*_spread(group, with_prints)), schema)
