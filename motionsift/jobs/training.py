@@ -18,7 +18,7 @@ from motionsift.operators.classifiers import (
     TrainingSet,
 )
 from motionsift.operators.columns import with_constant
-from motionsift.operators.features import RowCount, count_and_preview, is_usable, pack_features
+from motionsift.operators.features import RowCount, is_usable, pack_features
 from motionsift.operators.frame_features import FRAME_FEATURES, FRAME_KEY, frame_readings
 from motionsift.operators.metrics import accuracy, share_correct
 from motionsift.operators.roc import accuracy_and_roc_area, roc_area, with_score
@@ -99,14 +99,15 @@ def fit_binary(history: Examples, settings: ForestSettings = BINARY_FOREST) -> T
     rows = with_holdout(history.rows, "window_id", seed=settings.seed)
     model = TrainingSet.of(rows.where("NOT in_holdout"), NARROW_FEATURES, "window_id").fit_forest(settings)
     predictions = model.score(rows)
-    area = roc_area(with_score(predictions.where("in_holdout"))).first().roc_auc
-    logger.info("holdout ROC area: %s", area)
-    return TrainingReport(model, predictions, area, {"history": history.count}, rows.where("in_holdout"))
+    measured = roc_area(with_score(predictions.where("in_holdout")), n_rows=F.lit(True)).first()
+    logger.info("holdout ROC area: %s", measured.roc_auc)
+    counts = {"history": history.count, "holdout": RowCount(measured.n_rows or 0, 0)}
+    return TrainingReport(model, predictions, measured.roc_auc, counts, rows.where("in_holdout"))
 
 
 def show_holdout(report: TrainingReport, n_shown: int) -> DataFrame:
     """Print and return the first scored holdout rows of ``fit_binary``, beside the whole holdout's ROC area."""
-    first = count_and_preview(report.unseen, "window_id", n_shown)
+    first = report.unseen.orderBy("window_id").limit(n_shown)
     scored = report.model.score(first.withColumn("inputs", F.col("features"))).selectExpr(
         "window_id",
         "inputs AS features",
@@ -115,9 +116,9 @@ def show_holdout(report: TrainingReport, n_shown: int) -> DataFrame:
         "probability",
         "prediction",
         f"{report.counts['history'].n_usable}L AS n_usable",
-        "n_rows AS n_holdout",
+        f"{report.counts['holdout'].n_usable}L AS n_holdout",
     )
-    shown = with_constant(scored, "roc_auc", report.quality, "double").orderBy("window_id").limit(n_shown)
+    shown = with_constant(scored, "roc_auc", report.quality, "double")
     shown.show(n_shown, truncate=False)
     print(f"Holdout ROC area: {report.quality}")
     return shown

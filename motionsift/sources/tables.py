@@ -73,7 +73,8 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def spread_if_asked(rows: DataFrame) -> DataFrame:
+    """Deal rows out by their first column, if the session sets ``SPREAD_PARTITIONS``."""
     n_partitions = rows.sparkSession.conf.get(SPREAD_PARTITIONS, None)
     return rows.repartition(int(n_partitions), rows.columns[0]) if n_partitions else rows
 
@@ -86,13 +87,13 @@ def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a stored table. ``spread`` marks a table with a row key to which ``SPREAD_PARTITIONS`` applies."""
     rows = read_like(spark, table_path(data_dir, name), name)
-    return _spread(rows) if spread else rows
+    return spread_if_asked(rows) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a stored table as a stream."""
     rows = watch_files(spark, table_path(data_dir, name), TABLES[name])
-    return _spread(rows) if spread else rows
+    return spread_if_asked(rows) if spread else rows
 
 
 def read_wide_schema(spark: SparkSession, path: str) -> WideSchema:

@@ -43,8 +43,8 @@ def write_rough_copy(source: str, target: Path) -> str:
             rng = random.Random(repr(row))
             if "subject_id" in row and rng.random() < 1 / 3:
                 row["subject_id"] = 1
-            if "activity_name" in row and rng.random() < 1 / 3:
-                row["activity_name"] = rng.choice(AWKWARD_NAMES)
+            if "activity_name" in row:
+                row["activity_name"] = "".join(rng.sample(AWKWARD_NAMES, 4))
             for column in row:
                 if rng.random() < DAMAGE_RATES.get(column, 0):
                     row[column] = _damaged(row[column], rng)
