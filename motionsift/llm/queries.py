@@ -20,7 +20,7 @@ from motionsift.llm.quality import QualityModel, fit_quality_model
 from motionsift.llm.substring_dedup import remove_repeated_passages
 from motionsift.llm.surrogates import replace_personal_data
 from motionsift.llm.url_filter import Rule, judge_urls
-from motionsift.sources.tables import table_path
+from motionsift.sources.tables import spread_if_asked, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TRIAL_KEY = b"a public key for trials; pass a secret one for real data"
@@ -36,6 +36,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_asked(read(spark, data_dir, "documents"))
+
+
 def _held_out(n_folds: int = 5, fold: int = 0) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds == fold).alias("held_out")
 
@@ -52,7 +56,7 @@ def codec_for(docs: DataFrame, tokenizer_dir: str | None = None) -> BpeCodec:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being of good quality, and whether that is enough to keep it."""
-    docs = read(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     return quality_model(spark, docs, data_dir).score(docs).select("doc_id", _held_out(), "score", "predicted")
 
 
@@ -70,13 +74,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a byte model and a word baseline, both learned from six sevenths of them."""
     held_out = _held_out(n_folds=7, fold=2)
-    scored = score_texts(read(spark, data_dir, "documents"), learn_from=~held_out)
+    scored = score_texts(documents(spark, data_dir), learn_from=~held_out)
     return scored.select("doc_id", held_out, *scored.columns[2:])
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str, key: bytes = TRIAL_KEY) -> DataFrame:
     """Every document with made-up values in place of its personal data and secrets."""
-    return replace_personal_data(read(spark, data_dir, "documents"), key)
+    return replace_personal_data(documents(spark, data_dir), key)
 
 
 JACCARD_COMPONENTS_SQL = r"""
@@ -105,7 +109,7 @@ SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reach
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: those linked by sharing 75% of their five-word shingles."""
-    return JaccardJoin(read(spark, data_dir, "documents")).components()
+    return JaccardJoin(documents(spark, data_dir)).components()
 
 
 EXACT_COPIES_SQL = """
@@ -123,7 +127,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a network that has not seen the held-out fifth of them."""
-    docs = read(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     model = fit_language_model(docs.where(~_held_out()))
     return model.predict(docs).select("doc_id", _held_out(), "lang_pred", "score")
 
@@ -152,14 +156,14 @@ GROUP BY doc_id
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, with a digest of the words that remain."""
-    cleaned = remove_repeated_passages(read(spark, data_dir, "documents"))
+    cleaned = remove_repeated_passages(documents(spark, data_dir))
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    docs = read(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     encoded = codec_for(docs, tokenizer_dir).encode(docs, decoded=True)
     ids = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
     return encoded.select("doc_id", "n_tokens", ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -167,4 +171,4 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items of which it holds three quarters or more."""
-    return find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return find_contamination(documents(spark, data_dir), read(spark, data_dir, "benchmark"))
