@@ -7,13 +7,16 @@ unchanged. Null, empty and long texts, repeated rows and empty tables fare as ea
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.llm.decontamination import drop_contaminated
 from motionsift.llm.exact_dedup import drop_exact_duplicates
 from motionsift.llm.frames import store
 from motionsift.llm.jaccard import drop_near_duplicates
-from motionsift.llm.queries import codec_for, quality_model, read
+from motionsift.llm.queries import codec_for, documents, quality_model, read
+from motionsift.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +55,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. Each is written to the shared folder and read back for the next."""
-    docs = read(spark, sf_dir, "documents")
+    docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate and tokenize a corpus.")
+    parser.add_argument("data", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
