@@ -76,7 +76,7 @@ def _word_counts(docs: DataFrame, special_tokens: list[bytes]) -> DataFrame:
             words, _ = splitter.split(Ragged.of_bytes(rows["text"]))
             yield pa.table(words.to_binary().value_counts().flatten(), ["word", "n"])
 
-    partial = _valid_texts(docs).mapInArrow(lambda batches: tallied(counted(batches), ["word"]), "word binary, n long")
+    partial = _valid_texts(docs).mapInArrow(lambda batches: tallied(counted(batches), "word"), "word binary, n long")
     return partial.where(F.length("word") <= SHORT_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
 
 

@@ -48,6 +48,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], row_id: list[str]) -> DataFrame:
+    """Left-join a table with unique ``keys`` to rows of which any number may share a key.
+
+    The rows are salted by their ``row_id``, and the table's rows are copied only for the salts that ask for them.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*row_id), F.lit(shuffle_partitions(rows))))
+    copies = salted.select(*keys, "salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+
+
 def most_frequent(counts: DataFrame, column: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, those with the greatest positive counts.
 
@@ -62,13 +72,16 @@ def most_frequent(counts: DataFrame, column: str, max_rows: int) -> DataFrame:
     return counts
 
 
-def tallied(tables: Iterable[pa.Table], keys: list[str], max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Inside a task, sum the other columns by ``keys`` ahead of a shuffle, holding about ``max_rows`` rows at most."""
+def tallied(tables: Iterable[pa.Table], key: str, max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Inside a task, sum the other columns by ``key`` ahead of a shuffle, holding about ``max_rows`` rows at most."""
 
     def summed(parts: list[pa.Table]) -> pa.Table:
         names = parts[0].column_names
-        groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
-        return groups.aggregate([(name, "sum") for name in names[len(keys) :]]).rename_columns(names)
+        groups = pa.concat_tables(parts).group_by(key, use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in names[1:]]).rename_columns(names)
+        # Arrow would otherwise hold on to the hash table's memory for the life of the worker.
+        pa.default_memory_pool().release_unused()
+        return sums
 
     held = []
     for table in tables:

@@ -22,35 +22,34 @@ from motionsift.llm.context_tree import Weights, grams, weigh
 from motionsift.llm.frames import id_and_text, most_frequent, shuffle_partitions, store, tallied
 from motionsift.llm.texts import lower_ascii, pieces, word_hashes
 
-_WORD, _GRAM = range(2)
-_END_OF_TEXT = 0
+# Words and grams share one table. The key of a word is its hash with the sign bit set; no gram is negative.
+_END_OF_TEXT = _SIGN_BIT = -(1 << 63)
 _MAX_DEPTH = 6
 _GRAMS_PER_LOT = 1 << 15
 
 
 def _keys(rows: pa.RecordBatch, depth: int) -> tuple[Ragged, Ragged]:
-    """Each text's keys of the kinds ``_WORD`` and ``_GRAM``."""
+    """The keys of each text's words, and those of its grams."""
     texts = lower_ascii(Ragged.of_bytes(rows["text"]))
     words = word_hashes(texts)
-    tokens = np.insert(words.values.view(np.int64), words.offsets[1:], _END_OF_TEXT)
+    tokens = np.insert(words.values.view(np.int64) | _SIGN_BIT, words.offsets[1:], _END_OF_TEXT)
     return Ragged.of_sizes(tokens, words.sizes + 1), grams(texts, depth)
 
 
 def _count_keys(docs: DataFrame, depth: int) -> DataFrame:
-    """Every ``kind`` and ``key`` of any text, with how often it occurs in all texts and in those learned from."""
+    """Every ``key`` of any text, with how often it occurs in all texts and in those learned from."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for rows in pieces(batches, 1 << 20):
             learned = rows["learned"].to_numpy(zero_copy_only=False)
-            for kind, keys in enumerate(_keys(rows, depth)):
+            for keys in _keys(rows, depth):
                 codes, distinct = pd.factorize(keys.values, size_hint=1 << 16)
                 n_learned = np.bincount(codes[np.repeat(learned, keys.sizes)], minlength=len(distinct))
-                kinds = np.full(len(distinct), kind, np.int8)
-                yield pa.table({"kind": kinds, "key": distinct, "n_all": np.bincount(codes), "n_learned": n_learned})
+                yield pa.table({"key": distinct, "n_all": np.bincount(codes), "n_learned": n_learned})
 
-    schema = "kind byte, key long, n_all long, n_learned long"
-    partial = docs.mapInArrow(lambda batches: tallied(counted(batches), ["kind", "key"]), schema)
-    return partial.groupBy("kind", "key").agg(F.sum("n_all").alias("n_all"), F.sum("n_learned").alias("n_learned"))
+    schema = "key long, n_all long, n_learned long"
+    partial = docs.mapInArrow(lambda batches: tallied(counted(batches), "key"), schema)
+    return partial.groupBy("key").agg(F.sum("n_all").alias("n_all"), F.sum("n_learned").alias("n_learned"))
 
 
 def _each_bit(value: Callable[[int], Column]) -> Column:
@@ -91,27 +90,25 @@ def _mixture(counts: DataFrame, depth: int) -> DataFrame:
 
 
 def _sum_values(docs: DataFrame, values: DataFrame, depth: int, max_broadcast_keys: int) -> DataFrame:
-    """For each row, the number and the summed values of its keys of each kind, and how many words have a value."""
-    common = most_frequent(values, "n_all", max_broadcast_keys).select("kind", "key", "value").toArrow()
-    kinds, keys, numbers = (column.to_numpy() for column in common.columns)
+    """For each row, the number and the summed values of its words and grams, and how many words have a value."""
+    common = most_frequent(values, "n_all", max_broadcast_keys).select("key", "value").toArrow()
     # The appended 0 is what a key that is not found, at position -1, adds for now.
-    tables = [(keys[kinds == kind], np.append(numbers[kinds == kind], 0)) for kind in (_WORD, _GRAM)]
-    shipped = docs.sparkSession.sparkContext.broadcast(tables)
+    common_keys, common_values = common["key"].to_numpy(), np.append(common["value"], 0)
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (word_index, word_values), (gram_index, gram_values) = ((pd.Index(k), v) for k, v in shipped.value)
+        index = pd.Index(common_keys)
         for rows in pieces(batches):
             words, contexts = _keys(rows, depth)
-            word_at, gram_at = word_index.get_indexer(words.values), gram_index.get_indexer(contexts.values)
+            word_at, gram_at = index.get_indexer(words.values), index.get_indexer(contexts.values)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "learned": rows["learned"],
                     "n_tokens": words.sizes,
                     "n_grams": contexts.sizes,
-                    "n_known": words.like(word_values[word_at] > 0).sums(np.int64),
-                    "word_sum": words.like(word_values[word_at]).sums(),
-                    "gram_sum": contexts.like(gram_values[gram_at]).sums(),
+                    "n_known": words.like(common_values[word_at] > 0).sums(np.int64),
+                    "word_sum": words.like(common_values[word_at]).sums(),
+                    "gram_sum": contexts.like(common_values[gram_at]).sums(),
                     "rare_words": words.where(word_at < 0).to_lists(),
                     "rare_grams": contexts.where(gram_at < 0).to_lists(),
                 }
@@ -122,9 +119,8 @@ def _sum_values(docs: DataFrame, values: DataFrame, depth: int, max_broadcast_ke
         "rare_words array<long>, rare_grams array<long>"
     )
     rows = store(docs.mapInArrow(sum_common, schema).withColumn("row", F.monotonically_increasing_id()), "text-sums")
-    by_kind = rows.select("row", F.posexplode(F.array("rare_words", "rare_grams")).alias("kind", "keys"))
-    rare = by_kind.select("row", "kind", F.explode("keys").alias("key")).join(values, ["kind", "key"])
-    is_word, value = F.col("kind") == _WORD, F.col("value")
+    rare = rows.select("row", F.explode(F.concat("rare_words", "rare_grams")).alias("key")).join(values, "key")
+    is_word, value = F.col("key") < 0, F.col("value")
     rest = {
         "n_known": F.count_if(is_word & (value > 0)),
         "word_sum": F.sum(F.when(is_word, value)),
@@ -146,7 +142,7 @@ def score_texts(
       and ``bits_per_byte``, the same as a code length, where the end counts as a byte.
     - ``base_score``: the log10 probability of its words and one end token, by their training counts plus one.
       ``n_tokens`` counts these, ``n_known`` those seen in training, and ``train_tokens`` all in training. Words are
-      told apart by 64-bit hashes.
+      told apart by 63-bit hashes.
 
     A null text counts as empty, and is only an end. A null ``learn_from`` is false. Ids may be null or repeated, and
     repeated rows are each learned from and scored. With nothing to learn from, a byte costs 8 bits. An empty table
@@ -156,11 +152,11 @@ def score_texts(
         raise ValueError(f"the depth must be from 1 to {_MAX_DEPTH}")
     docs = id_and_text(docs, F.coalesce(F.lit(learn_from), F.lit(False)).alias("learned"))
     counts = store(_count_keys(docs, depth), "key-counts")
-    words, n_learned = counts.where(F.col("kind") == _WORD), F.col("n_learned")
+    words, n_learned = counts.where("key < 0"), F.col("n_learned")
     n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum(n_learned)), F.count_if(n_learned > 0)).first()
-    word_values = words.select("kind", "key", "n_all", F.log10(n_learned + 1).alias("value"))
+    word_values = words.select("key", "n_all", F.log10(n_learned + 1).alias("value"))
     log_probability = sum(F.log10(F.col("own")[bit]) for bit in range(8)).alias("value")
-    gram_values = _mixture(counts.where(F.col("kind") == _GRAM), depth).select("kind", "key", "n_all", log_probability)
+    gram_values = _mixture(counts.where("key >= 0"), depth).select("key", "n_all", log_probability)
     gram_values = store(gram_values, "gram-probabilities")
 
     sums = _sum_values(docs, word_values.union(gram_values), depth, max_broadcast_keys)
