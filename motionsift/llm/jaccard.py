@@ -32,7 +32,7 @@ from motionsift.llm.arrays import Ragged, mix
 from motionsift.llm.census import census
 from motionsift.llm.components import connected_components
 from motionsift.llm.divide_skip import InvertedLists
-from motionsift.llm.frames import by_position, id_and_text, store
+from motionsift.llm.frames import by_position, id_and_text, look_up, store
 from motionsift.llm.texts import lower_ascii, shingles, word_hashes
 
 _PROFILE = "doc_id long, n_shingles long, digest binary, n_odd long, shared array<long>"
@@ -238,7 +238,7 @@ class JaccardJoin:
     def membership(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles`` and ``representative``, the smallest id with the same set."""
         representatives = self._sets.select("digest", F.col("doc_id").alias("representative"))
-        rows = self._profiles.join(representatives, "digest", "left")
+        rows = look_up(self._profiles, representatives, ["digest"], ["doc_id"])
         representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("representative", "doc_id"))
         return rows.select("doc_id", "n_shingles", representative.alias("representative"))
 
