@@ -266,12 +266,9 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links lead to."""
         # Seating the anchor in every tile and dealing the others twice ties the tiles together, and leaves few outside.
-        tiles = (
-            F.when(F.col("n_tiles") == 1, F.array(_tile(0)))
-            .when(F.col("doc_id") == F.col("anchor"), _every(2 * F.col("n_tiles")))
-            .otherwise(F.array(_tile(0), _tile(1)))
-        )
-        within_tiles = self._search(_seated(self._members, tiles, True), _Tile.spanning_links)
+        tiles = F.when(F.col("n_tiles") > 1, F.array(_tile(0), _tile(1))).otherwise(F.array(_tile(0)))
+        seats = _seated(self._members, tiles, True).withColumn("doc_id", F.explode(F.array("doc_id", "anchor")))
+        within_tiles = self._search(seats.withColumn("label", F.col("doc_id")).distinct(), _Tile.spanning_links)
         equal_sets = self.membership().select("doc_id", "representative")
         components = connected_components(within_tiles.select("left_id", "right_id").union(equal_sets))
         if not self._sizes.where("n_tiles > 1").isEmpty():

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.llm import entities
-from motionsift.llm.frames import id_and_text, row_key, store
+from motionsift.llm.frames import id_and_text, look_up, row_key, store
 from motionsift.llm.scripts import CASELESS_LETTERS, SCRIPTS, Naming, Script
 
 MAX_ATTEMPTS = 64
@@ -186,7 +186,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     kind, text, swaps = F.col("kind"), F.col("text"), F.col("swaps")
     spelled = _spelled_like(F.col("mention"), kind, F.col("surrogate")).alias("spelled")
     edits = (
-        mentions.join(assign_surrogates(mentions, key), ["kind", "value"])
+        look_up(mentions, assign_surrogates(mentions, key), ["kind", "value"], ["row_key"])
         .groupBy("row_key")
         .agg(
             F.sort_array(F.collect_set(F.struct("place", spelled)))["spelled"].alias("swaps"),

@@ -15,7 +15,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionsift.llm.frames import store
+from motionsift.llm.frames import look_up, store
 
 # Common public suffixes of two labels. Any other name has its last label as suffix.
 TWO_LABEL_SUFFIXES = (
@@ -154,7 +154,7 @@ def judge_urls(
     hosts = host_reputation(evidence, confidence, suffixes).select("site", "reputation", "lower", "upper")
 
     parsed = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    rated = parsed.withColumn("site", _site_of(host)).join(hosts, "site", "left")
+    rated = look_up(parsed.withColumn("site", _site_of(host)), hosts, ["site"], ["page_id", "path"])
     rated = rated.withColumn("ruling", _longest_rule(rules, host, path))
     by_reputation = F.when(F.col(bound) >= min_good_share, "allow").otherwise("block")
     rule, verdict = F.col("ruling")[0], F.coalesce(F.col("ruling")[1], by_reputation)
