@@ -30,17 +30,20 @@ def _salt_counts(rows: DataFrame) -> DataFrame:
     return sizes.select("digest", F.ceil(F.sqrt("count")).alias("n_salts"))
 
 
-def _combine(docs: DataFrame, digest: Digest, carried: Column) -> DataFrame:
-    """A row for each text and salt, with the aggregate ``carried`` and what holds for the text over all its salts."""
+def _salt_winners(docs: DataFrame, digest: Digest, carried: Column) -> DataFrame:
+    """A row for each text and salt, with the aggregate ``carried``. The salt is null where a digest has only one."""
     content = F.coalesce("text", F.lit(""))
     rows = docs.withColumns({"content": content, "digest": digest(content)})
     salted = rows.join(F.broadcast(_salt_counts(rows)), "digest", "left")
-    winners = (
+    return (
         salted.withColumn("salt", F.spark_partition_id() % F.col("n_salts"))
         .groupBy("digest", "salt", "content")
         .agg(F.max("doc_id").alias("winner"), F.count("*").alias("n_rows"), carried)
     )
 
+
+def _across_salts(winners: DataFrame) -> DataFrame:
+    """Append each text's ``keep_id`` and ``group_size`` over all its salts, and whether this salt's winner ``wins``."""
     # The only winner of an unsalted text has no rival to be compared with, so its text need not travel again.
     has_rivals = F.col("salt").isNotNull()
     compared = F.when(has_rivals, F.col("content"))
@@ -64,7 +67,7 @@ def exact_duplicates(docs: DataFrame, digest: Digest = F.xxhash64) -> DataFrame:
     group is ``kept``, also where rows are repeated. A null id ranks below all others. An empty table gives no rows.
     """
     members = F.sort_array(F.collect_list(F.struct("doc_id")), asc=False).alias("members")
-    groups = _combine(id_and_text(docs), digest, members)
+    groups = _across_salts(_salt_winners(id_and_text(docs), digest, members))
     rows = groups.select("*", F.posexplode("members").alias("place", "member"))
     kept = F.col("wins") & (F.col("place") == 0)
     return rows.select("member.doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
@@ -75,6 +78,9 @@ def drop_exact_duplicates(docs: DataFrame, digest: Digest = F.xxhash64) -> DataF
     rows = by_position(docs)
     # The text is already the grouping key. A stub in its place remembers whether it was null.
     stub = F.struct(*(F.substring(name, 1, 0).alias(name) if name == "text" else name for name in rows.columns))
-    winners = _combine(rows, digest, F.max_by(stub, F.struct("doc_id")).alias("row")).where("wins")
-    restored = winners.select("row.*", "content").withColumn("text", F.concat("text", "content"))
+    winners = _salt_winners(rows, digest, F.max_by(stub, F.struct("doc_id")).alias("row"))
+    # Whole rows are at stake here, so those without a rival stay out of the last shuffle altogether.
+    contested = _across_salts(winners.where("salt IS NOT NULL")).where("wins").select(winners.columns)
+    kept = winners.where("salt IS NULL").union(contested)
+    restored = kept.select("row.*", "content").withColumn("text", F.concat("text", "content"))
     return restored.select(rows.columns).toDF(*docs.columns)
