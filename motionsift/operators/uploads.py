@@ -19,7 +19,7 @@ LINE_ORDER = {"uploaded_at": "timestamp", "upload_id": "bigint", "line_no": "big
 
 
 def _blocks(uploads: DataFrame) -> DataFrame:
-    """Cut the files into blocks of data lines and deal these out, so a huge file is shared by many tasks.
+    """Cut the files into blocks of data lines and deal out all but the first, so many tasks share a huge file.
 
     Each block carries its file's ``header`` and ``n_columns``. A file without data lines has one empty block.
     """
@@ -29,12 +29,12 @@ def _blocks(uploads: DataFrame) -> DataFrame:
     def block_from(start: Column) -> Column:
         return F.struct(start.alias("first_line_no"), F.slice("lines", start, LINES_PER_BLOCK).alias("block"))
 
-    dealt = (
-        files.select("*", F.get("lines", 0).alias("header_line"), F.inline(F.transform(starts, block_from)))
-        .drop("lines")
-        .repartition("upload_id", "first_line_no")
-        .withColumn("has_header", F.col("header_line") != "")
-    )
+    def blocks_at(some_starts: Column) -> DataFrame:
+        blocks = F.inline(F.transform(some_starts, block_from))
+        return files.select("*", F.get("lines", 0).alias("header_line"), blocks).drop("lines")
+
+    later = blocks_at(F.array_remove(starts, 2)).repartition("upload_id", "first_line_no")
+    dealt = blocks_at(F.array(F.lit(2))).union(later).withColumn("has_header", F.col("header_line") != "")
     headed = with_column_once(dealt, "header", csv_cells.cells(F.col("header_line")), drop=["header_line"])
     return headed.withColumn("n_columns", F.size("header"))
 

@@ -20,14 +20,15 @@ _LINE = ("upload_id", "line_no", "status")
 
 def accel_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the narrow CSV files into a typed table and a quarantine; list the lines of both."""
-    load = ingest.load_narrow_uploads(read_table(spark, data_dir, "accel_uploads"), work_folder(spark, "load"))
+    uploads = read_table(spark, data_dir, "accel_uploads", spread=True)
+    load = ingest.load_narrow_uploads(uploads, work_folder(spark, "load"))
     return load.lines.selectExpr(*_LINE, *NARROW_TABLE)
 
 
 def wide_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the wide CSV files into a typed table and a quarantine; list the lines of both."""
     schema = wide_schema(spark, data_dir)
-    uploads = read_table(spark, data_dir, "wide_uploads")
+    uploads = read_table(spark, data_dir, "wide_uploads", spread=True)
     load = ingest.load_wide_uploads(uploads, schema, work_folder(spark, "load"))
     return pack_features(load.lines, schema.features).selectExpr(
         *_LINE,
@@ -41,7 +42,7 @@ def wide_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every delivered file, to find those that are not numeric."""
     tables = ("accel_uploads", "wide_uploads")
-    types = {table: infer_column_types(read_table(spark, data_dir, table)) for table in tables}
+    types = {table: infer_column_types(read_table(spark, data_dir, table, spread=True)) for table in tables}
     return stack_named(types, "source_table")
 
 
@@ -49,7 +50,7 @@ def accel_upload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the labelled windows after merging in the new and corrected ones of the uploads."""
     history = ingest.History(spark, work_folder(spark, "history"))
     history.store(read_table(spark, data_dir, "accel_windows"))
-    history.merge(read_table(spark, data_dir, "accel_uploads"))
+    history.merge(read_table(spark, data_dir, "accel_uploads", spread=True))
     return history.read()
 
 
