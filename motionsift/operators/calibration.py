@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionsift.operators.joins import salted_join
 from motionsift.operators.metrics import with_proper_probability
 from motionsift.operators.ordering import in_ranges
 from motionsift.operators.roc import with_score
@@ -59,7 +60,7 @@ def _interpolated(levels: DataFrame, knots: DataFrame) -> DataFrame:
     neighbours = {"a": F.coalesce(below, "earlier"), "b": F.coalesce(above, "later")}
     spanned = points.join(around, cell).withColumns(neighbours)
     between = "a.value + (b.value - a.value) * try_divide(score - a.score, b.score - a.score)"
-    return spanned.selectExpr("model_name", "score", f"coalesce({between}, a.value, b.value) AS calibrated")
+    return spanned.selectExpr("model_name", "score", "n_rows", f"coalesce({between}, a.value, b.value) AS calibrated")
 
 
 def recalibrate(log: DataFrame, learn_from: Column) -> DataFrame:
@@ -73,6 +74,7 @@ def recalibrate(log: DataFrame, learn_from: Column) -> DataFrame:
     two_class = with_score(with_proper_probability(log.where("size(probability) = 2")))
     rows = materialize(two_class.select("model_name", "reading_id", "activity", in_fit, "score").distinct(), "scores")
     counts = [F.count_if("in_fit").alias("n"), F.expr("count_if(in_fit AND activity = 1) AS n_positive")]
-    levels = in_ranges(rows.groupBy("model_name", "score").agg(*counts), "score")
+    levels = in_ranges(rows.groupBy("model_name", "score").agg(F.count("*").alias("n_rows"), *counts), "score")
     corrections = materialize(_interpolated(levels, _knots(levels)), "corrections")
-    return rows.join(corrections, ["model_name", "score"]).select(*rows.columns, "calibrated")
+    corrected = salted_join(rows, corrections, ["model_name", "score"], ["reading_id"], "n_rows")
+    return corrected.select(*rows.columns, "calibrated")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionsift.functions.matrices import to_lists, to_matrix
+from motionsift.operators.joins import salted_join
 from motionsift.operators.metrics import with_proper_probability
 from motionsift.schema import WIDE_LABELS
 from motionsift.sources.storage import materialize
@@ -147,6 +148,7 @@ def decode_activities(log: DataFrame, learn_from: Column, chunk_bits: int = CHUN
 
     kept, sequence = ["model_name", "reading_id", "subject_id", "first_reading_id"], ["model_name", "first_reading_id"]
     path = materialize(_decode_chain(rows, matrices, kept, [chunk_bits, _PARTITION_BITS - chunk_bits]), "best-paths")
-    scores = materialize(path.groupBy(*sequence).agg(F.sum("gain").alias("path_score")), "path-scores")
+    scores = path.groupBy(*sequence).agg(F.sum("gain").alias("path_score"), F.count("*").alias("n_rows"))
+    scored = salted_join(path, materialize(scores, "path-scores"), sequence, ["reading_id"], "n_rows")
     decoded = (F.col("last") + 1).cast("int").alias("decoded_activity")
-    return path.join(scores, sequence).select(*kept, decoded, "path_score")
+    return scored.select(*kept, decoded, "path_score")
