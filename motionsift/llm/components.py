@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.llm.frames import store
+from motionsift.operators.joins import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,15 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every link points from a node to a smaller one, and a node's parent is the smallest that it points to. Each step
     moves a node's link to its parent on to its grandparent, and hands its other links over to its parent, until only
-    stars remain. That keeps the components, never adds a link, and halves chains. No node's links are ever gathered.
+    stars remain. That keeps the components, never adds a link, and halves chains. No node's links are ever gathered:
+    the joins are salted by each node's number of links, so the centre of a huge star is no hot key.
     """
     left, right = map(F.col, links.columns)
     downwards = [F.greatest(left, right).alias("node"), F.least(left, right).alias("target")]
     edges = store(links.where(left != right).select(downwards).distinct(), "links")
     node, target, parent = F.col("node"), F.col("target"), F.col("parent")
     while True:
-        parents = store(edges.groupBy("node").agg(F.min("target").alias("parent")), "parents")
-        seen = edges.join(parents, "node").join(parents.toDF("target", "grandparent"), "target", "left")
+        by_end = edges.select(node, target).union(edges.select(target, F.lit(None))).groupBy("node")
+        parents = store(by_end.agg(F.min(target).alias("parent"), F.count("*").alias("n_links")), "parents")
+        seen = salted_join(edges, parents, ["node"], ["target"], "n_links").drop("n_links")
+        seen = salted_join(seen, parents.toDF("target", "grandparent", "n_links"), ["target"], ["node"], "n_links")
         to_parent = target == parent
         moved = seen.groupBy(
             F.when(to_parent, node).otherwise(target).alias("node"),

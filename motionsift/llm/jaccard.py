@@ -34,6 +34,7 @@ from motionsift.llm.components import connected_components
 from motionsift.llm.divide_skip import InvertedLists
 from motionsift.llm.frames import by_position, id_and_text, look_up, store
 from motionsift.llm.texts import lower_ascii, shingles, word_hashes
+from motionsift.operators.joins import salted_join
 
 _PROFILE = "doc_id long, n_shingles long, digest binary, n_odd long, shared array<long>"
 _LINK = pa.schema([(name, pa.int64()) for name in ("left_id", "right_id", "n_common", "n_either")])
@@ -151,11 +152,16 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.max("reach").alias("furthest"),
         F.min(F.struct("n_odd", -n, "doc_id"))["doc_id"].alias("anchor"),
     )
-    elected = postings.join(store(lists.where("length > 1"), "prefix-lists"), "shingle")
+    elected = salted_join(postings, store(lists.where("length > 1"), "prefix-lists"), ["shingle"], ["doc_id"], "length")
     within_reach = (F.col("reach") >= F.col("smallest")) & (n <= F.col("furthest"))
     return elected.where(within_reach).select("anchor", "doc_id", n_shared).distinct()
 
 
+def _with_neighbourhood(members: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Append to each member what a stored table with ``anchor`` and ``n_members`` says of its neighbourhood."""
+    return salted_join(members.drop("n_members"), neighbourhoods, ["anchor"], ["doc_id"], "n_members")
+
+
 def _tile(dealing: int) -> Column:
     """A member's tile in one of several independent dealings of its neighbourhood."""
     n_tiles = F.col("n_tiles")
@@ -213,7 +219,7 @@ class JaccardJoin:
         self._n_tiles = F.ceil(F.least(F.sum("n_shared") / tile_shingles, F.count("*") / 16))
         sizes = members.groupBy("anchor").agg(F.count("*").alias("n_members"), self._n_tiles.alias("n_tiles"))
         self._sizes = store(sizes.where("n_members > 1"), "neighbourhood-sizes")
-        self._members = members.join(self._sizes, "anchor").drop("n_members")
+        self._members = _with_neighbourhood(members, self._sizes)
 
     def _search(self, seats: DataFrame, find: Callable[[_Tile], Iterator[Link]]) -> DataFrame:
         threshold = self._threshold
@@ -231,7 +237,9 @@ class JaccardJoin:
                         yield pa.record_batch(list(zip(*links)), _LINK)
                         links = []
 
-        tiles = seats.join(self._sets.drop("digest", "n_odd"), "doc_id").drop("doc_id").repartition("anchor", "tile")
+        # Anchors and visitors have a seat in every tile of their neighbourhood, so their ids can be hot keys.
+        seated = salted_join(store(seats, "seats"), self._sets.drop("digest", "n_odd"), ["doc_id"], ["anchor", "tile"])
+        tiles = seated.drop("doc_id").repartition("anchor", "tile")
         schema = ", ".join(f"{name} long" for name in _LINK.names)
         return tiles.sortWithinPartitions("anchor", "tile", "label", "shared").mapInArrow(search, schema)
 
@@ -255,12 +263,13 @@ class JaccardJoin:
     def _links_across_tiles(self, components: DataFrame) -> DataFrame:
         """The links between components that searching tile by tile has missed."""
         members = store(_in_component(self._members.where("n_tiles > 1"), components), "split-members")
-        sizes = members.groupBy("anchor", "component").count()
-        largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        outsiders = members.join(store(largest, "largest-components"), "anchor").where("component != largest")
+        whole = ["anchor", "n_members"]
+        sizes = members.groupBy(*whole, "component").count()
+        largest = sizes.groupBy(whole).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        outsiders = _with_neighbourhood(members, store(largest, "largest-components")).where("component != largest")
         outsiders = store(outsiders, "outsiders")
-        parties = store(outsiders.groupBy("anchor").agg(self._n_tiles.alias("n_parties")), "parties")
-        seats = _visits(members.join(parties, "anchor"), outsiders.join(parties, "anchor"), "component")
+        parties = store(outsiders.groupBy(whole).agg(self._n_tiles.alias("n_parties")), "parties")
+        seats = _visits(_with_neighbourhood(members, parties), _with_neighbourhood(outsiders, parties), "component")
         return store(self._search(seats, _Tile.visitors_links).select("left_id", "right_id"), "late-links")
 
     def components(self) -> DataFrame:
