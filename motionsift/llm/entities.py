@@ -6,12 +6,15 @@ A mention is a stretch of text. Its entity is a ``kind`` with a ``value`` that i
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motionsift.llm.scripts import SCRIPTS, TITLES
+from motionsift.llm.scripts import FEMALE_TITLES, MALE_TITLES, SCRIPTS, TITLES
 
 NUMBERS = ("phone", "ssn", "card", "iban")
+FEMALE, UNKNOWN, MALE = 1, 0, -1
 
 # How well-known services begin their access keys.
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|[sr]k_live_|sk-|xox[abp]-)"
@@ -37,6 +40,7 @@ _WORDLIKE = {
 _ASSIGNED_SECRET = (
     r"""(?=[\w+/-]{16})(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)(?=[a-zA-Z_+/-]{0,64}+\d)[\w+/-]++"""
 )
+_ANNOUNCED_NUMBER = r"(?=\d{15})(?<=(?i:token|secret|password|key|card|card number|card no)\W{1,5})\d++"
 _FIXED = "|".join([*_WORDLIKE.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMERIC.values())})", _ASSIGNED_SECRET])
 
 _NAME_PART = r"\p{Lu}\p{L}{1,30}+"
@@ -48,12 +52,42 @@ _PERSON = (
 )
 
 
-def name_parts(text: Column) -> Column:
-    """The parts of every name that a title or a known given name introduces."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
+def people_in(text: Column) -> Column:
+    """Every name that a title or a known given name introduces, as one text with semicolons between them."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), ";")
+
+
+def name_parts(people: Column) -> Column:
     return F.array_except(F.regexp_extract_all(people, F.lit(_NAME_PART), 0), F.lit(list(TITLES)))
 
 
+def titled_given_names(people: Column, gender: int) -> Column:
+    """The name parts that stand between a title of this gender and a family name."""
+    titles = "|".join(FEMALE_TITLES if gender == FEMALE else MALE_TITLES)
+    return name_parts(F.array_join(F.regexp_extract_all(people, F.lit(rf"(?:^|;)(?:{titles})\.? ([^ ;]++) "), 1), ";"))
+
+
+def announced_numbers(text: Column) -> Column:
+    """The long runs of digits that the words before them call a card or a secret."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_ANNOUNCED_NUMBER), 0))
+
+
+def luhn_remainder(number: Column) -> Column:
+    """The weighted digit sum of ISO/IEC 7812 modulo ten, which is 0 for a valid card number."""
+
+    def weighted(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")
+
+    digits = F.transform(F.regexp_extract_all(F.reverse(number), F.lit("."), 0), weighted)
+    return F.aggregate(digits, F.lit(0), lambda a, b: a + b) % 10
+
+
+def is_telling(mention: Column, announced: Column) -> Column:
+    """Whether a mention shows its value to be private. Bare digits may well be a time or an order number."""
+    plausible = (luhn_remainder(mention) == 0) | F.array_contains(announced, mention)
+    return F.when(mention.rlike(r"^\d++$"), plausible).otherwise(True)
+
+
 def mention_pattern(names: Column) -> Column:
     """A pattern for all mentions in a text with these name parts, which then also count alone or in capitals."""
     alone = F.concat(F.lit(r"|(?=\p{Lu})(?<!\p{L})(?iu:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))

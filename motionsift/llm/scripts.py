@@ -37,7 +37,7 @@ SCRIPTS = (
             "fatima hannah helen isabel isabelle jane jennifer jessica julia karen katharina laura linda lisa lucía "
             "margaret maria maría marie mary monika nathalie olivia patricia priya sabine sarah sofia sophie susan",
             "ina",
-            "son",
+            "ova",
         ),
         Naming(
             "ahmed alejandro andreas andrew antonio carlos charles christopher daniel david diego françois george hans "
@@ -78,4 +78,6 @@ CASELESS_LETTERS = {
 }
 
 # Forms of address that announce a name.
-TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mlle", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
+FEMALE_TITLES = ("Frau", "Madame", "Miss", "Mlle", "Mme", "Mrs", "Ms", "Señora", "Sra", "Κυρία", "Госпожа")
+MALE_TITLES = ("Herr", "Monsieur", "Mr", "Señor", "Sr", "Κύριος", "Господин")
+TITLES = ("Dr", "Prof", *FEMALE_TITLES, *MALE_TITLES)

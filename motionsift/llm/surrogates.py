@@ -76,11 +76,7 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _with_luhn_digit(body: Column) -> Column:
-    def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")
-
-    digits = F.transform(F.regexp_extract_all(F.reverse(body), F.lit("."), 0), weighted)
-    return F.concat(body, F.pmod(-F.aggregate(digits, F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string"))
+    return F.concat(body, F.pmod(-entities.luhn_remainder(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
 
 def _with_iban_digits(iban: Column) -> Column:
@@ -104,15 +100,18 @@ def _name_in(script: Script, name: Column, attempt: int) -> Column:
     stem = F.concat(*(_letter_of(letters, turn) for turn, letters in enumerate(sounds[:-1])))
 
     def given(naming: Naming) -> Column:
-        real, coined = naming.given.split(), F.concat(stem, F.lit(naming.given_ending))
-        return F.when(name.isin(real), _one_of(real) if attempt < _ATTEMPTS_WITH_REAL_NAMES else coined)
+        coined = F.concat(stem, F.lit(naming.given_ending))
+        return _one_of(naming.given.split()) if attempt < _ATTEMPTS_WITH_REAL_NAMES else coined
 
+    namings = {entities.FEMALE: script.female, entities.MALE: script.male}
+    listed = [F.when(name.isin(naming.given.split()), gender) for gender, naming in namings.items()]
+    given_names = [F.when(F.coalesce(*listed, "gender") == gender, given(naming)) for gender, naming in namings.items()]
     ending = F.when(name.rlike(script.feminine), script.female.family_ending).otherwise(script.male.family_ending)
-    return F.coalesce(given(script.female), given(script.male), F.concat(stem, ending))
+    return F.coalesce(*given_names, F.concat(stem, ending))
 
 
 def _proposal(attempt: int) -> Column:
-    """A surrogate for the row's ``kind`` and ``value``, drawn from its ``seed``."""
+    """A surrogate for the row's ``kind``, ``value`` and ``gender``, drawn from its ``seed``."""
     kind, value = F.col("kind"), F.col("value")
     fallback, *others = SCRIPTS
     names = [F.when(value.rlike(rf"\p{{Is{script.name}}}"), _name_in(script, value, attempt)) for script in others]
@@ -128,10 +127,14 @@ def _proposal(attempt: int) -> Column:
     )
 
 
-def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``value``. Fails if a format has too few free values left."""
-    originals = store(found.select("kind", "value").distinct(), "entities")
-    pending, assigned = originals, originals.withColumn("surrogate", F.col("value")).limit(0)
+def assign_surrogates(found: DataFrame, key: bytes, gender: Column | int = entities.UNKNOWN) -> DataFrame:
+    """A ``surrogate`` for each distinct ``kind`` and ``value``. Fails if a format has too few free values left.
+
+    An unlisted name is taken for a given name if its mentions lean to one ``gender`` by half of their number or more.
+    """
+    pending = store(found.groupBy("kind", "value").agg(F.round(F.avg(F.lit(gender))).alias("gender")), "entities")
+    originals = pending.drop("gender")
+    assigned = originals.withColumn("surrogate", F.col("value")).limit(0)
     for attempt in range(MAX_ATTEMPTS):
         seed = hmac_sha256(key, F.concat_ws(":", F.lit(str(attempt)), "kind", "value"))
         proposals = pending.withColumn("seed", seed).select("kind", _proposal(attempt).alias("surrogate"), "value")
@@ -161,19 +164,36 @@ def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
 
 
 def _mentions(keyed: DataFrame) -> DataFrame:
-    text, mention = F.col("text"), F.col("mention")
-    found = F.regexp_extract_all(text, entities.mention_pattern(entities.name_parts(text)), 0)
-    typed = keyed.select("row_key", F.posexplode(found).alias("place", "mention"))
-    typed = typed.withColumn("kind", entities.kind_of(mention))
+    """Each ``mention`` at its ``place``, with its entity and what the rest of its document says about it."""
+    text, people, mention = map(F.col, ("text", "people", "mention"))
+    documents = keyed.withColumn("people", entities.people_in(text)).withColumns(
+        {
+            "women": entities.titled_given_names(people, entities.FEMALE),
+            "men": entities.titled_given_names(people, entities.MALE),
+            "announced": entities.announced_numbers(text),
+        }
+    )
+    found = F.regexp_extract_all(text, entities.mention_pattern(entities.name_parts(people)), 0)
+    is_woman, is_man = F.array_contains("women", mention), F.array_contains("men", mention)
+    typed = documents.select("*", F.posexplode(found).alias("place", "mention")).select(
+        "row_key",
+        "place",
+        mention,
+        entities.kind_of(mention).alias("kind"),
+        entities.is_telling(mention, F.col("announced")).alias("telling"),
+        F.when(is_woman, entities.FEMALE).when(is_man, entities.MALE).otherwise(entities.UNKNOWN).alias("gender"),
+    )
     return typed.withColumn("value", entities.value_of(mention, F.col("kind")))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card, bank and social security numbers, and secrets.
 
-    A surrogate has the format and script of what it replaces, valid check digits, and the gender of a listed given
-    name or an inflected family name. A name is found after a title or a listed given name, and from then on wherever
-    its document repeats a part of it. ``key`` must stay secret, and so must Spark's logs of the plan, which hold it.
+    A surrogate has the format and script of what it replaces, valid check digits, and the gender of a listed or titled
+    given name or an inflected family name. A name is found after a title or a listed given name, and from then on
+    wherever its document repeats a part of it. A bare run of digits is replaced only if its check digit is that of a
+    card, or if some document groups it like a card or calls it a card or a secret. ``key`` must stay secret, and so
+    must Spark's logs of the plan, which hold it.
 
     Returns for each row ``doc_id``, the new ``text``, ``n_replaced`` and the sorted ``kinds`` that were replaced. All
     else in a text stays as it is, however long it is, and a null text stays null. Ids may be null or repeated, and
@@ -184,14 +204,17 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     keyed = id_and_text(docs, row_key())
     mentions = store(_mentions(keyed), "mentions")
     kind, text, swaps = F.col("kind"), F.col("text"), F.col("swaps")
-    spelled = _spelled_like(F.col("mention"), kind, F.col("surrogate")).alias("spelled")
+    surrogates = assign_surrogates(mentions.where("telling"), key, F.col("gender"))
+    mention, is_private = F.col("mention"), F.col("surrogate").isNotNull()
+    spelled = F.when(is_private, _spelled_like(mention, kind, F.col("surrogate"))).otherwise(mention).alias("spelled")
     edits = (
-        look_up(mentions, assign_surrogates(mentions, key), ["kind", "value"], ["row_key"])
+        look_up(mentions, surrogates, ["kind", "value"], ["row_key"])
         .groupBy("row_key")
         .agg(
             F.sort_array(F.collect_set(F.struct("place", spelled)))["spelled"].alias("swaps"),
-            F.collect_set(F.when(kind == "name", F.col("mention"))).alias("names"),
-            F.sort_array(F.collect_set(kind)).alias("kinds"),
+            F.collect_set(F.when(kind == "name", mention)).alias("names"),
+            F.array_size(F.collect_set(F.when(is_private, F.col("place")))).alias("n_replaced"),
+            F.sort_array(F.collect_set(F.when(is_private, kind))).alias("kinds"),
         )
     )
     gaps = F.split(text, entities.mention_pattern(F.col("names")))
@@ -199,6 +222,6 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return keyed.join(edits, "row_key", "left").select(
         "doc_id",
         F.when(swaps.isNull(), text).otherwise(rewritten).alias("text"),
-        F.zeroifnull(F.array_size(swaps)).alias("n_replaced"),
+        F.zeroifnull("n_replaced").alias("n_replaced"),
         F.coalesce("kinds", F.array()).alias("kinds"),
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionsift.llm import queries, surrogates
-from motionsift.llm.scripts import SCRIPTS
+from motionsift.llm.scripts import SCRIPTS, TITLES
 from motionsift.llm.surrogates import assign_surrogates, hmac_sha256, replace_personal_data
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import frame, physical_plan, stored
@@ -36,7 +36,18 @@ PEOPLE = [
     "Анна Иванова и Иван Иванов",
     "Μαρία Παπαδοπούλου και Νίκος Παπαδόπουλος",
     "Mrs Lopez",
+    "Anna Kowalska i John Kowalski",
 ]
+TITLED = ["Mrs Zelda Novakova and Mr. Quentin Novak", "Госпожа Зоя Петрова и Господин Фома Петров"]
+# None of these has the check digit of a card.
+LONG_NUMBERS = {
+    "at 1741500000000002, order 1234567890123456": 0,
+    "order 1234567890123456 by 192.0.2.17": 1,
+    "Card number: 4111111111111112": 1,
+    "4111 1111 1111 1113": 1,
+    "again 4111111111111112 and 4111111111111113": 2,
+    "password=9999000011112223": 1,
+}
 HARMLESS = "Version 1.2.3.4.5 of 2025-03-09, 999.1.1.1, at @home; Maria is 1234567. The key: internationalization"
 
 
@@ -48,9 +59,15 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
+def is_card(number):
+    card = [int(digit) for digit in number]
+    return (sum(card[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[::2])) % 10 == 0
+
+
 @pytest.fixture(scope="module")
 def replaced(spark):
     texts = [*MENTIONS, *PEOPLE, HARMLESS, 'token = "0123456789abcdef0123"', " ; ".join([LONG_TEXT, *MENTIONS])]
+    texts += [*TITLED, *LONG_NUMBERS]
     result = replace_personal_data(documents(spark, enumerate(texts)), KEY)
     return {texts[row.doc_id]: row for row in result.collect()}
 
@@ -65,8 +82,7 @@ def test_surrogates_keep_kind_format_and_script(replaced):
 
 
 def test_check_digits_are_valid(replaced):
-    card = [int(digit) for digit in replaced["4111111111111111"].text]
-    assert (sum(card[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[::2])) % 10 == 0
+    assert is_card(replaced["4111111111111111"].text)
     iban = replaced["DE89 3700 0000 0000 0130 00"].text.replace(" ", "")
     assert iban.startswith("DE") and int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97 == 1
 
@@ -83,12 +99,23 @@ def test_names_keep_gender_script_and_coreference(replaced):
     maria, lopez, john, smith, shouted = re.fullmatch(story, replaced[PEOPLE[0]].text).groups()
     assert len({maria, lopez, john, smith, "Maria", "Lopez", "John", "Smith"}) == 8
     assert (shouted, replaced["Mrs Lopez"].text) == (lopez.upper(), f"Mrs {lopez}")
-    for script, text in zip(SCRIPTS, PEOPLE):
-        woman, her_family, _, man, his_family = re.findall(r"\w+", replaced[text].text.lower())[:5]
+    assert maria.lower() in SCRIPTS[0].female.given.split() and john.lower() in SCRIPTS[0].male.given.split()
+    for script, text in [*zip(SCRIPTS, [PEOPLE[4], *PEOPLE[1:3]]), *zip(SCRIPTS, TITLED)]:
+        names = [word.lower() for word in re.findall(r"\w+", replaced[text].text) if word not in TITLES]
+        woman, her_family, _, man, his_family = names
         assert woman in script.female.given.split() and her_family.endswith(script.female.family_ending)
         assert man in script.male.given.split() and his_family.endswith(script.male.family_ending)
 
 
+def test_a_long_number_is_replaced_only_if_something_shows_it_to_be_private(replaced):
+    for text, n_replaced in LONG_NUMBERS.items():
+        assert (replaced[text].n_replaced, replaced[text].text == text) == (n_replaced, n_replaced == 0)
+    mixed = replaced["order 1234567890123456 by 192.0.2.17"]
+    assert (mixed.text, mixed.kinds) == (f"order 1234567890123456 by {replaced['192.0.2.17'].text}", ["ipv4"])
+    first, second = (digits(replaced[text].text) for text in ("Card number: 4111111111111112", "4111 1111 1111 1113"))
+    assert replaced["again 4111111111111112 and 4111111111111113"].text == f"again {first} and {second}"
+
+
 def test_other_text_is_left_alone(spark, replaced):
     assert replaced[HARMLESS][1:] == (HARMLESS, 0, [])
     rows = ODD_ROWS + [(None, "192.0.2.17")] * 2 + [(4, "at 192.0.2.17")]
@@ -123,4 +150,7 @@ def test_stored_documents_lose_all_their_personal_data_without_python_in_tasks(s
     after = dict(result.select("doc_id", "text").collect())
     for row in stored(data_dir, "documents"):
         found, text = private.findall(row["text"]), after[row["doc_id"]]
+        harmless = {value for value in found if re.fullmatch(r"\d{16}", value) and not is_card(value)}
+        assert all(value in text for value in harmless)
+        found = set(found) - harmless
         assert not any(value in text for value in found) if found else text == row["text"]
