@@ -10,11 +10,13 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionsift.functions.matrices import to_lists
+from motionsift.llm.beta import beta_quantiles
 from motionsift.llm.frames import look_up, store
 
 # Common public suffixes of two labels. Any other name has its last label as suffix.
@@ -93,8 +95,10 @@ def host_reputation(
 
     A row whose outcome is null teaches nothing, but its host is listed, with what its relatives suggest. Returns
     ``suffix``, ``domain``, ``site``, ``n_labelled``, ``n_good``, the posterior mean ``reputation``, and one-sided
-    bounds ``lower`` and ``upper`` at ``confidence``, from the posterior's mean and variance.
+    bounds ``lower`` and ``upper`` at ``confidence``, which are quantiles of the posterior.
     """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("the confidence must be at least 0.5 and below 1")
     sites = outcomes.groupBy(_site_of(host_of(F.col("url"))).alias("site"))
     sites = sites.agg(F.count("good").alias("n_labelled"), F.count_if("good").alias("n_good"))
     sites = store(sites.where("site != ''").withColumns(_lineage(F.col("site"), suffixes)), "host-outcomes")
@@ -115,10 +119,12 @@ def host_reputation(
         strength = _prior_strength(nodes)
         parents = nodes.withColumns({"alpha": good + strength * F.col("prior_mean"), "weight": n + strength})
 
-    mean = alpha / weight
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (weight + 1))
-    lower, upper = F.greatest(mean - margin, F.lit(0.0)), F.least(mean + margin, F.lit(1.0))
-    return parents.select(*_LEVELS, n, good, mean.alias("reputation"), lower.alias("lower"), upper.alias("upper"))
+    def quantiles(a: pa.Array, b: pa.Array) -> pa.Array:
+        return to_lists(beta_quantiles(a.to_numpy(), b.to_numpy(), [1 - confidence, confidence]))
+
+    bounds = F.arrow_udf(quantiles, "array<double>")(alpha, weight - alpha).alias("bounds")
+    rated = parents.select(*_LEVELS, n, good, (alpha / weight).alias("reputation"), bounds)
+    return rated.withColumns({"lower": F.col("bounds")[0], "upper": F.col("bounds")[1]}).drop("bounds")
 
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:

@@ -1,10 +1,14 @@
 """Judging URLs. All hosts here are made up for the tests."""
 
+import math
 import random
+from statistics import NormalDist
 
+import numpy as np
 import pytest
 
 from motionsift.llm import queries
+from motionsift.llm.beta import beta_quantiles
 from motionsift.llm.url_filter import Rule, host_reputation, judge_urls
 from tests.support import frame, stored
 
@@ -77,6 +81,30 @@ def test_the_fitted_prior_is_close_to_the_true_one(spark):
     assert all(row.reputation == pytest.approx((row.n_good + 6) / 18, abs=0.025) for row in rated.collect())
 
 
+def test_beta_quantiles_match_the_known_distributions():
+    shares = [0.001, 0.05, 0.5, 0.95]
+
+    def binomial_tail(a, b):
+        return lambda x: sum(math.comb(a + b - 1, k) * x**k * (1 - x) ** (a + b - 1 - k) for k in range(a, a + b))
+
+    known = {(a, b): binomial_tail(a, b) for a, b in [(1, 1), (2, 1), (1, 60), (20, 2), (300, 500)]}
+    known |= {
+        (0.5, 0.5): lambda x: 2 * math.asin(x**0.5) / math.pi,
+        (0.02, 1): lambda x: x**0.02,
+        (1, 1e9): lambda x: -math.expm1(-1e9 * x),
+        (9e8, 1e8): NormalDist(0.9, (0.09 / 1e9) ** 0.5).cdf,
+    }
+    found = beta_quantiles(*np.array(list(known) * 70).T, shares)
+    for share_below, quantiles in zip(known.values(), found[-len(known) :].tolist()):
+        assert list(map(share_below, quantiles)) == pytest.approx(shares, abs=5e-4)
+    assert beta_quantiles(np.array([0, 5]), np.array([5, 0]), shares).tolist() == [[0] * 4, [1] * 4]
+
+
+def test_a_host_without_labels_has_the_bounds_of_its_prior(spark):
+    [row] = host_reputation(outcomes(spark, {"a.org": (0, 0)}), confidence=0.9).collect()
+    assert [row.lower, row.upper] == pytest.approx([math.sin(p * math.pi / 2) ** 2 for p in (0.1, 0.9)], abs=1e-4)
+
+
 def test_every_stored_page_is_judged(spark, data_dir):
     rows = queries.url_verdicts(spark, data_dir).collect()
     assert sorted(row.page_id for row in rows) == sorted(row["page_id"] for row in stored(data_dir, "pages"))
