@@ -1,7 +1,8 @@
 """Finding the documents that hold items of a benchmark, so that a model is not trained on its own test.
 
 The benchmark is indexed in shards of a checked size. Each shard is broadcast and searched in one scan of the corpus,
-so no document is shuffled, and an item that a third of all documents quote is no hot key.
+so no document is shuffled, and an item that a third of all documents quote is no hot key. A shard's matches are
+stored before the next is indexed, so memory does not grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def _search_shard(keyed: DataFrame, items: pa.Table, threshold: float, width: in
                 keys = rows["row_key"].take(doc)
                 yield pa.record_batch({"row_key": keys, "item_id": ids.take(item), "containment": share})
 
-    return keyed.mapInArrow(search, _MATCH)
+    return store(keyed.mapInArrow(search, _MATCH), "benchmark-matches")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int, shard_bytes: int) -> DataFrame:
@@ -81,7 +82,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int
     keyed = docs.select(row_key(), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     searches = (_search_shard(keyed, items, threshold, width) for items in _shards(benchmark, shard_bytes))
     nothing = docs.sparkSession.createDataFrame([], _MATCH).limit(0)
-    return store(stack([nothing, *(found for found in searches if found is not None)]), "benchmark-matches")
+    return stack([nothing, *(found for found in searches if found is not None)])
 
 
 def find_contamination(
