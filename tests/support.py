@@ -10,12 +10,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from motionsift.functions.sql import ddl
 from motionsift.sources.tables import TABLES
 
+# Joins as they run on large tables, where no automatic broadcast hides a hot key.
+SHUFFLED_JOINS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 def frame(spark, schema, rows) -> DataFrame:
     """A DataFrame from tuples or dicts; the schema is a string or a mapping of names to types."""
@@ -130,5 +138,9 @@ def unreliable(rows):
     return rows.mapInArrow(pass_on, rows.schema)
 
 
+def largest_task(rows: DataFrame) -> int:
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from motionsift.operators import joins
 from motionsift.operators.joins import salted_join
 from motionsift.session import configured
-from tests.support import assert_same, frame, rows_of, unreliable
-
-SHUFFLED_JOINS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "16",
-}
+from tests.support import SHUFFLED_JOINS, assert_same, frame, largest_task, rows_of, unreliable
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +24,6 @@ def test_the_result_is_that_of_a_plain_join(rows, size):
 
 @pytest.mark.parametrize(("size", "max_keys"), [(None, joins.MAX_SALTED_KEYS), ("count", 300)])
 def test_no_task_gets_the_hot_key(spark, rows, monkeypatch, size, max_keys):
-    def largest_task(joined):
-        return max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect())
-
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", max_keys)
     table = rows.groupBy("key").count()
     with configured(spark, SHUFFLED_JOINS):
