@@ -20,6 +20,7 @@ from motionsift.llm.quality import QualityModel, fit_quality_model
 from motionsift.llm.substring_dedup import remove_repeated_passages
 from motionsift.llm.surrogates import replace_personal_data
 from motionsift.llm.url_filter import Rule, judge_urls
+from motionsift.operators.joins import salted_join
 from motionsift.sources.tables import spread_if_asked, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -67,7 +68,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read(spark, data_dir, "pages")
     number = F.regexp_extract("url", r"^[^?#]*/(\d+)(?:\.\w+|/)?(?:[?#]|\z)", 1).try_cast("long")
-    labelled = pages.select("url", number.alias("doc_id")).join(read(spark, data_dir, "labels").drop("url"), "doc_id")
+    numbered = pages.select("page_id", "url", number.alias("doc_id"))
+    labels = read(spark, data_dir, "labels").select("doc_id", "quality")
+    labelled = salted_join(numbered, labels, ["doc_id"], ["page_id", "url"])
     return judge_urls(pages, labelled.select("url", (F.col("quality") == 1).alias("good")), URL_RULES)
 
 

@@ -3,6 +3,8 @@
 A host's share of good pages has a beta prior whose mean comes from its registered domain; the domain's comes from
 its public suffix, and the suffix's from all labelled pages. A prior's mean leaves out the pages that it is about to
 be updated with, so that nothing counts twice. Its strength is fitted for each level by the method of moments.
+
+One suffix may hold most domains, and one domain a third of all hosts, so priors are handed down by salted joins.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from motionsift.functions.matrices import to_lists
 from motionsift.llm.beta import beta_quantiles
 from motionsift.llm.frames import look_up, store
+from motionsift.operators.joins import salted_join
 
 # Common public suffixes of two labels. Any other name has its last label as suffix.
 TWO_LABEL_SUFFIXES = (
@@ -110,11 +113,12 @@ def host_reputation(
     parents = None
     for depth, level in enumerate(_LEVELS):
         above = list(_LEVELS[:depth])
-        nodes = sites.groupBy(*above, level).agg(*totals)
+        nodes = sites if level == "site" else sites.groupBy(*above, level).agg(*totals, F.count("*").alias("n_sites"))
         if parents is None:
             nodes = nodes.withColumns({"alpha": F.lit(good_all + 1.0), "weight": F.lit(n_all + 2.0)})
         else:
-            nodes = nodes.join(parents.select(*above, "alpha", "weight"), above)
+            priors = parents.select(*above, alpha, weight, F.col("n_sites").alias("n_below"))
+            nodes = salted_join(nodes, priors, above, [level], "n_below").drop("n_below")
         nodes = store(nodes.withColumn("prior_mean", (alpha - good) / (weight - n)), f"{level}-priors")
         strength = _prior_strength(nodes)
         parents = nodes.withColumns({"alpha": good + strength * F.col("prior_mean"), "weight": n + strength})

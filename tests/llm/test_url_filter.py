@@ -7,10 +7,11 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from motionsift.llm import queries
+from motionsift.llm import queries, url_filter
 from motionsift.llm.beta import beta_quantiles
 from motionsift.llm.url_filter import Rule, host_reputation, judge_urls
-from tests.support import frame, stored
+from motionsift.session import configured
+from tests.support import SHUFFLED_JOINS, frame, largest_task, stored
 
 PAGE, OUTCOME = "page_id long, url string", "url string, good boolean"
 
@@ -81,6 +82,21 @@ def test_the_fitted_prior_is_close_to_the_true_one(spark):
     assert all(row.reputation == pytest.approx((row.n_good + 6) / 18, abs=0.025) for row in rated.collect())
 
 
+def test_no_task_gets_all_hosts_of_a_domain_or_all_domains_of_a_suffix(spark, monkeypatch):
+    largest = {}
+
+    def measured(rows, purpose, store=url_filter.store):
+        largest[purpose] = largest_task(rows)
+        return store(rows, purpose)
+
+    monkeypatch.setattr(url_filter, "store", measured)
+    hosts = [f"own{no}.com" if no % 3 else f"h{no}.blogs.com" for no in range(6000)]
+    with configured(spark, SHUFFLED_JOINS):
+        rated = host_reputation(outcomes(spark, dict.fromkeys(hosts, (1, 1))))
+        assert sorted(row.site for row in rated.select("site").collect()) == sorted(hosts)
+    assert max(largest["domain-priors"], largest["site-priors"]) < 1.5 * len(hosts) / 16, largest
+
+
 def test_beta_quantiles_match_the_known_distributions():
     shares = [0.001, 0.05, 0.5, 0.95]
 
