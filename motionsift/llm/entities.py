@@ -20,6 +20,7 @@ FEMALE, UNKNOWN, MALE = 1, 0, -1
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|[sr]k_live_|sk-|xox[abp]-)"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
@@ -33,7 +34,8 @@ _NUMERIC = {
 }
 _WORDLIKE = {
     "email": rf"[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
-    "ipv6": r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}",
+    # A shortened address counts only if it is a public one, which keeps out scopes and slices in source code.
+    "ipv6": rf"\p{{XDigit}}{{1,4}}+{_HEXTET}{{7}}|[23]\p{{XDigit}}{{3}}{_HEXTET}{{1,5}}:{_HEXTET}{{1,5}}",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "secret": rf"{KEY_PREFIX}[\w-]{{16,}}+",
 }
@@ -44,10 +46,13 @@ _ANNOUNCED_NUMBER = r"(?=\d{15})(?<=(?i:token|secret|password|key|card|card numb
 _FIXED = "|".join([*_WORDLIKE.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMERIC.values())})", _ASSIGNED_SECRET])
 
 _NAME_PART = r"\p{Lu}\p{L}{1,30}+"
-_FAMILY_NAME = rf"{_NAME_PART}(?:-{_NAME_PART})?(?!\p{{L}})"
+# After a given name, I, V and X are rather a monarch's number at the end of a sentence.
+_INITIALS = r"(?:(?![IVX])\p{Lu}\. ?){0,3}"
+_PARTICLE = r"(?:(?:de la|de los|del|dos|d[aeiu]|v[ao]n de[nr]|v[ao]n) |[DdO]['’])?"
+_FAMILY_NAME = rf"{_INITIALS}{_PARTICLE}{_NAME_PART}(?:-{_NAME_PART})?(?!\p{{L}})"
 _GIVEN_NAMES = [name for script in SCRIPTS for naming in (script.female, script.male) for name in naming.given.split()]
 _PERSON = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?={_NAME_PART}\.? \p{{Lu}})"
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?={_NAME_PART}\.? {_PARTICLE}\p{{Lu}})"
     rf"(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(map(str.capitalize, _GIVEN_NAMES))})(?: {_FAMILY_NAME}){{1,2}}"
 )
 

@@ -60,7 +60,7 @@ def _scrambled(text: Column) -> Column:
         drawn = _letter_of(alphabet.otherwise(string.ascii_lowercase), place)
         return F.when(small == character, drawn).otherwise(F.upper(drawn))
 
-    is_hexadecimal = text.rlike(r"^[\p{XDigit}:]{15,}+$")
+    is_hexadecimal = text.rlike(r"^[\p{XDigit}:]{15,}+$|::")
     return _with_value(is_hexadecimal, lambda known: _each_character(text, partial(replace, known)))
 
 
@@ -191,9 +191,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     A surrogate has the format and script of what it replaces, valid check digits, and the gender of a listed or titled
     given name or an inflected family name. A name is found after a title or a listed given name, and from then on
-    wherever its document repeats a part of it. A bare run of digits is replaced only if its check digit is that of a
-    card, or if some document groups it like a card or calls it a card or a secret. ``key`` must stay secret, and so
-    must Spark's logs of the plan, which hold it.
+    wherever its document repeats a part of it; its initials and particles, such as "van" or "O'", stay. A bare run of
+    digits is replaced only if its check digit is that of a card, or if some document groups it like a card or calls it
+    a card or a secret. ``key`` must stay secret, and so must Spark's logs of the plan, which hold it.
 
     Returns for each row ``doc_id``, the new ``text``, ``n_replaced`` and the sorted ``kinds`` that were replaced. All
     else in a text stays as it is, however long it is, and a null text stays null. Ids may be null or repeated, and

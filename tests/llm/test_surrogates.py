@@ -28,6 +28,7 @@ MENTIONS = {
     "4111111111111111": "card",
     "DE89 3700 0000 0000 0130 00": "iban",
     "2001:db8:0:0:0:ff00:42:8329": "ipv6",
+    "2001:db8::cafe": "ipv6",
     "AKIA" + "MADEUP" * 2 + "2345": "secret",
     "192.0.2.17": "ipv4",
 }
@@ -39,6 +40,12 @@ PEOPLE = [
     "Anna Kowalska i John Kowalski",
 ]
 TITLED = ["Mrs Zelda Novakova and Mr. Quentin Novak", "Госпожа Зоя Петрова и Господин Фома Петров"]
+COMPOUND_NAMES = {
+    "James O'Tarrel left. O'Tarrel came back.": r"(\w+) O'(\w+) left\. O'\2 came back\.",
+    "Robert F. Wimbush and Dr. J.R. Olland": r"(\w+) F\. (\w+) and Dr\. J\.R\. (\w+)",
+    "Carmen de la Brosa y Frau von Alden": r"(\w+) de la (\w+) y Frau von (\w+)",
+    "Pierre d’Orval et Mr Joost van der Molk": r"(\w+) d’(\w+) et Mr (\w+) van der (\w+)",
+}
 # None of these has the check digit of a card.
 LONG_NUMBERS = {
     "at 1741500000000002, order 1234567890123456": 0,
@@ -48,7 +55,10 @@ LONG_NUMBERS = {
     "again 4111111111111112 and 4111111111111113": 2,
     "password=9999000011112223": 1,
 }
-HARMLESS = "Version 1.2.3.4.5 of 2025-03-09, 999.1.1.1, at @home; Maria is 1234567. The key: internationalization"
+HARMLESS = (
+    "Version 1.2.3.4.5 of 2025-03-09, 999.1.1.1, at @home; Maria is 1234567. The key: internationalization. "
+    "Under Elizabeth I. The rest: feed::add(rows[2000::2]), gab Peter der Stadt"
+)
 
 
 def shape(text):
@@ -67,7 +77,7 @@ def is_card(number):
 @pytest.fixture(scope="module")
 def replaced(spark):
     texts = [*MENTIONS, *PEOPLE, HARMLESS, 'token = "0123456789abcdef0123"', " ; ".join([LONG_TEXT, *MENTIONS])]
-    texts += [*TITLED, *LONG_NUMBERS]
+    texts += [*TITLED, *COMPOUND_NAMES, *LONG_NUMBERS]
     result = replace_personal_data(documents(spark, enumerate(texts)), KEY)
     return {texts[row.doc_id]: row for row in result.collect()}
 
@@ -78,7 +88,7 @@ def test_surrogates_keep_kind_format_and_script(replaced):
         assert (row.n_replaced, row.kinds) == (1, [kind]) and row.text != mention
         assert ipaddress.IPv4Address(row.text) if kind == "ipv4" else shape(row.text) == shape(mention)
     assert re.fullmatch('token = "(?!0123456789)[0-9a-f]{20}"', replaced['token = "0123456789abcdef0123"'].text)
-    assert ipaddress.IPv6Address(replaced["2001:db8:0:0:0:ff00:42:8329"].text)
+    assert all(ipaddress.IPv6Address(replaced[mention].text) for mention in MENTIONS if MENTIONS[mention] == "ipv6")
 
 
 def test_check_digits_are_valid(replaced):
@@ -107,6 +117,12 @@ def test_names_keep_gender_script_and_coreference(replaced):
         assert man in script.male.given.split() and his_family.endswith(script.male.family_ending)
 
 
+def test_names_with_initials_and_particles_are_replaced_around_them(replaced):
+    for text, layout in COMPOUND_NAMES.items():
+        before, after = (re.fullmatch(layout, one).groups() for one in (text, replaced[text].text))
+        assert len({*before, *after}) == 2 * len(before)
+
+
 def test_a_long_number_is_replaced_only_if_something_shows_it_to_be_private(replaced):
     for text, n_replaced in LONG_NUMBERS.items():
         assert (replaced[text].n_replaced, replaced[text].text == text) == (n_replaced, n_replaced == 0)
