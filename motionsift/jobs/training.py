@@ -91,13 +91,19 @@ def read_history_csv(spark: SparkSession, path: str) -> Examples:
     return Examples.store(read_labelled_csv(spark, path, NARROW_FEATURES, "activity", "window_id"), path, NARROW_LABELS)
 
 
+def binary_forest(history: Examples, settings: ForestSettings = BINARY_FOREST) -> Classifier:
+    """The forest of ``fit_binary`` alone, for callers that have no use for its report."""
+    rows = with_holdout(history.rows, "window_id", seed=settings.seed)
+    return TrainingSet.of(rows.where("NOT in_holdout"), NARROW_FEATURES, "window_id").fit_forest(settings)
+
+
 def fit_binary(history: Examples, settings: ForestSettings = BINARY_FOREST) -> TrainingReport:
     """Fit the moving-or-still forest on 85% of the examples and take its ROC area on the rest.
 
     The predictions cover both sides, told apart by ``in_holdout``.
     """
     rows = with_holdout(history.rows, "window_id", seed=settings.seed)
-    model = TrainingSet.of(rows.where("NOT in_holdout"), NARROW_FEATURES, "window_id").fit_forest(settings)
+    model = binary_forest(history, settings)
     predictions = model.score(rows)
     measured = roc_area(with_score(predictions.where("in_holdout")), n_rows=F.lit(True)).first()
     logger.info("holdout ROC area: %s", measured.roc_auc)

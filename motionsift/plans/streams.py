@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionsift.functions.sql import quoted
 from motionsift.jobs import live
-from motionsift.jobs.training import Examples, fit_binary
+from motionsift.jobs.training import Examples, binary_forest
 from motionsift.operators.classifiers import MULTICLASS_FOREST, TrainingSet
 from motionsift.operators.features import pack_features
 from motionsift.plans.inputs import (
@@ -39,7 +39,7 @@ def saved_model_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the moving-or-still forest, then classify the narrow topic from its folder alone."""
     folder = work_folder(spark, "narrow-scoring")
     history = Examples.store(narrow_readings(spark, data_dir), "accel_windows", NARROW_LABELS)
-    save_model(spark, fit_binary(history).model, f"{folder}/model")
+    save_model(spark, binary_forest(history), f"{folder}/model")
     return live.score_narrow_stream(_narrow_topic(spark, data_dir), f"{folder}/model", folder).result()
 
 
