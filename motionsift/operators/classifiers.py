@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import index_of_max
 from motionsift.operators.features import match_features, pick_features
+from motionsift.operators.forests import Forest
 from motionsift.schema import SEED
 from motionsift.sources.storage import cached
 
@@ -49,13 +50,25 @@ MULTICLASS_FOREST = ForestSettings(n_trees=90, max_depth=13)
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model with the names of its inputs, in order."""
+    """A fitted model with the names of its inputs, in order. ``flat_trees`` may hold the same trees as arrays."""
 
     feature_names: tuple[str, ...]
     model: RandomForestClassificationModel | DecisionTreeClassificationModel
+    flat_trees: Forest | None = None
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Replace finite ``features`` by ``raw_score``, ``probability`` and ``prediction``; no shuffle."""
+        scored = self._by_mllib(readings) if self.flat_trees is None else self._by_flat_trees(readings)
+        return scored.withColumn("prediction", index_of_max("probability")).drop("features")
+
+    def _by_flat_trees(self, readings: DataFrame) -> DataFrame:
+        """Votes are added and divided in MLlib's order, so that the scores are its own to the last bit."""
+        votes = [F.col("raw_score")[class_no] for class_no in range(self.flat_trees.n_classes)]
+        total = sum(votes[1:], votes[0])
+        shares = F.array(*(vote / total for vote in votes))
+        return readings.withColumn("raw_score", self.flat_trees.raw_score()).withColumn("probability", shares)
+
+    def _by_mllib(self, readings: DataFrame) -> DataFrame:
         model = self.model
         columns = {
             model.featuresCol: "features",
@@ -64,8 +77,7 @@ class Classifier:
             model.predictionCol: "",
         }
         scored = model.transform(readings.withColumn("features", array_to_vector("features")), columns)
-        arrays = {name: vector_to_array(name) for name in ("raw_score", "probability")}
-        return scored.withColumns(arrays).withColumn("prediction", index_of_max("probability")).drop("features")
+        return scored.withColumns({name: vector_to_array(name) for name in ("raw_score", "probability")})
 
     def places_in(self, names: Sequence[str]) -> list[int]:
         """Where each of the model's inputs stands in ``names``, counted from 0 and ignoring case."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,12 @@ from pyspark.sql import functions as F
 from motionsift.functions.expressions import constant_array
 from motionsift.functions.sql import quoted
 from motionsift.operators.classifiers import Classifier
+from motionsift.operators.forests import MAX_NODES, Forest
 from motionsift.sources import storage
 
+# Below this many nodes, a forest is left to MLlib, which needs no Python workers.
+MIN_FLAT_NODES = 50_000
+
 
 def require_free(spark: SparkSession, path: str, overwrite: bool = False) -> None:
     """Fail as saving to ``path`` would. Jobs call this first, so that they do not train in vain."""
@@ -48,6 +54,10 @@ def save_model(spark: SparkSession, classifier: Classifier, path: str, overwrite
 
 def load_model(spark: SparkSession, path: str) -> Classifier:
     """Load a pipeline that ``save_model`` or MLlib itself saved at ``path``."""
+    return with_flat_trees(spark, _load_pipeline(spark, path), path)
+
+
+def _load_pipeline(spark: SparkSession, path: str) -> Classifier:
     if not _holds_model(spark, path):
         raise FileNotFoundError(f"there is no saved model at {path}")
     stages = PipelineModel.load(path).stages
@@ -57,6 +67,21 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
     return Classifier(tuple(map(_unquoted, assembler.getInputCols())), model)
 
 
+def with_flat_trees(spark: SparkSession, classifier: Classifier, path: str) -> Classifier:
+    """The classifier saved at ``path``, made to score from flat arrays if it is a large forest of numeric splits.
+
+    MLlib sends a forest as several objects for each node, which every task rebuilds and then walks row by row.
+    """
+    model = classifier.model
+    if not isinstance(model, RandomForestClassificationModel) or not MIN_FLAT_NODES <= model.totalNumNodes <= MAX_NODES:
+        return classifier
+    saved = _saved_nodes(spark, path)
+    if not saved.where("split.numCategories > 0").isEmpty():
+        return classifier
+    nodes = _as_forest_nodes(saved, model.uid, range(model.numFeatures), empty_trees=True)
+    return replace(classifier, flat_trees=Forest.from_nodes(nodes, model.uid))
+
+
 def export_nodes(
     spark: SparkSession, path: str, name: str, feature_names: Sequence[str], empty_trees: bool = False
 ) -> DataFrame:
@@ -66,11 +91,19 @@ def export_nodes(
     whose bootstrap sample was empty has no vote in MLlib either, and is left out. With
     ``empty_trees`` it is a leaf whose shares are all 0.
     """
-    numbers = constant_array((place + 1 for place in load_model(spark, path).places_in(feature_names)), "bigint")
+    places = _load_pipeline(spark, path).places_in(feature_names)
+    return _as_forest_nodes(_saved_nodes(spark, path), name, places, empty_trees)
+
+
+def _saved_nodes(spark: SparkSession, path: str) -> DataFrame:
     [trees] = storage.matching(spark, f"{path}/stages/1_*/data")
+    return spark.read.parquet(trees).select("treeID", "nodeData.*")
+
+
+def _as_forest_nodes(saved: DataFrame, name: str, places: Iterable[int], empty_trees: bool) -> DataFrame:
+    numbers = constant_array((place + 1 for place in places), "bigint")
     nodes = (
-        spark.read.parquet(trees)
-        .select(F.lit(name).alias("model_name"), "treeID", "nodeData.*")
+        saved.withColumn("model_name", F.lit(name))
         .withColumn("feature_no", F.zeroifnull(F.get(numbers, F.col("split.featureIndex"))))
         .withColumn("weight", F.aggregate("impurityStats", F.lit(0.0), lambda total, rows: total + rows))
     )
