@@ -32,6 +32,7 @@ from motionsift.operators.linear import LinearClassifier
 from motionsift.operators.metrics import accuracy
 from motionsift.operators.roc import roc_area, with_score
 from motionsift.operators.split import split, with_folds
+from motionsift.sources.model_store import with_flat_trees
 from motionsift.sources.storage import cached, materialize, work_folder
 
 PARALLEL_FITS = 4
@@ -181,10 +182,12 @@ def reduce_features(
     training: TrainingSet, test: DataFrame, n_kept: int = 50, settings: ForestSettings = MULTICLASS_FOREST
 ) -> Selection:
     """Fit a forest, fit another on its most important features, and predict ``test`` with both."""
+    spark = test.sparkSession
     with training.held() as held:
         full = held.fit_forest(settings)
         kept = sorted(_by_importance(full.importances())[:n_kept].tolist())
-        reduced = held.keep_features(kept).fit_forest(settings)
+        forests = (lambda: full, partial(held.keep_features(kept).fit_forest, settings))
+        full, reduced = _side_by_side(spark, lambda forest: with_flat_trees(spark, forest()), forests)
     others = [name for name in test.columns if name != "features"]
     by_full = full.score(test.withColumn("kept", pick_features(kept))).selectExpr(
         *others, "prediction AS full_prediction", "kept AS features"

@@ -67,14 +67,18 @@ def _load_pipeline(spark: SparkSession, path: str) -> Classifier:
     return Classifier(tuple(map(_unquoted, assembler.getInputCols())), model)
 
 
-def with_flat_trees(spark: SparkSession, classifier: Classifier, path: str) -> Classifier:
-    """The classifier saved at ``path``, made to score from flat arrays if it is a large forest of numeric splits.
+def with_flat_trees(spark: SparkSession, classifier: Classifier, path: str | None = None) -> Classifier:
+    """The classifier, made to score from flat arrays if it is a large forest of numeric splits.
 
     MLlib sends a forest as several objects for each node, which every task rebuilds and then walks row by row.
+    It lists the nodes only in a saved model, so without the ``path`` of one, a working copy is saved.
     """
     model = classifier.model
     if not isinstance(model, RandomForestClassificationModel) or not MIN_FLAT_NODES <= model.totalNumNodes <= MAX_NODES:
         return classifier
+    if path is None:
+        path = storage.work_folder(spark, "forest")
+        save_model(spark, classifier, path)
     saved = _saved_nodes(spark, path)
     if not saved.where("split.numCategories > 0").isEmpty():
         return classifier

@@ -5,6 +5,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
+from motionsift.operators import model_selection
 from motionsift.operators.classifiers import ForestSettings, TrainingSet
 from motionsift.operators.features import pack_features
 from motionsift.sources import model_store
@@ -53,3 +54,12 @@ def test_splits_on_categories_are_not_taken_for_thresholds(spark, tmp_path):
     Pipeline(stages=stages).fit(table).save(f"{tmp_path}/model")
     scored = load_model(spark, f"{tmp_path}/model").score(pack_features(table, ["kind"]))
     assert scored.where("prediction = label").count() == 90
+
+
+def test_both_forests_of_a_reduction_score_from_flat_arrays(table, monkeypatch):
+    readings = pack_features(table, NAMES)
+    training = TrainingSet.of(readings, NAMES, "row_id")
+    results = model_selection.reduce_features(training, readings, 2, SMALL).results
+    assert physical_plan(results).count("forest_votes") == 2
+    monkeypatch.setattr(model_store, "MAX_NODES", 0)
+    assert results.collect() == model_selection.reduce_features(training, readings, 2, SMALL).results.collect()
