@@ -27,7 +27,7 @@ from motionsift.operators.spans import with_span_activity
 from motionsift.operators.split import with_holdout
 from motionsift.schema import NARROW_FEATURES, NARROW_LABELS, WIDE_LABELS
 from motionsift.sources.csv_files import read_csv, read_header
-from motionsift.sources.model_store import load_model, require_free, save_model
+from motionsift.sources.model_store import load_model, require_free, save_model, with_flat_trees
 from motionsift.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -156,7 +156,7 @@ def train_multiclass(
     settings: ForestSettings = MULTICLASS_FOREST,
     labels: Sequence[int] = WIDE_LABELS,
 ) -> TrainingReport:
-    """Train the six-activity forest on one CSV table, take its accuracy on another, and save it.
+    """Train the six-activity forest on one CSV table, save it, and take its accuracy on another.
 
     The features and their order are the header of ``header_path``, a CSV file of features only.
     Rows whose ``label`` is none of ``labels`` are counted and left out.
@@ -170,10 +170,11 @@ def train_multiclass(
         for path in (train_path, test_path)
     )
     model = TrainingSet.of(train.rows, names, "row_id", label_counts=train.label_counts).fit_forest(settings)
+    save_model(spark, model, model_path, overwrite)
+    model = with_flat_trees(spark, model, model_path)
     predictions, counts = materialize(model.score(test.rows), "predictions"), {"train": train.count, "test": test.count}
     report = TrainingReport(model, predictions, accuracy(predictions), counts, test.rows)
     logger.info("test accuracy: %s", report.quality)
-    save_model(spark, model, model_path, overwrite)
     return report
 
 

@@ -1,14 +1,18 @@
 """Large forests score from flat arrays, and give what MLlib gives."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
+from motionsift.jobs.training import train_multiclass
 from motionsift.operators import model_selection
 from motionsift.operators.classifiers import ForestSettings, TrainingSet
 from motionsift.operators.features import pack_features
 from motionsift.sources import model_store
+from motionsift.sources.csv_files import write_csv
 from motionsift.sources.model_store import load_model, save_model
 from tests.support import physical_plan
 
@@ -63,3 +67,13 @@ def test_both_forests_of_a_reduction_score_from_flat_arrays(table, monkeypatch):
     assert physical_plan(results).count("forest_votes") == 2
     monkeypatch.setattr(model_store, "MAX_NODES", 0)
     assert results.collect() == model_selection.reduce_features(training, readings, 2, SMALL).results.collect()
+
+
+def test_multiclass_training_scores_its_test_table_from_flat_arrays(spark, table, tmp_path):
+    rows, header, model = (f"{tmp_path}/{name}" for name in ("rows", "header", "model"))
+    write_csv(table, rows)
+    (tmp_path / "header").write_text("a,b,c\n")
+    report = train_multiclass(spark, rows, rows, header, model, settings=SMALL)
+    assert report.model.flat_trees.n_trees == SMALL.n_trees
+    by_mllib = replace(report.model, flat_trees=None).score(report.unseen)
+    assert sorted(report.predictions.collect()) == sorted(by_mllib.collect())
