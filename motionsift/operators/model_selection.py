@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 from typing import NamedTuple, TypeVar
@@ -130,13 +131,19 @@ def search_settings(
     The best has most of them; among equals, the fewest trees and then the least depth.
     """
     spark = readings.sparkSession
-    with cached(readings.select(key, "features", "activity")) as rows:
-        fitting, validation = split(rows, key)
-        n_usable, n_validation = rows.count(), validation.count()
-        trials = [(0, None)] * len(grid)
+    trials = [(0, None)] * len(grid)
+    with ExitStack() as sides:
+        # The whole table is cached only until both sides are, which leaves its room to the fits.
+        with cached(readings.select(key, "features", "activity")) as rows:
+            fitting, holdout = split(rows, key)
+            # Every scoring task rebuilds the forest, so their number must not grow with the table.
+            validation = sides.enter_context(cached(holdout.coalesce(spark.sparkContext.defaultParallelism)))
+            n_usable, n_validation = rows.count(), validation.count()
+            if n_usable > n_validation:
+                training = sides.enter_context(TrainingSet.of(fitting, feature_names, key).held())
+                training.rows.count()
         if n_usable > n_validation:
-            with TrainingSet.of(fitting, feature_names, key).held() as training:
-                trials = _side_by_side(spark, partial(_trial, training, validation), grid)
+            trials = _side_by_side(spark, partial(_trial, training, validation), grid)
 
     n_correct, models = zip(*trials)
     best = min(range(len(grid)), key=lambda at: (-n_correct[at], grid[at].n_trees, grid[at].max_depth))
