@@ -6,16 +6,21 @@ spread over as many tasks as its length needs. Resent copies collapse before the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionsift.functions.expressions import all_of, floor_div, is_finite, pick_if
+from motionsift.functions.sql import ddl
 from motionsift.operators.columns import with_column_once
 from motionsift.schema import CHANNELS, NARROW_FEATURES
 
+SAMPLE_KEY = ("recording_id", "sample_no")
 WINDOW_SIZE = len(NARROW_FEATURES)
 FRAME_SIZE = 128
 FRAME_STEP = 64
@@ -63,11 +68,12 @@ class Tiles:
         size = max(TILE_SIZE, 1 << (4 * (before + after)).bit_length())
         offset, shift = F.pmod("sample_no", size), F.col("shift")
         to_previous, to_next = (offset < after).cast("int"), (offset >= size - before).cast("int")
-        sample = F.struct((offset - shift * size).cast("int").alias("offset"), *channels)
+        tile_no = (floor_div("sample_no", size) + shift).alias("tile_no")
         rows = (
             samples.withColumn("shift", F.explode(F.sequence(-to_previous, to_next)))
-            .groupBy("recording_id", (floor_div("sample_no", size) + shift).alias("tile_no"))
-            .agg(F.sort_array(F.collect_set(sample)).alias("samples"))
+            .select("recording_id", tile_no, (offset - shift * size).cast("int").alias("offset"), *channels)
+            .groupBy("recording_id", "tile_no")
+            .agg(F.sort_array(F.collect_set(F.struct("offset", *channels))).alias("samples"))
             .select(
                 "recording_id",
                 F.try_multiply("tile_no", F.lit(size)).alias("tile_start"),
@@ -111,6 +117,68 @@ class Tiles:
         )
 
 
+def _fold_batch(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+    rows = distinct.sort_by([(name, "ascending") for name in SAMPLE_KEY])
+    recording_step, sample_step = (pc.pairwise_diff(rows[name].combine_chunks()) for name in SAMPLE_KEY)
+    follows = pc.and_(pc.equal(recording_step, 0), pc.equal(sample_step, 1)).fill_null(False)
+
+    # A run ends at every gap and at the end of its block, so only a whole block makes one of full length.
+    starts_run = ~np.asarray(follows) | (np.asarray(rows["sample_no"].fill_null(0)) % FRAME_STEP == 0)
+    run_no = starts_run.cumsum()
+    in_whole_block = np.bincount(run_no)[run_no] == FRAME_STEP
+    is_folded = in_whole_block & ~starts_run
+
+    has_rest = in_whole_block[~is_folded]
+    bounds = np.r_[0, has_rest.cumsum()] * (FRAME_STEP - 1)
+    readings = [pa.ListArray.from_arrays(bounds, rows[name].filter(is_folded).combine_chunks()) for name in CHANNELS]
+    rest = pa.StructArray.from_arrays(readings, CHANNELS, mask=pa.array(~has_rest))
+    return rows.filter(~is_folded).append_column("rest", rest).to_batches()
+
+
+def _fold_blocks(samples: DataFrame) -> DataFrame:
+    """Let the first sample of each whole block carry the ``rest`` of it, as an array of readings for each channel.
+
+    A block is 64 samples from a multiple of 64. Folded, it is shuffled without a number and a header for each sample,
+    and as its bounds are fixed, its copies still collapse. Samples that make no whole block within their Arrow batch
+    stay rows of their own, with a null ``rest``.
+    """
+    rows = samples.select(*SAMPLE_KEY, *CHANNELS)
+    types = dict(rows.dtypes)
+    rest = ddl({name: f"array<{types[name]}>" for name in CHANNELS})
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _fold_batch(batch)
+
+    return rows.mapInArrow(fold, ddl(types | {"rest": f"struct<{rest}>"}))
+
+
+def _unfold_blocks(tiles: Tiles) -> Tiles:
+    """Turn tiles of folded blocks into tiles of samples. A sample that came both alone and in a block counts once."""
+
+    def samples_after(offset: Column, rest: Column) -> Column:
+        offsets = F.sequence(offset + 1, offset + FRAME_STEP - 1).alias("offsets")
+        return F.when(rest.isNotNull(), F.arrays_zip(offsets, *(rest[name].alias(name) for name in CHANNELS)))
+
+    def is_no_copy(sample: Column, place: Column) -> Column:
+        before = F.get("samples", place - 1)
+        # As text, 0.0 and -0.0 differ, as they do when tiles are gathered.
+        return ~sample.eqNullSafe(before) | (sample.cast("string") != before.cast("string"))
+
+    names = ("offsets", *CHANNELS)
+    unfolded = F.flatten(F.array_compact(F.zip_with("offsets", "rest", samples_after)))
+    rows = (
+        tiles.rows.withColumn("samples", F.sort_array(F.concat(F.arrays_zip(*names), unfolded)))
+        .withColumn("samples", F.filter("samples", is_no_copy))
+        .select("recording_id", "tile_start", *(f"samples.{name}" for name in names))
+    )
+    return Tiles(rows, tiles.size)
+
+
 def frames(samples: DataFrame) -> DataFrame:
     """Half-overlapping frames of 128 samples from a multiple of 64, with six finite readings each."""
-    return Tiles.of(samples.where(has_finite(CHANNELS)), CHANNELS, after=FRAME_OVERLAP).frames(CHANNELS)
+    blocks = _fold_blocks(samples.where(has_finite(CHANNELS)))
+    # The margin is exactly one block, so a block belongs to the same tiles as its first sample.
+    tiles = Tiles.of(blocks, [*CHANNELS, "rest"], after=FRAME_OVERLAP)
+    return _unfold_blocks(tiles).frames(CHANNELS)

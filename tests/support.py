@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from motionsift.functions.sql import ddl
+from motionsift.session import configured
 from motionsift.sources.tables import TABLES
 
 # Joins as they run on large tables, where no automatic broadcast hides a hot key.
@@ -142,5 +143,18 @@ def largest_task(rows: DataFrame) -> int:
     return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute a result and tell how many bytes its shuffles wrote."""
+
+    def written(step) -> int:
+        own = step.metrics().apply("shuffleBytesWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written(step.children().apply(no)) for no in range(step.children().size()))
+
+    with configured(result.sparkSession, SHUFFLED_JOINS):
+        plan = result.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return written(plan)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -13,16 +13,17 @@ from motionsift.operators import frame_features
 from motionsift.operators.classifiers import ForestSettings
 from motionsift.operators.gravity import gravity_and_body
 from motionsift.operators.recordings import activity_time, recording_health
-from motionsift.operators.samples import TILE_SIZE, frames
+from motionsift.operators.samples import FRAME_OVERLAP, TILE_SIZE, Tiles, frames, has_finite
 from motionsift.operators.spans import with_span_activity
 from motionsift.operators.wide_features import unscaled_wide_features
 from motionsift.plans import signals
 from motionsift.plans.inputs import wide_schema
 from motionsift.schema import ACC_CHANNELS, CHANNELS, SAMPLE
+from motionsift.session import configured
 from motionsift.sources.tables import TABLES, read_table
 from tests import brute_force
 from tests.rough_tables import EXTREME_COUNTERS
-from tests.support import assert_same, field_names, frame, is_finite, rows_of, stored
+from tests.support import assert_same, field_names, frame, is_finite, rows_of, shuffled_bytes, stored
 
 BANDS = [(k, k + 7) for k in range(1, 64, 8)] + [(k, k + 15) for k in range(1, 64, 16)] + [(1, 24), (25, 48)]
 FOURIER = np.exp(-2j * np.pi * np.outer(np.arange(1, 65), np.arange(128)) / 128)
@@ -114,6 +115,55 @@ def test_frame_statistics(spark, data_dir, odd_samples, plan, family, statistics
     assert_same(family.of(frames(frame(spark, SAMPLE, odd_samples))), per_channel(odd_samples, statistics))
 
 
+def frames_of_single_samples(samples):
+    return Tiles.of(samples.where(has_finite(CHANNELS)), CHANNELS, after=FRAME_OVERLAP).frames(CHANNELS)
+
+
+def test_axis_relations_shuffle_less_than_single_samples_would(spark, data_dir):
+    one_by_one = frames_of_single_samples(read_table(spark, data_dir, "sensor_samples"))
+    assert shuffled_bytes(signals.frame_axis_relations(spark, data_dir)) < 0.8 * shuffled_bytes(one_by_one)
+
+
+@pytest.fixture(scope="module")
+def ordered_samples():
+    """Made-up recordings, mostly in order: copies near and far, late, lost and clashing samples, and null keys."""
+    rng = random.Random(7)
+
+    def stretch(recording_id, numbers):
+        return [sample(recording_id, n, [0.0, *(rng.random() for _ in CHANNELS[1:])]) for n in numbers]
+
+    long = stretch(1, range(2 * TILE_SIZE + 200))
+    long[700]["acc_y"], long[900]["gyro_x"] = math.nan, None
+    rows = long[:300] + long[280:1200] + long[1220:1500] + long[1520:]
+    rows += stretch(2, [*range(600), 200, 447]) + stretch(3, EXTREME_COUNTERS)
+    rows += stretch(2**62, range(100)) + stretch(2**62 + 1, range(100, 300))
+    rows += stretch(None, range(200)) + stretch(4, [None, *range(1, 200), None])
+    rows += long[1500:1520] + long[1900:2300] + stretch(1, [2500, *range(3008, 3072)]) + [long[3500] | {"acc_x": -0.0}]
+    return rows
+
+
+@pytest.mark.parametrize(("n_tasks", "batch_size"), [(1, 10_000), (4, 10_000), (4, 150), (4, 1)])
+def test_folding_changes_no_frame_wherever_batches_end(spark, ordered_samples, n_tasks, batch_size):
+    samples = frame(spark, SAMPLE, ordered_samples).coalesce(n_tasks)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)}):
+        found, expected = (sorted(map(str, cut(samples).collect())) for cut in (frames, frames_of_single_samples))
+    assert found and found == expected
+
+
+def test_no_samples_make_no_frames(spark):
+    nothing = frame(spark, SAMPLE, [])
+    assert (frames(nothing).collect(), frames(nothing).schema) == ([], frames_of_single_samples(nothing).schema)
+
+
+def test_resent_recordings_collapse_before_the_shuffle(spark):
+    def sent(n_times):
+        numbers = spark.range(n_times * 777, numPartitions=2).selectExpr("1L AS recording_id", "id % 777 AS sample_no")
+        return numbers.selectExpr("*", *(f"sin(6 * sample_no + {no}) AS {name}" for no, name in enumerate(CHANNELS)))
+
+    # A task shuffles a sample at most once in its block and once alone.
+    assert shuffled_bytes(frames(sent(400))) < 2.5 * shuffled_bytes(frames(sent(2)))
+
+
 def test_statistics_of_stuck_sensors(spark, odd_samples):
     stuck = frames(frame(spark, SAMPLE, odd_samples).where("recording_id = 2"))
     acc, gyro = frame_features.AXIS_RELATIONS.of(stuck).collect()
