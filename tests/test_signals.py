@@ -119,9 +119,10 @@ def frames_of_single_samples(samples):
     return Tiles.of(samples.where(has_finite(CHANNELS)), CHANNELS, after=FRAME_OVERLAP).frames(CHANNELS)
 
 
-def test_axis_relations_shuffle_less_than_single_samples_would(spark, data_dir):
+@pytest.mark.parametrize("plan", [signals.frame_axis_relations, signals.frame_autoregression])
+def test_frames_shuffle_less_than_single_samples_would(spark, data_dir, plan):
     one_by_one = frames_of_single_samples(read_table(spark, data_dir, "sensor_samples"))
-    assert shuffled_bytes(signals.frame_axis_relations(spark, data_dir)) < 0.8 * shuffled_bytes(one_by_one)
+    assert shuffled_bytes(plan(spark, data_dir)) < 0.8 * shuffled_bytes(one_by_one)
 
 
 @pytest.fixture(scope="module")
