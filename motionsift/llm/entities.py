surrogate_texts: keep clean texts out of the shuffle

Symptom: Replacing personal data shuffled 580 MB for 0.51 GB of documents, about 1,140 MB per input GB.
Evidence: 568 MB of it was the text of all 256,410 documents on its way to the join with their edits, though at most 17,875 have any.
Fix: A quick search for signs of personal data now comes first. Only texts with one are stored in the working folder, searched in full and joined; the rest go straight to the result. No broadcast is added.
Effect: at 0.6 GB of input CPU 416 -> 375 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.29 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 2249 -> 1618 s, shuffle 7.00 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 12.91 GB, longest task 48 -> 17 s, peak JVM execution memory of a task 187 -> 187 MB; with hot keys, at 0.6 GB of input CPU 277 -> 213 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -43,7 +43,8 @@ _ASSIGNED_SECRET = (
     r"""(?=[\w+/-]{16})(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)(?=[a-zA-Z_+/-]{0,64}+\d)[\w+/-]++"""
 )
 _ANNOUNCED_NUMBER = r"(?=\d{15})(?<=(?i:token|secret|password|key|card|card number|card no)\W{1,5})\d++"
-_FIXED = "|".join([*_WORDLIKE.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMERIC.values())})", _ASSIGNED_SECRET])
+_ANY_NUMERIC = rf"(?=[\d+(])(?:{'|'.join(_NUMERIC.values())})"
+_FIXED = "|".join([*_WORDLIKE.values(), _ANY_NUMERIC, _ASSIGNED_SECRET])
 
 _NAME_PART = r"\p{Lu}\p{L}{1,30}+"
 # After a given name, I, V and X are rather a monarch's number at the end of a sentence.
@@ -56,6 +57,27 @@ _PERSON = (
     rf"(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(map(str.capitalize, _GIVEN_NAMES))})(?: {_FAMILY_NAME}){{1,2}}"
 )
 
+# Every mention, or the name that introduces it, holds a sign that starts with a digit, a capital or a mark. A search
+# for signs can pass over all other characters, and so is several times quicker than one for mentions.
+_SIGN_START = r"[\d\p{Lu}+(@:=_-]"
+_WORDLIKE_SIGNS = {
+    "email": rf"@{_LABEL}\.",
+    "ipv6": f"{_HEXTET}{{7}}|{_HEXTET}:{_HEXTET}",
+    "iban": _WORDLIKE["iban"],
+    "secret": rf"(?:{KEY_PREFIX}|[_-](?<={KEY_PREFIX}))[\w-]{{16}}",
+}
+_SIGNS = [
+    *(_WORDLIKE_SIGNS[kind] for kind in _WORDLIKE),
+    _ANY_NUMERIC,
+    rf"""[=:] ?["']?{_ASSIGNED_SECRET}""",
+    _PERSON,
+]
+
+
+def may_have_mentions(text: Column) -> Column:
+    """True for every text with a mention, and for few others; never null."""
+    return F.coalesce(text.rlike(f"(?={_SIGN_START})(?:{'|'.join(_SIGNS)})"), F.lit(False))
+
 
 def people_in(text: Column) -> Column:
     """Every name that a title or a known given name introduces, as one text with semicolons between them."""

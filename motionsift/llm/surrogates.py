@@ -195,6 +195,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     digits is replaced only if its check digit is that of a card, or if some document groups it like a card or calls it
     a card or a secret. ``key`` must stay secret, and so must Spark's logs of the plan, which hold it.
 
+    Only texts that may have a mention are searched in full and shuffled. They are stored unchanged in the shared
+    working folder, which must be kept as private as the input.
+
     Returns for each row ``doc_id``, the new ``text``, ``n_replaced`` and the sorted ``kinds`` that were replaced. All
     else in a text stays as it is, however long it is, and a null text stays null. Ids may be null or repeated, and
     repeated rows come out alike. An empty table gives no rows.
@@ -202,8 +205,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
     keyed = id_and_text(docs, row_key())
-    mentions = store(_mentions(keyed), "mentions")
     kind, text, swaps = F.col("kind"), F.col("text"), F.col("swaps")
+    is_candidate = entities.may_have_mentions(text)
+    candidates, clean = store(keyed.where(is_candidate), "candidates"), keyed.where(~is_candidate)
+    mentions = store(_mentions(candidates), "mentions")
     surrogates = assign_surrogates(mentions.where("telling"), key, F.col("gender"))
     mention, is_private = F.col("mention"), F.col("surrogate").isNotNull()
     spelled = F.when(is_private, _spelled_like(mention, kind, F.col("surrogate"))).otherwise(mention).alias("spelled")
@@ -219,7 +224,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     )
     gaps = F.split(text, entities.mention_pattern(F.col("names")))
     rewritten = F.array_join(F.zip_with(gaps, swaps, lambda gap, swap: F.concat_ws("", gap, swap)), "")
-    return keyed.join(edits, "row_key", "left").select(
+    edited = candidates.join(edits, "row_key", "left")
+    return edited.unionByName(clean, allowMissingColumns=True).select(
         "doc_id",
         F.when(swaps.isNull(), text).otherwise(rewritten).alias("text"),
         F.zeroifnull("n_replaced").alias("n_replaced"),

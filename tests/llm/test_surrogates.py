@@ -6,13 +6,15 @@ import re
 import unicodedata
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from motionsift.llm import queries, surrogates
+from motionsift.llm import entities, queries, surrogates
 from motionsift.llm.scripts import SCRIPTS, TITLES
 from motionsift.llm.surrogates import assign_surrogates, hmac_sha256, replace_personal_data
-from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import frame, physical_plan, stored
+from tests.llm.corpus import DOCUMENT, ODD_ROWS, documents, prose
+from tests.support import frame, mutations, physical_plan, shuffled_bytes, stored
 
 KEY = b"test key"
 LONG_TEXT = ODD_ROWS[6][1]
@@ -140,6 +142,50 @@ def test_other_text_is_left_alone(spark, replaced):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_texts_without_mentions_are_not_shuffled(spark):
+    private = [(0, "write to jo@example.org")]
+    clean = [(no, f"On 2025-03-09 at 12:30:45 in New Town: {prose(no, 300)}") for no in range(1, 200)]
+    few, many = (replace_personal_data(frame(spark, DOCUMENT, rows), KEY) for rows in (private, private + clean))
+    assert shuffled_bytes(many) < 2 * shuffled_bytes(few)
+
+
+def test_rows_with_and_without_mentions_may_share_an_id(spark, replaced):
+    outcomes = {text: (text, 0, []) for text in (None, "", "plain", "see @home.", "order 1234567890123456")}
+    outcomes["192.0.2.17"] = replaced["192.0.2.17"][1:]
+    rows = [(doc_id, text) for doc_id in (None, None, 1, 1, 2) for text in outcomes]
+    found = map(tuple, replace_personal_data(documents(spark, rows), KEY).collect())
+    assert sorted(found, key=str) == sorted([(doc_id, *outcomes[text]) for doc_id, text in rows], key=str)
+
+
+def examples_of(pattern):
+    """Made-up texts that match a pattern, with a few characters standing in for each of Java's named classes."""
+    classes = {"L": "a-zA-ZéЖ漢", "N": "0-9²", "XDigit": "0-9a-fA-F"}
+    for name, characters in classes.items():
+        pattern = re.sub(rf"\\p\{{{name}\}}(?=[^\[]*\])", characters, pattern)
+        pattern = pattern.replace(rf"\p{{{name}}}", f"[{characters}]")
+    found = []
+
+    @settings(max_examples=200, derandomize=True, deadline=None)
+    @given(st.from_regex(re.compile(pattern.replace("}+", "}"), re.ASCII), fullmatch=True))
+    def draw(text):
+        found.append(text)
+
+    draw()
+    return found
+
+
+def test_no_text_with_a_mention_is_passed_over(spark):
+    texts = [text for pattern in (entities._WORDLIKE | entities._NUMERIC).values() for text in examples_of(pattern)]
+    assigned = [f"Token{mark}made/up+made-up_7" for mark in ("=", ":", " = ", ": '", '="')]
+    for text in [*MENTIONS, *PEOPLE, *TITLED, *COMPOUND_NAMES, *LONG_NUMBERS, *assigned, "a:b:c:d:e:f:a:b"]:
+        texts += [text, *mutations(text, list("aZ7 .:-_@\n\N{GRINNING FACE}"), 100)]
+    text = F.col("text")
+    names = entities.name_parts(entities.people_in(text))
+    with_mentions = documents(spark, enumerate(texts)).where(F.regexp_like(text, entities.mention_pattern(names)))
+    assert with_mentions.count() > len(texts) / 2
+    assert with_mentions.where(~entities.may_have_mentions(text)).collect() == []
+
+
 def test_the_key_decides(spark, replaced):
     other = replace_personal_data(documents(spark, [(1, "192.0.2.17")]), b"other key")
     assert other.first().text != replaced["192.0.2.17"].text
